@@ -27,14 +27,16 @@ def approx_top_values(
     """
     values = rows.select(F.col(value_col).alias("item")).where(F.col("item").isNotNull())
     tracked = int(slots * _LOAD_FACTOR)
-    partial = values.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS).groupBy("merger").agg(
+    sketches = values.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    top, total = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where Spark cannot combine sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})"),
-        F.coalesce(F.sum("rows"), F.lit(0)),
-    ).first()
+        F.sum("rows"),
+    )
+    _, top, total = merged.first() or (None, [], 0)
 
     error = 0 if total <= tracked else _ERROR_FACTOR * total / slots
     lowest_count = top[-1]["count"] - error if len(top) == k else 0

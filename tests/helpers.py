@@ -75,3 +75,8 @@ def distance_matrix(left, right):
 def plan_of(result):
     """The physical plan, as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def text_in(folder):
+    """The lines of all part files that Spark wrote to a local folder."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
