@@ -14,7 +14,16 @@ INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 # An opening quote and all that follows it, up to the next quote without a backslash before it.
-_OPEN_QUOTED = r'"(?:[^"]*+(?<=\\)")*+[^"]*+'
+_OPEN_QUOTED = r'"(?>[^"]*)(?:(?<=\\)"(?>[^"]*))*+'
+
+
+def once(value: Column) -> Column:
+    """The value, computed only once per row even if a later step filters on it.
+
+    Spark pushes a filter below a projection by copying the expression into it, which doubles the
+    cost of parsing. It does not do so for a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -71,6 +80,11 @@ def is_finite(number: Column) -> Column:
     return number.isNotNull() & (F.abs(number) < float("inf"))
 
 
+def quote_text(text: str) -> str:
+    """A string as a SQL literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def quote_name(name: str) -> str:
     """A column name made safe for SQL text and ``col``, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

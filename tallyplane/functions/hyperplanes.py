@@ -22,7 +22,7 @@ MAX_PLANES = 65_536
 
 
 class Hyperplanes:
-    """Planes through the origin. ``bands`` labels each plane's band; by default each has its own."""
+    """Planes through the origin. ``bands`` gives each plane's band, by default one of its own."""
 
     def __init__(self, normals: Sequence[Sequence[float]], bands: Sequence[int] | None = None):
         self.normals = np.array(normals, dtype=np.float64)
@@ -33,6 +33,7 @@ class Hyperplanes:
             raise ValueError("Every plane needs one band")
         self.dimension = self.normals.shape[1]
         self.band_labels = np.unique(self.bands).tolist()
+        self.n_bands = len(self.band_labels)
         self.band_planes = [np.flatnonzero(self.bands == label) for label in self.band_labels]
         if max(map(len, self.band_planes)) > MAX_BAND_PLANES:
             raise ValueError(f"A band holds at most {MAX_BAND_PLANES} planes")
@@ -47,7 +48,7 @@ class Hyperplanes:
 
     @classmethod
     def draw(cls, dimension: int, n_bands: int, band_size: int, seed: int) -> Hyperplanes:
-        """Planes with entries of 1 or -1 at equal chance, distinct as far as the dimension allows."""
+        """Planes with entries of 1 or -1 at equal chance, distinct while the dimension allows."""
         generator, drawn, seen = random.Random(seed), [], set()
         while len(drawn) < n_bands * band_size:
             bits = generator.getrandbits(dimension)
@@ -66,7 +67,9 @@ class Hyperplanes:
 
     def agreement(self, left_buckets: Column, right_buckets: Column) -> Column:
         """The share of planes on which two vectors agree, from their ``buckets``."""
-        differing = F.zip_with(left_buckets, right_buckets, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        differing = F.zip_with(
+            left_buckets, right_buckets, lambda left, right: F.bit_count(left.bitwiseXOR(right))
+        )
         planes = len(self.normals)
         return F.aggregate(differing, F.lit(planes), lambda left, lost: left - lost) / planes
 
@@ -83,7 +86,7 @@ class Hyperplanes:
         return products > 0
 
     def bucket_matrix(self, vectors: np.ndarray) -> np.ndarray:
-        """For each row and band, the band's hashes as the bits of an integer, first plane lowest."""
+        """For each row and band, its hashes as the bits of an integer, first plane lowest."""
         sides = self.sides(vectors)
         return np.column_stack(
             [sides[:, planes] @ (1 << np.arange(len(planes))) for planes in self.band_planes]

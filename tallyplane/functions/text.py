@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATORS = "[^a-z0-9]+"
-# A run of ASCII letters and digits, unless it is a single letter.
-TOKEN = "[a-z0-9]{2,}|[0-9]"
+# In Java, Alnum is the ASCII letters and digits. A token is a run of them, but not a single letter.
+SEPARATORS = r"\P{Alnum}+"
+TOKEN = r"\p{Alnum}{2,}|\d"
 
 
 def normalize(text: Column | str) -> Column:

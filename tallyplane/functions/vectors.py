@@ -43,6 +43,11 @@ def assemble(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.array(*[as_number(rows, name) for name in names]).cast("array<double>")
 
 
+def unpack(name: str, entry_names: Sequence[str]) -> list[Column]:
+    """The entries of a vector column as named columns."""
+    return [F.get(name, index).alias(entry) for index, entry in enumerate(entry_names)]
+
+
 def is_usable(name: str, dimension: int) -> Column:
     """Whether a vector column holds exactly ``dimension`` finite numbers. Never null."""
     return F.expr(_usable_sql(quote_name(name), dimension))
@@ -74,7 +79,8 @@ def distance(left_name: str, right_name: str, dimension: int) -> Column:
     """The Euclidean distance between two columns of usable vectors; null if either is null."""
     left, right = quote_name(left_name), quote_name(right_name)
     if dimension <= SPELLED_OUT_ENTRIES:
-        total = " + ".join(f"pow(get({left}, {i}) - get({right}, {i}), 2)" for i in range(dimension))
+        squares = (f"pow(get({left}, {i}) - get({right}, {i}), 2)" for i in range(dimension))
+        total = " + ".join(squares)
     else:
         total = _sum_sql(f"zip_with({left}, {right}, (_a, _b) -> pow(_a - _b, 2))")
     return F.sqrt(F.expr(total))

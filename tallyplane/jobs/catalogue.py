@@ -17,7 +17,8 @@ from tallyplane.operators.ranking import (
     top_rows,
 )
 from tallyplane.sources.artists import is_keyed_record, parse_artists
-from tallyplane.sources.lines import read_lines, without_headers
+from tallyplane.sources.lines import read_records, without_headers
+from tallyplane.sources.outputs import write_result
 from tallyplane.sources.tables import ARTISTS, declare_table, overwrite_table, store_table
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.workspace import materialize
@@ -34,7 +35,7 @@ HOME_COUNTRY = "United Kingdom"
 def load_export(spark: SparkSession, input_path: str, table: str) -> DataFrame:
     """Replace the rows of the typed artist table, which is created if need be, by an export."""
     declare_table(spark, table, ARTISTS)
-    return overwrite_table(parse_artists(read_lines(spark, input_path)), table)
+    return overwrite_table(parse_artists(read_records(spark, input_path)), table)
 
 
 def upsert_export(table: VersionedTable, lines: DataFrame, rejects_path: str) -> DataFrame:
@@ -43,10 +44,11 @@ def upsert_export(table: VersionedTable, lines: DataFrame, rejects_path: str) ->
     An id's last line replaces all stored rows with that id. Lines without an id or with shifted
     fields could overwrite good rows with garbage, so they are stored as rejects instead.
     """
-    accepted = is_keyed_record(F.col("line"))
-    without_headers(lines).where(~accepted).write.parquet(rejects_path, mode="overwrite")
+    records, accepted = without_headers(lines), is_keyed_record(F.col("line"))
+    write_result(records.where(~accepted), rejects_path)
+    keyed = records.where(accepted).withColumn("mbid", F.substring_index("line", ",", 1))
+    latest = top_per_group(keyed, ["mbid"], [F.desc("line_id")], 1)
     stored = table.read()
-    latest = top_per_group(without_headers(lines).where(accepted).withColumn("_id", F.substring_index("line", ",", 1)), ["_id"], [F.desc("line_id")], 1)
     updates = materialize(parse_artists(latest).select(stored.columns))
     untouched = lookup(stored, updates.select("mbid"), ["mbid"], "left_anti")
     table.commit(untouched.unionByName(updates))
@@ -90,7 +92,8 @@ def tag_leaders(artists: DataFrame, database: str | None = None, k: int = CHART_
     # Both broadcast sides have at most k rows.
     contenders = step("top_tag_artists", tagged.join(F.broadcast(top.select("tag")), "tag"))
     records = step("top_tag_plays", group_maxima(contenders, ["tag"], PLAYS))
-    return contenders.join(F.broadcast(records), ["tag", PLAYS]).select("artist_lastfm", PLAYS, "tag")
+    leaders = contenders.join(F.broadcast(records), ["tag", PLAYS])
+    return leaders.select("artist_lastfm", PLAYS, "tag")
 
 
 def rankings(artists: DataFrame) -> DataFrame:

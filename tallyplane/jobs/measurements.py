@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.operators.validation import fold_trials, holdout_trial, mean_error
 from tallyplane.sources.measurements import FEATURES, LABEL, read_numeric_csv
-from tallyplane.sources.tables import write_text
+from tallyplane.sources.outputs import check_paths, write_text
 from tallyplane.workspace import small_table
 
 REPORT_FOLDS = 2
@@ -21,15 +21,15 @@ def regression_report(
     rejects_path: str | None = None,
     folds: int = REPORT_FOLDS,
 ) -> DataFrame:
-    """Write the cross-validation and 70/30 holdout errors of ``y`` on ``x1`` and ``x2`` as one line.
+    """Write the cross-validation and 70/30 holdout errors of a regression as one text line.
 
-    The holdout follows the order of files and lines, and cross-validation shuffles all good lines.
-    Bad lines go to ``rejects_path``, by default ``<output_path>_rejected``. Earlier output is
-    replaced. Returns the sizes of the split along with both errors.
+    The files hold a row index, ``x1``, ``x2`` and the label ``y``. The holdout follows the order of
+    files and lines, and cross-validation shuffles all good lines. Bad lines go to ``rejects_path``,
+    by default ``<output_path>_rejected``. Returns the sizes of the split along with both errors.
     """
-    if not input_path or not output_path:
-        raise ValueError("The regression report needs an input path and an output path")
-    rows = read_numeric_csv(spark, input_path, rejects_path or f"{output_path.rstrip('/')}_rejected")
+    check_paths(spark, input_path, output_path)
+    rejects_path = rejects_path or f"{output_path.rstrip('/')}_rejected"
+    rows = read_numeric_csv(spark, input_path, rejects_path)
     points = LabelledPoints.from_columns(rows, FEATURES, LABEL, keep=["line_id"])
     holdout = holdout_trial(points, "line_id")
     _, trials = fold_trials(points, "line_id", folds)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyplane.operators.joins import lookup
 from tallyplane.operators.moments import add_moments, merge_moments, moments
 from tallyplane.sources.listings import priced_listings, unpriced_lines
-from tallyplane.sources.tables import write_text
+from tallyplane.sources.outputs import check_paths, write_result, write_text
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.workspace import small_table
 
@@ -17,6 +17,7 @@ DISTRICT = ("district",)
 
 def price_mean(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the mean price of listing files as one text line, and return ``n`` and ``mean``."""
+    check_paths(spark, input_path, output_path)
     summary = _price_summary(spark, input_path)
     write_text(summary.select("mean"), "%s", output_path)
     return summary.drop("variance")
@@ -24,6 +25,7 @@ def price_mean(spark: SparkSession, input_path: str, output_path: str) -> DataFr
 
 def price_variance(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the prices' population variance as one text line, and return the whole summary."""
+    check_paths(spark, input_path, output_path)
     summary = _price_summary(spark, input_path)
     write_text(summary.select("variance"), "%s", output_path)
     return summary
@@ -37,7 +39,7 @@ def _price_summary(spark: SparkSession, input_path: str) -> DataFrame:
 
 def extract_prices(lines: DataFrame, rejects_path: str) -> DataFrame:
     """The lines that have a valid price. All others are stored, unchanged, for inspection."""
-    unpriced_lines(lines).write.parquet(rejects_path, mode="overwrite")
+    write_result(unpriced_lines(lines), rejects_path)
     return priced_listings(lines)
 
 
@@ -62,11 +64,11 @@ class DistrictSummaries:
         """Add the prices of whole files, given as ``file_name`` and ``line``, that are new."""
         version = self._table.version()
         offered = lines.select("file_name").distinct()
-        offered.write.parquet(f"{self._ledger_path}/version={version + 1}", mode="overwrite")
+        write_result(offered, f"{self._ledger_path}/version={version + 1}")
         ledger = self._spark.read.schema("file_name string, version int").parquet(self._ledger_path)
         merged = ledger.where(F.col("version") <= version).drop("version")
         new_lines = lookup(lines.select("file_name", "line"), merged, ["file_name"], "left_anti")
-        summaries = moments(priced_listings(new_lines), "price", DISTRICT)
+        summaries = moments(priced_listings(new_lines, "district"), "price", DISTRICT)
         if version >= 0:
             summaries = add_moments(self._table.read(), summaries, DISTRICT)
         self._table.commit(summaries, version + 1)

@@ -13,6 +13,7 @@ from tallyplane.operators.ranking import largest_first, top_rows
 from tallyplane.operators.splits import holdout_split
 from tallyplane.operators.tfidf import VOCABULARY_SIZE, Vocabulary, smoothed_idf, term_frequency
 from tallyplane.sources.lines import parse_quoted_csv, read_lines
+from tallyplane.sources.outputs import check_paths, write_result
 from tallyplane.workspace import materialize
 
 STARS = ("1", "2", "3", "4", "5")
@@ -27,15 +28,14 @@ def tfidf_matrix(
     where a review lacks the token. Reviews without any of them are left out. Earlier output is
     replaced, and the table is returned in order of ``line_id``.
     """
+    check_paths(spark, input_path, output_path)
     reviews = parse_quoted_csv(read_lines(spark, input_path), ["review"])
-    vocabulary = Vocabulary.fit(reviews, "review", size)
-    matrix = vocabulary.pivot(vocabulary.weights(reviews, "review"), "line_id")
-    matrix.write.parquet(output_path, mode="overwrite")
-    return spark.read.schema(matrix.schema).parquet(output_path).orderBy("line_id")
+    matrix = Vocabulary.fit(reviews, "review", size).matrix(reviews, "review")
+    return write_result(matrix, output_path).orderBy("line_id")
 
 
 def token_weights_by_rating(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Each vocabulary token's mean weight in the reviews of one to five stars, as ``rating_<stars>``.
+    """Each vocabulary token's mean weight by number of stars, as ``rating_1`` to ``rating_5``.
 
     A review without the token counts as 0. Reviews with any other rating shape only the vocabulary.
     """
@@ -63,7 +63,8 @@ def predict_ratings(reviews: DataFrame, size: int = VOCABULARY_SIZE) -> DataFram
     """
     vocabulary = Vocabulary.fit(reviews, "review", size)
     rated = reviews.where(F.col("review").isNotNull() & F.col("rating").isin(*STARS))
-    split = holdout_split(rated.select("review_id", F.col("rating").cast("int"), "review"), "review_id")
+    rated = rated.select("review_id", F.col("rating").cast("int"), "review")
+    split = holdout_split(rated, "review_id")
     weighted = vocabulary.vectors(split, "review", "features")
     train = weighted.where(F.col("subset") == "train")
     labelled = train.select("features", F.col("rating").cast("double").alias("label"))

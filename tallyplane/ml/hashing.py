@@ -1,4 +1,4 @@
-"""Random-hyperplane hashing as an Estimator and a Model, with the searches of Spark's LSH models."""
+"""Random-hyperplane hashing as an Estimator and a Model, with the searches of Spark's own LSH."""
 
 from __future__ import annotations
 
@@ -36,10 +36,30 @@ class _HashingStage(VectorStage, HasInputCol, HasOutputCol, HasSeed):
         )
         self._set(**settings)
 
+    def setInputCol(self, value: str):
+        """Set ``inputCol`` and return the stage."""
+        return self._set(inputCol=value)
+
+    def setOutputCol(self, value: str):
+        """Set ``outputCol`` and return the stage."""
+        return self._set(outputCol=value)
+
 
 class HyperplaneHasher(_HashingStage, Estimator):
     """Draws seeded planes with entries of 1 or -1. Only their dimension comes from the data."""
 
+    def setNumHashTables(self, value: int):
+        """Set ``numHashTables`` and return the stage."""
+        return self._set(numHashTables=value)
+
+    def setBitsPerTable(self, value: int):
+        """Set ``bitsPerTable`` and return the stage."""
+        return self._set(bitsPerTable=value)
+
+    def setSeed(self, value: int):
+        """Set ``seed`` and return the stage."""
+        return self._set(seed=value)
+
     def _fit(self, dataset: DataFrame) -> HyperplaneModel:
         dimension = self._dimension(dataset, self.getInputCol())
         if not dimension:

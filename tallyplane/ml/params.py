@@ -51,12 +51,13 @@ class VectorStage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self._checked(rows, "_vector", is_usable("_vector", dimension), problem)
 
     def _checked(self, rows: DataFrame, name: str, valid: Column, problem: str) -> DataFrame:
-        policy = self.getOrDefault(self.handleInvalid)
-        if policy == "skip":
+        if self._policy() == "skip":
             return rows.where(valid)
-        value = F.when(valid, F.col(name))
-        if policy == "keep":
-            return rows.withColumn(name, value)
-        if policy == "error":
-            return rows.withColumn(name, value.otherwise(F.raise_error(problem)))
-        raise ValueError(f"handleInvalid must be 'error', 'skip' or 'keep', not {policy!r}")
+        otherwise = F.raise_error(problem) if self._policy() == "error" else None
+        return rows.withColumn(name, F.when(valid, F.col(name)).otherwise(otherwise))
+
+    def _policy(self) -> str:
+        policy = self.getOrDefault(self.handleInvalid)
+        if policy not in ("error", "skip", "keep"):
+            raise ValueError(f"handleInvalid must be 'error', 'skip' or 'keep', not {policy!r}")
+        return policy

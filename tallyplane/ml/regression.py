@@ -46,6 +46,26 @@ class _RegressionStage(
         """The step size of the descent."""
         return self.getOrDefault(self.learningRate)
 
+    def setFeaturesCol(self, value: str):
+        """Set ``featuresCol`` and return the stage."""
+        return self._set(featuresCol=value)
+
+    def setLabelCol(self, value: str):
+        """Set ``labelCol`` and return the stage."""
+        return self._set(labelCol=value)
+
+    def setPredictionCol(self, value: str):
+        """Set ``predictionCol`` and return the stage."""
+        return self._set(predictionCol=value)
+
+    def setLearningRate(self, value: float):
+        """Set ``learningRate`` and return the stage."""
+        return self._set(learningRate=value)
+
+    def setTol(self, value: float):
+        """Set ``tol`` and return the stage."""
+        return self._set(tol=value)
+
 
 class LinearRegressor(_RegressionStage, Estimator):
     """Fits ``labelCol`` on ``featuresCol``, which holds ML vectors or numeric arrays.
@@ -75,10 +95,12 @@ class LinearRegressor(_RegressionStage, Estimator):
         dimension = self._dimension(rows, features_col)
         if dimension is None:
             raise FitError("There is no usable row to train on", 0)
+        if self._policy() != "error":
+            return LabelledPoints.from_vectors(dataset, features_col, label_col, dimension)
         problem = f"Column {label_col} holds a label that is not a finite number"
         rows = self._checked(rows, "_label", is_finite(F.col("_label")), problem)
         rows = self._with_vector(rows, features_col, dimension)
-        return LabelledPoints.from_vectors(rows, "_vector", "_label", dimension)
+        return LabelledPoints(rows.selectExpr("_vector AS features", "_label AS label"), dimension)
 
 
 class LinearModel(_RegressionStage, Model):
@@ -87,7 +109,7 @@ class LinearModel(_RegressionStage, Model):
     A freshly trained model describes its training in ``summary``, which is not saved.
     """
 
-    weights = setting("weights", "one slope per feature, then the intercept", TypeConverters.toListFloat)
+    weights = setting("weights", "the slopes, then the intercept", TypeConverters.toListFloat)
     summary: Fit | None = None
 
     def getWeights(self) -> list[float]:

@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.functions.matrices import to_matrix
+from tallyplane.functions.matrices import from_binary, to_binary, to_lists, to_matrix
 from tallyplane.operators.joins import estimated_bytes, lookup
 from tallyplane.workspace import materialize
 
@@ -33,6 +33,8 @@ BLOCK_ROWS = 16_384
 # A vector with this bucket takes no part in the band.
 NO_BUCKET = -1
 
+_PACKED_SCHEMA = "id long, is_left boolean, is_right boolean, record binary, buckets array<long>"
+
 
 @dataclass(frozen=True, eq=False)
 class Block:
@@ -92,53 +94,84 @@ def _with_roles(vectors: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
 def _compare_in_tiles(
     vectors: DataFrame, planes: Hyperplanes, compare: Comparison, schema: str
 ) -> DataFrame:
+    # A vector crosses the shuffle as one opaque value, which Spark copies without unpacking it.
+    record_type = np.dtype(
+        [
+            ("id", "<i8"),
+            ("vector", "<f8", (planes.dimension,)),
+            ("buckets", "<i8", (planes.n_bands,)),
+        ]
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = _hashed_block(batch, planes)
+            records = np.rec.fromarrays([block.ids, block.vectors, block.buckets], record_type)
+            packed = batch.drop_columns("vector").append_column("record", to_binary(records))
+            yield packed.append_column("buckets", to_lists(block.buckets))
+
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(list(batches))
-        band = tile["band"][0].as_py()
-        buckets = to_matrix(tile["buckets"], len(tile["buckets"][0]))
-        block = Block(tile["id"].to_numpy(), to_matrix(tile["vector"], planes.dimension), buckets)
-        order = np.argsort(buckets[:, band])
-        left, right = (order[tile[role].to_numpy()[order]] for role in ("is_left", "is_right"))
+        tile = pa.concat_batches(batches)
+        band, records = tile["band"][0].as_py(), from_binary(tile["record"], record_type)
+        block = Block(records["id"], records["vector"], records["buckets"])
+        order = np.argsort(block.buckets[:, band])
+        left, right = (order[np.array(tile[role])[order]] for role in ("is_left", "is_right"))
         yield from compare(block[left], block[right], band)
 
     n_rows = vectors.count()
-    entries = (
-        vectors.withColumn("buckets", planes.buckets(F.col("vector")))
-        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
-        .where(F.col("bucket") != NO_BUCKET)
-        .withColumn("cell", F.pmod(F.xxhash64("bucket"), F.lit(n_rows // CELL_ROWS + 1)))
-        .withColumn("cell", F.col("cell") * F.size("buckets") + F.col("band"))
-    )
-    tiles = _cut_crowded_cells(entries) if n_rows > BLOCK_ROWS else entries.withColumn("tile", F.lit(0))
+    cells_per_band = n_rows // CELL_ROWS + 1
+    entries = _with_cells(vectors.mapInArrow(pack, _PACKED_SCHEMA), cells_per_band)
+    if n_rows > BLOCK_ROWS:
+        hashed = vectors.withColumn("buckets", planes.buckets(F.col("vector")))
+        grids = materialize(_crowded_cells(_with_cells(hashed, cells_per_band)))
+        if not grids.isEmpty():
+            entries = _cut_into_tiles(entries, grids, cells_per_band * planes.n_bands)
+    return entries.drop("id").groupBy("cell").applyInArrow(compare_tile, schema)
+
+
+def _with_cells(hashed: DataFrame, cells_per_band: int) -> DataFrame:
+    """Replace ``buckets`` by one row per ``band``, with the ``cell`` that holds the bucket."""
+    first_cell = F.col("band").cast("bigint") * cells_per_band
     return (
-        tiles.select("cell", "tile", "band", "id", "vector", "buckets", "is_left", "is_right")
-        .groupBy("cell", "tile")
-        .applyInArrow(compare_tile, schema)
+        hashed.select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+        .where(F.col("bucket") != NO_BUCKET)
+        .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket"), cells_per_band))
+        .drop("buckets", "bucket")
     )
 
 
-def _cut_crowded_cells(entries: DataFrame) -> DataFrame:
-    """Append ``tile``. A left vector goes to one row of its cell's grid, a right one to a column."""
+def _crowded_cells(entries: DataFrame) -> DataFrame:
+    """The cells that exceed one block, with their left blocks as ``height``, right as ``width``."""
 
-    def blocks(role: str):
+    def blocks(role: str) -> Column:
         return F.greatest(F.ceil(F.count_if(role) / BLOCK_ROWS), F.lit(1))
 
     grids = entries.groupBy("cell").agg(
         blocks("is_left").alias("height"), blocks("is_right").alias("width")
     )
-    crowded = materialize(grids.where("height > 1 OR width > 1"))
+    return grids.where("height > 1 OR width > 1")
+
+
+def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataFrame:
+    """Replace each crowded cell by the tiles of its grid, which are numbered as further cells.
+
+    A left vector goes to all tiles in one row of the grid, and a right vector to one column, so
+    every pair meets in exactly one tile.
+    """
     tiles = """
-        CASE WHEN height * width = 1 THEN array(0L) ELSE array_union(
+        array_union(
             if(is_left, sequence(grid_row * width, grid_row * width + width - 1), array()),
             if(is_right, sequence(grid_column, height * width - 1, width), array())
-        ) END
+        )
     """
     return (
-        lookup(entries, crowded, ["cell"], "left")
+        lookup(entries, grids, ["cell"], "left")
         .fillna(1, ["height", "width"])
-        .withColumn("grid_row", F.pmod(F.xxhash64("id"), F.col("height")))
-        .withColumn("grid_column", F.pmod(F.xxhash64("id"), F.col("width")))
-        .withColumn("tile", F.explode_outer(F.expr(tiles)))
+        .withColumn("grid_row", F.pmod(F.xxhash64("id"), "height"))
+        .withColumn("grid_column", F.pmod(F.xxhash64("id"), "width"))
+        .withColumn("tile", F.explode(F.expr(tiles)))
         .withColumn("is_left", F.expr("is_left AND tile DIV width = grid_row"))
         .withColumn("is_right", F.expr("is_right AND tile % width = grid_column"))
+        .withColumn("cell", F.col("tile") * n_cells + F.col("cell"))
+        .select(entries.columns)
     )

@@ -6,6 +6,7 @@ The few that remain are measured exactly, so the screening never changes a resul
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ def close_pairs(
     pending = []
     for rows, columns in _chunks(left, right, band):
         bounds = screen.lower_bounds(rows, columns)
-        possible = ~(bounds > limit)
+        possible = bounds <= limit
         if k is not None and np.count_nonzero(possible) > 4 * k * len(possible):
             possible &= _meet_here(left.buckets[rows, np.newaxis], right.buckets[columns], band)
             possible &= screen.may_be_nearest(bounds, possible, rows, columns, k)
@@ -56,7 +57,7 @@ def _chunks(left: Block, right: Block, band: int | None) -> Iterator[tuple[slice
         rows, first, end = slice(start, start + step), 0, len(right)
         if band is not None:
             wanted, available = left.buckets[rows, band], right.buckets[:, band]
-            first, end = available.searchsorted(wanted[0]), available.searchsorted(wanted[-1], "right")
+            first, end = bisect_left(available, wanted[0]), bisect_right(available, wanted[-1])
         if first < end:
             yield rows, slice(first, end)
 
@@ -72,29 +73,28 @@ def _meet_here(left_buckets: np.ndarray, right_buckets: np.ndarray, band: int |
 
 
 class _Screen:
-    """Bounds on squared distances, from ``|a|² + |b|² - 2ab`` with an allowance for its error.
-
-    Vectors too long for single precision get NaN bounds, which rule nothing out.
-    """
+    """Bounds on squared distances, from ``|a|² + |b|² - 2ab`` with an allowance for its error."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
-        left_length, self._left_slack = self._squared_lengths(left)
-        right_length, self._right_slack = self._squared_lengths(right)
-        with np.errstate(over="ignore"):
-            self._left = np.hstack([left, left_length, np.ones_like(left_length)], dtype="f4")
-            self._right = np.hstack([right, np.ones_like(right_length), right_length], dtype="f4")
-            self._right[:, :-2] *= -2
+        self._left, self._left_slack = self._factors(left, 1, length_at=-2)
+        self._right, self._right_slack = self._factors(right, -2, length_at=-1)
 
     @staticmethod
-    def _squared_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _factors(vectors: np.ndarray, scale: int, length_at: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors with two more columns, so that one product adds up all three terms."""
         squared = np.einsum("ij,ij->i", vectors, vectors)
-        squared[squared > _FLOAT_MAX / 8] = np.nan
         slack = 2 * (vectors.shape[1] + 4) * (_FLOAT_EPS * squared + _FLOAT_TINY)
-        return (squared - slack)[:, np.newaxis], slack.astype(np.float32)
+        factors = np.ones((len(vectors), vectors.shape[1] + 2), dtype=np.float32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            np.multiply(vectors, scale, out=factors[:, :-2])
+            factors[:, length_at] = squared - slack
+        # A vector too long for single precision gets bounds that rule nothing out.
+        too_long = squared > _FLOAT_MAX / 8
+        factors[too_long, :-2], factors[too_long, length_at] = 0, -_FLOAT_MAX / 4
+        return factors, np.where(too_long, np.inf, slack).astype(np.float32)
 
     def lower_bounds(self, rows: slice, columns: slice) -> np.ndarray:
-        with np.errstate(over="ignore", invalid="ignore"):
-            return self._left[rows] @ self._right[columns].T
+        return self._left[rows] @ self._right[columns].T
 
     def may_be_nearest(
         self, bounds: np.ndarray, candidates: np.ndarray, rows: slice, columns: slice, k: int
@@ -102,7 +102,7 @@ class _Screen:
         """False where ``k`` of the row's candidates are certain to be nearer."""
         upper = np.where(candidates, bounds + 2 * self._right_slack[columns], np.inf)
         kth = np.partition(upper, k - 1, axis=1)[:, k - 1] + 2 * self._left_slack[rows]
-        return ~(bounds > kth[:, np.newaxis])
+        return bounds <= kth[:, np.newaxis]
 
 
 def _measure(
@@ -118,7 +118,9 @@ def _measure(
         distances.append(exact[near])
     rows, columns = np.hstack(kept)
     right_ids, distance = right.ids[columns], np.concatenate(distances)
-    batch = pa.record_batch({"left_id": left.ids[rows], "right_id": right_ids, "distance": distance})
+    batch = pa.record_batch(
+        {"left_id": left.ids[rows], "right_id": right_ids, "distance": distance}
+    )
     if k is None:
         return batch
     order = np.lexsort((right_ids, distance, rows))

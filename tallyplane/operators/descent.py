@@ -54,7 +54,7 @@ class Fit:
 
 
 class _ScannedError:
-    """Offers the error and gradient of a ``FitSummary``, by scanning the stored points each time."""
+    """The error and gradient that a ``FitSummary`` gives, by a scan of the points each time."""
 
     def __init__(self, points: LabelledPoints):
         stored = materialize(points.rows.select("features", "label"))

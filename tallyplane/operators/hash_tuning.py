@@ -22,7 +22,7 @@ _SAMPLE_ROWS = 512
 _BAND_SIZES = range(6, 41)
 _MAX_BANDS = 512
 # Shuffling one vector costs about as much as screening this many pairs.
-_PAIRS_PER_SHUFFLED_VECTOR = 3000
+_PAIRS_PER_SHUFFLED_VECTOR = 1200
 # Below this many rows a few unlucky pairs would show in the recall, and extra bands cost little.
 _SMALL_TABLE_ROWS = 100_000
 
@@ -30,12 +30,13 @@ _SMALL_TABLE_ROWS = 100_000
 class _PlanesWithCore(Hyperplanes):
     """Planes plus a last band with one bucket, for the vectors shorter than ``core_radius``.
 
-    Close to the origin, neighbours can point in any direction, so no plane would keep them together.
+    Near the origin, neighbours can point in any direction, so planes would not keep them together.
     """
 
     def __init__(self, normals: np.ndarray, bands: np.ndarray, core_radius: float):
         super().__init__(normals, bands)
         self.core_radius = core_radius
+        self.n_bands += 1
 
     def bucket_matrix(self, vectors: np.ndarray) -> np.ndarray:
         core = np.where(np.linalg.norm(vectors, axis=1) < self.core_radius, 0, NO_BUCKET)
@@ -96,7 +97,7 @@ def plane_balance(hashed: DataFrame, signature_col: str, planes: Hyperplanes) ->
         .agg(F.count("hash").alias("n"), F.count_if(F.col("hash") > 0).alias("n_positive"))
     )
     normals = small_table(
-        hashed.sparkSession, enumerate(planes.normals.tolist()), "plane_no int, normal array<double>"
+        hashed.sparkSession, enumerate(planes.normals), "plane_no int, normal array<double>"
     )
     balance = normals.join(counts, "plane_no", "left").fillna(0, ["n", "n_positive"])
     return balance.withColumn("n_negative", F.col("n") - F.col("n_positive"))
@@ -111,7 +112,7 @@ def bucket_index(vectors: DataFrame, planes: Hyperplanes) -> DataFrame:
 
 
 def bucket_report(index: DataFrame, planes: Hyperplanes) -> DataFrame:
-    """Each band's ``n_vectors``, ``n_buckets``, ``max_size`` and ``n_pairs``, its self-join cost."""
+    """Each band's ``n_vectors``, ``n_buckets``, ``max_size`` and self-join cost ``n_pairs``."""
     every_band = [(band, 0) for band in planes.band_labels]
     sizes = index.groupBy("band", "bucket").agg(F.count("*").alias("size")).drop("bucket")
     return (
@@ -134,14 +135,14 @@ def recall_report(
     band_counts: Sequence[int],
     bit_counts: Sequence[int],
 ) -> DataFrame:
-    """Measure settings that use the first ``n_bands`` bands and the first ``n_bits`` planes of each.
+    """Measure settings that use the first ``n_bits`` planes of the first ``n_bands`` bands.
 
     Counts the pairs of a probe and a vector that are candidates (``n_candidates``), within the
     radius (``n_near``) and both (``n_found``), and gives the ``recall``. The ground truth takes
     every probe against every vector, but only counts leave a task.
     """
-    if max(band_counts) > len(planes.band_planes):
-        raise ValueError(f"There are only {len(planes.band_planes)} bands")
+    if max(band_counts) > planes.n_bands:
+        raise ValueError(f"There are only {planes.n_bands} bands")
     if max(bit_counts) > min(map(len, planes.band_planes)):
         raise ValueError(f"Not every band has {max(bit_counts)} planes")
     schema = "n_bands int, n_bits int, n_candidates bigint, n_near bigint, n_found bigint"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyplane.operators.ranking import largest_first, top_rows
 from tallyplane.workspace import small_table
 
-SKETCH_SLOTS = 1 << 15
+SKETCH_SLOTS = 1 << 17
 # A frequent-items sketch fills three quarters of its slots, and is off by at most 3.5 times the
 # number of rows per slot (Anderson et al., 2017).
 _LOAD_FACTOR = 0.75

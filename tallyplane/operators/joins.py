@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
-_MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 4096
+# Keys are weighed in this many hash slots, which bounds the cost of finding the hot ones.
+_SLOTS = 1 << 16
+# The pieces of a hot key land on tasks at random, so they must be small to even out.
+_PIECES_PER_TASK = 16
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -27,44 +30,53 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to ``table``. Null keys match each other.
 
     A small table is broadcast, so ``rows`` is not shuffled; materialize a computed table first to
-    make its size known. Otherwise the rows of each hot key are spread over many tasks, each with
-    a copy of the table's entries for that key. If a column of the table tells how often each key
-    occurs in ``rows``, name it as ``frequency`` to save the scan that looks for hot keys.
+    make its size known. A larger one takes a ``salted_join``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be a {how} join")
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return _null_safe_join(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, frequency)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads the rows of each hot key over as many tasks as its share needs.
+
+    Each of those tasks gets a copy of the table's entries for the key. If a column of the table
+    tells how often its key occurs in ``rows``, name it as ``frequency`` to save a scan of ``rows``.
+    """
+    slot = F.pmod(F.xxhash64(*on), _SLOTS)
+    weighed, weight = (rows, F.lit(1)) if frequency is None else (table, F.col(frequency))
+    hot_slots = _hot_slots(weighed.groupBy(slot.alias("slot")).agg(F.sum(weight).alias("load")))
+    if not hot_slots:
+        return _null_safe_join(rows, table, on, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _hot_key_test(rows, table, on, frequency, min(4 * tasks, _MAX_HOT_KEYS))
-    salts = min(4 * tasks, _MAX_SALTS)
+    entries = ", ".join(f"{number}L, {salts}L" for number, salts in hot_slots.items())
+    salts = F.when(slot.isin(list(hot_slots)), F.expr(f"map({entries})")[slot]).otherwise(1)
     # The salt must not depend on row order, or a retried task could send a row elsewhere. The
     # partition number spreads rows that are exact copies of each other.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    return _null_safe_join(
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
-        [*on, "_salt"],
-        how,
-    ).drop("_salt")
-
-
-def _hot_key_test(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str | None, limit: int
-) -> Column:
-    """True for at most ``limit`` keys, among them all that hold over ``1 / limit`` of the rows."""
-    key_hash = F.xxhash64(*on)
-    if frequency is None:
-        hashes = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / limit).first()[0]
-    else:
-        commonest = table.orderBy(F.desc(frequency)).limit(limit).select(key_hash)
-        hashes = [row[0] for row in commonest.collect()]
-    return key_hash.isin(hashes)
+    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted_rows, copies = rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)
+    return _null_safe_join(salted_rows, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_slots(loads: DataFrame) -> dict[int, int]:
+    """The slots that need more than one salt, heaviest first, each with its number of salts."""
+    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = loads.toArrow().sort_by([("load", "descending")])
+    slots, load = table["slot"].to_numpy(), table["load"].to_numpy()
+    salts = np.ceil(load / load.sum() * min(_PIECES_PER_TASK * tasks, _SLOTS // 4)).astype(int)
+    return dict(zip(slots[salts > 1].tolist(), salts[salts > 1].tolist()))
 
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
     twins = {key: f"_table_{key}" for key in on}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())

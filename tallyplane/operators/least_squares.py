@@ -189,7 +189,7 @@ def mean_squared_error(points: LabelledPoints, weights: Sequence[float]) -> Data
 
 
 def mean_gradient(points: LabelledPoints, weights: Sequence[float]) -> DataFrame:
-    """One row per ``weight_no``, from 1: the error's ``gradient`` at the given weights, and ``n``."""
+    """One row per ``weight_no``, from 1: the error's ``gradient`` at the weights, and ``n``."""
     inputs = F.concat("features", F.array(F.lit(1.0)))
     terms = (
         points.rows.select("features", _residual(weights))
@@ -211,7 +211,7 @@ def _residual(weights: Sequence[float]) -> Column:
 def fit_line_per_group(
     rows: DataFrame, keys: Sequence[str], x_col: str, y_col: str, min_rows: int = 2
 ) -> DataFrame:
-    """``n``, ``slope`` and ``intercept`` for each group with enough rows and more than one ``x``."""
+    """``n``, ``slope`` and ``intercept`` of each group with enough rows and a varying ``x``."""
     x, y = as_number(rows, x_col), as_number(rows, y_col)
     lines = rows.where(is_finite(x) & is_finite(y)).groupBy(*keys).agg(
         F.count("*").alias("n"),

@@ -25,7 +25,7 @@ _NEAREST_FIRST = ("distance", "right_id")
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, dimension: int) -> DataFrame:
-    """``id`` and ``vector`` of the rows with ``dimension`` finite numbers. Ids are unique integers."""
+    """The unique integer ``id`` and ``vector`` of each row with ``dimension`` finite numbers."""
     named = rows.select(
         F.col(id_col).cast("bigint").alias("id"), as_array(rows, vector_col).alias("vector")
     )
@@ -46,7 +46,7 @@ def similarity_join(
 def nearest_neighbors(
     left: DataFrame, right: DataFrame, planes: Hyperplanes, k: int, radius: float = math.inf
 ) -> DataFrame:
-    """For each left vector, its ``k`` nearest candidates on the right, numbered by ``neighbor_no``."""
+    """For each left vector, its ``k`` nearest candidates on the right, with ``neighbor_no``."""
     pairs = compare_blocks(left, right, planes, partial(close_pairs, radius, k), PAIR_SCHEMA)
     return top_per_group(pairs, ["left_id"], _NEAREST_FIRST, k, "neighbor_no")
 
@@ -93,7 +93,8 @@ def pair_distances(pairs: DataFrame, vectors: DataFrame, dimension: int) -> Data
 
 def pair_agreements(pairs: DataFrame, vectors: DataFrame, planes: Hyperplanes) -> DataFrame:
     """Append ``agreement``, the share of planes with equal hashes; null if either has no vector."""
-    both = _attach_to_pairs(pairs, materialize(vectors.select("id", planes.buckets(F.col("vector")))))
+    hashed = materialize(vectors.select("id", planes.buckets(F.col("vector")).alias("buckets")))
+    both = _attach_to_pairs(pairs, hashed)
     agreement = planes.agreement(F.col("_left"), F.col("_right"))
     return both.select(*pairs.columns, agreement.alias("agreement"))
 

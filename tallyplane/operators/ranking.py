@@ -74,7 +74,7 @@ def with_row_ids(rows: DataFrame, id_col: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, number_col: str) -> DataFrame:
-    """Prepend numbers from 1, without gaps, that follow the present order of partitions and rows."""
+    """Prepend numbers from 1, without gaps, in the present order of partitions and rows."""
     fixed = checkpoint(with_row_ids(rows, "_id").withColumn("_partition", F.spark_partition_id()))
     partitions = fixed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()
     offsets, next_number = [], 1

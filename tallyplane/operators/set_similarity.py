@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.operators.joins import lookup
-from tallyplane.operators.ranking import largest_first, top_per_group
+from tallyplane.operators.joins import lookup, salted_join
+from tallyplane.operators.ranking import largest_first, top_per_group, with_row_ids
 from tallyplane.workspace import materialize
 
 # More items per join key make keys rarer, but multiply a set's combinations. This maps a key's
@@ -33,10 +33,9 @@ def most_similar_sets(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and at most at 1")
-    sets = materialize(_coded_sets(members.select(owner_col, item_col).toDF("owner", "item").dropna()))
-    kinds = materialize(
-        sets.groupBy("size", "items").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    )
+    named = members.select(owner_col, item_col).toDF("owner", "item").dropna()
+    sets = materialize(_coded_sets(named))
+    kinds = materialize(_kinds(sets))
     # Two owners of one kind share all of its items but those that are theirs alone.
     twins = kinds.where(F.col("first") != F.col("last")).select(
         "size",
@@ -73,26 +72,36 @@ def _coded_sets(members: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set(code)).alias("codes"))
         .select(
             "owner",
-            F.size("codes").alias("size"),
+            F.size("codes").cast("bigint").alias("size"),
             F.filter("codes", lambda code: code >= 0).alias("items"),
         )
     )
 
 
+def _kinds(sets: DataFrame) -> DataFrame:
+    """One row per ``kind`` of interchangeable sets, with its ``first`` and ``last`` owner."""
+    kinds = sets.groupBy("size", "items").agg(
+        F.min("owner").alias("first"), F.max("owner").alias("last")
+    )
+    bitmap = "aggregate(items, 0L, (bits, code) -> bits | shiftleft(1L, int(code & 63)))"
+    return with_row_ids(kinds.withColumn("bitmap", F.expr(bitmap)), "kind")
+
+
 def _similar_kinds(kinds: DataFrame, min_similarity: float) -> DataFrame:
-    """Both directions of each pair of different kinds that may be similar enough, measured exactly."""
+    """Both directions of each candidate pair of kinds, with its exact similarity."""
     pairs = materialize(_candidate_pairs(kinds, min_similarity))
+    details = kinds.select("kind", "size", "items", "first")
     for side in ("small", "large"):
-        details = kinds.select("first", "size", "items").toDF(side, f"{side}_size", f"{side}_items")
-        pairs = lookup(pairs, details, [side])
+        named = details.toDF(side, f"{side}_size", f"{side}_items", f"{side}_first")
+        pairs = lookup(pairs, named, [side])
     shared = F.size(F.array_intersect("small_items", "large_items"))
-    similarity = shared / F.sqrt(F.col("small_size").cast("bigint") * F.col("large_size"))
+    similarity = shared / F.sqrt(F.col("small_size") * F.col("large_size"))
 
     def offer(to: str, neighbor: str) -> Column:
         return F.struct(
             F.col(f"{to}_size").alias("size"),
             F.col(f"{to}_items").alias("items"),
-            F.col(neighbor).alias("neighbor"),
+            F.col(f"{neighbor}_first").alias("neighbor"),
         )
 
     both_ways = F.array(offer("small", "large"), offer("large", "small"))
@@ -100,29 +109,24 @@ def _similar_kinds(kinds: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _candidate_pairs(kinds: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of kinds, ``small`` and ``large``, that share a key and pass two cheap exact filters."""
-    size = F.col("size")
-    # A set shares at least this share of its items with a larger partner, and its square with a
-    # smaller one, which is also the smallest that such a partner can be.
-    smallest_partner = F.ceil(size * min_similarity**2 - _MARGIN)
-    widths = _key_widths(min_similarity)
-    small_keys = _keys(widths, F.ceil(size * min_similarity - _MARGIN), size)
-    large_keys = _keys(widths, smallest_partner, smallest_partner)
-    bitmap = F.expr("aggregate(items, 0L, (bits, code) -> bits | shiftleft(1L, int(code & 63)))")
-
-    def entries(side: str, keys: Column) -> DataFrame:
-        described = kinds.withColumns(
-            {side: F.col("first"), f"{side}_size": size, f"{side}_bitmap": bitmap}
-        )
-        return described.select(side, f"{side}_size", f"{side}_bitmap", F.explode(keys).alias("key"))
-
-    small_size, large_size = F.col("small_size").cast("bigint"), F.col("large_size")
+    """Pairs of kinds, ``small`` and ``large``, that share a key and pass two exact filters."""
+    size, widths = F.col("size"), _key_widths(min_similarity)
+    shared_with_larger = F.ceil(size * min_similarity - _MARGIN)
+    # This is also the least size of a smaller partner.
+    shared_with_smaller = F.ceil(size * min_similarity**2 - _MARGIN)
+    small = _keys(kinds, widths, shared_with_larger, smallest_size=size)
+    large = _keys(kinds, widths, shared_with_smaller, smallest_size=shared_with_smaller)
+    sharing = salted_join(
+        large.toDF("key", "large", "large_size", "large_bitmap"),
+        small.toDF("key", "small", "small_size", "small_bitmap"),
+        ["key"],
+    )
+    small_size, large_size = F.col("small_size"), F.col("large_size")
     needed = F.ceil(F.sqrt(small_size * large_size) * min_similarity - _MARGIN)
     # Each differing bit stands for at least one item that only one of the two sets has.
     unshared = F.bit_count(F.col("small_bitmap").bitwiseXOR(F.col("large_bitmap")))
     return (
-        lookup(entries("large", large_keys), materialize(entries("small", small_keys)), ["key"])
-        .where((needed <= small_size) & (unshared <= small_size + large_size - 2 * needed))
+        sharing.where((needed <= small_size) & (unshared <= small_size + large_size - 2 * needed))
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .select("small", "large")
         .distinct()
@@ -130,7 +134,7 @@ def _candidate_pairs(kinds: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _key_widths(min_similarity: float) -> list[tuple[int, int, int]]:
-    """Ranges of the size of a pair's smaller set, each with its items per key: (from, to, width)."""
+    """The items per key, by the size of a pair's smaller set: (from size, to size, width)."""
     unshared_per_item = 1 / min_similarity**2 - 1 + _MARGIN
     # Up to this size, a set may share fewer items than the widest key holds.
     covered = int((max(_MAX_UNSHARED) - 1 + 2 * _MARGIN) / min_similarity)
@@ -144,27 +148,28 @@ def _key_widths(min_similarity: float) -> list[tuple[int, int, int]]:
 
 
 def _keys(
-    widths: Sequence[tuple[int, int, int]], min_shared: Column, smallest_size: Column
-) -> Column:
-    """A set's join keys, for pairs whose smaller set has from ``smallest_size`` to its own size.
+    kinds: DataFrame,
+    widths: Sequence[tuple[int, int, int]],
+    min_shared: Column,
+    smallest_size: Column,
+) -> DataFrame:
+    """Each kind's join keys, for pairs whose smaller set has from ``smallest_size`` to its size.
 
-    If two sets share ``min_shared`` items, the rarest ``width`` of those lie within the first
-    ``len(items) - min_shared + width`` items of each.
+    If two sets share ``min_shared`` items, each reaches the rarest of those after skipping at most
+    its remaining items. So a key is every way to take ``width`` items with no more skips than that.
     """
-    keys = []
-    for low, high, width in widths:
-        applies = (F.col("size") >= low) & (smallest_size <= high) & (F.size("items") >= min_shared)
-        prefix = F.slice("items", 1, (F.size("items") - min_shared + width).cast("int"))
-        keys.append(F.when(applies, _combinations(prefix, width)).otherwise(F.array()))
-    return F.concat(*keys)
-
-
-def _combinations(items: Column, width: int, chosen: Sequence[Column] = ()) -> Column:
-    """One hash for each way to pick ``width`` of the items, in order."""
-    if width == 1:
-        return F.transform(items, lambda item: F.xxhash64(*chosen, item))
-
-    def starting_with(item: Column, index: Column) -> Column:
-        return _combinations(F.slice(items, index + 2, F.col("size")), width - 1, (*chosen, item))
-
-    return F.flatten(F.transform(items, starting_with))
+    applicable = [
+        F.when((F.col("size") >= low) & (smallest_size <= high), width)
+        for low, high, width in widths
+    ]
+    rows = (
+        kinds.withColumn("max_skips", (F.size("items") - min_shared).cast("int"))
+        .withColumn("width", F.explode(F.array(*applicable)))
+        .where("width IS NOT NULL AND max_skips >= 0")
+        .selectExpr("*", "0 AS skips", "0L AS key")
+    )
+    for taken in range(max(_MAX_UNSHARED)):
+        skips = f"explode(sequence(skips, if({taken} < width, max_skips, skips)))"
+        key = f"if({taken} < width, xxhash64(key, get(items, skips + {taken})), key)"
+        rows = rows.withColumn("skips", F.expr(skips)).withColumn("key", F.expr(key))
+    return rows.select("key", "kind", "size", "bitmap")

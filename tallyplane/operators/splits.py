@@ -77,7 +77,9 @@ def _part_by_rank(rows: DataFrame, key: Column, starts: Callable[[int], Sequence
     n = int(histograms[everything][:, 0].sum())
     searches = [_Search(*everything, rank) for rank in starts(n) if rank < n]
     while True:
-        searches = [_narrow(s, histograms[s.low, s.high]) if s.low < s.high else s for s in searches]
+        searches = [
+            _narrow(s, histograms[s.low, s.high]) if s.low < s.high else s for s in searches
+        ]
         open_ranges = sorted({(s.low, s.high) for s in searches if s.low < s.high})
         if not open_ranges:
             return sum(((key >= s.low).cast("int") for s in searches), F.lit(0))

@@ -30,7 +30,7 @@ def explode_tags(rows: DataFrame, list_col: str) -> DataFrame:
 
 
 def tag_counts(tagged: DataFrame, *keys: str) -> DataFrame:
-    """``count_tag``, the occurrences of each exploded ``tag``, within each group if keys are given."""
+    """``count_tag``, the occurrences of each exploded ``tag``, per group if keys are given."""
     return tagged.groupBy(*keys, "tag").agg(F.count("*").alias("count_tag"))
 
 

@@ -8,6 +8,7 @@ Operators that take ``text_col`` replace that column and keep all others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -15,10 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplane.functions.fields import quote_name
+from tallyplane.functions.fields import once, quote_name
 from tallyplane.functions.text import tokens
 from tallyplane.operators.joins import lookup
 from tallyplane.operators.ranking import largest_first, top_per_group, top_rows
+from tallyplane.sources.outputs import write_result
 from tallyplane.workspace import materialize, small_table
 
 VOCABULARY_SIZE = 100
@@ -40,26 +42,30 @@ def corpus_size(documents: DataFrame, text_col: str) -> DataFrame:
     return documents.agg(F.count(text_col).alias("n_docs"))
 
 
-def term_frequency(documents: DataFrame, text_col: str) -> DataFrame:
-    """One row per document and distinct ``token``, with its count ``tf``."""
-    # Equal tokens are adjacent once sorted, so a count is the gap between two boundaries.
-    boundaries = "filter(sequence(0, size(_sorted)), i -> NOT get(_sorted, i) <=> get(_sorted, i - 1))"
+def term_frequency(
+    documents: DataFrame, text_col: str, among: Sequence[str] | None = None
+) -> DataFrame:
+    """Each document's count ``tf`` of every ``token`` in it, or of those ``among`` a few."""
+    found = tokens(text_col)
+    if among is not None:
+        found = F.filter(found, lambda token: token.isin(list(among)))
+    # Equal tokens are adjacent once sorted, so a count is the gap between two edges.
+    edges = "filter(sequence(0, size(_sorted)), i -> NOT get(_sorted, i) <=> get(_sorted, i - 1))"
     runs = (
-        documents.where(F.col(text_col).isNotNull())
-        .withColumn("_sorted", F.sort_array(tokens(text_col)))
-        .withColumn("_boundaries", F.expr(boundaries))
-        .select("*", F.posexplode_outer("_boundaries").alias("_run", "_start"))
+        documents.withColumn("_sorted", F.sort_array(found))
+        .withColumn("_edges", F.expr(edges))
+        .select("*", F.posexplode_outer("_edges").alias("_run", "_start"))
         .where(F.col("_start") < F.size("_sorted"))
     )
     return runs.select(
         *_other_columns(documents, text_col),
         F.get("_sorted", "_start").alias("token"),
-        (F.get("_boundaries", F.col("_run") + 1) - F.col("_start")).cast("bigint").alias("tf"),
+        (F.get("_edges", F.col("_run") + 1) - F.col("_start")).cast("bigint").alias("tf"),
     )
 
 
 def document_frequency(documents: DataFrame, text_col: str, *keys: str) -> DataFrame:
-    """``df``, the exact number of documents that hold each ``token``, per group if keys are given."""
+    """``df``, the number of documents that hold each ``token``, per group if keys are given."""
     held = documents.select(*keys, F.explode(F.array_distinct(tokens(text_col))).alias("token"))
     return held.groupBy(*keys, "token").agg(F.count("*").alias("df"))
 
@@ -99,15 +105,14 @@ class Vocabulary:
     @classmethod
     def fit(cls, documents: DataFrame, text_col: str, size: int = VOCABULARY_SIZE) -> Vocabulary:
         """Learn the ``size`` tokens found in the most documents; ties go to the smaller token."""
+        if not 0 < size <= MAX_VOCABULARY_SIZE:
+            raise ValueError(f"A vocabulary holds from 1 to {MAX_VOCABULARY_SIZE} tokens")
         held = F.array_prepend(F.array_distinct(tokens(text_col)), _EVERY_DOCUMENT)
         counts = documents.select(F.explode(held).alias("token")).groupBy("token").count()
-        top = top_rows(counts, largest_first("count", "token"), size + 1)
-        packed = top.agg(F.max("count").alias("n_docs"), F.collect_list(F.struct("*")).alias("top"))
-        return cls._from_table(
-            packed.select("n_docs", F.inline("top"))
-            .where(F.col("token") != _EVERY_DOCUMENT)
-            .select("token", smoothed_idf(F.col("n_docs"), F.col("count")).alias("idf"))
-        )
+        top = dict(top_rows(counts, largest_first("count", "token"), size + 1).collect())
+        idf = smoothed_idf(F.lit(top.pop(_EVERY_DOCUMENT, 0)).cast("bigint"), F.col("df"))
+        table = small_table(documents.sparkSession, top.items(), "token string, df bigint")
+        return cls._from_table(table.withColumn("idf", idf))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -123,37 +128,57 @@ class Vocabulary:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store ``token`` and ``idf`` as a Parquet table, replacing an earlier one."""
-        table = small_table(spark, zip(self.tokens, self.idfs), _VOCABULARY_SCHEMA)
-        table.coalesce(1).write.parquet(path, mode="overwrite")
+        write_result(self._table(spark).coalesce(1), path)
 
     def weights(self, documents: DataFrame, text_col: str) -> DataFrame:
         """Long form: ``token`` and ``tf_idf`` for each vocabulary token that a document holds."""
-        entries = small_table(
-            documents.sparkSession,
-            zip(range(len(self.tokens)), self.tokens, self.idfs),
-            "_slot int, token string, _idf double",
+        counts = term_frequency(documents, text_col, among=self.tokens)
+        weight = (F.col("tf") * F.col("idf")).alias("tf_idf")
+        return counts.join(F.broadcast(self._table(documents.sparkSession)), "token").select(
+            *_other_columns(documents, text_col), "token", weight
         )
-        counts = self._count_arrays(documents, text_col).select(
-            "*", F.posexplode_outer("_counts").alias("_slot", "_tf")
+
+    def pivot(self, weights: DataFrame, id_col: str) -> DataFrame:
+        """Turn long-form ``weights`` into the wide form that ``matrix`` describes."""
+        self._check_column_names([id_col])
+        if not self.tokens:
+            return weights.select(id_col).limit(0)
+        # Left alone, a pivot shuffles twice: by id and token, and then by id.
+        return (
+            weights.withColumn("tf_idf", F.round("tf_idf", DECIMAL_PLACES))
+            .repartition(id_col)
+            .groupBy(id_col)
+            .pivot("token", list(self.tokens))
+            .agg(F.first("tf_idf"))
         )
+
+    def matrix(self, documents: DataFrame, text_col: str) -> DataFrame:
+        """Wide form, without a shuffle: a column per token, to three places and null where absent.
+
+        Documents that hold no vocabulary token are left out.
+        """
+        self._check_column_names(documents.drop(text_col).columns)
+        if not self.tokens:
+            return documents.drop(text_col).limit(0)
+        cells = [
+            f"round(nullif(_counts[{slot}], 0) * {idf!r}D, {DECIMAL_PLACES}) AS {quote_name(token)}"
+            for slot, (token, idf) in enumerate(zip(self.tokens, self.idfs))
+        ]
         return (
-            counts.where(F.col("_tf") > 0)
-            .join(F.broadcast(entries), "_slot")
-            .select(
-                *_other_columns(documents, text_col),
-                "token",
-                (F.col("_tf") * F.col("_idf")).alias("tf_idf"),
-            )
+            self._with_counts(documents, text_col)
+            .withColumn("_counts", once(vector_to_array("_counts")))
+            .where(F.array_max("_counts") > 0)
+            .selectExpr(*_other_columns(documents, text_col), *cells)
         )
 
     def vectors(
         self, documents: DataFrame, text_col: str, output_col: str, *, unit_length: bool = False
     ) -> DataFrame:
-        """Dense form: one ``array<double>`` of weights per document, with 0 for absent tokens."""
+        """Dense form: one ``array<double>`` of weights for every row, with 0 for absent tokens."""
         if not self.tokens:
-            return self._count_arrays(documents, text_col).withColumnRenamed("_counts", output_col)
-        scale = ElementwiseProduct(scalingVec=self.idfs, inputCol="_sparse", outputCol="_weights")
-        weighted, result = scale.transform(self._count_vectors(documents, text_col)), "_weights"
+            return documents.drop(text_col).withColumn(output_col, F.array().cast("array<double>"))
+        scale = ElementwiseProduct(scalingVec=self.idfs, inputCol="_counts", outputCol="_weights")
+        weighted, result = scale.transform(self._with_counts(documents, text_col)), "_weights"
         if unit_length:
             weighted = Normalizer(inputCol="_weights", outputCol="_unit").transform(weighted)
             result = "_unit"
@@ -161,31 +186,18 @@ class Vocabulary:
             *_other_columns(documents, text_col), vector_to_array(result).alias(output_col)
         )
 
-    def pivot(self, weights: DataFrame, id_col: str) -> DataFrame:
-        """Wide form of ``weights``: a column per token, to three places, and null where absent."""
-        if id_col.lower() in self.tokens:
-            raise ValueError(f"The id column {id_col} has the name of a token; add an underscore")
-        if not self.tokens:
-            return weights.select(id_col).limit(0)
-        return (
-            weights.withColumn("tf_idf", F.round("tf_idf", DECIMAL_PLACES))
-            .groupBy(id_col)
-            .pivot("token", list(self.tokens))
-            .agg(F.first("tf_idf"))
-        )
+    def _table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, zip(self.tokens, self.idfs), _VOCABULARY_SCHEMA)
 
-    def _count_vectors(self, documents: DataFrame, text_col: str) -> DataFrame:
-        counter = CountVectorizerModel.from_vocabulary(list(self.tokens), "_tokens", "_sparse")
-        present = documents.where(F.col(text_col).isNotNull())
-        return counter.transform(present.withColumn("_tokens", tokens(text_col)))
+    def _with_counts(self, documents: DataFrame, text_col: str) -> DataFrame:
+        counter = CountVectorizerModel.from_vocabulary(list(self.tokens), "_tokens", "_counts")
+        found = F.coalesce(tokens(text_col), F.array())
+        return counter.transform(documents.withColumn("_tokens", found))
 
-    def _count_arrays(self, documents: DataFrame, text_col: str) -> DataFrame:
-        others = _other_columns(documents, text_col)
-        if not self.tokens:
-            nothing = F.array().cast("array<double>").alias("_counts")
-            return documents.where(F.col(text_col).isNotNull()).select(*others, nothing)
-        counts = vector_to_array("_sparse").alias("_counts")
-        return self._count_vectors(documents, text_col).select(*others, counts)
+    def _check_column_names(self, names: Sequence[str]) -> None:
+        for name in names:
+            if name.lower() in self.tokens:
+                raise ValueError(f"Column {name} has the name of a token; add an underscore to it")
 
 
 def _other_columns(documents: DataFrame, text_col: str) -> list[str]:

@@ -12,7 +12,9 @@ from tallyplane.operators.least_squares import fit_line_per_group
 from tallyplane.operators.moments import moments
 from tallyplane.operators.set_similarity import most_similar_sets
 from tallyplane.sources.artists import parse_artists
-from tallyplane.sources.tables import load_table, store_table, write_text
+from tallyplane.sources.lines import without_headers
+from tallyplane.sources.outputs import write_text
+from tallyplane.sources.tables import load_table, store_table
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.workspace import new_database, new_folder
 
@@ -33,7 +35,7 @@ def _tag_uses(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export as typed rows, each with the id of its line."""
     lines = load_table(spark, data_dir, "artist_lines")
-    return parse_artists(lines).drop("file_name", "line_no", "line")
+    return parse_artists(without_headers(lines)).drop("file_name", "line_no", "line")
 
 
 def updated_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

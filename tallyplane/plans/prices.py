@@ -17,40 +17,44 @@ OUTLIER_DEVIATIONS = 3.0
 GRAINS = ["all", "district", "room"]
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "listing_lines")
+
+
 def raw_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district, room type and price of every line as written, counted from the line's end."""
-    fields = listing_fields(load_table(spark, data_dir, "listing_lines"))
+    fields = listing_fields(_lines(spark, data_dir), "district", "room_type", "price")
     return fields.select("line_id", "district", "room_type", "price")
 
 
 def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of each line that has a valid one. The other lines are stored as rejects."""
-    lines = load_table(spark, data_dir, "listing_lines")
+    lines = _lines(spark, data_dir)
     priced = extract_prices(lines, new_folder(spark, "rejected-listings"))
     return priced.select("line_id", "file_name", "price")
 
 
 def file_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last three lines of every file, to spot odd headers and cut-off exports."""
-    lines = load_table(spark, data_dir, "listing_lines")
+    lines = _lines(spark, data_dir)
     return head_and_tail(lines, ["file_name"], "line_id", PREVIEW_LINES)
 
 
 def mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean of all valid prices."""
-    listings = priced_listings(load_table(spark, data_dir, "listing_lines"))
+    listings = priced_listings(_lines(spark, data_dir))
     return moments(listings, "price").select("n", "mean")
 
 
 def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and population variance of all valid prices."""
-    listings = priced_listings(load_table(spark, data_dir, "listing_lines"))
+    listings = priced_listings(_lines(spark, data_dir))
     return moments(listings, "price").select("n", "variance")
 
 
 def file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored, mergeable price summary of each file, so that the raw file can be retired."""
-    listings = parse_listings(load_table(spark, data_dir, "listing_lines"))
+    listings = parse_listings(_lines(spark, data_dir))
     summaries = moments(listings, "price", ["file_name"])
     return store_table(summaries, f"{new_database(spark)}.file_summaries")
 
@@ -65,7 +69,7 @@ def pooled_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price summaries per district and room type, per district and overall, told by ``grain``."""
-    listings = parse_listings(load_table(spark, data_dir, "listing_lines"))
+    listings = parse_listings(_lines(spark, data_dir), "district", "room_type")
     summaries = rollup_moments(listings, "price", ["district", "room_type"])
     grain = F.get(F.lit(GRAINS), "depth").alias("grain")
     return summaries.select(grain, "district", "room_type", *MOMENTS)
@@ -73,6 +77,6 @@ def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings priced more than three standard deviations from their district's mean."""
-    listings = priced_listings(load_table(spark, data_dir, "listing_lines"))
+    listings = priced_listings(_lines(spark, data_dir), "district")
     prices = listings.select("line_id", "district", "price")
     return outliers(prices, "price", DISTRICT, OUTLIER_DEVIATIONS)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplane.functions.vectors import assemble, unpack
 from tallyplane.ml import LinearModel, LinearRegressor
 from tallyplane.operators import descent, least_squares, splits, validation
 from tallyplane.operators.descent import FitError
 from tallyplane.operators.least_squares import LabelledPoints
-from tallyplane.sources import measurements
+from tallyplane.plans.inputs import POINT_FEATURES, VECTOR_FEATURES, load_points
 from tallyplane.sources.listings import parse_listings
+from tallyplane.sources.measurements import FEATURES, LABEL, parse_numeric_csv
 from tallyplane.sources.tables import load_table
 from tallyplane.workspace import materialize, new_folder, small_table
 
-POINT_FEATURES = 3
-VECTOR_FEATURES = 32
-POINT_WEIGHT_NAMES = ("w1", "w2", "w3", "intercept")
+WEIGHT_NAMES = ("w1", "w2", "w3", "intercept")
 # The standing model of the labelled points: three slopes and the intercept.
 GIVEN_WEIGHTS = (1.5, 0.3, -0.7, 2.0)
 TRIAL_RATES = (0.00001, 0.001, 0.01, 0.1, 0.5, 1.0)
@@ -27,22 +25,12 @@ TRIAL_STEPS = 200
 LISTING_FEATURES = ("nights", "reviews", "days")
 
 
-def weight_columns(names: Sequence[str] = POINT_WEIGHT_NAMES) -> list[Column]:
-    """The entries of a ``weights`` array as named columns."""
-    return [F.get("weights", index).alias(name) for index, name in enumerate(names)]
-
-
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "labelled_points")
 
 
-def _usable_points(spark: SparkSession, data_dir: str) -> LabelledPoints:
-    points = _points(spark, data_dir)
-    return LabelledPoints.from_vectors(points, "x", "y", POINT_FEATURES, keep=["point_id"])
-
-
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measurements.parse_numeric_csv(load_table(spark, data_dir, "measurement_lines")).rows
+    return parse_numeric_csv(load_table(spark, data_dir, "measurement_lines")).rows
 
 
 def _point_regressor(**settings) -> LinearRegressor:
@@ -68,13 +56,13 @@ def _no_prediction() -> Column:
 
 def measurement_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature and label columns of the good measurement lines, without their row index."""
-    label = F.col(measurements.LABEL).alias("label")
-    return _measurements(spark, data_dir).select("line_id", *measurements.FEATURES, label)
+    label = F.col(LABEL).alias("label")
+    return _measurements(spark, data_dir).select("line_id", *FEATURES, label)
 
 
 def design_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable point as the vector that training sees: its features, a 1 and its label."""
-    rows = _usable_points(spark, data_dir).rows
+    rows = load_points(spark, data_dir).rows
     return rows.select("point_id", least_squares.design_row().alias("design_row"))
 
 
@@ -86,18 +74,18 @@ def given_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def given_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing model's mean squared error on the usable points."""
-    return least_squares.mean_squared_error(_usable_points(spark, data_dir), GIVEN_WEIGHTS)
+    return least_squares.mean_squared_error(load_points(spark, data_dir), GIVEN_WEIGHTS)
 
 
 def given_model_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of that error, which shows the weights that have drifted."""
-    return least_squares.mean_gradient(_usable_points(spark, data_dir), GIVEN_WEIGHTS)
+    return least_squares.mean_gradient(load_points(spark, data_dir), GIVEN_WEIGHTS)
 
 
 def descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights, steps and training error of gradient descent on the labelled points."""
     report = _training_report(_point_regressor(), _points(spark, data_dir))
-    return report.select("n", *weight_columns(), "n_steps", "converged", "mse")
+    return report.select("n", *unpack("weights", WEIGHT_NAMES), "n_steps", "converged", "mse")
 
 
 def wide_descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +101,11 @@ def wide_descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact least-squares fit of the measurements, whose unscaled columns defeat descent."""
     rows = _measurements(spark, data_dir)
-    points = LabelledPoints.from_columns(rows, measurements.FEATURES, measurements.LABEL)
-    regressor = LinearRegressor(solver="exact", numFeatures=points.dimension, handleInvalid="skip")
-    report = _training_report(regressor, points.rows)
-    return report.select("n", *weight_columns(["w1", "w2", "intercept"]), "mse")
+    regressor = LinearRegressor(
+        solver="exact", labelCol=LABEL, numFeatures=len(FEATURES), handleInvalid="skip"
+    )
+    report = _training_report(regressor, rows.withColumn("features", assemble(rows, FEATURES)))
+    return report.select("n", *unpack("weights", ["w1", "w2", "intercept"]), "mse")
 
 
 def fit_from_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +117,7 @@ def fit_from_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(regressor.getLearningRate()).alias("learning_rate"),
         F.lit(regressor.getTol()).alias("tol"),
         "n",
-        *weight_columns(),
+        *unpack("weights", WEIGHT_NAMES),
         "mse",
     )
 
@@ -145,26 +134,26 @@ def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable points scored by a SQL statement that calls the trained model as a function."""
-    rows = _usable_points(spark, data_dir).rows.toDF("point_id", "x", "y")
+    rows = load_points(spark, data_dir).rows.toDF("point_id", "x", "y")
     try:
         function = _point_regressor().fit(rows).register(spark)
     except FitError:
         return rows.select("point_id", "y", _no_prediction())
-    return spark.sql(f"SELECT point_id, y, {function}(x) AS prediction FROM {{points}}", points=rows)
+    return spark.sql(f"SELECT point_id, y, {function}(x) AS prediction FROM {{rows}}", rows=rows)
 
 
 def learning_rate_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where 200 steps lead at each of six learning rates, and which of the rates diverge."""
-    trials = descent.compare_rates(_usable_points(spark, data_dir), TRIAL_RATES, TRIAL_STEPS)
-    return trials.select("learning_rate", "diverged", *weight_columns(), "mse")
+    trials = descent.compare_rates(load_points(spark, data_dir), TRIAL_RATES, TRIAL_STEPS)
+    return trials.select("learning_rate", "diverged", *unpack("weights", WEIGHT_NAMES), "mse")
 
 
 def descent_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored course of 200 steps, taken in two runs of which the second resumes the first."""
-    points, folder = _usable_points(spark, data_dir), new_folder(spark, "descent")
+    points, folder = load_points(spark, data_dir), new_folder(spark, "descent")
     descent.descend_with_progress(points, folder, TRIAL_STEPS // 2)
     progress = descent.descend_with_progress(points, folder, TRIAL_STEPS)
-    return progress.select("step_no", *weight_columns(), "mse")
+    return progress.select("step_no", *unpack("weights", WEIGHT_NAMES), "mse")
 
 
 def holdout_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,18 +168,18 @@ def point_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of least squares on the usable points."""
-    return validation.cross_validate(_usable_points(spark, data_dir), "point_id")
+    return validation.cross_validate(load_points(spark, data_dir), "point_id")
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable point predicted by the fit on the four folds that it is not in."""
-    scored = validation.out_of_fold_predictions(_usable_points(spark, data_dir), "point_id")
+    scored = validation.out_of_fold_predictions(load_points(spark, data_dir), "point_id")
     return scored.select("point_id", F.col("label").alias("y"), "fold", "prediction")
 
 
 def listing_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ln(1 + price)`` fitted on a listing's nights, reviews and days, with a 70/30 holdout error."""
-    listings = parse_listings(load_table(spark, data_dir, "listing_lines"))
+    """``ln(1 + price)`` fitted on a listing's nights, reviews and days, with its holdout error."""
+    listings = parse_listings(load_table(spark, data_dir, "listing_lines"), *LISTING_FEATURES)
     numbers = materialize(listings.select("line_id", *LISTING_FEATURES, "price"))
     logged = numbers.withColumn("log_price", F.log1p("price"))
     points = LabelledPoints.from_columns(logged, LISTING_FEATURES, "log_price", keep=["line_id"])
@@ -198,5 +187,5 @@ def listing_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "n_train bigint, n_test bigint, weights array<double>, holdout_mse double"
     names = [*(f"w_{feature}" for feature in LISTING_FEATURES), "intercept"]
     return small_table(spark, [trial], schema).select(
-        "n_train", "n_test", *weight_columns(names), "holdout_mse"
+        "n_train", "n_test", *unpack("weights", names), "holdout_mse"
     )

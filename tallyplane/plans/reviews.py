@@ -32,7 +32,8 @@ def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review reduced to lower-case letters, digits and single spaces."""
-    return review_texts(spark, data_dir).select("review_id", normalize("review").alias("clean_text"))
+    clean_text = normalize("review").alias("clean_text")
+    return review_texts(spark, data_dir).select("review_id", clean_text)
 
 
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word that counts as a token: not empty and not a single letter."""
-    return review_texts(spark, data_dir).select("review_id", F.explode(tokens("review")).alias("token"))
+    token = F.explode(tokens("review")).alias("token")
+    return review_texts(spark, data_dir).select("review_id", token)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,12 @@ NEW_REVIEW_WEIGHTS = f"""
 
 _MEAN_WEIGHTS = ", ".join(
     f"""coalesce(sum(tf_idf) FILTER (rating = '{stars}'), 0)
-        / (SELECT nullif(count(review), 0) FROM reviews WHERE rating = '{stars}') AS rating_{stars}"""
+        / (SELECT nullif(count(review), 0) FROM reviews WHERE rating = '{stars}')
+        AS rating_{stars}"""
     for stars in range(1, 6)
 )
 
 TOKEN_WEIGHTS_BY_RATING = f"""
-    SELECT token, {_MEAN_WEIGHTS} FROM ({LONG_WEIGHTS}) JOIN reviews USING (review_id) GROUP BY token
+    SELECT token, {_MEAN_WEIGHTS}
+    FROM ({LONG_WEIGHTS}) JOIN reviews USING (review_id) GROUP BY token
 """

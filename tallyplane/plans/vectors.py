@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.ml import HyperplaneHasher, HyperplaneModel
 from tallyplane.operators import hash_tuning, neighbors
+from tallyplane.plans.inputs import VECTOR_FEATURES, load_planes, load_probes, load_vectors
 from tallyplane.sources.tables import load_table, store_table
 from tallyplane.workspace import new_database, new_folder
 
-DIMENSION = 32
 NEIGHBORS = 10
 GRAPH_NEIGHBORS = 3
 # Vectors this close are near copies, close relatives and about one topic.
@@ -26,27 +25,12 @@ TRIAL_BAND_COUNTS = (1, 2, 4, 8)
 TRIAL_BIT_COUNTS = (1, 2, 4, 8, 16)
 
 
-def load_planes(spark: SparkSession, data_dir: str, plane_set: str) -> Hyperplanes:
-    """One set of the supplied planes."""
-    planes = load_table(spark, data_dir, "hyperplanes")
-    return Hyperplanes.from_table(planes.where(F.col("plane_set") == plane_set))
-
-
-def load_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable search keys."""
-    probes = load_table(spark, data_dir, "probe_vectors")
-    return neighbors.usable_vectors(probes, "probe_id", "features", DIMENSION)
-
-
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_table(spark, data_dir, "feature_vectors")
-    return neighbors.usable_vectors(rows, "vec_id", "features", DIMENSION)
-
-
 def fitted_plane_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four seeded planes fitted to the vectors, and how evenly each of them splits the table."""
     rows = load_table(spark, data_dir, "feature_vectors")
-    hasher = HyperplaneHasher(numHashTables=4, seed=19, numFeatures=DIMENSION, handleInvalid="skip")
+    hasher = HyperplaneHasher(
+        numHashTables=4, seed=19, numFeatures=VECTOR_FEATURES, handleInvalid="skip"
+    )
     model = hasher.fit(rows)
     balance = hash_tuning.plane_balance(model.transform(rows), "signature", model.getPlanes())
     return balance.withColumn("normal", F.col("normal").cast("array<int>"))
@@ -70,55 +54,56 @@ def saved_model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Euclidean distance of each listed pair; null unless both ids have a usable vector."""
     pairs = load_table(spark, data_dir, "vector_pairs")
-    return neighbors.pair_distances(pairs, _vectors(spark, data_dir), DIMENSION)
+    return neighbors.pair_distances(pairs, load_vectors(spark, data_dir), VECTOR_FEATURES)
 
 
 def pair_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the banded planes on which each listed pair agrees."""
-    pairs, planes = load_table(spark, data_dir, "vector_pairs"), load_planes(spark, data_dir, "banded")
-    return neighbors.pair_agreements(pairs, _vectors(spark, data_dir), planes)
+    pairs = load_table(spark, data_dir, "vector_pairs")
+    planes = load_planes(spark, data_dir, "banded")
+    return neighbors.pair_agreements(pairs, load_vectors(spark, data_dir), planes)
 
 
 def first_probe_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors nearest to the first usable probe, among those that share a basic hash."""
     key = load_probes(spark, data_dir).orderBy("id").limit(1)
     planes = load_planes(spark, data_dir, "basic")
-    nearest = neighbors.nearest_neighbors(key, _vectors(spark, data_dir), planes, NEIGHBORS)
+    nearest = neighbors.nearest_neighbors(key, load_vectors(spark, data_dir), planes, NEIGHBORS)
     return nearest.drop("left_id").withColumnRenamed("right_id", "vec_id")
 
 
 def probe_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors nearest to each probe, among those that share a basic hash with it."""
     probes, planes = load_probes(spark, data_dir), load_planes(spark, data_dir, "basic")
-    nearest = neighbors.nearest_neighbors(probes, _vectors(spark, data_dir), planes, NEIGHBORS)
+    nearest = neighbors.nearest_neighbors(probes, load_vectors(spark, data_dir), planes, NEIGHBORS)
     return nearest.withColumnsRenamed({"left_id": "probe_id", "right_id": "vec_id"})
 
 
 def probe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a probe and a vector that share a basic hash and lie within 0.9."""
     probes, planes = load_probes(spark, data_dir), load_planes(spark, data_dir, "basic")
-    pairs = neighbors.similarity_join(probes, _vectors(spark, data_dir), planes, TOPIC_RADIUS)
+    pairs = neighbors.similarity_join(probes, load_vectors(spark, data_dir), planes, TOPIC_RADIUS)
     return pairs.withColumnsRenamed({"left_id": "probe_id", "right_id": "vec_id"})
 
 
 def banded_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of vectors within 0.25 that agrees on a whole band of the banded planes, once."""
     planes = load_planes(spark, data_dir, "banded")
-    pairs = neighbors.similarity_join(_vectors(spark, data_dir), None, planes, COPY_RADIUS)
+    pairs = neighbors.similarity_join(load_vectors(spark, data_dir), None, planes, COPY_RADIUS)
     return pairs.where(F.col("left_id") < F.col("right_id"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all ordered pairs of vectors within 0.25, by planes chosen to suit the table."""
-    vectors = _vectors(spark, data_dir)
-    planes = hash_tuning.choose_planes(vectors, DIMENSION, COPY_RADIUS)
+    vectors = load_vectors(spark, data_dir)
+    planes = hash_tuning.choose_planes(vectors, VECTOR_FEATURES, COPY_RADIUS)
     return neighbors.similarity_join(vectors, None, planes, COPY_RADIUS)
 
 
 def neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three nearest neighbours of every vector within 0.35; a few may be missed."""
-    vectors = _vectors(spark, data_dir)
-    planes = hash_tuning.choose_planes(vectors, DIMENSION, GRAPH_RADIUS)
+    vectors = load_vectors(spark, data_dir)
+    planes = hash_tuning.choose_planes(vectors, VECTOR_FEATURES, GRAPH_RADIUS)
     graph = neighbors.neighbor_graph(vectors, planes, GRAPH_NEIGHBORS, GRAPH_RADIUS)
     return graph.withColumnsRenamed({"left_id": "vec_id", "right_id": "neighbor_id"})
 
@@ -126,7 +111,7 @@ def neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's skew and join cost, read from a stored index of the banded planes' buckets."""
     planes = load_planes(spark, data_dir, "banded")
-    index = hash_tuning.bucket_index(_vectors(spark, data_dir), planes)
+    index = hash_tuning.bucket_index(load_vectors(spark, data_dir), planes)
     stored = store_table(index.withColumnRenamed("id", "vec_id"), f"{new_database(spark)}.buckets")
     return hash_tuning.bucket_report(stored, planes)
 
@@ -135,7 +120,7 @@ def recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and recall of the probes under 20 settings of bands and planes per band."""
     return hash_tuning.recall_report(
         load_probes(spark, data_dir),
-        _vectors(spark, data_dir),
+        load_vectors(spark, data_dir),
         load_planes(spark, data_dir, "banded"),
         TOPIC_RADIUS,
         TRIAL_BAND_COUNTS,

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType
 
 from tallyplane.functions.fields import parse_boolean, parse_int
-from tallyplane.sources.lines import without_headers
 from tallyplane.sources.tables import ARTISTS
 
 _PARSERS = {StringType(): lambda text: text, IntegerType(): parse_int, BooleanType(): parse_boolean}
 
 
-def parse_artists(lines: DataFrame) -> DataFrame:
-    """Drop the headers and append the catalogue's typed columns, filled in order from ``line``.
+def parse_artists(records: DataFrame) -> DataFrame:
+    """Append the catalogue's typed columns, filled in order from ``line``.
 
     Every comma splits. Missing fields and unreadable values are null, extra fields are dropped,
     and an empty string stays empty, which Spark's CSV reader cannot tell from null.
@@ -23,7 +22,7 @@ def parse_artists(lines: DataFrame) -> DataFrame:
         field.name: _PARSERS[field.dataType](F.get("_fields", index))
         for index, field in enumerate(StructType.fromDDL(ARTISTS))
     }
-    split = without_headers(lines).withColumn("_fields", F.split("line", ","))
+    split = records.withColumn("_fields", F.split("line", ","))
     return split.withColumns(columns).drop("_fields")
 
 

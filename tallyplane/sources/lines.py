@@ -7,8 +7,10 @@ lines that were archived as a table.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,26 @@ def _split_offsets(scanned: DataFrame) -> DataFrame:
     return small_table(scanned.sparkSession, offsets, schema)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read every ``line`` but the first of each file, in one pass and without numbering them.
+
+    Spark's CSV reader can skip headers too, but it drops blank lines along with them.
+    """
+    # Lines of a file's first split carry a code of the file. A header is where that code changes.
+    first_split = F.col("_metadata.file_block_start") == 0
+    code = F.when(first_split, F.xxhash64("_metadata.file_path")).otherwise(0)
+    scanned = spark.read.text(path).select(code.alias("file"), F.col("value").alias("line"))
+    return scanned.mapInArrow(_drop_headers, "line string")
+
+
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    previous = 0
+    for batch in batches:
+        codes = np.concatenate([[previous], batch["file"].to_numpy()])
+        yield batch.select(["line"]).filter((codes[1:] == codes[:-1]) | (codes[1:] == 0))
+        previous = codes[-1]
+
+
 def without_headers(lines: DataFrame) -> DataFrame:
     """All lines but the first of each file."""
     return lines.where(F.col("line_no") != HEADER_LINE_NO)

@@ -6,34 +6,40 @@ are ignored. A header needs no special care, because its price is not a number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.fields import field_from_end, parse_digits
+from tallyplane.functions.fields import field_from_end, once, parse_digits
 
 # The place of each field, counted from the end of the line.
-TEXT_FIELDS = {"district": 12, "room_type": 8}
-NUMBER_FIELDS = {"price": 7, "nights": 6, "reviews": 5, "days": 1}
+FIELD_PLACES = {"district": 12, "room_type": 8, "price": 7, "nights": 6, "reviews": 5, "days": 1}
+TEXT_FIELDS = ("district", "room_type")
 
 
-def listing_fields(lines: DataFrame) -> DataFrame:
-    """Append the known fields of ``line`` as text; a field is null where the line is too short."""
-    stripped = F.btrim("line", F.lit("\t"))
-    places = TEXT_FIELDS | NUMBER_FIELDS
-    return lines.withColumns({name: field_from_end(stripped, at) for name, at in places.items()})
+def _field(place: int) -> Column:
+    line = F.col("line")
+    # Trimming reads the whole line, so it is done only where there is something to trim.
+    padded = line.startswith("\t") | line.endswith("\t")
+    return field_from_end(F.when(padded, F.btrim(line, F.lit("\t"))).otherwise(line), place)
 
 
-def parse_listings(lines: DataFrame) -> DataFrame:
-    """Append the known fields of ``line``; a number is null unless it is all ASCII digits."""
-    numbers = {name: parse_digits(F.col(name)) for name in NUMBER_FIELDS}
-    return listing_fields(lines).withColumns(numbers)
+def listing_fields(lines: DataFrame, *names: str) -> DataFrame:
+    """Append the named fields of ``line`` as text; a field is null where the line is too short."""
+    return lines.withColumns({name: _field(FIELD_PLACES[name]) for name in names})
 
 
-def priced_listings(lines: DataFrame) -> DataFrame:
-    """The parsed lines that have a valid price."""
-    return parse_listings(lines).where(F.col("price").isNotNull())
+def parse_listings(lines: DataFrame, *names: str) -> DataFrame:
+    """Append ``price`` and the named fields; a number is null unless it is all ASCII digits."""
+    priced = lines.withColumn("price", once(parse_digits(_field(FIELD_PLACES["price"]))))
+    numbers = {name: parse_digits(F.col(name)) for name in names if name not in TEXT_FIELDS}
+    return listing_fields(priced, *names).withColumns(numbers)
+
+
+def priced_listings(lines: DataFrame, *names: str) -> DataFrame:
+    """The lines that have a valid price, with it and the named fields."""
+    return parse_listings(lines, *names).where(F.col("price").isNotNull())
 
 
 def unpriced_lines(lines: DataFrame) -> DataFrame:
     """The lines that have no valid price, unchanged."""
-    return parse_listings(lines).where(F.col("price").isNull()).select(lines.columns)
+    return parse_listings(lines).where(F.col("price").isNull()).drop("price")

@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyplane.functions.fields import DECIMAL, matches
+from tallyplane.functions.fields import DECIMAL, matches, once
 from tallyplane.functions.vectors import is_usable
 from tallyplane.sources.lines import read_lines, without_headers
+from tallyplane.sources.outputs import check_paths, write_result
 from tallyplane.workspace import materialize
 
 COLUMNS = ("row_index", "x1", "x2", "y")
@@ -36,7 +37,7 @@ def parse_numeric_csv(
     well_formed = matches(F.col("line"), ",".join([DECIMAL] * len(columns)))
     values = F.when(well_formed, F.split("line", ",")).cast("array<double>")
     good = is_usable("_values", len(columns))
-    parsed = without_headers(lines).withColumn("_values", F.explode(F.array(values)))
+    parsed = without_headers(lines).withColumn("_values", once(values))
     parsed = parsed.withColumn("line", F.when(~good, F.col("line"))).select(
         *lines.columns, *[F.get("_values", index).alias(name) for index, name in enumerate(columns)]
     )
@@ -52,6 +53,7 @@ def read_numeric_csv(
     spark: SparkSession, path: str, rejects_path: str, columns: Sequence[str] = COLUMNS
 ) -> DataFrame:
     """Read numeric CSV files, storing the bad lines with their file name and line number."""
+    check_paths(spark, path, rejects_path)
     table = parse_numeric_csv(read_lines(spark, path), columns, parse_once=True)
-    table.rejected.write.parquet(rejects_path, mode="overwrite")
+    write_result(table.rejected, rejects_path)
     return table.rows

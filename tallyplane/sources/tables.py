@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tallyplane import files
+from tallyplane.functions.fields import quote_text
 
 LINES = "line_id bigint, file_name string, line_no bigint, line string"
 ARTISTS = (
@@ -39,9 +41,14 @@ def store_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.table(table)
 
 
-def declare_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty typed table, unless it exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet", args=[table])
+def declare_table(
+    spark: SparkSession, table: str, schema: str, location: str | None = None
+) -> None:
+    """Create a typed table unless it exists, in its database's folder or at ``location``."""
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet"
+    if location is not None:
+        statement += f" LOCATION {quote_text(files.qualified(spark, location))}"
+    spark.sql(statement, args=[table])
 
 
 def overwrite_table(rows: DataFrame, table: str) -> DataFrame:
@@ -49,8 +56,3 @@ def overwrite_table(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     rows.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
     return spark.table(table)
-
-
-def write_text(rows: DataFrame, template: str, path: str) -> None:
-    """Write one line per row, filling a printf template with its columns; replaces old output."""
-    rows.select(F.format_string(template, *rows.columns)).write.mode("overwrite").text(path)

@@ -20,7 +20,7 @@ _WHOLE_TABLE = ""
 
 
 class VersionedTable:
-    """The table at ``path``. With ``partition_by``, a commit replaces only the partitions it has."""
+    """The table at ``path``. With ``partition_by``, a commit replaces only its own partitions."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark

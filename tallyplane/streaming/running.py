@@ -56,10 +56,10 @@ def keep_current(
 
 
 def price_moments(lines: DataFrame, table_path: str) -> DataStreamWriter:
-    """Keep the prices' ``n``, ``mean`` and ``variance`` per ``district``, from listing ``line``s."""
+    """Keep the prices' ``n``, ``mean`` and ``variance`` per ``district``, from listing lines."""
 
     def update(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        new = moments(priced_listings(batch), "price", DISTRICT)
+        new = moments(priced_listings(batch, "district"), "price", DISTRICT)
         return new if stored is None else add_moments(stored, new, DISTRICT)
 
     return keep_current(lines.select("line"), table_path, update)

@@ -14,12 +14,13 @@ from tallyplane.functions.fields import is_finite
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.ml import LinearModel
 from tallyplane.operators.neighbors import nearest_neighbors
+from tallyplane.sources.outputs import write_result
 
 MATCH_SCHEMA = "vec_id bigint, probe_id bigint, distance double"
 
 
 def score_points(points: DataFrame, model_path: str, table_path: str) -> DataStreamWriter:
-    """Append each point that has a usable vector, with the prediction of a saved ``LinearModel``."""
+    """Append each point with a usable vector, and its prediction by a saved ``LinearModel``."""
     model = LinearModel.load(model_path).setParams(handleInvalid="skip")
     writer = model.transform(points).writeStream.format("parquet")
     return writer.options(path=table_path, checkpointLocation=f"{table_path}/_checkpoint")
@@ -48,7 +49,7 @@ def match_vectors(
     def append_matches(batch: DataFrame, batch_no: int) -> None:
         nearest = nearest_neighbors(batch, probes, planes, 1, radius)
         matches = nearest.selectExpr("left_id AS vec_id", "right_id AS probe_id", "distance")
-        matches.write.parquet(f"{table_path}/batch_no={batch_no}", mode="overwrite")
+        write_result(matches, f"{table_path}/batch_no={batch_no}")
 
     writer = vectors.writeStream.foreachBatch(append_matches)
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint")

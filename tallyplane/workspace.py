@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyplane.files import OwnedFolder
+from tallyplane.functions.fields import quote_text
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,8 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def new_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = f"tallyplane_{uuid4().hex}"
-    location = new_folder(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quote_text(new_folder(spark, 'database'))}")
     return name
 
 

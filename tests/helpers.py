@@ -32,7 +32,8 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     rows, columns = run_sql(data_dir, sql)
-    assert [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == columns
+    types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    assert types == columns
     assert_same_rows(result, rows)
 
 
@@ -79,4 +80,5 @@ def plan_of(result):
 
 def text_in(folder):
     """The lines of all part files that Spark wrote to a local folder."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]

@@ -1,6 +1,7 @@
 """Tag operators and the catalogue jobs. All artists are made up."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -49,7 +50,8 @@ def test_leaders_repeat_for_a_tag_that_is_listed_twice(spark):
 def test_report_replaces_earlier_loads_and_can_be_rerun(spark, tmp_path):
     table = f"{new_database(spark)}.artists"
     catalogue.load_export(spark, export(tmp_path / "old.csv", artist("0", plays=99)), table)
-    new = export(tmp_path / "new.csv", artist("1", "A", "United Kingdom", "folk", 5, 7), "", "header")
+    british = artist("1", "A", "United Kingdom", "folk", 5, 7)
+    new = export(tmp_path / "new.csv", british, "", "header")
     expected = [
         ("most_played", None, "A", 7),
         ("top_tags", "folk", None, 1),
@@ -67,7 +69,8 @@ def test_upsert_takes_each_ids_last_good_line_and_can_be_rerun(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/table")
     kept = [artist(None), artist(""), artist("2"), artist("2")]
     table.commit(small_table(spark, [*kept, artist("1", "Old"), artist("1", "Older")], ARTISTS))
-    offered = [artist("1", "New"), artist("1", "Newest"), artist("1", "Shift,ed"), artist(""), artist("3")]
+    offered = [artist("1", name) for name in ("New", "Newest", "Shift,ed")]
+    offered += [artist(""), artist("3")]
     lines = read_lines(spark, export(tmp_path / "export.csv", *offered))
     for _ in range(2):
         merged = catalogue.upsert_export(table, lines, f"{tmp_path}/rejected")
@@ -78,7 +81,7 @@ def test_upsert_takes_each_ids_last_good_line_and_can_be_rerun(spark, tmp_path):
 def test_row_ids_are_unique_and_stable(spark, data_dir):
     stored = plans.artists_with_row_ids(spark, data_dir)
     rows = stored.collect()
-    source = [(r["mbid"], r["artist_mb"], r["scrobbles_lastfm"]) for r in read_rows(data_dir, "artists")]
+    source = map(itemgetter(*stored.columns[1:]), read_rows(data_dir, "artists"))
     assert Counter(row[1:] for row in rows) == Counter(source)
     assert len({row.row_id for row in rows if row.row_id >= 0}) == len(rows)
     assert_same_rows(stored.repartition(3), rows)

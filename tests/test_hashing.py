@@ -53,14 +53,15 @@ def test_pair_scores(spark, rows):
 
 
 def test_distance_between_long_vectors(spark):
-    vectors = small_table(spark, [(1, [1] * 400), (2, [3] * 400)], "id bigint, vector array<double>")
+    rows = [(1, [1] * 400), (2, [3] * 400)]
+    vectors = small_table(spark, rows, "id bigint, vector array<double>")
     pairs = small_table(spark, [(1, 2), (1, 3)], "left_id bigint, right_id bigint")
     assert_same_rows(pair_distances(pairs, vectors, 400), [(1, 2, 40), (1, 3, None)])
 
 
 def test_planes_depend_only_on_seed_and_dimension(rows):
     def normals(seed, table):
-        hasher = HyperplaneHasher(numHashTables=5, bitsPerTable=3, seed=seed)
+        hasher = HyperplaneHasher().setNumHashTables(5).setBitsPerTable(3).setSeed(seed)
         return hasher.fit(table).getPlanes().normals
 
     assert np.array_equal(normals(19, rows), normals(19, rows.limit(1)))
@@ -74,7 +75,8 @@ def test_more_planes_than_sign_patterns():
 
 
 def test_workflows_survive_saving_entry_by_entry(rows, tmp_path):
-    hasher = HyperplaneHasher(numHashTables=3, bitsPerTable=2, seed=19, outputCol="hashes")
+    hasher = HyperplaneHasher(numHashTables=3, bitsPerTable=2, seed=19)
+    hasher.setInputCol("features").setOutputCol("hashes")
     Pipeline(stages=[hasher]).save(f"{tmp_path}/unfitted")
     Pipeline.load(f"{tmp_path}/unfitted").fit(rows).save(f"{tmp_path}/fitted")
     loaded, direct = PipelineModel.load(f"{tmp_path}/fitted"), hasher.fit(rows)

@@ -52,7 +52,7 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_numbering_splits_a_long_run_of_ties_and_writes_in_order(spark, tmp_path):
-    rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 2 = 0, 500, id * 7919 % 1000) AS value")
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 2 = 0, 500, id * 7919 % 1000) value")
     numbered = ranking.sort_and_number(rows, [F.desc("value")], "place")
     assert largest_partition(numbered) < 8000
     numbered.write.parquet(f"{tmp_path}/chart")
@@ -64,7 +64,8 @@ def test_numbering_splits_a_long_run_of_ties_and_writes_in_order(spark, tmp_path
 
 def test_group_max_keeps_all_ties_and_no_nulls(spark):
     rows = [("a", 9), ("a", 9), ("a", 3), ("a", None), ("b", None), (None, 1)]
-    leaders = ranking.rows_at_group_max(small_table(spark, rows, "tag string, plays int"), ["tag"], "plays")
+    table = small_table(spark, rows, "tag string, plays int")
+    leaders = ranking.rows_at_group_max(table, ["tag"], "plays")
     assert_same_rows(leaders, [("a", 9), ("a", 9), (None, 1)])
 
 
@@ -91,7 +92,8 @@ def test_holdout_is_exact(spark, keys, tenths):
     [(2, 5, [1, 1]), (10, 3, [4, 3, 3]), (300_002, 4, [75_001, 75_001, 75_000, 75_000])],
 )
 def test_fold_sizes_differ_by_at_most_one_with_larger_folds_first(spark, n, folds, sizes):
-    assert_same_rows(assign_folds(spark.range(n), "id", folds).groupBy("fold").count(), enumerate(sizes))
+    assigned = assign_folds(spark.range(n), "id", folds)
+    assert_same_rows(assigned.groupBy("fold").count(), enumerate(sizes))
 
 
 def test_folds_depend_on_the_seed_but_not_on_row_order(spark):

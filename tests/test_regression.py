@@ -71,6 +71,14 @@ def test_untrained_and_trained_workflows_survive_saving(columns, assembler, tmp_
     assert scored.columns == ["id", "a", "b", "c", "features", "prediction"]
 
 
+def test_settings_can_be_chained(vectors):
+    rows = vectors.withColumnsRenamed({"features": "x", "label": "y"})
+    regressor = LinearRegressor().setFeaturesCol("x").setLabelCol("y").setPredictionCol("guess")
+    model = regressor.setLearningRate(0.3).setTol(0.01).fit(rows)
+    assert (model.getLearningRate(), model.getTol()) == (0.3, 0.01)
+    assert model.transform(rows).columns == [*rows.columns, "guess"]
+
+
 def test_works_with_sparks_own_tuning(vectors):
     regressor = LinearRegressor()
     tuned = CrossValidator(
@@ -95,7 +103,7 @@ def test_refuses_columns_of_the_wrong_type(vectors, settings):
         LinearRegressor(**settings).fit(vectors)
 
 
-@pytest.mark.parametrize("bad", [None, [1.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]])
+@pytest.mark.parametrize("bad", [None, [1.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]])
 def test_policies_for_unusable_vectors(spark, bad):
     rows = small_table(spark, [(1, [1.0, 2.0]), (2, bad)], "id int, features array<double>")
     model = LinearModel(weights=[10, 100, 1])
@@ -187,4 +195,5 @@ def test_resumed_descent_starts_from_the_stored_weights(columns, tmp_path):
     with pytest.raises(ValueError, match="another learning rate"):
         descent.descend_with_progress(points, folder, 20, learning_rate=0.2)
     with pytest.raises(ValueError, match="other rows"):
-        descent.descend_with_progress(LabelledPoints(points.rows.where(F.col("label") > 0), 3), folder, 20)
+        fewer = LabelledPoints(points.rows.where(F.col("label") > 0), 3)
+        descent.descend_with_progress(fewer, folder, 20)

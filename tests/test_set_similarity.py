@@ -64,10 +64,12 @@ def test_large_groups_of_copies_and_near_copies_without_broadcasts(spark, monkey
 
 def test_a_similarity_right_at_the_threshold_counts(spark):
     members = [(owner, item + 3 * owner) for owner in (0, 1) for item in range(20)]
-    found = most_similar_sets(small_table(spark, members, "owner int, item int"), "owner", "item", 0.85)
+    table = small_table(spark, members, "owner int, item int")
+    found = most_similar_sets(table, "owner", "item", 0.85)
     assert sorted(found.collect()) == [(0, 1, 0.85), (1, 0, 0.85)]
 
 
 def test_similar_artists(spark, data_dir):
-    members, _ = run_sql(data_dir, f"SELECT mbid, tag FROM ({catalogue_sql.ARTIST_TAGS}) WHERE mbid <> ''")
+    sql = f"SELECT mbid, tag FROM ({catalogue_sql.ARTIST_TAGS}) WHERE mbid <> ''"
+    members, _ = run_sql(data_dir, sql)
     assert_finds_the_best(catalogue.similar_artists(spark, data_dir), members, 0.85)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyplane import workspace
 from tallyplane.functions.fields import field_from_end, quoted_field
-from tallyplane.sources.lines import read_lines, read_quoted_csv
+from tallyplane.sources.lines import read_lines, read_quoted_csv, read_records
 from tallyplane.sources.measurements import read_numeric_csv
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.workspace import small_table
@@ -56,6 +56,7 @@ def test_a_field_with_very_many_escaped_quotes(spark):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     configure("spark.sql.files.openCostInBytes", "10")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     contents = {
         "a.csv": ["header"] + [f"line {n}" if n % 7 else "" for n in range(1, 900)],
         "b c.csv": ["header"],
@@ -68,6 +69,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     table = read_lines(spark, str(tmp_path))
     assert_same_rows(table.drop("file_name"), [(i, *row) for i, row in enumerate(expected, 1)])
     assert table.select("file_name").distinct().count() == 3
+    records = [(line,) for line_no, line in expected if line_no > 1]
+    assert_same_rows(read_records(spark, str(tmp_path)), records)
 
 
 def test_quoted_csv_reads_like_sparks_own_reader(spark, sample_dir, tmp_path):

@@ -83,7 +83,8 @@ def test_a_late_review_rewrites_only_its_own_month(spark, tmp_path):
 
 def test_the_stored_fit_covers_all_points_so_far(spark, tmp_path):
     def job(stream, table_path):
-        return running.least_squares_fit(LabelledPoints.from_vectors(stream, "x", "y", 2), table_path)
+        points = LabelledPoints.from_vectors(stream, "x", "y", 2)
+        return running.least_squares_fit(points, table_path)
 
     values = np.random.RandomState(0).rand(40, 3)
     points = [(row[:2], row[2]) for row in values.tolist()]
@@ -109,7 +110,8 @@ def test_points_are_scored_once_and_judged_on_their_own_day(spark, tmp_path):
     feed.deliver(([2.0], 8.0, JANUARY), ([0.0], 1.0, None))
     feed.replay_last_batch()
     errors = scoring.daily_error(spark.read.parquet(feed.table_path), "at", "y")
-    assert_same_rows(errors, [(JANUARY.date(), 2, 2, 5), (MARCH.date(), 1, 0, None), (None, 1, 1, 0)])
+    expected = [(JANUARY.date(), 2, 2, 5), (MARCH.date(), 1, 0, None), (None, 1, 1, 0)]
+    assert_same_rows(errors, expected)
 
 
 def test_vectors_are_matched_once_to_their_nearest_candidate(spark, tmp_path):

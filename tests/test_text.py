@@ -34,6 +34,8 @@ def test_wide_table(documents):
         (3, None, 0.916, None, None, None, None),
     ]
     assert_same_rows(wide, expected)
+    assert vocabulary.matrix(documents, "text").dtypes == wide.dtypes
+    assert_same_rows(vocabulary.matrix(documents, "text"), expected)
 
 
 def test_vocabulary_ranks_by_documents_and_breaks_ties_by_token(documents):
@@ -80,7 +82,7 @@ def test_matrix_from_files(spark, tmp_path):
 
 def weight_matrix(data_dir):
     """Every document's id, the vocabulary, and the dense weights, with NaN for absent tokens."""
-    ids = sorted(row["review_id"] for row in read_rows(data_dir, "reviews") if row["review"] is not None)
+    ids = sorted(review_id for review_id, _ in run_sql(data_dir, reviews_sql.REVIEW_TEXTS)[0])
     weights, _ = run_sql(data_dir, reviews_sql.LONG_WEIGHTS)
     tokens = sorted({token for _, token, _ in weights})
     matrix = np.full((len(ids), len(tokens)), np.nan)
@@ -104,7 +106,8 @@ def test_wide_weights(spark, filled_dir):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_keywords(spark, filled_dir, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    idf = {row.token: row.idf for row in reviews.inverse_document_frequency(spark, filled_dir).collect()}
+    frequencies = reviews.inverse_document_frequency(spark, filled_dir)
+    idf = dict(frequencies.select("token", "idf").collect())
     by_review = defaultdict(list)
     for review_id, token, count in run_sql(filled_dir, reviews_sql.TERM_FREQUENCY)[0]:
         by_review[review_id].append((-count * idf[token], token))
@@ -126,7 +129,8 @@ def test_predicted_ratings_match_least_squares_and_beat_the_mean(spark, sample_d
     predictions = design[cut:] @ np.linalg.lstsq(design[:cut], stars[:cut])[0]
     expected = zip([ids[index] for index in rated[cut:]], stars[cut:], predictions)
     assert_same_rows(reviews.predicted_ratings(spark, sample_dir), expected, tolerance=1e-7)
-    assert np.median(abs(predictions - stars[cut:])) < np.median(abs(stars[:cut].mean() - stars[cut:]))
+    misses, naive_misses = predictions - stars[cut:], stars[:cut].mean() - stars[cut:]
+    assert np.median(abs(misses)) < np.median(abs(naive_misses))
 
 
 def test_predicted_ratings_are_finite_with_fewer_reviews_than_tokens(spark, odd_dir):

@@ -68,7 +68,8 @@ class TestEveryLayout:
     def test_two_tables(self, spark, sizes):
         left, right = lumpy_vectors(1, sizes[0]), lumpy_vectors(2, sizes[1])
         tables = table_of(spark, left), table_of(spark, right)
-        assert_same_rows(neighbors.similarity_join(*tables, PLANES, 3), candidate_pairs(left, right, 3))
+        expected = candidate_pairs(left, right, 3)
+        assert_same_rows(neighbors.similarity_join(*tables, PLANES, 3), expected)
         expected = nearest(candidate_pairs(left, right, np.inf), 4)
         assert_same_rows(neighbors.nearest_neighbors(*tables, PLANES, 4), expected)
 
@@ -115,7 +116,8 @@ def test_chosen_planes_find_pairs_at_the_radius_at_any_length(spark, length):
 
 
 def stored_vectors(data_dir):
-    rows = [row for row in read_rows(data_dir, "feature_vectors") if all_finite(row["features"], 32)]
+    rows = read_rows(data_dir, "feature_vectors")
+    rows = [row for row in rows if all_finite(row["features"], 32)]
     return [row["vec_id"] for row in rows], np.array([row["features"] for row in rows])
 
 
