@@ -5,17 +5,20 @@ by row. This module only arranges the blocks, in one of two ways:
 
 * If one table is proven to have at most ``BROADCAST_ROWS`` rows, it travels to every task as one
   block, and the other table is neither shuffled nor copied.
-* Otherwise each vector is shuffled once per band. Small buckets are packed together into cells. A
-  crowded cell is cut into a grid of tiles, so a bucket with a third of all rows becomes many
-  groups of bounded size, and no row is dropped.
+* Otherwise each vector is shuffled once per band. Buckets are divided into *shells* by length,
+  which hashes do not see, and packed into *cells* of a few thousand rows. A cell that is still
+  crowded is cut into a grid of *tiles*. So a bucket with a third of all rows becomes many groups
+  of bounded size, and no row is dropped.
 
 Input tables have the columns ``id`` (bigint) and ``vector`` (usable vectors only).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,11 @@ BLOCK_ROWS = 16_384
 # A vector with this bucket takes no part in the band.
 NO_BUCKET = -1
 
-_PACKED_SCHEMA = "id long, is_left boolean, is_right boolean, record binary, buckets array<long>"
+_RADII_PER_SHELL = 8
+_HASHED_SCHEMA = (
+    "id bigint, is_left boolean, is_right boolean, shell double, buckets array<bigint>, "
+    "record binary"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,18 +64,28 @@ Comparison = Callable[[Block, Block, int | None], Iterable[pa.RecordBatch]]
 
 
 def compare_blocks(
-    left: DataFrame, right: DataFrame | None, planes: Hyperplanes, compare: Comparison, schema: str
+    left: DataFrame,
+    right: DataFrame | None,
+    planes: Hyperplanes,
+    compare: Comparison,
+    schema: str,
+    radius: float = math.inf,
 ) -> DataFrame:
-    """Run ``compare`` on blocks of two tables, or of ``left`` with itself if ``right`` is None."""
+    """Run ``compare`` on blocks of two tables, or of ``left`` with itself if ``right`` is None.
+
+    Vectors that are farther apart than ``radius`` need not meet.
+    """
+    if not radius > 0:
+        raise ValueError("The radius must be positive")
     if right is None:
-        return _compare_in_tiles(_with_roles(left, True, True), planes, compare, schema)
+        return _compare_in_cells(_with_roles(left, True, True), planes, radius, compare, schema)
 
     small_is_left = estimated_bytes(left) <= estimated_bytes(right)
     small, large = (left, right) if small_is_left else (right, left)
     rows = small.limit(BROADCAST_ROWS + 1).toArrow()
     if rows.num_rows > BROADCAST_ROWS:
         both = _with_roles(left, True, False).union(_with_roles(right, False, True))
-        return _compare_in_tiles(both, planes, compare, schema)
+        return _compare_in_cells(both, planes, radius, compare, schema)
 
     fixed = _hashed_block(rows, planes)
 
@@ -80,64 +97,33 @@ def compare_blocks(
     return large.mapInArrow(compare_batches, schema)
 
 
-def _hashed_block(rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block:
-    vectors = to_matrix(rows["vector"], planes.dimension)
-    return Block(rows["id"].to_numpy(), vectors, planes.bucket_matrix(vectors))
-
-
 def _with_roles(vectors: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
     return vectors.select(
         "id", "vector", F.lit(is_left).alias("is_left"), F.lit(is_right).alias("is_right")
     )
 
 
-def _compare_in_tiles(
-    vectors: DataFrame, planes: Hyperplanes, compare: Comparison, schema: str
+def _compare_in_cells(
+    vectors: DataFrame, planes: Hyperplanes, radius: float, compare: Comparison, schema: str
 ) -> DataFrame:
-    # A vector crosses the shuffle as one opaque value, which Spark copies without unpacking it.
-    record_type = np.dtype(
-        [
-            ("id", "<i8"),
-            ("vector", "<f8", (planes.dimension,)),
-            ("buckets", "<i8", (planes.n_bands,)),
-        ]
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = _hashed_block(batch, planes)
-            records = np.rec.fromarrays([block.ids, block.vectors, block.buckets], record_type)
-            packed = batch.drop_columns("vector").append_column("record", to_binary(records))
-            yield packed.append_column("buckets", to_lists(block.buckets))
-
-    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(batches)
-        band, records = tile["band"][0].as_py(), from_binary(tile["record"], record_type)
-        block = Block(records["id"], records["vector"], records["buckets"])
-        order = np.argsort(block.buckets[:, band])
-        left, right = (order[np.array(tile[role])[order]] for role in ("is_left", "is_right"))
-        yield from compare(block[left], block[right], band)
+    def compare_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compare(*_unpack_cell(pa.concat_batches(batches), planes))
 
     n_rows = vectors.count()
     cells_per_band = n_rows // CELL_ROWS + 1
-    entries = _with_cells(vectors.mapInArrow(pack, _PACKED_SCHEMA), cells_per_band)
-    if n_rows > BLOCK_ROWS:
-        hashed = vectors.withColumn("buckets", planes.buckets(F.col("vector")))
-        grids = materialize(_crowded_cells(_with_cells(hashed, cells_per_band)))
-        if not grids.isEmpty():
-            entries = _cut_into_tiles(entries, grids, cells_per_band * planes.n_bands)
-    return entries.drop("id").groupBy("cell").applyInArrow(compare_tile, schema)
-
-
-def _with_cells(hashed: DataFrame, cells_per_band: int) -> DataFrame:
-    """Replace ``buckets`` by one row per ``band``, with the ``cell`` that holds the bucket."""
     first_cell = F.col("band").cast("bigint") * cells_per_band
-    return (
-        hashed.select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+    entries = (
+        vectors.mapInArrow(partial(_hash_and_pack, planes, radius), _HASHED_SCHEMA)
+        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
         .where(F.col("bucket") != NO_BUCKET)
-        .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket"), cells_per_band))
+        .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket", "shell"), cells_per_band))
         .drop("buckets", "bucket")
     )
+    if n_rows > BLOCK_ROWS:
+        grids = materialize(_crowded_cells(entries))
+        if not grids.isEmpty():
+            entries = _cut_into_tiles(entries, grids, cells_per_band * planes.n_bands)
+    return entries.groupBy("cell").applyInArrow(compare_cell, schema)
 
 
 def _crowded_cells(entries: DataFrame) -> DataFrame:
@@ -175,3 +161,58 @@ def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataF
         .withColumn("cell", F.col("tile") * n_cells + F.col("cell"))
         .select(entries.columns)
     )
+
+
+def _hashed_block(rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block:
+    vectors = to_matrix(rows["vector"], planes.dimension)
+    return Block(rows["id"].to_numpy(), vectors, planes.bucket_matrix(vectors))
+
+
+def _record_type(planes: Hyperplanes) -> np.dtype:
+    """A vector crosses the shuffle as one opaque value, which Spark copies without unpacking."""
+    return np.dtype([("vector", "<f8", (planes.dimension,)), ("buckets", "<i8", (planes.n_bands,))])
+
+
+def _hash_and_pack(
+    planes: Hyperplanes, radius: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each vector in its own shell, and a right vector also in one that its radius reaches into."""
+    for batch in batches:
+        block = _hashed_block(batch, planes)
+        own, reached = _shells(block.vectors, radius)
+        is_left, is_right = np.array(batch["is_left"]), np.array(batch["is_right"])
+        visitors = np.flatnonzero(is_right & (reached != own))
+        block = block[np.append(np.arange(len(block)), visitors)]
+        records = np.rec.fromarrays([block.vectors, block.buckets], _record_type(planes))
+        yield pa.record_batch(
+            {
+                "id": block.ids,
+                "is_left": np.append(is_left, np.full(len(visitors), False)),
+                "is_right": np.append(is_right, np.full(len(visitors), True)),
+                "shell": np.append(own, reached[visitors]),
+                "buckets": to_lists(block.buckets),
+                "record": to_binary(records),
+            }
+        )
+
+
+def _shells(vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's shell, and the shell a little over one radius away, past its nearer edge.
+
+    One shell is centred on length 1, so that normalized vectors reach no other.
+    """
+    depth = (np.linalg.norm(vectors, axis=1).clip(max=1e150) - 1) / (_RADII_PER_SHELL * radius)
+    own = np.rint(depth)
+    return own, np.rint(depth + np.copysign(1.01 / _RADII_PER_SHELL, depth - own))
+
+
+def _unpack_cell(cell: pa.RecordBatch, planes: Hyperplanes) -> tuple[Block, Block, int]:
+    """A cell's two sorted blocks and its band, whose buckets are renumbered to include shells."""
+    band, records = cell["band"][0].as_py(), from_binary(cell["record"], _record_type(planes))
+    shells, buckets = cell["shell"].to_numpy(), records["buckets"][:, band]
+    order = np.lexsort((shells, buckets))
+    block = Block(cell["id"].to_numpy(), records["vector"], records["buckets"].copy())
+    changes = (np.diff(buckets[order]) != 0) | (np.diff(shells[order]) > 0)
+    block.buckets[order, band] = np.cumsum(np.append(False, changes))
+    left, right = (order[np.array(cell[role])[order]] for role in ("is_left", "is_right"))
+    return block[left], block[right], band

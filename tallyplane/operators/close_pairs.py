@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tallyplane.operators.blocks import Block
 PAIR_SCHEMA = "left_id bigint, right_id bigint, distance double"
 _CHUNK_ROWS = 128
 _CHUNK_VALUES = 1 << 20
+_LARGE_PART_PAIRS = 1 << 22
 _FLOAT_EPS = float(np.finfo(np.float32).eps)
 _FLOAT_TINY = float(np.finfo(np.float32).tiny)
 _FLOAT_MAX = float(np.finfo(np.float32).max)
@@ -30,23 +32,51 @@ def close_pairs(
     A pair that shares several buckets is reported for the first such band only, so no later step
     has to remove duplicates.
     """
-    if not len(left) or not len(right):
+    for some_left, some_right in _not_met_before(left, right, range(band or 0)):
+        if len(some_left) and len(some_right):
+            yield from _search(some_left, some_right, band, radius, k)
+
+
+def _not_met_before(left: Block, right: Block, bands: range) -> Iterator[tuple[Block, Block]]:
+    """Cut out the large parts whose pairs all met in one of the earlier ``bands``.
+
+    A tight cluster fills one bucket in every band, and would otherwise be screened in each.
+    """
+    if not bands or len(left) * len(right) <= _LARGE_PART_PAIRS:
+        yield left, right
         return
+    left_buckets, right_buckets = left.buckets[:, bands[0]], right.buckets[:, bands[0]]
+    majority = np.sort(left_buckets)[len(left) // 2]
+    left_in, right_in = left_buckets == majority, right_buckets == majority
+    if np.count_nonzero(left_in) * np.count_nonzero(right_in) > _LARGE_PART_PAIRS:
+        yield from _not_met_before(left[left_in], right[~right_in], bands[1:])
+        left = left[~left_in]
+    yield from _not_met_before(left, right, bands[1:])
+
+
+def _search(
+    left: Block, right: Block, band: int | None, radius: float, k: int | None
+) -> Iterator[pa.RecordBatch]:
     screen = _Screen(left.vectors, right.vectors)
     limit = np.float32(radius**2 * (1 + _FLOAT_EPS) if radius < _FLOAT_MAX**0.5 / 2 else np.inf)
-    pending = []
+    pending, n_pending = [], 0
     for rows, columns in _chunks(left, right, band):
-        bounds = screen.lower_bounds(rows, columns)
+        bounds, row_buckets = screen.lower_bounds(rows, columns), left.buckets[rows, np.newaxis]
         possible = bounds <= limit
         if k is not None and np.count_nonzero(possible) > 4 * k * len(possible):
-            possible &= _meet_here(left.buckets[rows, np.newaxis], right.buckets[columns], band)
-            possible &= screen.may_be_nearest(bounds, possible, rows, columns, k)
+            # Any k candidates bound the k nearest, so a cheap look at some of the columns will do.
+            some = slice(columns.start, columns.stop, isqrt(possible.shape[1] // (64 * k)) + 1)
+            candidates = _meet_here(row_buckets, right.buckets[some], band)
+            possible &= bounds <= screen.kth_upper_bound(rows, some, candidates, k)
+        if np.count_nonzero(possible) > possible.size // 8:
+            possible &= _meet_here(row_buckets, right.buckets[columns], band)
         i, j = np.divmod(np.flatnonzero(possible), possible.shape[1])
         pending.append(np.stack([i + rows.start, j + columns.start]))
-        if sum(found.size for found in pending) > _CHUNK_VALUES:
+        n_pending += len(i)
+        if n_pending > _CHUNK_VALUES:
             yield _measure(np.hstack(pending), left, right, band, radius, k)
-            pending = []
-    if pending:
+            pending, n_pending = [], 0
+    if n_pending:
         yield _measure(np.hstack(pending), left, right, band, radius, k)
 
 
@@ -96,13 +126,13 @@ class _Screen:
     def lower_bounds(self, rows: slice, columns: slice) -> np.ndarray:
         return self._left[rows] @ self._right[columns].T
 
-    def may_be_nearest(
-        self, bounds: np.ndarray, candidates: np.ndarray, rows: slice, columns: slice, k: int
+    def kth_upper_bound(
+        self, rows: slice, columns: slice, candidates: np.ndarray, k: int
     ) -> np.ndarray:
-        """False where ``k`` of the row's candidates are certain to be nearer."""
-        upper = np.where(candidates, bounds + 2 * self._right_slack[columns], np.inf)
-        kth = np.partition(upper, k - 1, axis=1)[:, k - 1] + 2 * self._left_slack[rows]
-        return bounds <= kth[:, np.newaxis]
+        """For each row, a squared distance within which ``k`` of its candidates are sure to lie."""
+        upper = self.lower_bounds(rows, columns) + 2 * self._right_slack[columns]
+        kth = np.partition(np.where(candidates, upper, np.inf), k - 1, axis=1)[:, k - 1]
+        return (kth + 2 * self._left_slack[rows])[:, np.newaxis]
 
 
 def _measure(

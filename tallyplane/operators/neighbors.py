@@ -40,14 +40,14 @@ def similarity_join(
     If ``right`` is None, ``left`` is joined with itself: each vector is paired with itself, and
     other pairs appear in both orders.
     """
-    return compare_blocks(left, right, planes, partial(close_pairs, radius, None), PAIR_SCHEMA)
+    return _search(left, right, planes, radius, k=None)
 
 
 def nearest_neighbors(
     left: DataFrame, right: DataFrame, planes: Hyperplanes, k: int, radius: float = math.inf
 ) -> DataFrame:
     """For each left vector, its ``k`` nearest candidates on the right, with ``neighbor_no``."""
-    pairs = compare_blocks(left, right, planes, partial(close_pairs, radius, k), PAIR_SCHEMA)
+    pairs = _search(left, right, planes, radius, k)
     return top_per_group(pairs, ["left_id"], _NEAREST_FIRST, k, "neighbor_no")
 
 
@@ -60,7 +60,7 @@ def neighbor_graph(vectors: DataFrame, planes: Hyperplanes, k: int, radius: floa
     marked = _with_first_copies(vectors, k + 1)
     is_surplus = F.coalesce(F.col("id") > F.get("first_copies", k), F.lit(False))
     searched = marked.where(~is_surplus).select("id", "vector")
-    found = compare_blocks(searched, None, planes, partial(close_pairs, radius, k + 1), PAIR_SCHEMA)
+    found = _search(searched, None, planes, radius, k + 1)
     copied = marked.where(is_surplus).select(
         F.col("id").alias("left_id"),
         F.explode(F.slice("first_copies", 1, k)).alias("right_id"),
@@ -70,6 +70,12 @@ def neighbor_graph(vectors: DataFrame, planes: Hyperplanes, k: int, radius: floa
     return top_per_group(pairs, ["left_id"], _NEAREST_FIRST, k, "neighbor_no")
 
 
+def _search(
+    left: DataFrame, right: DataFrame | None, planes: Hyperplanes, radius: float, k: int | None
+) -> DataFrame:
+    return compare_blocks(left, right, planes, partial(close_pairs, radius, k), PAIR_SCHEMA, radius)
+
+
 def _with_first_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Append ``first_copies``, the smallest ids of a vector that has more than ``count`` copies."""
     # 128 bits of hash stand in for the vector, so that only narrow rows are shuffled.

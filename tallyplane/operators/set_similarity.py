@@ -3,6 +3,8 @@
 Sets that are similar enough must share several of their rarest items (prefix filtering: Bayardo et
 al., 2007; Wang et al., 2016). So sets are joined on small combinations of their rarest items,
 which keeps popular items out of the join keys. Interchangeable sets are searched only once.
+A set of more than ``MAX_PACKED_ITEMS`` items, such as that of a placeholder id, is never gathered
+in one place, and is compared item by item instead.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from tallyplane.operators.joins import lookup, salted_join
 from tallyplane.operators.ranking import largest_first, top_per_group, with_row_ids
 from tallyplane.workspace import materialize
 
+MAX_PACKED_ITEMS = 100_000
 # More items per join key make keys rarer, but multiply a set's combinations. This maps a key's
 # width to the most items that a set may leave unshared for that width to be used.
 _MAX_UNSHARED = {3: 8, 2: 40, 1: 2**31}
@@ -34,7 +37,42 @@ def most_similar_sets(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and at most at 1")
     named = members.select(owner_col, item_col).toDF("owner", "item").dropna()
-    sets = materialize(_coded_sets(named))
+    # Only a set of this size or more can be similar enough to one that is too large for a row.
+    large = _large_sets(named, int(MAX_PACKED_ITEMS * min_similarity**2))
+    if large is None:
+        best = _search_packed(named, min_similarity)
+    else:
+        too_large = large.where(F.col("size") > MAX_PACKED_ITEMS).select("owner").distinct()
+        packable = lookup(named, materialize(too_large), ["owner"], "left_anti")
+        offers = _search_packed(packable, min_similarity).union(_search_rows(large, min_similarity))
+        best = top_per_group(offers, ["owner"], largest_first("similarity", "neighbor"), 1)
+    return best.withColumnRenamed("owner", owner_col)
+
+
+def _large_sets(members: DataFrame, min_size: int) -> DataFrame | None:
+    """``owner``, ``item`` and ``size`` of sets that reach ``min_size``; None if none can."""
+    busy = materialize(members.groupBy("owner").count().where(F.col("count") >= min_size))
+    if busy.isEmpty():
+        return None
+    items = materialize(lookup(members, busy, ["owner"], "left_semi", frequency="count").distinct())
+    sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    return lookup(items, materialize(sizes), ["owner"], frequency="size")
+
+
+def _search_rows(large: DataFrame, min_similarity: float) -> DataFrame:
+    """The similar pairs among the few very large sets, by counting their shared items."""
+    shared = (
+        salted_join(large, large.toDF("neighbor", "item", "neighbor_size"), ["item"])
+        .where(F.col("owner") != F.col("neighbor"))
+        .groupBy("owner", "neighbor")
+        .agg(F.expr("count(*) / sqrt(double(max(size)) * max(neighbor_size)) AS similarity"))
+    )
+    return shared.where(F.col("similarity") >= min_similarity)
+
+
+def _search_packed(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Each owner's best ``neighbor`` and ``similarity``, with every set packed into one row."""
+    sets = materialize(_coded_sets(members))
     kinds = materialize(_kinds(sets))
     # Two owners of one kind share all of its items but those that are theirs alone.
     twins = kinds.where(F.col("first") != F.col("last")).select(
@@ -53,7 +91,7 @@ def most_similar_sets(
     )
     neighbor = F.coalesce(F.nullif("neighbor", "owner"), "other_neighbor")
     return lookup(sets, materialize(best), ["size", "items"]).select(
-        F.col("owner").alias(owner_col), neighbor.alias("neighbor"), "similarity"
+        "owner", neighbor.alias("neighbor"), "similarity"
     )
 
 

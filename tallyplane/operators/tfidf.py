@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import once, quote_name
 from tallyplane.functions.text import tokens
+from tallyplane.functions.vectors import vector_literal
 from tallyplane.operators.joins import lookup
 from tallyplane.operators.ranking import largest_first, top_per_group, top_rows
 from tallyplane.sources.outputs import write_result
@@ -160,15 +161,17 @@ class Vocabulary:
         self._check_column_names(documents.drop(text_col).columns)
         if not self.tokens:
             return documents.drop(text_col).limit(0)
-        cells = [
-            f"round(nullif(_counts[{slot}], 0) * {idf!r}D, {DECIMAL_PLACES}) AS {quote_name(token)}"
-            for slot, (token, idf) in enumerate(zip(self.tokens, self.idfs))
-        ]
+
+        def cell(count: Column, idf: Column) -> Column:
+            return F.when(count > 0, F.round(count * idf, DECIMAL_PLACES))
+
+        named = [f"_cells[{i}] AS {quote_name(token)}" for i, token in enumerate(self.tokens)]
         return (
             self._with_counts(documents, text_col)
             .withColumn("_counts", once(vector_to_array("_counts")))
             .where(F.array_max("_counts") > 0)
-            .selectExpr(*_other_columns(documents, text_col), *cells)
+            .withColumn("_cells", F.zip_with("_counts", vector_literal(self.idfs), cell))
+            .selectExpr(*_other_columns(documents, text_col), *named)
         )
 
     def vectors(

@@ -6,7 +6,7 @@ from math import sqrt
 
 import pytest
 
-from tallyplane.operators import joins
+from tallyplane.operators import joins, set_similarity
 from tallyplane.operators.set_similarity import most_similar_sets
 from tallyplane.plans import catalogue, catalogue_sql
 from tallyplane.workspace import small_table
@@ -62,6 +62,14 @@ def test_large_groups_of_copies_and_near_copies_without_broadcasts(spark, monkey
     assert_finds_the_best(most_similar_sets(table, "owner", "item", 0.85), members, 0.85)
 
 
+@pytest.mark.parametrize("limit", [20, 105])
+def test_sets_too_large_for_one_row(spark, monkeypatch, limit):
+    monkeypatch.setattr(set_similarity, "MAX_PACKED_ITEMS", limit)
+    members = edited_families() + [(-1, item % 3000) for item in range(9000)]
+    table = small_table(spark, members, "owner int, item int")
+    assert_finds_the_best(most_similar_sets(table, "owner", "item", 0.85), members, 0.85)
+
+
 def test_a_similarity_right_at_the_threshold_counts(spark):
     members = [(owner, item + 3 * owner) for owner in (0, 1) for item in range(20)]
     table = small_table(spark, members, "owner int, item int")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.operators import blocks, hash_tuning, neighbors
+from tallyplane.operators import blocks, close_pairs, hash_tuning, neighbors
 from tallyplane.plans import vectors as plans
 from tallyplane.plans import vectors_sql
 from tallyplane.workspace import small_table
@@ -20,6 +20,7 @@ from tests.helpers import (
 )
 
 PLANES = Hyperplanes.draw(dimension=6, n_bands=3, band_size=3, seed=5)
+BLOCK_SIZES = "left bigint, right bigint"
 
 
 def table_of(spark, matrix):
@@ -60,6 +61,7 @@ def layout(request, monkeypatch):
         monkeypatch.setattr(blocks, "CELL_ROWS", 100)
     if request.param == "tiles":
         monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
+        monkeypatch.setattr(close_pairs, "_LARGE_PART_PAIRS", 10)
 
 
 @pytest.mark.usefixtures("layout")
@@ -84,15 +86,23 @@ class TestEveryLayout:
         assert_matches_sql(plans.recall_report(spark, odd_dir), odd_dir, vectors_sql.RECALL_REPORT)
 
 
-def test_a_hot_bucket_is_cut_into_bounded_blocks(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+def block_sizes(left, right, _band):
+    yield pa.record_batch({"left": [len(left)], "right": [len(right)]})
 
-    def block_sizes(left, right, _band):
-        yield pa.record_batch({"left": [len(left)], "right": [len(right)]})
 
+def test_scaled_copies_are_kept_apart_by_length_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELL_ROWS", 20)
+    matrix = np.outer(np.arange(600) / 4, [0, 0, 3, 0, 4, 0])
+    table, expected = table_of(spark, matrix), candidate_pairs(matrix, matrix, 2.51)
+    assert_same_rows(neighbors.similarity_join(table, None, PLANES, 2.51), expected)
+    sizes = blocks.compare_blocks(table, None, PLANES, block_sizes, BLOCK_SIZES, 2.51).collect()
+    assert max(map(max, sizes)) < 150
+
+
+def test_a_hot_bucket_is_cut_into_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
     copies, one_plane = table_of(spark, np.ones((1000, 2))), Hyperplanes([[1, 1]])
-    schema = "left bigint, right bigint"
-    sizes = blocks.compare_blocks(copies, None, one_plane, block_sizes, schema).collect()
+    sizes = blocks.compare_blocks(copies, None, one_plane, block_sizes, BLOCK_SIZES).collect()
     assert max(map(max, sizes)) < 150
     assert sum(left * right for left, right in sizes) == 1000 * 1000
 
