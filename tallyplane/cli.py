@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,5 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one, and show its result."""
     arguments = vars(_parser().parse_args(argv))
     job, rows = arguments.pop("job"), arguments.pop("rows")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyplane").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tallyplane").getOrCreate()
     job(spark, **arguments).show(rows, truncate=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplane import files
 from tallyplane.operators.joins import lookup
 from tallyplane.operators.moments import add_moments, merge_moments, moments
 from tallyplane.sources.listings import priced_listings, unpriced_lines
@@ -63,11 +64,9 @@ class DistrictSummaries:
     def merge_files(self, lines: DataFrame) -> None:
         """Add the prices of whole files, given as ``file_name`` and ``line``, that are new."""
         version = self._table.version()
-        offered = lines.select("file_name").distinct()
-        write_result(offered, f"{self._ledger_path}/version={version + 1}")
-        ledger = self._spark.read.schema("file_name string, version int").parquet(self._ledger_path)
-        merged = ledger.where(F.col("version") <= version).drop("version")
-        new_lines = lookup(lines.select("file_name", "line"), merged, ["file_name"], "left_anti")
+        new_lines = self._not_yet_merged(lines.select("file_name", "line"), version)
+        new_files = new_lines.select("file_name").distinct()
+        write_result(new_files, f"{self._ledger_path}/version={version + 1}")
         summaries = moments(priced_listings(new_lines, "district"), "price", DISTRICT)
         if version >= 0:
             summaries = add_moments(self._table.read(), summaries, DISTRICT)
@@ -76,3 +75,10 @@ class DistrictSummaries:
     def read(self) -> DataFrame:
         """The current ``n``, ``mean`` and ``variance`` of each ``district``."""
         return self._table.read()
+
+    def _not_yet_merged(self, lines: DataFrame, version: int) -> DataFrame:
+        if not files.exists(self._spark, self._ledger_path):
+            return lines
+        ledger = self._spark.read.schema("file_name string, version int").parquet(self._ledger_path)
+        merged = ledger.where(F.col("version") <= version).drop("version")
+        return lookup(lines, merged, ["file_name"], "left_anti")

@@ -85,7 +85,13 @@ class HyperplaneModel(_HashingStage, Model):
     @classmethod
     def from_planes(cls, planes: Hyperplanes, **settings) -> HyperplaneModel:
         """A model that hashes with the given planes."""
-        return cls(normals=planes.normals.tolist(), bands=planes.bands.tolist(), **settings)
+        return cls(
+            normals=planes.normals.tolist(),
+            bands=planes.bands.tolist(),
+            numHashTables=planes.n_bands,
+            bitsPerTable=max(map(len, planes.band_planes)),
+            **settings,
+        )
 
     def getPlanes(self) -> Hyperplanes:
         """The model's planes."""

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import reduce
 from math import isqrt
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 
-from tallyplane.operators.blocks import Block
+from tallyplane.operators.blocks import NO_BUCKET, Block
 
 PAIR_SCHEMA = "left_id bigint, right_id bigint, distance double"
 _CHUNK_ROWS = 128
@@ -33,8 +35,8 @@ def close_pairs(
     has to remove duplicates.
     """
     for some_left, some_right in _not_met_before(left, right, range(band or 0)):
-        if len(some_left) and len(some_right):
-            yield from _search(some_left, some_right, band, radius, k)
+        for pairs in _gathered(_screened_pairs(some_left, some_right, band, radius, k)):
+            yield _measure(pairs, some_left, some_right, band, radius, k)
 
 
 def _not_met_before(left: Block, right: Block, bands: range) -> Iterator[tuple[Block, Block]]:
@@ -54,15 +56,18 @@ def _not_met_before(left: Block, right: Block, bands: range) -> Iterator[tuple[B
     yield from _not_met_before(left, right, bands[1:])
 
 
-def _search(
+def _screened_pairs(
     left: Block, right: Block, band: int | None, radius: float, k: int | None
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[np.ndarray]:
+    """The left and right row numbers of the pairs that cannot be ruled out, chunk by chunk."""
+    if not len(left) or not len(right):
+        return
     screen = _Screen(left.vectors, right.vectors)
-    limit = np.float32(radius**2 * (1 + _FLOAT_EPS) if radius < _FLOAT_MAX**0.5 / 2 else np.inf)
-    pending, n_pending = [], 0
+    limit = np.float32(min(radius * radius * (1 + _FLOAT_EPS), _FLOAT_MAX))
     for rows, columns in _chunks(left, right, band):
         bounds, row_buckets = screen.lower_bounds(rows, columns), left.buckets[rows, np.newaxis]
         possible = bounds <= limit
+        # The next two tests cover the whole chunk, so they pay only while many pairs remain.
         if k is not None and np.count_nonzero(possible) > 4 * k * len(possible):
             # Any k candidates bound the k nearest, so a cheap look at some of the columns will do.
             some = slice(columns.start, columns.stop, isqrt(possible.shape[1] // (64 * k)) + 1)
@@ -71,13 +76,20 @@ def _search(
         if np.count_nonzero(possible) > possible.size // 8:
             possible &= _meet_here(row_buckets, right.buckets[columns], band)
         i, j = np.divmod(np.flatnonzero(possible), possible.shape[1])
-        pending.append(np.stack([i + rows.start, j + columns.start]))
-        n_pending += len(i)
-        if n_pending > _CHUNK_VALUES:
-            yield _measure(np.hstack(pending), left, right, band, radius, k)
-            pending, n_pending = [], 0
-    if n_pending:
-        yield _measure(np.hstack(pending), left, right, band, radius, k)
+        yield np.stack([i + rows.start, j + columns.start])
+
+
+def _gathered(chunks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join the few pairs of many chunks into pieces that are worth measuring at once."""
+    pending, size = [], 0
+    for pairs in chunks:
+        pending.append(pairs)
+        size += pairs.size
+        if size > _CHUNK_VALUES:
+            yield np.hstack(pending)
+            pending, size = [], 0
+    if size:
+        yield np.hstack(pending)
 
 
 def _chunks(left: Block, right: Block, band: int | None) -> Iterator[tuple[slice, slice]]:
@@ -94,12 +106,14 @@ def _chunks(left: Block, right: Block, band: int | None) -> Iterator[tuple[slice
 
 def _meet_here(left_buckets: np.ndarray, right_buckets: np.ndarray, band: int | None) -> np.ndarray:
     """Whether ``band`` is the first in which a pair shares a bucket; with None, whether any is."""
-    earlier = np.False_
-    for other in range(left_buckets.shape[-1] if band is None else band):
-        earlier = earlier | (left_buckets[..., other] == right_buckets[..., other])
+
+    def share(band: int) -> np.ndarray:
+        buckets = left_buckets[..., band]
+        return (buckets == right_buckets[..., band]) & (buckets != NO_BUCKET)
+
     if band is None:
-        return earlier
-    return (left_buckets[..., band] == right_buckets[..., band]) & ~earlier
+        return reduce(or_, map(share, range(left_buckets.shape[-1])))
+    return share(band) & ~reduce(or_, map(share, range(band)), np.False_)
 
 
 class _Screen:
@@ -138,6 +152,7 @@ class _Screen:
 def _measure(
     pairs: np.ndarray, left: Block, right: Block, band: int | None, radius: float, k: int | None
 ) -> pa.RecordBatch:
+    """The pairs, sorted by left row, that meet here and are near enough by their exact distance."""
     kept, distances = [], []
     width = max(left.vectors.shape[1], left.buckets.shape[1])
     for piece in np.array_split(pairs, pairs.shape[1] * width // _CHUNK_VALUES + 1, axis=1):

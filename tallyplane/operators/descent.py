@@ -151,6 +151,8 @@ def descend_with_progress(
     Returns the stored ``step_no``, ``weights`` and ``mse``, from step 0; they are null once the
     weights have overflowed. Each save appends a single file, so a stop loses only unsaved steps.
     """
+    if n_steps < 1 or save_every < 1:
+        raise ValueError("n_steps and save_every must be positive")
     spark = points.rows.sparkSession
     summary = summarize(points)
     if summary.n == 0:

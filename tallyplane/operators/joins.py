@@ -25,7 +25,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    frequency: str | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``. Null keys match each other.
 
@@ -34,7 +34,7 @@ def lookup(
     """
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return _null_safe_join(rows, F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how, frequency)
+    return salted_join(rows, table, on, how, usage)
 
 
 def salted_join(
@@ -42,16 +42,16 @@ def salted_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    frequency: str | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the rows of each hot key over as many tasks as its share needs.
 
-    Each of those tasks gets a copy of the table's entries for the key. If a column of the table
-    tells how often its key occurs in ``rows``, name it as ``frequency`` to save a scan of ``rows``.
+    Each of those tasks gets a copy of the table's entries for the key. Finding the hot keys takes a
+    scan of ``rows``, unless ``usage`` offers a cheaper table of the keys and, last, their counts.
     """
     slot = F.pmod(F.xxhash64(*on), _SLOTS)
-    weighed, weight = (rows, F.lit(1)) if frequency is None else (table, F.col(frequency))
-    hot_slots = _hot_slots(weighed.groupBy(slot.alias("slot")).agg(F.sum(weight).alias("load")))
+    counts = (rows.select(*on, F.lit(1)) if usage is None else usage).toDF(*on, "_count")
+    hot_slots = _hot_slots(counts.groupBy(slot.alias("slot")).agg(F.sum("_count").alias("load")))
     if not hot_slots:
         return _null_safe_join(rows, table, on, how)
 

@@ -57,7 +57,7 @@ def merge_moments(summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     if not keys:
         return _pool(counted.withColumn("_centre", counted.agg(centre).scalar()), keys)
     centres = materialize(counted.groupBy(*keys).agg(centre, F.count("*").alias("_rows")))
-    return _pool(lookup(counted, centres, keys, frequency="_rows"), keys)
+    return _pool(lookup(counted, centres, keys, usage=centres.drop("_centre")), keys)
 
 
 def add_moments(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +94,7 @@ def outliers(rows: DataFrame, value_col: str, keys: Sequence[str], limit: float)
     spread = materialize(spread.withColumnsRenamed({name: f"_{name}" for name in MOMENTS}))
     z_score = (F.col(value_col) - F.col("_mean")) / F.sqrt("_variance")
     return (
-        lookup(rows, spread, keys, frequency="_n")
+        lookup(rows, spread, keys, usage=spread.select(*keys, "_n"))
         .select(*rows.columns, z_score.alias("z_score"))
         .where(F.abs("z_score") > limit)
     )

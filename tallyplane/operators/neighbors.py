@@ -107,4 +107,5 @@ def pair_agreements(pairs: DataFrame, vectors: DataFrame, planes: Hyperplanes) -
 
 def _attach_to_pairs(pairs: DataFrame, by_id: DataFrame) -> DataFrame:
     with_left = lookup(pairs, by_id.toDF("left_id", "_left"), ["left_id"], "left")
-    return lookup(with_left, by_id.toDF("right_id", "_right"), ["right_id"], "left")
+    usage = pairs.select("right_id", F.lit(1))
+    return lookup(with_left, by_id.toDF("right_id", "_right"), ["right_id"], "left", usage)

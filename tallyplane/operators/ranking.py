@@ -23,6 +23,7 @@ def top_rows(rows: DataFrame, order: Order, k: int, rank_col: str | None = None)
     top = rows.orderBy(*order).limit(k)
     if rank_col is None:
         return top
+    # This window needs no partitioning, because it sees only k rows.
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
@@ -87,11 +88,12 @@ def number_rows(rows: DataFrame, number_col: str) -> DataFrame:
     )
 
 
-def sort_and_number(rows: DataFrame, order: Order, number_col: str) -> DataFrame:
-    """Sort all rows and prepend their place from 1, with one range shuffle.
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """A total sort that also splits a long run of ties, which ``orderBy`` gives to one task."""
+    traced = rows.withColumn("_source", F.spark_partition_id())
+    return traced.orderBy(*order, "_source").drop("_source")
 
-    Rows that tie are told apart by their input partition, so a long run of equal rows is split
-    over several ranges too.
-    """
-    spread = rows.withColumn("_source", F.spark_partition_id())
-    return number_rows(spread.orderBy(*order, "_source").drop("_source"), number_col)
+
+def sort_and_number(rows: DataFrame, order: Order, number_col: str) -> DataFrame:
+    """Sort all rows and prepend their place from 1, with one range shuffle."""
+    return number_rows(sort_evenly(rows, order), number_col)

@@ -9,7 +9,9 @@ in one place, and is compared item by item instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tallyplane.workspace import materialize
 MAX_PACKED_ITEMS = 100_000
 # More items per join key make keys rarer, but multiply a set's combinations. This maps a key's
 # width to the most items that a set may leave unshared for that width to be used.
-_MAX_UNSHARED = {3: 8, 2: 40, 1: 2**31}
+_MAX_UNSHARED = {3: 8, 2: 40, 1: math.inf}
 # Keeps a bound on the safe side where floating point lands just above a whole number.
 _MARGIN = 1e-9
 
@@ -54,9 +56,9 @@ def _large_sets(members: DataFrame, min_size: int) -> DataFrame | None:
     busy = materialize(members.groupBy("owner").count().where(F.col("count") >= min_size))
     if busy.isEmpty():
         return None
-    items = materialize(lookup(members, busy, ["owner"], "left_semi", frequency="count").distinct())
+    items = materialize(lookup(members, busy, ["owner"], "left_semi", usage=busy).distinct())
     sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    return lookup(items, materialize(sizes), ["owner"], frequency="size")
+    return lookup(items, materialize(sizes), ["owner"])
 
 
 def _search_rows(large: DataFrame, min_similarity: float) -> DataFrame:
@@ -101,8 +103,8 @@ def _coded_sets(members: DataFrame) -> DataFrame:
     A code holds an item's frequency class above a 56-bit hash, so codes sort by rarity. Items that
     occur just once get negative codes and count only towards the size.
     """
-    repeated = members.groupBy("item").count().where(F.col("count") > 1)
-    counted = lookup(members, materialize(repeated), ["item"], "left", frequency="count")
+    repeated = materialize(members.groupBy("item").count().where(F.col("count") > 1))
+    counted = lookup(members, repeated, ["item"], "left", usage=repeated)
     rarity = F.coalesce(F.floor(2 * F.log2("count")), F.lit(-1))
     code = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("item"), 8))
     return (
@@ -173,16 +175,16 @@ def _candidate_pairs(kinds: DataFrame, min_similarity: float) -> DataFrame:
 
 def _key_widths(min_similarity: float) -> list[tuple[int, int, int]]:
     """The items per key, by the size of a pair's smaller set: (from size, to size, width)."""
-    unshared_per_item = 1 / min_similarity**2 - 1 + _MARGIN
-    # Up to this size, a set may share fewer items than the widest key holds.
-    covered = int((max(_MAX_UNSHARED) - 1 + 2 * _MARGIN) / min_similarity)
-    widths = [(1, covered, 1)]
-    for width, max_unshared in _MAX_UNSHARED.items():
-        last = min(int(max_unshared / unshared_per_item), 2**31 - 1) if width > 1 else 2**31 - 1
-        if last > covered:
-            widths.append((covered + 1, last, width))
-            covered = last
-    return widths
+
+    def width_for(size: int) -> int | None:
+        shared = math.ceil(size * min_similarity - _MARGIN)
+        unshared = size / min_similarity**2 - size + _MARGIN
+        # A set that may leave nothing unshared is similar only to its own kind, and needs no key.
+        fitting = (w for w, most in _MAX_UNSHARED.items() if w <= shared and 1 <= unshared <= most)
+        return next(fitting, None)
+
+    runs = [(width, list(run)) for width, run in groupby(range(MAX_PACKED_ITEMS + 1), width_for)]
+    return [(sizes[0], sizes[-1], width) for width, sizes in runs if width]
 
 
 def _keys(
@@ -202,7 +204,7 @@ def _keys(
     ]
     rows = (
         kinds.withColumn("max_skips", (F.size("items") - min_shared).cast("int"))
-        .withColumn("width", F.explode(F.array(*applicable)))
+        .withColumn("width", F.explode(F.array(*applicable).cast("array<int>")))
         .where("width IS NOT NULL AND max_skips >= 0")
         .selectExpr("*", "0 AS skips", "0L AS key")
     )

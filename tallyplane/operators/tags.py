@@ -58,7 +58,7 @@ def distinctive_tags(rows: DataFrame, list_col: str, group_col: str, k: int) ->
     n_groups = rows.select(group_col).distinct().agg(F.count("*")).scalar()
     spread = counts.groupBy("tag").agg(F.count("*").alias("df"))
     spread = materialize(spread.withColumn("idf", smoothed_idf(n_groups, F.col("df"))))
-    weights = lookup(counts, spread, ["tag"], frequency="df").select(
+    weights = lookup(counts, spread, ["tag"], usage=spread.drop("idf")).select(
         group_col, "tag", "tf", (F.col("tf") * F.col("idf")).alias("tf_idf")
     )
     return top_per_group(weights, [group_col], largest_first("tf_idf", "tag"), k, "tag_no")

@@ -90,7 +90,7 @@ def keywords(documents: DataFrame, id_col: str, text_col: str, k: int) -> DataFr
     """Each document's ``k`` tokens of highest ``tf_idf`` over the whole, unbounded vocabulary."""
     idf = materialize(inverse_document_frequency(documents, text_col).drop("n_docs"))
     counts = term_frequency(documents.select(id_col, text_col), text_col)
-    weights = lookup(counts, idf, ["token"], frequency="df").select(
+    weights = lookup(counts, idf, ["token"], usage=idf.drop("idf")).select(
         id_col, "token", (F.col("tf") * F.col("idf")).alias("tf_idf")
     )
     return top_per_group(weights, [id_col], largest_first("tf_idf", "token"), k, "keyword_no")

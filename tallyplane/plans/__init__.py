@@ -2,4 +2,7 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. The ``*_sql`` module
 beside each family states the same results in DuckDB SQL, and the tests compare the two.
+
+A query that stores something also takes a ``path`` or a ``database``. By default it makes a new one
+in the session's shared folder, and logs where.
 """

@@ -13,7 +13,7 @@ from tallyplane.operators.moments import moments
 from tallyplane.operators.set_similarity import most_similar_sets
 from tallyplane.sources.artists import parse_artists
 from tallyplane.sources.lines import without_headers
-from tallyplane.sources.outputs import write_text
+from tallyplane.sources.outputs import write_result, write_text
 from tallyplane.sources.tables import load_table, store_table
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.workspace import new_database, new_folder
@@ -38,27 +38,31 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_artists(without_headers(lines)).drop("file_name", "line_no", "line")
 
 
-def updated_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def updated_catalogue(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """A stored copy of the catalogue, after the newer export has been merged into it by id."""
-    folder = new_folder(spark, "catalogue")
+    folder = path or new_folder(spark, "catalogue")
     table = VersionedTable(spark, f"{folder}/artists")
-    table.commit(_artists(spark, data_dir))
+    if table.version() < 0:
+        table.commit(_artists(spark, data_dir))
     lines = load_table(spark, data_dir, "artist_lines")
     return catalogue.upsert_export(table, lines, f"{folder}/rejected")
 
 
-def artists_with_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_with_row_ids(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Every row with a unique ``row_id``, stored so that later jobs all see the same ids."""
     rows = _artists(spark, data_dir).select("mbid", "artist_mb", PLAYS)
-    return store_table(ranking.with_row_ids(rows, "row_id"), f"{new_database(spark)}.artist_ids")
+    identified = ranking.with_row_ids(rows, "row_id")
+    return store_table(identified, f"{database or new_database(spark)}.artist_ids")
 
 
-def play_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_chart(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """All artists by falling plays, numbered, and written as files whose names follow the chart."""
     rows = _artists(spark, data_dir).select("mbid", "artist_lastfm", PLAYS)
     order = ranking.largest_first(PLAYS, "artist_lastfm", "mbid")
     chart = ranking.sort_and_number(rows, order, "chart_no")
-    chart.write.parquet(new_folder(spark, "chart"))
+    write_result(chart, path or new_folder(spark, "chart"))
     return chart
 
 
@@ -102,9 +106,10 @@ def plays_on_listeners_per_country(spark: SparkSession, data_dir: str) -> DataFr
     return fit_line_per_group(artists, [COUNTRY], LISTENERS, PLAYS, MIN_ROWS_PER_LINE)
 
 
-def artist_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_tags(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """A stored table with one row per artist and use of a tag."""
-    return store_table(_tag_uses(spark, data_dir), f"{new_database(spark)}.artist_tags")
+    uses = _tag_uses(spark, data_dir)
+    return store_table(uses, f"{database or new_database(spark)}.artist_tags")
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +117,19 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_counts(_tag_uses(spark, data_dir))
 
 
-def tag_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_count_lines(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Every tag's count, written as tab-separated text for other tools and read back."""
-    folder = new_folder(spark, "tag-counts")
+    folder = path or new_folder(spark, "tag-counts")
     write_text(tag_counts(spark, data_dir).select("count_tag", "tag"), "%d\t%s", folder)
     return spark.read.text(folder, lineSep="\n").toDF("line")
 
 
-def country_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_tag_counts(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """A stored table of how often every country uses every tag."""
     counts = tags.tag_counts(tags.explode_tags(_artists(spark, data_dir), TAGS), COUNTRY)
-    return store_table(counts, f"{new_database(spark)}.country_tag_counts")
+    return store_table(counts, f"{database or new_database(spark)}.country_tag_counts")
 
 
 def tag_play_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +183,12 @@ def top_tag_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tag_uses(spark, data_dir).join(F.broadcast(top_ten), "tag")
 
 
-def top_tag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tag_leaders(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The most played artists of each of the ten commonest tags. Each step is stored as a table."""
-    leaders = catalogue.tag_leaders(_artists(spark, data_dir), new_database(spark))
-    return leaders.orderBy(F.desc(PLAYS), "tag", "artist_lastfm")
+    leaders = catalogue.tag_leaders(_artists(spark, data_dir), database or new_database(spark))
+    return ranking.sort_evenly(leaders, ranking.largest_first(PLAYS, "tag", "artist_lastfm"))
 
 
 def all_tag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The standard tables of points, vectors and planes, in the form that operators take."""
+"""The standard tables of reviews, points, vectors and planes, in the form that operators take."""
 
 from __future__ import annotations
 
@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
+from tallyplane.operators.joins import estimated_bytes
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.operators.neighbors import usable_vectors
 from tallyplane.sources.tables import load_table
 
 POINT_FEATURES = 3
 VECTOR_FEATURES = 32
+_SMALL_BYTES_PER_CORE = 8 << 20
+
+
+def load_corpus(spark: SparkSession, data_dir: str, *extra_cols: str) -> DataFrame:
+    """The reviews that have a text, ready for tokenizing on all cores.
+
+    A large table is scanned as it lies. A small one has too few row groups to keep the cores busy,
+    and costs far less to deal out than to tokenize.
+    """
+    reviews = load_table(spark, data_dir, "reviews")
+    corpus = reviews.where(F.col("review").isNotNull()).select("review_id", "review", *extra_cols)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = estimated_bytes(reviews) < cores * _SMALL_BYTES_PER_CORE
+    return corpus.repartition(cores) if is_small else corpus
 
 
 def load_points(spark: SparkSession, data_dir: str) -> LabelledPoints:

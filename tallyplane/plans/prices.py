@@ -27,10 +27,10 @@ def raw_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("line_id", "district", "room_type", "price")
 
 
-def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_prices(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """The price of each line that has a valid one. The other lines are stored as rejects."""
     lines = _lines(spark, data_dir)
-    priced = extract_prices(lines, new_folder(spark, "rejected-listings"))
+    priced = extract_prices(lines, path or new_folder(spark, "rejected-listings"))
     return priced.select("line_id", "file_name", "price")
 
 
@@ -52,11 +52,11 @@ def price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments(listings, "price").select("n", "variance")
 
 
-def file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_summaries(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """A stored, mergeable price summary of each file, so that the raw file can be retired."""
     listings = parse_listings(_lines(spark, data_dir))
     summaries = moments(listings, "price", ["file_name"])
-    return store_table(summaries, f"{new_database(spark)}.file_summaries")
+    return store_table(summaries, f"{database or new_database(spark)}.file_summaries")
 
 
 def pooled_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

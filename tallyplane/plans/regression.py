@@ -14,6 +14,7 @@ from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.plans.inputs import POINT_FEATURES, VECTOR_FEATURES, load_points
 from tallyplane.sources.listings import parse_listings
 from tallyplane.sources.measurements import FEATURES, LABEL, parse_numeric_csv
+from tallyplane.sources.outputs import save_stage
 from tallyplane.sources.tables import load_table
 from tallyplane.workspace import materialize, new_folder, small_table
 
@@ -108,10 +109,12 @@ def measurement_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("n", *unpack("weights", ["w1", "w2", "intercept"]), "mse")
 
 
-def fit_from_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_from_saved_settings(
+    spark: SparkSession, data_dir: str, *, path: str | None = None
+) -> DataFrame:
     """Training by an untrained workflow that was saved with its settings and loaded again."""
-    folder = new_folder(spark, "workflow")
-    Pipeline(stages=[_point_regressor(learningRate=0.2, tol=1e-4)]).write().overwrite().save(folder)
+    folder = path or new_folder(spark, "workflow")
+    save_stage(spark, Pipeline(stages=[_point_regressor(learningRate=0.2, tol=1e-4)]), folder)
     (regressor,) = Pipeline.load(folder).getStages()
     return _training_report(regressor, _points(spark, data_dir)).select(
         F.lit(regressor.getLearningRate()).alias("learning_rate"),
@@ -122,11 +125,13 @@ def fit_from_saved_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_predictions(
+    spark: SparkSession, data_dir: str, *, path: str | None = None
+) -> DataFrame:
     """Every point scored by a model that was trained, saved and loaded again."""
-    points, folder = _points(spark, data_dir), new_folder(spark, "model")
+    points, folder = _points(spark, data_dir), path or new_folder(spark, "model")
     try:
-        _point_regressor().fit(points).write().overwrite().save(folder)
+        save_stage(spark, _point_regressor().fit(points), folder)
     except FitError:
         return points.select("point_id", _no_prediction())
     return LinearModel.load(folder).transform(points.drop("y")).select("point_id", "prediction")
@@ -148,9 +153,9 @@ def learning_rate_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.select("learning_rate", "diverged", *unpack("weights", WEIGHT_NAMES), "mse")
 
 
-def descent_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def descent_progress(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """The stored course of 200 steps, taken in two runs of which the second resumes the first."""
-    points, folder = load_points(spark, data_dir), new_folder(spark, "descent")
+    points, folder = load_points(spark, data_dir), path or new_folder(spark, "descent")
     descent.descend_with_progress(points, folder, TRIAL_STEPS // 2)
     progress = descent.descend_with_progress(points, folder, TRIAL_STEPS)
     return progress.select("step_no", *unpack("weights", WEIGHT_NAMES), "mse")

@@ -10,6 +10,7 @@ from tallyplane.jobs import reviews as jobs
 from tallyplane.operators import tfidf
 from tallyplane.operators.heavy_hitters import approx_top_values
 from tallyplane.operators.tfidf import VOCABULARY_SIZE, Vocabulary
+from tallyplane.plans.inputs import load_corpus
 from tallyplane.sources.lines import parse_quoted_csv
 from tallyplane.sources.tables import load_table
 from tallyplane.workspace import new_folder
@@ -33,85 +34,85 @@ def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review reduced to lower-case letters, digits and single spaces."""
     clean_text = normalize("review").alias("clean_text")
-    return review_texts(spark, data_dir).select("review_id", clean_text)
+    return load_corpus(spark, data_dir).select("review_id", clean_text)
 
 
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per space-separated word of each cleaned review, with its place from 0."""
     placed = F.posexplode_outer(words("review")).alias("word_no", "word")
-    return review_texts(spark, data_dir).select("review_id", placed)
+    return load_corpus(spark, data_dir).select("review_id", placed)
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word that counts as a token: not empty and not a single letter."""
     token = F.explode(tokens("review")).alias("token")
-    return review_texts(spark, data_dir).select("review_id", token)
+    return load_corpus(spark, data_dir).select("review_id", token)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every token in every review."""
-    return tfidf.term_frequency(review_texts(spark, data_dir), "review")
+    return tfidf.term_frequency(load_corpus(spark, data_dir), "review")
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews that hold each token."""
-    return tfidf.document_frequency(review_texts(spark, data_dir), "review")
+    return tfidf.document_frequency(load_corpus(spark, data_dir), "review")
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's document frequency and smoothed inverse document frequency."""
-    return tfidf.inverse_document_frequency(review_texts(spark, data_dir), "review")
+    return tfidf.inverse_document_frequency(load_corpus(spark, data_dir), "review")
 
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 tokens found in the most reviews, ranked."""
-    return tfidf.top_vocabulary(review_texts(spark, data_dir), "review")
+    return tfidf.top_vocabulary(load_corpus(spark, data_dir), "review")
 
 
 def estimated_top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most widespread tokens to within 5%, from a sketch that never lists all tokens."""
     held = F.explode(F.array_distinct(tokens("review"))).alias("token")
-    postings = review_texts(spark, data_dir).select(held)
+    postings = load_corpus(spark, data_dir).select(held)
     top = approx_top_values(postings, "token", VOCABULARY_SIZE, ESTIMATE_TOLERANCE)
     return top.withColumnRenamed("estimate", "df_estimate")
 
 
 def long_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each of the 100 most widespread tokens in each review that holds it."""
-    texts = review_texts(spark, data_dir)
+    texts = load_corpus(spark, data_dir)
     return Vocabulary.fit(texts, "review").weights(texts, "review")
 
 
 def wide_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same weights with a row per review and a column per token, to three decimal places."""
-    texts = review_texts(spark, data_dir)
+    texts = load_corpus(spark, data_dir)
     vocabulary = Vocabulary.fit(texts, "review")
     return vocabulary.pivot(vocabulary.weights(texts, "review"), "review_id")
 
 
-def new_review_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_review_weights(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Weights of raw review lines under the corpus's stored vocabulary, so that the two compare."""
-    folder = new_folder(spark, "vocabulary")
-    Vocabulary.fit(review_texts(spark, data_dir), "review").save(spark, folder)
+    folder = path or new_folder(spark, "vocabulary")
+    Vocabulary.fit(load_corpus(spark, data_dir), "review").save(spark, folder)
     new_texts = parse_quoted_csv(load_table(spark, data_dir, "review_lines"), ["review"])
     return Vocabulary.load(spark, folder).weights(new_texts, "review")
 
 
 def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tokens of highest TF-IDF in each review, however rare they are."""
-    return tfidf.keywords(review_texts(spark, data_dir), "review_id", "review", KEYWORDS)
+    return tfidf.keywords(load_corpus(spark, data_dir), "review_id", "review", KEYWORDS)
 
 
 def token_weights_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean weight of each of the 100 most widespread tokens, by star rating."""
-    return jobs.token_weights_by_rating(load_table(spark, data_dir, "reviews"))
+    return jobs.token_weights_by_rating(load_corpus(spark, data_dir, "rating"))
 
 
 def predicted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from wording for the last 30% of the rated reviews, trained on the rest."""
-    return jobs.predict_ratings(load_table(spark, data_dir, "reviews"))
+    return jobs.predict_ratings(load_corpus(spark, data_dir, "rating"))
 
 
 def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's nearest other review within 0.4, which reveals copies and edited copies."""
-    return jobs.similar_reviews(review_texts(spark, data_dir), SIMILAR_RADIUS)
+    return jobs.similar_reviews(load_corpus(spark, data_dir), SIMILAR_RADIUS)

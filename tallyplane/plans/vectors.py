@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyplane.ml import HyperplaneHasher, HyperplaneModel
 from tallyplane.operators import hash_tuning, neighbors
 from tallyplane.plans.inputs import VECTOR_FEATURES, load_planes, load_probes, load_vectors
+from tallyplane.sources.outputs import save_stage
 from tallyplane.sources.tables import load_table, store_table
 from tallyplane.workspace import new_database, new_folder
 
@@ -43,10 +44,12 @@ def basic_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(rows).select("vec_id", "signature")
 
 
-def saved_model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_signatures(
+    spark: SparkSession, data_dir: str, *, path: str | None = None
+) -> DataFrame:
     """Every vector's hashes under the banded planes, from a model that was saved and loaded."""
-    planes, folder = load_planes(spark, data_dir, "banded"), new_folder(spark, "planes")
-    HyperplaneModel.from_planes(planes, handleInvalid="keep").save(folder)
+    planes, folder = load_planes(spark, data_dir, "banded"), path or new_folder(spark, "planes")
+    save_stage(spark, HyperplaneModel.from_planes(planes, handleInvalid="keep"), folder)
     rows = load_table(spark, data_dir, "feature_vectors")
     return HyperplaneModel.load(folder).transform(rows).select("vec_id", "signature")
 
@@ -108,11 +111,12 @@ def neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.withColumnsRenamed({"left_id": "vec_id", "right_id": "neighbor_id"})
 
 
-def bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_report(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """Each band's skew and join cost, read from a stored index of the banded planes' buckets."""
     planes = load_planes(spark, data_dir, "banded")
     index = hash_tuning.bucket_index(load_vectors(spark, data_dir), planes)
-    stored = store_table(index.withColumnRenamed("id", "vec_id"), f"{new_database(spark)}.buckets")
+    table = f"{database or new_database(spark)}.buckets"
+    stored = store_table(index.withColumnRenamed("id", "vec_id"), table)
     return hash_tuning.bucket_report(stored, planes)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import DECIMAL, matches, once
-from tallyplane.functions.vectors import is_usable
+from tallyplane.functions.vectors import is_usable, unpack
 from tallyplane.sources.lines import read_lines, without_headers
 from tallyplane.sources.outputs import check_paths, write_result
 from tallyplane.workspace import materialize
@@ -38,9 +38,9 @@ def parse_numeric_csv(
     values = F.when(well_formed, F.split("line", ",")).cast("array<double>")
     good = is_usable("_values", len(columns))
     parsed = without_headers(lines).withColumn("_values", once(values))
-    parsed = parsed.withColumn("line", F.when(~good, F.col("line"))).select(
-        *lines.columns, *[F.get("_values", index).alias(name) for index, name in enumerate(columns)]
-    )
+    # Only bad lines keep their text, which both marks them and keeps a stored copy small.
+    parsed = parsed.withColumn("line", F.when(~good, F.col("line")))
+    parsed = parsed.select(*lines.columns, *unpack("_values", columns))
     if parse_once:
         parsed = materialize(parsed)
     return NumericTable(

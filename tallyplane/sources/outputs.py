@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,15 @@ def write_text(rows: DataFrame, template: str, path: str) -> None:
     rows.select(F.format_string(template, *rows.columns)).write.mode("overwrite").text(path)
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
+def save_stage(spark: SparkSession, stage: MLWritable, path: str) -> None:
+    """Save an estimator, a model or a workflow of them."""
+    _check_replaceable(spark, path, ("metadata", "stages"))
+    stage.write().session(spark).overwrite().save(path)
+
+
+def _check_replaceable(
+    spark: SparkSession, path: str, result_prefixes: tuple[str, ...] = ("part-",)
+) -> None:
     for name in files.list_names(spark, path):
-        if not name.startswith("part-"):
+        if not name.startswith(result_prefixes):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")

@@ -1,9 +1,10 @@
 """A Parquet table that changes in atomic, numbered commits.
 
 Spark cannot overwrite a table that it is reading, and a stop halfway through an overwrite would
-lose the table. So each commit writes a new folder and then publishes a small manifest that names
-the table's folders. A commit without its manifest never happened, and can simply be run again.
-A table has one writer at a time.
+lose the table. So each commit writes a new folder, and then publishes in it a small manifest that
+names the table's current folders. A commit without its manifest never happened, and can simply be
+run again. A table has one writer at a time, which removes the folders that it wrote itself once
+they are superseded.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyplane import files
 
-_WHOLE_TABLE = ""
+_MANIFEST = "_manifest.json"
 
 
 class VersionedTable:
@@ -30,39 +31,48 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last commit, or -1 before the first."""
-        manifests = files.list_names(self.spark, f"{self.path}/manifests")
-        return int(manifests[-1].removesuffix(".json")) if manifests else -1
+        return self._last_manifest()["version"]
 
     def read(self) -> DataFrame:
         """The rows as of the last commit. They stay readable until the commit after next."""
-        version = self.version()
-        if version < 0:
+        manifest = self._last_manifest()
+        if manifest["version"] < 0:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        manifest = self._manifest(version)
         folders = [f"{self.path}/{folder}" for folder in manifest["folders"].values()]
         return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the table's rows, under the given version or else the next one."""
-        previous = self.version()
-        version = previous + 1 if version is None else version
-        if version <= previous:
-            raise ValueError(f"Version {version} does not follow {previous} at {self.path}")
-        old_folders = self._manifest(previous)["folders"] if previous >= 0 else {}
-        folders = old_folders | self._write(rows, version)
-        if _WHOLE_TABLE in folders and len(folders) > 1:
-            raise ValueError(f"The table at {self.path} was created with another partitioning")
-        manifest = {"schema": rows.schema.jsonValue(), "folders": folders}
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
-        self._remove_own_folders_except([*old_folders.values(), *folders.values()])
-
-    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
-        """Write ``rows`` to a new folder, and map each partition to its path within the table."""
-        folder = files.OwnedFolder(self.spark, self.path, f"v{version}")
+        last = self._last_manifest()
+        version = last["version"] + 1 if version is None else version
+        if version <= last["version"]:
+            raise ValueError(f"Version {version} does not follow {last['version']} at {self.path}")
+        if self.partition_by != last["partition_by"]:
+            raise ValueError(f"The table at {self.path} has partition_by={last['partition_by']}")
+
+        folder = files.OwnedFolder(self.spark, self.path, f"v{version:012d}")
+        manifest = {
+            "version": version,
+            "partition_by": self.partition_by,
+            "schema": rows.schema.jsonValue(),
+            "folders": last["folders"] | self._write(rows, folder),
+        }
+        files.publish_text(self.spark, f"{folder.path}/{_MANIFEST}", json.dumps(manifest))
+        self._remove_own_folders_except([*last["folders"].values(), *manifest["folders"].values()])
         self._written.append(folder)
+
+    def _last_manifest(self) -> dict:
+        for name in reversed(files.list_names(self.spark, self.path)):
+            path = f"{self.path}/{name}/{_MANIFEST}"
+            if files.exists(self.spark, path):
+                return json.loads(files.read_text(self.spark, path))
+        return {"version": -1, "partition_by": self.partition_by, "folders": {}}
+
+    def _write(self, rows: DataFrame, folder: files.OwnedFolder) -> dict[str, str]:
+        """Write ``rows``, and map each of their partitions to its path within the table."""
         if self.partition_by is None:
             rows.write.parquet(folder.path)
-            return {_WHOLE_TABLE: folder.name}
+            return {"all": folder.name}
         # The files keep the column, so partitions from different commits read as one table.
         copied = rows.withColumn("table_partition", F.col(self.partition_by))
         copied.write.parquet(folder.path, partitionBy="table_partition")
@@ -74,9 +84,3 @@ class VersionedTable:
             if folder.name not in in_use:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in in_use]
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:019d}.json"
-
-    def _manifest(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._manifest_path(version)))

@@ -5,6 +5,7 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
@@ -19,6 +20,8 @@ from tallyplane.functions.fields import quote_text
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back to a temporary one."""
@@ -34,13 +37,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that has no other home."""
-    return OwnedFolder(spark, shared_root(spark), f"tallyplane-{purpose}").path
+    path = OwnedFolder(spark, shared_root(spark), f"tallyplane-{purpose}").path
+    _log.info("Storing %s in %s", purpose, path)
+    return path
 
 
 def new_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = f"tallyplane_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION {quote_text(new_folder(spark, 'database'))}")
+    _log.info("Created database %s", name)
     return name
 
 

@@ -101,7 +101,7 @@ def test_a_versioned_table_can_be_rewritten_from_itself(spark, tmp_path):
         table.commit(before.selectExpr("id + 10 AS id"))
     assert_same_rows(before, [(20,), (21,)])
     assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(30,), (31,)])
-    assert sorted(path.name[:3] for path in tmp_path.glob("v*")) == ["v0-", "v2-", "v3-"]
+    assert sorted(int(path.name[1:].split("-")[0]) for path in tmp_path.glob("v*")) == [0, 2, 3]
     with pytest.raises(ValueError, match="does not follow"):
         table.commit(spark.range(1), version=3)
 
@@ -111,6 +111,8 @@ def test_a_partitioned_commit_leaves_other_partitions_alone(spark, tmp_path):
     for rows in ([], [("a b", 1), ("c", 1), (None, 1)], [("c", 2)], [("c", 3), ("d", 3)], []):
         table.commit(small_table(spark, rows, "key string, value int"))
     assert_same_rows(table.read(), [("a b", 1), (None, 1), ("c", 3), ("d", 3)])
+    with pytest.raises(ValueError, match="partition_by=key"):
+        VersionedTable(spark, str(tmp_path)).commit(table.read())
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
