@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names any file or folder."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -59,7 +59,8 @@ class Hyperplanes:
 
     def signature(self, vector: Column) -> Column:
         """``array<int>`` of each plane's hash, for a column of usable or null vectors."""
-        return self._column(lambda m: self.sides(m) * np.int32(2) - 1, "array<int>")(vector)
+        signs = self._column(lambda vectors: self.sides(vectors) * np.int8(2) - 1, "array<tinyint>")
+        return signs(vector).cast("array<int>")
 
     def buckets(self, vector: Column) -> Column:
         """``array<bigint>`` of each band's bucket, for a column of usable or null vectors."""

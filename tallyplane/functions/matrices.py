@@ -19,17 +19,3 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
         present = np.ones(len(matrix), dtype=bool)
     offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
-
-
-def to_binary(records: np.ndarray) -> pa.Array:
-    """An array of fixed-size records as a binary column."""
-    offsets = np.arange(len(records) + 1, dtype=np.int32) * records.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(records), buffers)
-
-
-def from_binary(values: pa.Array, record_type: np.dtype) -> np.ndarray:
-    """The records of a column that ``to_binary`` made."""
-    fixed = values.cast(pa.binary(record_type.itemsize))
-    start = fixed.offset * record_type.itemsize
-    return np.frombuffer(fixed.buffers()[1], record_type, count=len(fixed), offset=start)

@@ -75,6 +75,16 @@ def linear(name: str, weights: Sequence[float]) -> Column:
     return F.expr(linear_sql(name, weights))
 
 
+def length(name: str, dimension: int) -> Column:
+    """The Euclidean length of a column of usable vectors."""
+    vector = quote_name(name)
+    if dimension <= SPELLED_OUT_ENTRIES:
+        total = " + ".join(f"pow(get({vector}, {i}), 2)" for i in range(dimension))
+    else:
+        total = f"aggregate({vector}, 0D, (_total, _x) -> _total + _x * _x)"
+    return F.sqrt(F.expr(total))
+
+
 def distance(left_name: str, right_name: str, dimension: int) -> Column:
     """The Euclidean distance between two columns of usable vectors; null if either is null."""
     left, right = quote_name(left_name), quote_name(right_name)

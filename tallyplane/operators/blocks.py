@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.functions.matrices import from_binary, to_binary, to_lists, to_matrix
+from tallyplane.functions.matrices import to_matrix
+from tallyplane.functions.vectors import length
 from tallyplane.operators.joins import estimated_bytes, lookup
 from tallyplane.workspace import materialize
 
@@ -37,10 +37,6 @@ BLOCK_ROWS = 16_384
 NO_BUCKET = -1
 
 _RADII_PER_SHELL = 8
-_HASHED_SCHEMA = (
-    "id bigint, is_left boolean, is_right boolean, shell double, buckets array<bigint>, "
-    "record binary"
-)
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,12 +108,13 @@ def _compare_in_cells(
     n_rows = vectors.count()
     cells_per_band = n_rows // CELL_ROWS + 1
     first_cell = F.col("band").cast("bigint") * cells_per_band
+    hashed = vectors.withColumn("buckets", planes.buckets(F.col("vector")))
     entries = (
-        vectors.mapInArrow(partial(_hash_and_pack, planes, radius), _HASHED_SCHEMA)
+        _with_shells(hashed, planes.dimension, radius)
         .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
         .where(F.col("bucket") != NO_BUCKET)
         .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket", "shell"), cells_per_band))
-        .drop("buckets", "bucket")
+        .drop("bucket")
     )
     if n_rows > BLOCK_ROWS:
         grids = materialize(_crowded_cells(entries))
@@ -126,6 +123,21 @@ def _compare_in_cells(
     return entries.groupBy("cell").applyInArrow(compare_cell, schema)
 
 
+def _with_shells(vectors: DataFrame, dimension: int, radius: float) -> DataFrame:
+    """Append ``shell``. A right vector within the radius of the next shell appears there too."""
+    # Depth is length in shells, shifted so that normalized vectors lie in the middle of one.
+    depth, reach = F.col("depth"), 1.01 / _RADII_PER_SHELL
+    reached = F.sequence(F.floor(depth - reach), F.floor(depth + reach))
+    shells = F.when(F.col("is_right"), reached).otherwise(F.array(F.floor(depth)))
+    thickness = _RADII_PER_SHELL * radius
+    return (
+        vectors.withColumn("depth", (length("vector", dimension) - 1) / thickness + 0.5)
+        .withColumn("shell", F.explode(shells))
+        .withColumn("is_left", F.col("is_left") & (F.col("shell") == F.floor(depth)))
+        .drop("depth")
+    )
+
+
 def _crowded_cells(entries: DataFrame) -> DataFrame:
     """The cells that exceed one block, with their left blocks as ``height``, right as ``width``."""
 
@@ -168,51 +180,13 @@ def _hashed_block(rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block
     return Block(rows["id"].to_numpy(), vectors, planes.bucket_matrix(vectors))
 
 
-def _record_type(planes: Hyperplanes) -> np.dtype:
-    """A vector crosses the shuffle as one opaque value, which Spark copies without unpacking."""
-    return np.dtype([("vector", "<f8", (planes.dimension,)), ("buckets", "<i8", (planes.n_bands,))])
-
-
-def _hash_and_pack(
-    planes: Hyperplanes, radius: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each vector in its own shell, and a right vector also in one that its radius reaches into."""
-    for batch in batches:
-        block = _hashed_block(batch, planes)
-        own, reached = _shells(block.vectors, radius)
-        is_left, is_right = np.array(batch["is_left"]), np.array(batch["is_right"])
-        visitors = np.flatnonzero(is_right & (reached != own))
-        block = block[np.append(np.arange(len(block)), visitors)]
-        records = np.rec.fromarrays([block.vectors, block.buckets], _record_type(planes))
-        yield pa.record_batch(
-            {
-                "id": block.ids,
-                "is_left": np.append(is_left, np.full(len(visitors), False)),
-                "is_right": np.append(is_right, np.full(len(visitors), True)),
-                "shell": np.append(own, reached[visitors]),
-                "buckets": to_lists(block.buckets),
-                "record": to_binary(records),
-            }
-        )
-
-
-def _shells(vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's shell, and the shell a little over one radius away, past its nearer edge.
-
-    One shell is centred on length 1, so that normalized vectors reach no other.
-    """
-    depth = (np.linalg.norm(vectors, axis=1).clip(max=1e150) - 1) / (_RADII_PER_SHELL * radius)
-    own = np.rint(depth)
-    return own, np.rint(depth + np.copysign(1.01 / _RADII_PER_SHELL, depth - own))
-
-
 def _unpack_cell(cell: pa.RecordBatch, planes: Hyperplanes) -> tuple[Block, Block, int]:
     """A cell's two sorted blocks and its band, whose buckets are renumbered to include shells."""
-    band, records = cell["band"][0].as_py(), from_binary(cell["record"], _record_type(planes))
-    shells, buckets = cell["shell"].to_numpy(), records["buckets"][:, band]
-    order = np.lexsort((shells, buckets))
-    block = Block(cell["id"].to_numpy(), records["vector"], records["buckets"].copy())
-    changes = (np.diff(buckets[order]) != 0) | (np.diff(shells[order]) > 0)
-    block.buckets[order, band] = np.cumsum(np.append(False, changes))
+    band, shells = cell["band"][0].as_py(), cell["shell"].to_numpy()
+    buckets = to_matrix(cell["buckets"], planes.n_bands).copy()
+    order = np.lexsort((shells, buckets[:, band]))
+    changes = (np.diff(buckets[order, band]) != 0) | (np.diff(shells[order]) != 0)
+    buckets[order, band] = np.cumsum(np.append(False, changes))
+    block = Block(cell["id"].to_numpy(), to_matrix(cell["vector"], planes.dimension), buckets)
     left, right = (order[np.array(cell[role])[order]] for role in ("is_left", "is_right"))
     return block[left], block[right], band

@@ -65,14 +65,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     first_split = F.col("_metadata.file_block_start") == 0
     code = F.when(first_split, F.xxhash64("_metadata.file_path")).otherwise(0)
     scanned = spark.read.text(path).select(code.alias("file"), F.col("value").alias("line"))
-    return scanned.mapInArrow(_drop_headers, "line string")
+    is_header = F.arrow_udf(_opens_file, "boolean").asNondeterministic()
+    return scanned.where(~is_header("file")).select("line")
 
 
-def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     previous = 0
     for batch in batches:
-        codes = np.concatenate([[previous], batch["file"].to_numpy()])
-        yield batch.select(["line"]).filter((codes[1:] == codes[:-1]) | (codes[1:] == 0))
+        codes = np.append(previous, batch)
+        yield pa.array((codes[1:] != codes[:-1]) & (codes[1:] != 0))
         previous = codes[-1]
 
 

@@ -13,6 +13,8 @@ def check_paths(spark: SparkSession, input_path: str, *output_paths: str) -> Non
     """Fail before any work if a path is missing, or if an output would replace other data."""
     if not input_path or not all(output_paths):
         raise ValueError("The job needs both an input path and an output path")
+    if not files.matches_anything(spark, input_path):
+        raise FileNotFoundError(f"There is no input at {input_path}")
     for output_path in output_paths:
         if files.contains(spark, output_path, input_path):
             raise ValueError(f"The output {output_path} would replace the input {input_path}")

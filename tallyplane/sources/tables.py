@@ -47,6 +47,7 @@ def declare_table(
     """Create a typed table unless it exists, in its database's folder or at ``location``."""
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema}) USING parquet"
     if location is not None:
+        files.make_folder(spark, location)
         statement += f" LOCATION {quote_text(files.qualified(spark, location))}"
     spark.sql(statement, args=[table])
 

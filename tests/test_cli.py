@@ -64,6 +64,9 @@ def test_missing_input_fails_clearly(tmp_path, capsys):
     assert "input_path" in capsys.readouterr().err
     with pytest.raises(ValueError, match="needs both an input path"):
         main(["regression-report", "", str(tmp_path)])
+    for missing in ("nowhere", "*.csv"):
+        with pytest.raises(FileNotFoundError, match="no input at"):
+            main(["regression-report", f"{tmp_path}/{missing}", f"{tmp_path}/out"])
 
 
 def test_an_output_never_replaces_other_data(tmp_path):

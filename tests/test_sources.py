@@ -71,6 +71,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert table.select("file_name").distinct().count() == 3
     records = [(line,) for line_no, line in expected if line_no > 1]
     assert_same_rows(read_records(spark, str(tmp_path)), records)
+    filtered = read_records(spark, str(tmp_path)).where("line = 'line 1'")
+    assert_same_rows(filtered, [("line 1",)])
 
 
 def test_quoted_csv_reads_like_sparks_own_reader(spark, sample_dir, tmp_path):

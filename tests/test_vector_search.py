@@ -115,6 +115,15 @@ def test_screening_loses_no_pair_far_from_the_origin(spark):
     )
 
 
+@pytest.mark.parametrize("dimension", [1, 6, 50])
+def test_copies_of_extreme_vectors_are_neighbours(spark, dimension):
+    matrix = np.outer([1e308, 1e308, -1e200, -1e200, 1e-300, 0, 5], np.ones(dimension))
+    table = table_of(spark, matrix)
+    planes = hash_tuning.choose_planes(table, dimension, 0.25)
+    expected = [(left, left ^ 1, 0, 1) for left in range(6)]
+    assert_same_rows(neighbors.neighbor_graph(table, planes, 3, 0.25), expected)
+
+
 @pytest.mark.parametrize("length", [0.05, 0.3, 0.6, 1, 20])
 def test_chosen_planes_find_pairs_at_the_radius_at_any_length(spark, length):
     random = np.random.RandomState(6)
