@@ -22,9 +22,19 @@ MAX_PLANES = 65_536
 
 
 class Hyperplanes:
-    """Planes through the origin. ``bands`` gives each plane's band, by default one of its own."""
-
-    def __init__(self, normals: Sequence[Sequence[float]], bands: Sequence[int] | None = None):
+    """Planes through the origin. ``bands`` gives each plane's band, by default one of its own.
+
+    Near the origin, neighbours can point in any direction, so no plane keeps them together.
+    Searches therefore also take all vectors shorter than ``core_radius`` as mutual candidates.
+    """
+
+    def __init__(
+        self,
+        normals: Sequence[Sequence[float]],
+        bands: Sequence[int] | None = None,
+        core_radius: float = 0.0,
+    ):
+        self.core_radius = core_radius
         self.normals = np.array(normals, dtype=np.float64)
         if self.normals.ndim != 2 or not self.normals.size or not np.isfinite(self.normals).all():
             raise ValueError("Normals must be one or more finite vectors of one length")

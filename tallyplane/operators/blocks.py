@@ -33,7 +33,7 @@ from tallyplane.workspace import materialize
 BROADCAST_ROWS = 2048
 CELL_ROWS = 2048
 BLOCK_ROWS = 16_384
-# A vector with this bucket takes no part in the band.
+# The planes' core forms a last band with one bucket. Longer vectors have no bucket in it.
 NO_BUCKET = -1
 
 _RADII_PER_SHELL = 8
@@ -108,9 +108,11 @@ def _compare_in_cells(
     n_rows = vectors.count()
     cells_per_band = n_rows // CELL_ROWS + 1
     first_cell = F.col("band").cast("bigint") * cells_per_band
-    hashed = vectors.withColumn("buckets", planes.buckets(F.col("vector")))
+    core = F.when(F.col("length") < planes.core_radius, 0).otherwise(NO_BUCKET)
+    hashed = vectors.withColumn("length", length("vector", planes.dimension))
+    hashed = hashed.withColumn("buckets", F.array_append(planes.buckets(F.col("vector")), core))
     entries = (
-        _with_shells(hashed, planes.dimension, radius)
+        _with_shells(hashed, radius)
         .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
         .where(F.col("bucket") != NO_BUCKET)
         .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket", "shell"), cells_per_band))
@@ -119,22 +121,21 @@ def _compare_in_cells(
     if n_rows > BLOCK_ROWS:
         grids = materialize(_crowded_cells(entries))
         if not grids.isEmpty():
-            entries = _cut_into_tiles(entries, grids, cells_per_band * planes.n_bands)
+            entries = _cut_into_tiles(entries, grids, cells_per_band * (planes.n_bands + 1))
     return entries.groupBy("cell").applyInArrow(compare_cell, schema)
 
 
-def _with_shells(vectors: DataFrame, dimension: int, radius: float) -> DataFrame:
-    """Append ``shell``. A right vector within the radius of the next shell appears there too."""
+def _with_shells(vectors: DataFrame, radius: float) -> DataFrame:
+    """Replace ``length`` by ``shell``. A right vector also visits a shell within its radius."""
     # Depth is length in shells, shifted so that normalized vectors lie in the middle of one.
-    depth, reach = F.col("depth"), 1.01 / _RADII_PER_SHELL
+    depth = (F.col("length") - 1) / (_RADII_PER_SHELL * radius) + 0.5
+    own, reach = F.floor(depth), 1.01 / _RADII_PER_SHELL
     reached = F.sequence(F.floor(depth - reach), F.floor(depth + reach))
-    shells = F.when(F.col("is_right"), reached).otherwise(F.array(F.floor(depth)))
-    thickness = _RADII_PER_SHELL * radius
+    shells = F.when(F.col("is_right"), reached).otherwise(F.array(own))
     return (
-        vectors.withColumn("depth", (length("vector", dimension) - 1) / thickness + 0.5)
-        .withColumn("shell", F.explode(shells))
-        .withColumn("is_left", F.col("is_left") & (F.col("shell") == F.floor(depth)))
-        .drop("depth")
+        vectors.withColumn("shell", F.explode(shells))
+        .withColumn("is_left", F.col("is_left") & (F.col("shell") == own))
+        .drop("length")
     )
 
 
@@ -177,13 +178,15 @@ def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataF
 
 def _hashed_block(rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block:
     vectors = to_matrix(rows["vector"], planes.dimension)
-    return Block(rows["id"].to_numpy(), vectors, planes.bucket_matrix(vectors))
+    core = np.where(np.linalg.norm(vectors, axis=1) < planes.core_radius, 0, NO_BUCKET)
+    buckets = np.column_stack([planes.bucket_matrix(vectors), core])
+    return Block(rows["id"].to_numpy(), vectors, buckets)
 
 
 def _unpack_cell(cell: pa.RecordBatch, planes: Hyperplanes) -> tuple[Block, Block, int]:
     """A cell's two sorted blocks and its band, whose buckets are renumbered to include shells."""
     band, shells = cell["band"][0].as_py(), cell["shell"].to_numpy()
-    buckets = to_matrix(cell["buckets"], planes.n_bands).copy()
+    buckets = to_matrix(cell["buckets"], planes.n_bands + 1).copy()
     order = np.lexsort((shells, buckets[:, band]))
     changes = (np.diff(buckets[order, band]) != 0) | (np.diff(shells[order]) != 0)
     buckets[order, band] = np.cumsum(np.append(False, changes))

@@ -44,16 +44,15 @@ def _not_met_before(left: Block, right: Block, bands: range) -> Iterator[tuple[B
 
     A tight cluster fills one bucket in every band, and would otherwise be screened in each.
     """
-    if not bands or len(left) * len(right) <= _LARGE_PART_PAIRS:
-        yield left, right
-        return
-    left_buckets, right_buckets = left.buckets[:, bands[0]], right.buckets[:, bands[0]]
-    majority = np.sort(left_buckets)[len(left) // 2]
-    left_in, right_in = left_buckets == majority, right_buckets == majority
-    if np.count_nonzero(left_in) * np.count_nonzero(right_in) > _LARGE_PART_PAIRS:
-        yield from _not_met_before(left[left_in], right[~right_in], bands[1:])
-        left = left[~left_in]
-    yield from _not_met_before(left, right, bands[1:])
+    for band in bands:
+        if len(left) * len(right) <= _LARGE_PART_PAIRS:
+            break
+        majority = np.sort(left.buckets[:, band])[len(left) // 2]
+        left_in, right_in = left.buckets[:, band] == majority, right.buckets[:, band] == majority
+        if np.count_nonzero(left_in) * np.count_nonzero(right_in) > _LARGE_PART_PAIRS:
+            yield from _not_met_before(left[left_in], right[~right_in], range(band + 1, bands.stop))
+            left = left[~left_in]
+    yield left, right
 
 
 def _screened_pairs(

@@ -13,36 +13,20 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.matrices import to_matrix
-from tallyplane.operators.blocks import NO_BUCKET, Block, compare_blocks
+from tallyplane.operators.blocks import Block, compare_blocks
 from tallyplane.operators.close_pairs import close_pairs
 from tallyplane.workspace import small_table
 
 RECALL = 0.95
 _SAMPLE_ROWS = 512
 _BAND_SIZES = range(6, 41)
-_MAX_BANDS = 512
+_CORE_RADII = 2
 # Shuffling one vector costs about as much as screening this many pairs.
 _PAIRS_PER_SHUFFLED_VECTOR = 1200
 # Below this many rows a few unlucky pairs would show in the recall, and extra bands cost little.
 _SMALL_TABLE_ROWS = 100_000
 
 
-class _PlanesWithCore(Hyperplanes):
-    """Planes plus a last band with one bucket, for the vectors shorter than ``core_radius``.
-
-    Near the origin, neighbours can point in any direction, so planes would not keep them together.
-    """
-
-    def __init__(self, normals: np.ndarray, bands: np.ndarray, core_radius: float):
-        super().__init__(normals, bands)
-        self.core_radius = core_radius
-        self.n_bands += 1
-
-    def bucket_matrix(self, vectors: np.ndarray) -> np.ndarray:
-        core = np.where(np.linalg.norm(vectors, axis=1) < self.core_radius, 0, NO_BUCKET)
-        return np.column_stack([super().bucket_matrix(vectors), core])
-
-
 def choose_planes(
     vectors: DataFrame, dimension: int, radius: float, recall: float = RECALL, seed: int = 0
 ) -> Hyperplanes:
@@ -53,40 +37,40 @@ def choose_planes(
     predict recall and bucket sizes for any setting. Larger tables get longer bands, which keeps
     their buckets small.
     """
+    if not (0 < recall < 1 and radius > 0):
+        raise ValueError("The recall must lie between 0 and 1, and the radius above 0")
     n_rows = vectors.count()
     drawn = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow()
     near, unrelated = _agreement_chances(to_matrix(drawn["vector"], dimension), radius)
     allowed_miss = (1 - recall) * min(math.sqrt((n_rows + 1) / _SMALL_TABLE_ROWS), 1)
 
-    options = []
-    band_counts = np.arange(1, _MAX_BANDS + 1)
-    for band_size in _BAND_SIZES:
-        miss = np.mean((1 - near**band_size) ** band_counts[:, np.newaxis], axis=1)
-        if miss[-1] > allowed_miss:
-            break
-        n_bands = int(band_counts[np.argmax(miss <= allowed_miss)])
+    def bands_needed(band_size: int) -> int:
+        return math.ceil(math.log(allowed_miss) / math.log1p(-(near**band_size)))
+
+    def cost(band_size: int) -> float:
         bucket_size = n_rows * np.mean(unrelated**band_size)
-        options.append((n_bands * (_PAIRS_PER_SHUFFLED_VECTOR + bucket_size), n_bands, band_size))
-    if not options:
-        raise ValueError(f"No setting reaches a recall of {recall}")
+        return bands_needed(band_size) * (_PAIRS_PER_SHUFFLED_VECTOR + bucket_size)
 
-    _, n_bands, band_size = min(options)
-    normals = np.random.RandomState(seed).standard_normal((n_bands * band_size, dimension))
-    return _PlanesWithCore(normals, np.arange(len(normals)) // band_size, 2 * radius)
+    band_size = min(_BAND_SIZES, key=cost)
+    n_planes = bands_needed(band_size) * band_size
+    normals = np.random.RandomState(seed).standard_normal((n_planes, dimension))
+    return Hyperplanes(normals, np.arange(n_planes) // band_size, _CORE_RADII * radius)
 
 
 @np.errstate(over="ignore")
-def _agreement_chances(sample: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def _agreement_chances(sample: np.ndarray, radius: float) -> tuple[float, np.ndarray]:
     """The chances to agree on a plane: with a neighbour at the radius, and with each other."""
     sample = np.unique(sample, axis=0)
     lengths = np.linalg.norm(sample, axis=1)
-    outside_core = (lengths >= 2 * radius) & np.isfinite(lengths)
+    outside_core = (lengths >= _CORE_RADII * radius) & np.isfinite(lengths)
     if np.count_nonzero(outside_core) < 2:
-        return np.array([1 - math.asin(0.5) / math.pi]), np.array([0.5])
+        return 1 - math.asin(1 / _CORE_RADII) / math.pi, np.array([0.5])
     lengths = lengths[outside_core]
+    # The radius spans the widest angle for short vectors, so those decide.
+    widest = max(math.asin(radius / np.quantile(lengths, 0.05)), 1e-9)
     directions = sample[outside_core] / lengths[:, np.newaxis]
     cosines = (directions @ directions.T)[np.triu_indices(len(directions), 1)]
-    return 1 - np.arcsin(radius / lengths) / np.pi, 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
+    return 1 - widest / math.pi, 1 - np.arccos(cosines.clip(-1, 1)) / math.pi
 
 
 def plane_balance(hashed: DataFrame, signature_col: str, planes: Hyperplanes) -> DataFrame:

@@ -28,7 +28,8 @@ from tallyplane.workspace import small_table
 FACTOR_SCHEMA = "part int, n bigint, row array<double>"
 _MERGE_TASKS = 64
 # Columns count as dependent if the scaled factor's singular values span more than this ratio.
-_RANK_TOLERANCE = 1e-12
+# Floating-point noise alone leaves up to about 1e-12 after ten million rows.
+_RANK_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)

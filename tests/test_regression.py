@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyplane.ml import LinearModel, LinearRegressor
 from tallyplane.operators import descent
 from tallyplane.operators.descent import FitError
-from tallyplane.operators.least_squares import LabelledPoints, summarize
+from tallyplane.operators.least_squares import FitSummary, LabelledPoints, summarize
 from tallyplane.operators.splits import assign_folds
 from tallyplane.workspace import small_table
 from tests.helpers import assert_same_rows
@@ -169,6 +169,11 @@ def test_weights_that_are_not_unique(spark, features):
     assert summary.mse(summary.solve_any()) < 1e-18
 
 
+def test_a_constant_feature_is_recognized_after_very_many_rows():
+    batch = FitSummary(10_000, np.tile([0.1, 1, 2], (10_000, 1)))
+    assert sum([batch] * 10_000, FitSummary.empty(1)).solve() is None
+
+
 def test_summary_does_not_depend_on_partitioning(columns):
     points = LabelledPoints.from_columns(columns, ["a", "b", "c"], "label")
     whole = summarize(LabelledPoints(points.rows.coalesce(1), 3))

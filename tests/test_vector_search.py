@@ -129,9 +129,10 @@ def test_chosen_planes_find_pairs_at_the_radius_at_any_length(spark, length):
     random = np.random.RandomState(6)
     starts, steps = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in random.randn(2, 500, 16))
     starts, ends = starts * length, starts * length + steps * 0.249
-    planes = hash_tuning.choose_planes(table_of(spark, np.vstack([starts, ends])), 16, 0.25)
-    first, second = planes.bucket_matrix(starts), planes.bucket_matrix(ends)
-    assert ((first == second) & (first != blocks.NO_BUCKET)).any(axis=1).mean() >= 0.95
+    loners = random.randn(4000, 16) * 1000
+    table = table_of(spark, np.vstack([starts, ends, loners]))
+    pairs = neighbors.similarity_join(table, None, hash_tuning.choose_planes(table, 16, 0.25), 0.25)
+    assert pairs.where("right_id = left_id + 500").count() >= 0.95 * 500
 
 
 def stored_vectors(data_dir):
