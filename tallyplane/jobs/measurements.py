@@ -11,6 +11,7 @@ from tallyplane.sources.outputs import check_paths, write_text
 from tallyplane.workspace import small_table
 
 REPORT_FOLDS = 2
+# The format of the metrics file's one line.
 METRICS_LINE = "CV MSE: %s, validation set MSE: %s"
 
 

@@ -64,9 +64,9 @@ class DistrictSummaries:
     def merge_files(self, lines: DataFrame) -> None:
         """Add the prices of whole files, given as ``file_name`` and ``line``, that are new."""
         version = self._table.version()
-        new_lines = self._not_yet_merged(lines.select("file_name", "line"), version)
-        new_files = new_lines.select("file_name").distinct()
-        write_result(new_files, f"{self._ledger_path}/version={version + 1}")
+        new_files = self._not_yet_merged(lines.select("file_name").distinct(), version)
+        entry = write_result(new_files, f"{self._ledger_path}/version={version + 1}")
+        new_lines = lookup(lines.select("file_name", "line"), entry, ["file_name"], "left_semi")
         summaries = moments(priced_listings(new_lines, "district"), "price", DISTRICT)
         if version >= 0:
             summaries = add_moments(self._table.read(), summaries, DISTRICT)
@@ -76,9 +76,9 @@ class DistrictSummaries:
         """The current ``n``, ``mean`` and ``variance`` of each ``district``."""
         return self._table.read()
 
-    def _not_yet_merged(self, lines: DataFrame, version: int) -> DataFrame:
+    def _not_yet_merged(self, offered: DataFrame, version: int) -> DataFrame:
         if not files.exists(self._spark, self._ledger_path):
-            return lines
+            return offered
         ledger = self._spark.read.schema("file_name string, version int").parquet(self._ledger_path)
         merged = ledger.where(F.col("version") <= version).drop("version")
-        return lookup(lines, merged, ["file_name"], "left_anti")
+        return offered.join(merged, "file_name", "left_anti")

@@ -78,16 +78,19 @@ def compare_blocks(
 
     small_is_left = estimated_bytes(left) <= estimated_bytes(right)
     small, large = (left, right) if small_is_left else (right, left)
-    rows = small.limit(BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > BROADCAST_ROWS:
+    rows = small.take(BROADCAST_ROWS + 1)
+    if len(rows) > BROADCAST_ROWS:
         both = _with_roles(left, True, False).union(_with_roles(right, False, True))
         return _compare_in_cells(both, planes, radius, compare, schema)
 
-    fixed = _hashed_block(rows, planes)
+    ids = np.array([row.id for row in rows], dtype=np.int64)
+    vectors = np.reshape([row.vector for row in rows], (len(rows), planes.dimension))
+    fixed = _hashed_block(ids, vectors, planes)
 
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = _hashed_block(batch, planes)
+            matrix = to_matrix(batch["vector"], planes.dimension)
+            block = _hashed_block(batch["id"].to_numpy(), matrix, planes)
             yield from compare(fixed, block, None) if small_is_left else compare(block, fixed, None)
 
     return large.mapInArrow(compare_batches, schema)
@@ -176,11 +179,9 @@ def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataF
     )
 
 
-def _hashed_block(rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block:
-    vectors = to_matrix(rows["vector"], planes.dimension)
+def _hashed_block(ids: np.ndarray, vectors: np.ndarray, planes: Hyperplanes) -> Block:
     core = np.where(np.linalg.norm(vectors, axis=1) < planes.core_radius, 0, NO_BUCKET)
-    buckets = np.column_stack([planes.bucket_matrix(vectors), core])
-    return Block(rows["id"].to_numpy(), vectors, buckets)
+    return Block(ids, vectors, np.column_stack([planes.bucket_matrix(vectors), core]))
 
 
 def _unpack_cell(cell: pa.RecordBatch, planes: Hyperplanes) -> tuple[Block, Block, int]:

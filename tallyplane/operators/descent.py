@@ -25,6 +25,7 @@ from tallyplane.operators.least_squares import (
 )
 from tallyplane.workspace import materialize, small_table
 
+# The default settings of a descent.
 LEARNING_RATE = 0.1
 STOPPING_LENGTH = 1e-5
 MAX_STEPS = 100_000

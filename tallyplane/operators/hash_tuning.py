@@ -40,7 +40,8 @@ def choose_planes(
     if not (0 < recall < 1 and radius > 0):
         raise ValueError("The recall must lie between 0 and 1, and the radius above 0")
     n_rows = vectors.count()
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow()
+    # Drawing by hash needs no sort, and gives the same rows however the table is partitioned.
+    drawn = vectors.where(F.abs(F.xxhash64("id") / 2.0**63) * n_rows <= _SAMPLE_ROWS).toArrow()
     near, unrelated = _agreement_chances(to_matrix(drawn["vector"], dimension), radius)
     allowed_miss = (1 - recall) * min(math.sqrt((n_rows + 1) / _SMALL_TABLE_ROWS), 1)
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyplane.functions.fields import quote_name
+
 BROADCAST_BYTES = 16 << 20
 # Keys are weighed in this many hash slots, which bounds the cost of finding the hot ones.
 _SLOTS = 1 << 16
 # The pieces of a hot key land on tasks at random, so they must be small to even out.
 _PIECES_PER_TASK = 16
+_UNHASHABLE = re.compile("map<|variant")
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -56,11 +60,13 @@ def salted_join(
         return _null_safe_join(rows, table, on, how)
 
     entries = ", ".join(f"{number}L, {salts}L" for number, salts in hot_slots.items())
-    salts = F.when(slot.isin(list(hot_slots)), F.expr(f"map({entries})")[slot]).otherwise(1)
+    is_hot, salts = slot.isin(list(hot_slots)), F.expr(f"map({entries})")[slot]
     # The salt must not depend on row order, or a retried task could send a row elsewhere. The
     # partition number spreads rows that are exact copies of each other.
-    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    hashable = [quote_name(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    row_hash = F.xxhash64(*hashable, F.spark_partition_id())
+    one_salt = F.when(is_hot, F.pmod(row_hash, salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_rows, copies = rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)
     return _null_safe_join(salted_rows, copies, [*on, "_salt"], how).drop("_salt")
 

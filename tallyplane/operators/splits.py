@@ -17,10 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyplane.operators.joins import estimated_bytes
+from tallyplane.workspace import materialize
+
 TRAIN_FRACTION = Fraction(7, 10)
 FOLDS = 5
 # Each histogram has about 2 ** 14 cells, so five passes exhaust a 64-bit key.
 _CELL_BITS = 14
+# The keys of a larger table are stored first, so that each pass does not filter wide rows again.
+_STORED_KEY_BYTES = 256 << 20
 
 
 class _Search(NamedTuple):
@@ -72,6 +77,8 @@ def _integer_key(rows: DataFrame, name: str) -> Column:
 def _part_by_rank(rows: DataFrame, key: Column, starts: Callable[[int], Sequence[int]]) -> Column:
     """A row's part from 0, where ``starts(n)`` gives the ranks at which the later parts begin."""
     keys = rows.select(key.alias("key"))
+    if estimated_bytes(keys) > _STORED_KEY_BYTES:
+        keys = materialize(keys)
     everything = (-(2**63), 2**63 - 1)
     histograms = _histograms(keys, [everything])
     n = int(histograms[everything][:, 0].sum())

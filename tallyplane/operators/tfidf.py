@@ -24,9 +24,11 @@ from tallyplane.operators.ranking import largest_first, top_per_group, top_rows
 from tallyplane.sources.outputs import write_result
 from tallyplane.workspace import materialize, small_table
 
+# The default number of tokens, and the precision of the wide form.
 VOCABULARY_SIZE = 100
-MAX_VOCABULARY_SIZE = 10_000
 DECIMAL_PLACES = 3
+# A vocabulary travels to every task, so its size is bounded.
+MAX_VOCABULARY_SIZE = 10_000
 
 # No real token is empty. Counted once per document, this one yields N in the same pass as df.
 _EVERY_DOCUMENT = ""

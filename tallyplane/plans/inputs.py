@@ -9,6 +9,7 @@ from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.operators.joins import estimated_bytes
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.operators.neighbors import usable_vectors
+from tallyplane.sources.lines import parse_quoted_csv
 from tallyplane.sources.tables import load_table
 
 POINT_FEATURES = 3
@@ -17,16 +18,21 @@ _SMALL_BYTES_PER_CORE = 8 << 20
 
 
 def load_corpus(spark: SparkSession, data_dir: str, *extra_cols: str) -> DataFrame:
-    """The reviews that have a text, ready for tokenizing on all cores.
-
-    A large table is scanned as it lies. A small one has too few row groups to keep the cores busy,
-    and costs far less to deal out than to tokenize.
-    """
-    reviews = load_table(spark, data_dir, "reviews")
-    corpus = reviews.where(F.col("review").isNotNull()).select("review_id", "review", *extra_cols)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(reviews) < cores * _SMALL_BYTES_PER_CORE
-    return corpus.repartition(cores) if is_small else corpus
+    """The reviews that have a text."""
+    reviews = _on_all_cores(load_table(spark, data_dir, "reviews"))
+    return reviews.where(F.col("review").isNotNull()).select("review_id", "review", *extra_cols)
+
+
+def load_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id`` and ``review`` of the raw review lines."""
+    return parse_quoted_csv(_on_all_cores(load_table(spark, data_dir, "review_lines")), ["review"])
+
+
+def _on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out a small table, which has too few row groups to keep every core tokenizing."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(texts) < cores * _SMALL_BYTES_PER_CORE
+    return texts.repartition(cores) if is_small else texts
 
 
 def load_points(spark: SparkSession, data_dir: str) -> LabelledPoints:

@@ -10,8 +10,7 @@ from tallyplane.jobs import reviews as jobs
 from tallyplane.operators import tfidf
 from tallyplane.operators.heavy_hitters import approx_top_values
 from tallyplane.operators.tfidf import VOCABULARY_SIZE, Vocabulary
-from tallyplane.plans.inputs import load_corpus
-from tallyplane.sources.lines import parse_quoted_csv
+from tallyplane.plans.inputs import load_corpus, load_new_reviews
 from tallyplane.sources.tables import load_table
 from tallyplane.workspace import new_folder
 
@@ -94,8 +93,7 @@ def new_review_weights(spark: SparkSession, data_dir: str, *, path: str | None =
     """Weights of raw review lines under the corpus's stored vocabulary, so that the two compare."""
     folder = path or new_folder(spark, "vocabulary")
     Vocabulary.fit(load_corpus(spark, data_dir), "review").save(spark, folder)
-    new_texts = parse_quoted_csv(load_table(spark, data_dir, "review_lines"), ["review"])
-    return Vocabulary.load(spark, folder).weights(new_texts, "review")
+    return Vocabulary.load(spark, folder).weights(load_new_reviews(spark, data_dir), "review")
 
 
 def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

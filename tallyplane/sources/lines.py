@@ -18,6 +18,8 @@ from tallyplane.functions.fields import quoted_field
 from tallyplane.workspace import materialize, small_table
 
 HEADER_LINE_NO = 1
+# At 24 bytes for each split of 128 MB, this is about 50 MB for 250 TB of input.
+_BROADCAST_SPLITS = 2_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +37,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    return scanned.join(_split_offsets(scanned), ["file_name", "split_start"]).select(
+    scanned = scanned.withColumn("split", F.xxhash64("file_name", "split_start"))
+    return scanned.join(_split_offsets(scanned), "split").select(
         (F.col("scan_no") + F.col("id_offset")).alias("line_id"),
         "file_name",
         (F.col("scan_no") + F.col("no_offset")).alias("line_no"),
@@ -45,15 +48,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_offsets(scanned: DataFrame) -> DataFrame:
     """What to add to ``scan_no`` in each split. One row per split, like Spark's own scan plan."""
-    splits = scanned.groupBy("file_name", "split_start").agg(F.min("scan_no"), F.count("*"))
+    splits = scanned.groupBy("file_name", "split_start", "split").agg(
+        F.min("scan_no"), F.count("*")
+    )
     offsets, next_id, next_no = [], 1, {}
-    for file_name, split_start, first_scan_no, size in sorted(splits.collect()):
+    for file_name, _, split, first_scan_no, size in sorted(splits.collect()):
         line_no = next_no.get(file_name, 1)
-        offsets.append((file_name, split_start, next_id - first_scan_no, line_no - first_scan_no))
+        offsets.append((split, next_id - first_scan_no, line_no - first_scan_no))
         next_id += size
         next_no[file_name] = line_no + size
-    schema = "file_name string, split_start bigint, id_offset bigint, no_offset bigint"
-    return small_table(scanned.sparkSession, offsets, schema)
+    schema = "split bigint, id_offset bigint, no_offset bigint"
+    table = small_table(scanned.sparkSession, offsets, schema)
+    return F.broadcast(table) if len(offsets) <= _BROADCAST_SPLITS else table
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -85,9 +91,9 @@ def without_headers(lines: DataFrame) -> DataFrame:
 def parse_quoted_csv(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``line_id`` and one string column per field, for each line but headers and blank lines.
 
-    Column names come from the first header unless they are given. Empty and missing fields are
-    null and extra ones are dropped. A record never spans lines, so an unclosed quote spoils only
-    its own line.
+    Column names come from the header, which all files share, unless they are given. Empty and
+    missing fields are null and extra ones are dropped. A record never spans lines, so an unclosed
+    quote spoils only its own line.
     """
     names = _header_names(lines) if columns is None else columns
     fields = [quoted_field(F.col("line"), index).alias(name) for index, name in enumerate(names)]
@@ -95,7 +101,7 @@ def parse_quoted_csv(lines: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def _header_names(lines: DataFrame) -> list[str]:
-    header = lines.where(F.col("line_no") == HEADER_LINE_NO).orderBy("line_id").first()
+    header = lines.where(F.col("line_no") == HEADER_LINE_NO).first()
     if header is None:
         raise ValueError("The input holds no header line")
     names = next(csv.reader([header.line], escapechar="\\"))

@@ -8,6 +8,7 @@ from tallyplane import files
 from tallyplane.functions.fields import quote_text
 
 LINES = "line_id bigint, file_name string, line_no bigint, line string"
+# The catalogue's columns, in the order of an export's fields.
 ARTISTS = (
     "mbid string, artist_mb string, artist_lastfm string, country_mb string, "
     "country_lastfm string, tags_mb string, tags_lastfm string, listeners_lastfm int, "

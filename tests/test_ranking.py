@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyplane.operators import joins, ranking
+from tallyplane.operators import joins, ranking, splits
 from tallyplane.operators.splits import assign_folds, holdout_split
 from tallyplane.workspace import small_table
 from tests.helpers import assert_same_rows, plan_of
@@ -50,6 +50,12 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark):
     assert largest_partition(joined) < 15_000
 
 
+def test_salting_accepts_columns_of_any_name_and_type(spark):
+    rows = spark.range(3).selectExpr("0L AS key", "map('a', id) AS extras", "id AS `odd.name`")
+    joined = joins.salted_join(rows, spark.range(2).toDF("key"), ["key"])
+    assert sorted(joined.collect(), key=lambda row: row[-1]) == rows.collect()
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_numbering_splits_a_long_run_of_ties_and_writes_in_order(spark, tmp_path):
     rows = spark.range(0, 30_000, 1, 30).selectExpr("if(id % 2 = 0, 500, id * 7919 % 1000) value")
@@ -103,6 +109,12 @@ def test_folds_depend_on_the_seed_but_not_on_row_order(spark):
     assert Counter(assign_folds(rows, "id", seed=1).collect()) != folds
 
 
+def test_storing_the_keys_first_gives_the_same_folds(spark, monkeypatch):
+    expected = assign_folds(spark.range(500), "id").collect()
+    monkeypatch.setattr(splits, "_STORED_KEY_BYTES", 0)
+    assert_same_rows(assign_folds(spark.range(500), "id"), expected)
+
+
 def test_splits_refuse_keys_that_are_not_integers(spark):
     with pytest.raises(TypeError, match="must hold integers"):
         holdout_split(spark.range(3).selectExpr("id / 2 AS id"), "id")
