@@ -96,6 +96,18 @@ def banded_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.where(F.col("left_id") < F.col("right_id"))
 
 
+def labelled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled near copies of each unlabelled vector: a banded join of two large tables."""
+    rows = load_table(spark, data_dir, "feature_vectors")
+    unlabelled, labelled = (
+        neighbors.usable_vectors(rows.where(side), "vec_id", "features", VECTOR_FEATURES)
+        for side in (F.col("y").isNull(), F.col("y").isNotNull())
+    )
+    planes = load_planes(spark, data_dir, "banded")
+    pairs = neighbors.similarity_join(unlabelled, labelled, planes, COPY_RADIUS)
+    return pairs.withColumnsRenamed({"left_id": "unlabelled_id", "right_id": "labelled_id"})
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all ordered pairs of vectors within 0.25, by planes chosen to suit the table."""
     vectors = load_vectors(spark, data_dir)

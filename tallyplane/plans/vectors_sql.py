@@ -90,6 +90,15 @@ BANDED_NEAR_COPIES = f"""
     WHERE distance < 0.25
 """
 
+LABELLED_MATCHES = f"""
+    SELECT if(a.y IS NULL, left_id, right_id) AS unlabelled_id,
+           if(a.y IS NULL, right_id, left_id) AS labelled_id, distance
+    FROM ({BANDED_NEAR_COPIES})
+    JOIN feature_vectors AS a ON a.vec_id = left_id
+    JOIN feature_vectors AS b ON b.vec_id = right_id
+    WHERE (a.y IS NULL) <> (b.y IS NULL)
+"""
+
 BUCKET_REPORT = f"""
     WITH {_HASHED},
     sizes AS (

@@ -77,6 +77,7 @@ QUERIES = {
     vectors.probe_neighbors: vectors_sql.PROBE_NEIGHBORS,
     vectors.probe_matches: vectors_sql.PROBE_MATCHES,
     vectors.banded_near_copies: vectors_sql.BANDED_NEAR_COPIES,
+    vectors.labelled_matches: vectors_sql.LABELLED_MATCHES,
     vectors.bucket_report: vectors_sql.BUCKET_REPORT,
     vectors.recall_report: vectors_sql.RECALL_REPORT,
 }

@@ -63,6 +63,14 @@ def test_an_id_named_like_a_token_is_refused(documents):
         vocabulary.pivot(vocabulary.weights(renamed, "text"), "Hotel")
 
 
+def test_tokens_may_be_named_like_working_columns(spark):
+    texts = small_table(spark, [(1, "token text tf idf count null")], "doc_id int, text string")
+    vocabulary = Vocabulary.fit(texts, "text")
+    pivoted = vocabulary.pivot(vocabulary.weights(texts, "text"), "doc_id")
+    for wide in (pivoted, vocabulary.matrix(texts, "text")):
+        assert wide.first().asDict() == {"doc_id": 1} | dict.fromkeys(vocabulary.tokens, 0)
+
+
 def test_documents_are_weighted_without_a_shuffle(spark, sample_dir):
     texts = reviews.review_texts(spark, sample_dir)
     for result in (tfidf.term_frequency(texts, "review"), reviews.long_weights(spark, sample_dir)):
