@@ -1,5 +1,6 @@
 """Vector searches, compared with brute force on every path that they can take."""
 
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -182,3 +183,14 @@ def test_empty_tables(spark, empty_dir):
     assert plans.neighbor_graph(spark, empty_dir).isEmpty()
     balance = plans.fitted_plane_balance(spark, empty_dir).drop("normal")
     assert_same_rows(balance, [(plane_no, 0, 0, 0) for plane_no in range(4)])
+
+
+def test_without_a_usable_probe_nothing_is_found(spark, odd_dir, tmp_path):
+    for name in ("feature_vectors", "hyperplanes"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    probes = small_table(spark, [(1, None), (2, [1.0])], "probe_id bigint, features array<double>")
+    probes.write.parquet(f"{tmp_path}/probe_vectors.parquet")
+    for query in (plans.first_probe_neighbors, plans.probe_neighbors, plans.probe_matches):
+        assert query(spark, str(tmp_path)).isEmpty()
+    report = plans.recall_report(spark, str(tmp_path)).drop("n_bands", "n_bits")
+    assert_same_rows(report, [(0, 0, 0, None)] * 20)
