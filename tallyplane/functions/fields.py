@@ -6,6 +6,8 @@ and the like. Each conversion here checks the text against a pattern first.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,19 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where ``use`` reads it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with as many underscores appended as it needs to differ from all taken ones."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches the pattern."""
     return text.rlike(rf"\A(?:{pattern})\z")

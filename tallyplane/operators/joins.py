@@ -6,12 +6,14 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyplane.functions.fields import quote_name
+from tallyplane.functions.fields import quote_name, unused_name
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 16
 # Keys are weighed in this many hash slots, which bounds the cost of finding the hot ones.
 _SLOTS = 1 << 16
 # The pieces of a hot key land on tasks at random, so they must be small to even out.
@@ -24,6 +26,31 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def memory_bytes(table: DataFrame) -> int:
+    """The size of the table's rows in memory, measured by a scan."""
+    widths = (_width(F.col(quote_name(field.name)), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(widths, F.lit(_ROW_BYTES)))).first()[0] or 0
+
+
+def _width(value: Column, kind: T.DataType) -> Column:
+    """The bytes that a value takes in a row: a word, and its contents if they vary in length."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.ArrayType):
+        contents = F.aggregate(value, word, lambda n, item: n + _width(item, kind.elementType))
+    elif isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
+        return word
+    else:
+        contents = F.octet_length(value.cast("string"))
+    return word + F.coalesce(contents, F.lit(0))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small in memory. Files can be tiny for rows that compress well."""
+    return estimated_bytes(table) <= BROADCAST_BYTES and memory_bytes(table) <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -36,7 +63,7 @@ def lookup(
     A small table is broadcast, so ``rows`` is not shuffled; materialize a computed table first to
     make its size known. A larger one takes a ``salted_join``.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), on, how)
     return salted_join(rows, table, on, how, usage)
 
@@ -67,8 +94,9 @@ def salted_join(
     row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     one_salt = F.when(is_hot, F.pmod(row_hash, salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows, copies = rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)
-    return _null_safe_join(salted_rows, copies, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows.columns + table.columns)
+    salted_rows, copies = rows.withColumn(salt, one_salt), table.withColumn(salt, every_salt)
+    return _null_safe_join(salted_rows, copies, [*on, salt], how).drop(salt)
 
 
 def _hot_slots(loads: DataFrame) -> dict[int, int]:
@@ -83,6 +111,6 @@ def _hot_slots(loads: DataFrame) -> dict[int, int]:
 def _null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    twins = {key: f"_table_{key}" for key in on}
+    twins = {key: unused_name(f"_table_{key}", rows.columns + table.columns) for key in on}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())

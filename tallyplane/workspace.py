@@ -55,11 +55,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has a known size, and later scans can prune its columns and row groups.
     """
-    spark = rows.sparkSession
-    folder = OwnedFolder(spark, shared_root(spark), "tallyplane-step")
-    rows.write.parquet(folder.path)
-    folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return Scratch().store(rows)
+
+
+class Scratch:
+    """The stored steps of one job. Leaving its ``with`` block removes those that remain."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnedFolder] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into Parquet files in the shared folder and read them back."""
+        spark = rows.sparkSession
+        folder = OwnedFolder(spark, shared_root(spark), "tallyplane-step")
+        rows.write.parquet(folder.path)
+        folder.remove_on_exit()
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *steps: DataFrame) -> None:
+        """Remove steps that this object stored and that nothing will read again."""
+        for step in steps:
+            self._folders.pop(step).remove()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
