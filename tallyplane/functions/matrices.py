@@ -1,7 +1,10 @@
-"""Conversions between Arrow list columns and NumPy matrices, for code that runs inside tasks."""
+"""NumPy helpers for code that runs inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,3 +22,21 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
         present = np.ones(len(matrix), dtype=bool)
     offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def allows_overflow(function: Callable) -> Callable:
+    """Let infinities arise without warnings. Unlike ``np.errstate``, this can be sent to tasks."""
+
+    @wraps(function)
+    def quiet(*args):
+        with np.errstate(over="ignore", invalid="ignore"):
+            return function(*args)
+
+    return quiet

@@ -21,15 +21,20 @@ _PIECES_PER_TASK = 16
 _UNHASHABLE = re.compile("map<|variant")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the rows' session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate: the size on disk for a stored table, and cautious otherwise."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def memory_bytes(table: DataFrame) -> int:
-    """The size of the table's rows in memory, measured by a scan."""
+def _memory_bytes(table: DataFrame) -> int:
+    """The size in memory of a table that is small on disk, measured by one task."""
     widths = (_width(F.col(quote_name(field.name)), field.dataType) for field in table.schema)
-    return table.agg(F.sum(sum(widths, F.lit(_ROW_BYTES)))).first()[0] or 0
+    return table.coalesce(1).agg(F.sum(sum(widths, F.lit(_ROW_BYTES)))).first()[0] or 0
 
 
 def _width(value: Column, kind: T.DataType) -> Column:
@@ -48,7 +53,7 @@ def _width(value: Column, kind: T.DataType) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small in memory. Files can be tiny for rows that compress well."""
-    return estimated_bytes(table) <= BROADCAST_BYTES and memory_bytes(table) <= BROADCAST_BYTES
+    return estimated_bytes(table) <= BROADCAST_BYTES and _memory_bytes(table) <= BROADCAST_BYTES
 
 
 def lookup(
@@ -65,9 +70,22 @@ def lookup(
     """
     if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), on, how)
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        # Spark goes by the size on disk, and would broadcast the table of its own accord.
+        table = table.hint("merge")
     return salted_join(rows, table, on, how, usage)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table without the rows that no key names, if the keys are few enough to broadcast.
+
+    Otherwise the table is returned whole. Use this to spare a later join the table's shuffle.
+    """
+    if estimated_bytes(table) > BROADCAST_BYTES and fits_broadcast(keys):
+        return _null_safe_join(table, F.broadcast(keys), keys.columns, "left_semi")
+    return table
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -101,7 +119,7 @@ def salted_join(
 
 def _hot_slots(loads: DataFrame) -> dict[int, int]:
     """The slots that need more than one salt, heaviest first, each with its number of salts."""
-    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(loads)
     table = loads.toArrow().sort_by([("load", "descending")])
     slots, load = table["slot"].to_numpy(), table["load"].to_numpy()
     salts = np.ceil(load / load.sum() * min(_PIECES_PER_TASK * tasks, _SLOTS // 4)).astype(int)

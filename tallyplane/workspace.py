@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from tallyplane.functions.fields import quote_text
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
+_open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,11 +54,23 @@ def new_database(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet files that last until the application ends.
+    """Compute ``rows`` once into Parquet files, for a result that will be read lazily.
 
-    The result has a known size, and later scans can prune its columns and row groups.
+    The result has a known size, and later scans can prune its columns and row groups. The files
+    last until the surrounding ``releasing_steps`` block ends, or else until the application does.
     """
-    return Scratch().store(rows)
+    return (_open_scratch.get() or Scratch()).store(rows)
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Remove, when the block ends, all that was materialized in it. Store its results first."""
+    with Scratch() as scratch:
+        token = _open_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _open_scratch.reset(token)
 
 
 class Scratch:

@@ -41,15 +41,21 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+def tables_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_odd_tables(tables_folder("sf0.001"), folder)
     return str(folder)
 
 

@@ -13,14 +13,14 @@ LOSSES = 30
 
 
 @contextmanager
-def losing_shuffle_output(spark):
+def losing_shuffle_output(spark, interval=0.1):
     """Make Spark forget all shuffle output again and again, so that it has to recompute."""
     environment = spark.sparkContext._jsc.sc().env()
     done = threading.Event()
 
     def forget():
         for _ in range(LOSSES):
-            if done.wait(0.1):
+            if done.wait(interval):
                 return
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
