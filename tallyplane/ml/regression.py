@@ -28,7 +28,8 @@ class _RegressionStage(
     learningRate = setting("learningRate", "step size of the descent", TypeConverters.toFloat)
     solver = setting(
         "solver",
-        "'descent' for gradient descent, or 'exact' for least squares, which needs no scaling",
+        "'descent' for gradient descent on a summary of the table, 'scanning' for the same steps "
+        "with a scan each, which suits thousands of features, or 'exact' for least squares",
         TypeConverters.toString,
     )
 
@@ -78,13 +79,14 @@ class LinearRegressor(_RegressionStage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
         solver = self.getOrDefault(self.solver)
-        if solver not in ("descent", "exact"):
-            raise ValueError(f"solver must be 'descent' or 'exact', not {solver!r}")
+        if solver not in ("descent", "scanning", "exact"):
+            raise ValueError(f"solver must be 'descent', 'scanning' or 'exact', not {solver!r}")
         points = self._training_points(dataset)
         if solver == "exact":
             fit = descent.solve_exactly(summarize(points))
         else:
-            fit = descent.descend(points, self.getLearningRate(), self.getTol(), self.getMaxIter())
+            settings = self.getLearningRate(), self.getTol(), self.getMaxIter()
+            fit = descent.descend(points, *settings, scan_each_step=solver == "scanning")
         model = self._copyValues(LinearModel(weights=fit.weights))
         model.summary = fit
         return model

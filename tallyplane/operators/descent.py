@@ -1,8 +1,9 @@
 """Full-batch gradient descent on the mean squared error, starting from zero weights.
 
 One pass summarizes the table (see ``least_squares``), and that summary gives the exact full-batch
-gradient of every step. A run of thousands of steps therefore costs one scan, not thousands. Only
-vectors too wide to summarize take a Spark aggregation per step.
+gradient of every step. A run of thousands of steps therefore costs one scan, not thousands. The
+summary holds about the square of the number of features, so for thousands of them a caller can ask
+for one Spark aggregation per step instead.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from tallyplane.workspace import materialize, small_table
 LEARNING_RATE = 0.1
 STOPPING_LENGTH = 1e-5
 MAX_STEPS = 100_000
-# A summary holds about the square of this many numbers.
-MAX_SUMMARIZED_FEATURES = 1000
 
 _PROGRESS_SCHEMA = "step_no int, weights array<double>, mse double, learning_rate double, n bigint"
 
@@ -90,13 +89,13 @@ def descend(
     learning_rate: float = LEARNING_RATE,
     stopping_length: float = STOPPING_LENGTH,
     max_steps: int = MAX_STEPS,
+    scan_each_step: bool = False,
 ) -> Fit:
     """Descend until a step is no longer than ``stopping_length``, or for ``max_steps``.
 
     Raises ``FitError`` if there are no points or the weights overflow.
     """
-    summarized = points.dimension <= MAX_SUMMARIZED_FEATURES
-    error = summarize(points) if summarized else _ScannedError(points)
+    error = _ScannedError(points) if scan_each_step else summarize(points)
     if error.n == 0:
         raise FitError("There is no usable row to train on", 0)
 
@@ -113,10 +112,10 @@ def descend(
 
 def solve_exactly(summary: FitSummary) -> Fit:
     """The point that descent approaches. Raises ``FitError`` if it is not unique."""
-    weights = summary.solve()
+    weights, mse = summary.best_fit()
     if weights is None:
         raise FitError("The rows do not determine a unique set of weights", summary.n)
-    return Fit(tuple(weights.tolist()), summary.n, 0, True, summary.mse(weights))
+    return Fit(tuple(weights.tolist()), summary.n, 0, True, mse)
 
 
 @np.errstate(over="ignore", invalid="ignore")

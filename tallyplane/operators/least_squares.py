@@ -5,6 +5,9 @@ A table of features and labels is reduced to the triangular factor ``R`` of its
 merges like a count, and gives the exact error and gradient at any weights. Unlike sums of
 products, it keeps its precision on unscaled features and on nearly perfect fits.
 
+One huge row would drown the others in a common factor, and make its columns look parallel. So rows
+are reduced separately by their order of magnitude, and meet only in a final, fully pivoted step.
+
 Weights always list the features' slopes first and the intercept last.
 """
 
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,14 @@ from tallyplane.functions.matrices import to_lists, to_matrix
 from tallyplane.functions.vectors import as_array, as_number, assemble, is_usable, linear
 from tallyplane.workspace import small_table
 
-FACTOR_SCHEMA = "part int, n bigint, row array<double>"
+FACTOR_SCHEMA = "part int, n bigint, row array<double>, magnitude int"
+# Factors are merged in at most this many tasks, and in fewer if they would return more numbers.
 _MERGE_TASKS = 64
+_MERGED_NUMBERS = 1 << 21
+# Rows have one magnitude if their largest features lie within the same this many binary orders.
+_MAGNITUDE_BITS = 12
+# An entry of a factor that is this much smaller than its column's largest is rounding noise.
+_NOISE = 1e-13
 # Columns count as dependent if the scaled factor's singular values span more than this ratio.
 # Floating-point noise alone leaves up to about 1e-12 after ten million rows.
 _RANK_TOLERANCE = 1e-10
@@ -78,21 +87,36 @@ class FitSummary:
     """All that least squares needs to know of ``n`` points."""
 
     n: int
-    factor: np.ndarray
+    n_weights: int
+    factors: dict[int, np.ndarray]
 
     @classmethod
     def empty(cls, dimension: int) -> FitSummary:
         """The summary of no points."""
-        return cls(0, np.zeros((0, dimension + 2)))
+        return cls(0, dimension + 1, {})
 
-    @property
-    def n_weights(self) -> int:
-        """The number of features, plus one for the intercept."""
-        return self.factor.shape[1] - 1
+    @classmethod
+    def of(
+        cls, rows: np.ndarray, n: int | None = None, magnitudes: np.ndarray | None = None
+    ) -> FitSummary:
+        """The summary of design rows, or of factor rows with their count and magnitudes."""
+        if magnitudes is None:
+            magnitudes = np.frexp(np.abs(rows[:, :-1]).max(axis=1))[1] // _MAGNITUDE_BITS
+        factors = {size: rows[magnitudes == size] for size in np.unique(magnitudes).tolist()}
+        return cls(len(rows) if n is None else n, rows.shape[1] - 1, factors)
+
+    @cached_property
+    def factor(self) -> np.ndarray:
+        """The factors of all magnitudes, stacked."""
+        return np.vstack([np.zeros((0, self.n_weights + 1)), *self.factors.values()])
 
     def __add__(self, other: FitSummary) -> FitSummary:
-        stacked = np.vstack([self.factor, other.factor])
-        return FitSummary(self.n + other.n, np.linalg.qr(stacked, mode="r"))
+        factors = dict(self.factors)
+        for magnitude, rows in other.factors.items():
+            factor = np.linalg.qr(np.vstack([factors.get(magnitude, rows[:0]), rows]), mode="r")
+            factor[np.abs(factor) < _NOISE * np.abs(factor).max(axis=0)] = 0
+            factors[magnitude] = factor
+        return FitSummary(self.n + other.n, self.n_weights, factors)
 
     def mse(self, weights: np.ndarray | None) -> float | None:
         """The mean squared error of the weights; None without weights or without points."""
@@ -107,24 +131,63 @@ class FitSummary:
 
     def solve(self) -> np.ndarray | None:
         """The weights of least error, or None if they are not unique."""
-        weights, rank = self._least_squares()
-        return weights if rank == self.n_weights else None
+        return self.best_fit()[0]
+
+    def best_fit(self) -> tuple[np.ndarray, float] | tuple[None, None]:
+        """The weights of least error and that error, unless the weights are not unique."""
+        if not self._has_full_rank():
+            return None, None
+        weights, squared_error = _solve_with_pivots(self.factor)
+        return weights, squared_error / self.n
 
     def solve_any(self) -> np.ndarray:
         """Weights of least error, and among several the smallest relative to their columns."""
-        return self._least_squares()[0]
+        if (weights := self.solve()) is not None:
+            return weights
+        if self.n == 0 or not np.isfinite(self.factor).all():
+            return np.zeros(self.n_weights)
+        design, scale = self.factor[:, :-1], _column_scale(self.factor[:, :-1])
+        return np.linalg.lstsq(design / scale, self.factor[:, -1], _RANK_TOLERANCE)[0] / scale
 
     def _residuals(self, weights: np.ndarray) -> np.ndarray:
         return self.factor[:, :-1] @ weights - self.factor[:, -1]
 
-    def _least_squares(self) -> tuple[np.ndarray, int]:
-        if self.n == 0 or not np.isfinite(self.factor).all():
-            return np.zeros(self.n_weights), 0
-        design, labels = self.factor[:, :-1], self.factor[:, -1]
-        scale = np.abs(design).max(axis=0)
-        scale[scale == 0] = 1
-        weights, _, rank, _ = np.linalg.lstsq(design / scale, labels, rcond=_RANK_TOLERANCE)
-        return weights / scale, int(rank)
+    def _has_full_rank(self) -> bool:
+        """Scaling rows and columns keeps the rank, and lets every magnitude have its say."""
+        if self.n < self.n_weights or not np.isfinite(self.factor).all():
+            return False
+        design = np.vstack(
+            [np.ldexp(rows[:, :-1], -_MAGNITUDE_BITS * size) for size, rows in self.factors.items()]
+        )
+        rank = np.linalg.matrix_rank(design / _column_scale(design), rtol=_RANK_TOLERANCE)
+        return rank == self.n_weights
+
+
+def _column_scale(matrix: np.ndarray) -> np.ndarray:
+    largest = np.abs(matrix).max(axis=0)
+    return np.where(largest > 0, largest, 1)
+
+
+def _solve_with_pivots(rows: np.ndarray) -> tuple[np.ndarray, float]:
+    """The least-squares weights and squared error of design rows that have full rank.
+
+    Each Householder step starts from the largest entry left, which keeps every row's rounding error
+    small relative to that row (Cox and Higham, 1998).
+    """
+    work, size = rows.copy(), rows.shape[1] - 1
+    order = np.arange(size)
+    for step in range(size):
+        rest = work[step:, step:]
+        row, column = np.add(divmod(np.abs(rest[:, :-1]).argmax(), size - step), step)
+        work[[step, row]] = work[[row, step]]
+        work[:, [step, column]] = work[:, [column, step]]
+        order[[step, column]] = order[[column, step]]
+        mirror = rest[:, 0] / rest[0, 0]
+        mirror[0] += np.linalg.norm(mirror)
+        rest -= np.outer(mirror, 2 / (mirror @ mirror) * mirror @ rest)
+    weights = np.empty(size)
+    weights[order] = np.linalg.solve(np.triu(work[:size, :size]), work[:size, -1])
+    return weights, float(work[size:, -1] @ work[size:, -1])
 
 
 def factor_rows(points: LabelledPoints, part: Column | None = None) -> DataFrame:
@@ -137,8 +200,9 @@ def factor_rows(points: LabelledPoints, part: Column | None = None) -> DataFrame
     return design.mapInArrow(partial(_reduce_batches, points.dimension), FACTOR_SCHEMA)
 
 
-def merge_factor_rows(factors: DataFrame, dimension: int, tasks: int = _MERGE_TASKS) -> DataFrame:
-    """Merge the factors of any number of partitions into at most ``tasks`` factors per part."""
+def merge_factor_rows(factors: DataFrame, dimension: int) -> DataFrame:
+    """Merge the factors of any number of partitions into a bounded number per part."""
+    tasks = min(max(_MERGED_NUMBERS // (dimension + 2) ** 2, 1), _MERGE_TASKS)
     # A partition's rows stay together: after a retry, rows of two attempts would not add up.
     grouped = factors.withColumn("merger", F.spark_partition_id() % tasks).repartition("merger")
     return grouped.drop("merger").mapInArrow(partial(_reduce_batches, dimension), FACTOR_SCHEMA)
@@ -165,20 +229,23 @@ def _add_batches(dimension: int, batches: Iterable[pa.RecordBatch]) -> dict[int,
     for batch in batches:
         parts, counts = batch["part"].to_numpy(), batch["n"].to_numpy()
         matrix = to_matrix(batch["row"], dimension + 2)
+        is_reduced = "magnitude" in batch.schema.names
         for part in np.unique(parts).tolist():
             chosen = parts == part
-            summaries[part] += FitSummary(int(counts[chosen].sum()), matrix[chosen])
+            magnitudes = batch["magnitude"].to_numpy()[chosen] if is_reduced else None
+            summaries[part] += FitSummary.of(matrix[chosen], int(counts[chosen].sum()), magnitudes)
     return summaries
 
 
 def _reduce_batches(dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, summary in _add_batches(dimension, batches).items():
-        height = len(summary.factor)
+        magnitudes = [size for size, rows in summary.factors.items() for _ in rows]
         yield pa.record_batch(
             {
-                "part": pa.array([part] * height, pa.int32()),
-                "n": pa.array([summary.n] + [0] * (height - 1), pa.int64()),
+                "part": pa.array([part] * len(magnitudes), pa.int32()),
+                "n": pa.array([summary.n] + [0] * (len(magnitudes) - 1), pa.int64()),
                 "row": to_lists(summary.factor),
+                "magnitude": pa.array(magnitudes, pa.int32()),
             }
         )
 

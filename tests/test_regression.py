@@ -170,7 +170,7 @@ def test_weights_that_are_not_unique(spark, features):
 
 
 def test_a_constant_feature_is_recognized_after_very_many_rows():
-    batch = FitSummary(10_000, np.tile([0.1, 1, 2], (10_000, 1)))
+    batch = FitSummary.of(np.tile([0.1, 1, 2], (10_000, 1)))
     assert sum([batch] * 10_000, FitSummary.empty(1)).solve() is None
 
 
@@ -182,11 +182,10 @@ def test_summary_does_not_depend_on_partitioning(columns):
     assert scattered.solve() == pytest.approx(whole.solve(), rel=1e-10)
 
 
-def test_very_wide_vectors_take_the_same_steps_by_scanning(columns, monkeypatch):
+def test_scanning_takes_the_same_steps_as_the_summary(columns):
     points = LabelledPoints.from_columns(columns, ["a", "b", "c"], "label")
     summarized = descent.descend(points, max_steps=4)
-    monkeypatch.setattr(descent, "MAX_SUMMARIZED_FEATURES", 2)
-    scanned = descent.descend(points, max_steps=4)
+    scanned = LinearRegressor(solver="scanning", maxIter=4).fit(points.rows).summary
     assert (*scanned.weights, scanned.mse) == pytest.approx((*summarized.weights, summarized.mse))
 
 
