@@ -133,8 +133,8 @@ def country_tag_counts(
 
 
 def tag_play_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest play count of every tag that has one."""
-    return ranking.group_maxima(_tag_uses(spark, data_dir), ["tag"], PLAYS)
+    """The highest play count of every tag; null for a tag whose artists have none."""
+    return _tag_uses(spark, data_dir).groupBy("tag").agg(F.max(PLAYS).alias(PLAYS))
 
 
 def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:

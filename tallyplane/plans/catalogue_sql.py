@@ -83,8 +83,7 @@ COUNTRY_TAG_COUNTS = f"""
 """
 
 TAG_PLAY_RECORDS = f"""
-    SELECT tag, max(scrobbles_lastfm) AS scrobbles_lastfm
-    FROM {_TAGS} WHERE scrobbles_lastfm IS NOT NULL GROUP BY tag
+    SELECT tag, max(scrobbles_lastfm) AS scrobbles_lastfm FROM {_TAGS} GROUP BY tag
 """
 
 TAG_TOTALS = f"""
