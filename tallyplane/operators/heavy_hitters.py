@@ -1,4 +1,4 @@
-"""The most frequent values of a column, from a fixed-size sketch instead of a count per value."""
+"""The most frequent values of a column, from fixed-size sketches instead of a count per value."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.operators.ranking import largest_first, top_rows
-from tallyplane.workspace import small_table
+from tallyplane.workspace import Scratch
 
 SKETCH_SLOTS = 1 << 17
 # A frequent-items sketch fills three quarters of its slots, and is off by at most 3.5 times the
 # number of rows per slot (Anderson et al., 2017).
 _LOAD_FACTOR = 0.75
 _ERROR_FACTOR = 3.5
+# A sketch is exact while it is not full. This allows eight standard errors for its distinct count.
+_DISTINCT_MARGIN = 1.4
 _MERGE_TASKS = 256
+_GROWTH = 16
 
 
 def approx_top_values(
@@ -21,28 +24,33 @@ def approx_top_values(
 ) -> DataFrame:
     """About the ``k`` commonest non-null values, each with an ``estimate`` of its count.
 
-    Each task keeps one sketch of ``slots`` counters, a power of two, however many distinct values
-    there are. If the sketch cannot vouch for every estimate to within the relative ``tolerance``,
-    as when no value stands out, the values are counted exactly instead.
+    A sketch has ``slots`` counters, a power of two, however many distinct values it sees. Values
+    are spread by hash over as many sketches as it takes to vouch for every estimate to within the
+    relative ``tolerance``. One is enough if the commonest values stand out.
     """
     values = rows.select(F.col(value_col).alias("item")).where(F.col("item").isNotNull())
+    scratch, n_sketches = Scratch(), 1
+    while True:
+        sketched = scratch.store(_sketch(values, n_sketches, k, slots))
+        top = top_rows(sketched.select(F.inline("top")), largest_first("count", "item"), k)
+        kth_count = top.agg(F.when(F.count("*") == k, F.min("count")).otherwise(0)).scalar()
+        if sketched.where(F.col("error") > tolerance * (kth_count - F.col("error"))).isEmpty():
+            return top.toDF(value_col, "estimate")
+        scratch.release(sketched)
+        n_sketches *= _GROWTH
+
+
+def _sketch(values: DataFrame, n_sketches: int, k: int, slots: int) -> DataFrame:
+    """A row per sketch: its ``top`` items with their counts, and the ``error`` those may have."""
     tracked = int(slots * _LOAD_FACTOR)
-    sketches = values.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+    owner = F.pmod(F.xxhash64("item"), n_sketches).alias("owner")
+    partial = values.groupBy(owner, F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
+        F.hll_sketch_agg(F.xxhash64("item"), 9).alias("distinct"),
         F.count("*").alias("rows"),
     )
-    # Grouping by a constant gives no row for an empty table, where Spark cannot combine sketches.
-    merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})"),
-        F.sum("rows"),
+    may_be_full = F.hll_sketch_estimate(F.hll_union_agg("distinct")) * _DISTINCT_MARGIN > tracked
+    return partial.groupBy("owner").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k}) AS top"),
+        F.when(may_be_full, _ERROR_FACTOR * F.sum("rows") / slots).otherwise(0).alias("error"),
     )
-    _, top, total = merged.first() or (None, [], 0)
-
-    error = 0 if total <= tracked else _ERROR_FACTOR * total / slots
-    lowest_count = top[-1]["count"] - error if len(top) == k else 0
-    if error <= tolerance * lowest_count:
-        item_type = values.schema["item"].dataType.simpleString()
-        counts = small_table(rows.sparkSession, top, f"item {item_type}, count bigint")
-    else:
-        counts = top_rows(values.groupBy("item").count(), largest_first("count", "item"), k)
-    return counts.toDF(value_col, "estimate")
