@@ -3,6 +3,11 @@
 Sets that are similar enough must share several of their rarest items (prefix filtering: Bayardo et
 al., 2007; Wang et al., 2016). So sets are joined on small combinations of their rarest items,
 which keeps popular items out of the join keys. Interchangeable sets are searched only once.
+
+A key that would make many pairs is cut into slices, and at first each set meets only its own slice.
+That gives it a good partner. It then visits the other slices only through keys that could still
+lead to a better one, which in a family of similar sets are few.
+
 A set of more than ``MAX_PACKED_ITEMS`` items, such as that of a placeholder id, is never gathered
 in one place, and is compared item by item instead.
 """
@@ -16,14 +21,18 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyplane.functions.fields import once
 from tallyplane.operators.joins import lookup, salted_join
-from tallyplane.operators.ranking import largest_first, top_per_group, with_row_ids
-from tallyplane.workspace import materialize
+from tallyplane.operators.ranking import largest_first, top_per_group
+from tallyplane.workspace import Scratch, materialize
 
 MAX_PACKED_ITEMS = 100_000
 # More items per join key make keys rarer, but multiply a set's combinations. This maps a key's
 # width to the most items that a set may leave unshared for that width to be used.
 _MAX_UNSHARED = {3: 8, 2: 40, 1: math.inf}
+# A set meets about this many others in one slice of a key.
+SLICE_SETS = 16
+_BITMAP_WORDS = 2
 # Keeps a bound on the safe side where floating point lands just above a whole number.
 _MARGIN = 1e-9
 
@@ -78,21 +87,22 @@ def _search_packed(members: DataFrame, min_similarity: float) -> DataFrame:
     kinds = materialize(_kinds(sets))
     # Two owners of one kind share all of its items but those that are theirs alone.
     twins = kinds.where(F.col("first") != F.col("last")).select(
-        "size",
-        "items",
-        F.col("first").alias("neighbor"),
-        F.col("last").alias("other_neighbor"),
-        (F.size("items") / F.col("size")).alias("similarity"),
-    )
-    offers = twins.unionByName(_similar_kinds(kinds, min_similarity), allowMissingColumns=True)
-    best = top_per_group(
-        offers.where(F.col("similarity") >= min_similarity),
-        ["size", "items"],
-        largest_first("similarity", "neighbor"),
-        1,
+        "kind", _offer(F.size("items") / F.col("size"), F.col("first"), F.col("last"))
     )
+
+    def best_of(offers: DataFrame, pairs: DataFrame) -> DataFrame:
+        both = offers.union(_offers(pairs, kinds))
+        good = both.where(F.col("offer.similarity") >= min_similarity)
+        return materialize(good.groupBy("kind").agg(F.max("offer").alias("offer")))
+
+    with Scratch() as scratch:
+        join = _KeyJoin(kinds, min_similarity, scratch)
+        best = best_of(twins, join.within_slices())
+        if join.has_slices():
+            best = best_of(best, join.across_slices(best))
+    best = best.select("kind", "offer.*")
     neighbor = F.coalesce(F.nullif("neighbor", "owner"), "other_neighbor")
-    return lookup(sets, materialize(best), ["size", "items"]).select(
+    return lookup(sets, best, ["kind"]).select(
         "owner", neighbor.alias("neighbor"), "similarity"
     )
 
@@ -101,7 +111,8 @@ def _coded_sets(members: DataFrame) -> DataFrame:
     """Each owner's ``size`` and, rarest first, the codes of the ``items`` it could share.
 
     A code holds an item's frequency class above a 56-bit hash, so codes sort by rarity. Items that
-    occur just once get negative codes and count only towards the size.
+    occur just once get negative codes and count only towards the size. Sets with the same size and
+    codes are interchangeable, and have the same ``kind``.
     """
     repeated = materialize(members.groupBy("item").count().where(F.col("count") > 1))
     counted = lookup(members, repeated, ["item"], "left", usage=repeated)
@@ -115,62 +126,122 @@ def _coded_sets(members: DataFrame) -> DataFrame:
             F.size("codes").cast("bigint").alias("size"),
             F.filter("codes", lambda code: code >= 0).alias("items"),
         )
+        .withColumn("kind", F.xxhash64("size", "items"))
     )
 
 
 def _kinds(sets: DataFrame) -> DataFrame:
-    """One row per ``kind`` of interchangeable sets, with its ``first`` and ``last`` owner."""
-    kinds = sets.groupBy("size", "items").agg(
+    """One row per ``kind``, with its ``first`` and ``last`` owner.
+
+    Each bit of its ``bitmap`` is the parity of the items that hash there.
+    """
+    kinds = sets.groupBy("kind", "size", "items").agg(
         F.min("owner").alias("first"), F.max("owner").alias("last")
     )
-    bitmap = "aggregate(items, 0L, (bits, code) -> bits | shiftleft(1L, int(code & 63)))"
-    return with_row_ids(kinds.withColumn("bitmap", F.expr(bitmap)), "kind")
+    words = [
+        f"aggregate(items, 0L, (bits, code) -> bits ^ shiftleft("
+        f"bigint(shiftright(code, 6) % {_BITMAP_WORDS} = {word}), int(code & 63)))"
+        for word in range(_BITMAP_WORDS)
+    ]
+    return kinds.withColumns({f"bitmap{word}": F.expr(sql) for word, sql in enumerate(words)})
 
 
-def _similar_kinds(kinds: DataFrame, min_similarity: float) -> DataFrame:
-    """Both directions of each candidate pair of kinds, with its exact similarity."""
-    pairs = materialize(_candidate_pairs(kinds, min_similarity))
-    details = kinds.select("kind", "size", "items", "first")
+def _offer(similarity: Column, neighbor: Column, other_neighbor: Column) -> Column:
+    """A partner for the owners of a kind. The greatest offer is the most similar one."""
+    fields = {"similarity": similarity, "neighbor": neighbor, "other_neighbor": other_neighbor}
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("offer")
+
+
+def _offers(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """For both kinds of each pair, the other as an ``offer`` with their exact similarity."""
     for side in ("small", "large"):
-        named = details.toDF(side, f"{side}_size", f"{side}_items", f"{side}_first")
-        pairs = lookup(pairs, named, [side])
+        pairs = pairs.join(_as_side(kinds.select("kind", "size", "items", "first"), side), side)
     shared = F.size(F.array_intersect("small_items", "large_items"))
-    similarity = shared / F.sqrt(F.col("small_size") * F.col("large_size"))
+    scored = pairs.withColumn(
+        "score", once(shared / F.sqrt(F.col("small_size") * F.col("large_size")))
+    )
+
+    def offer_to(side: str, partner: str) -> Column:
+        owner = F.col(f"{partner}_first")
+        return F.struct(F.col(side).alias("kind"), _offer(F.col("score"), owner, owner))
+
+    return scored.select(F.inline(F.array(offer_to("small", "large"), offer_to("large", "small"))))
+
 
-    def offer(to: str, neighbor: str) -> Column:
-        return F.struct(
-            F.col(f"{to}_size").alias("size"),
-            F.col(f"{to}_items").alias("items"),
-            F.col(f"{neighbor}_first").alias("neighbor"),
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    """Name the ``kind`` after its side of a pair, and prefix the other columns but the join's."""
+    names = {"kind": side, "key": "key", "slice": "slice"}
+    return rows.toDF(*(names.get(name, f"{side}_{name}") for name in rows.columns))
+
+
+class _KeyJoin:
+    """Finds pairs of kinds, ``small`` and ``large``, that share a key and pass exact filters.
+
+    A key has a slice for every ``SLICE_SETS`` kinds that hold it as the smaller of a pair. So each
+    row of a join meets a bounded number of others, and balancing rows balances pairs.
+    """
+
+    def __init__(self, kinds: DataFrame, min_similarity: float, scratch: Scratch):
+        size, widths = F.col("size"), _key_widths(min_similarity)
+        shared_with_larger = F.ceil(size * min_similarity - _MARGIN)
+        # This is also the least size of a smaller partner.
+        shared_with_smaller = F.ceil(size * min_similarity**2 - _MARGIN)
+        small = _keys(kinds, widths, shared_with_larger, smallest_size=size)
+        large = _keys(kinds, widths, shared_with_smaller, smallest_size=shared_with_smaller)
+        keys = small.groupBy("key").agg(
+            F.ceil(F.count("*") / SLICE_SETS).alias("n_slices"), F.min("size").alias("least_size")
+        )
+        self._crowded = scratch.store(keys.where("n_slices > 1"))
+        self._small, self._large = (
+            lookup(s, self._crowded, ["key"], "left") for s in (small, large)
         )
+        self._min_similarity = min_similarity
+
+    def has_slices(self) -> bool:
+        return not self._crowded.isEmpty()
+
+    def within_slices(self) -> DataFrame:
+        bar = F.lit(self._min_similarity - _MARGIN)
+        return _promising(_own_slice(self._small), _own_slice(self._large), bar).distinct()
+
+    def across_slices(self, best: DataFrame) -> DataFrame:
+        """The pairs of crowded keys that could beat the ``best`` offer of either kind."""
+        small = self._small.withColumn("is_small", F.lit(True))
+        large = self._large.withColumn("is_small", F.lit(False))
+        bar = F.coalesce(F.col("offer.similarity") + _MARGIN, F.lit(self._min_similarity - _MARGIN))
+        rows = small.union(large).where("n_slices > 1").join(best, "kind", "left")
+        rows = materialize(rows.withColumn("bar", bar).drop("offer"))
+        small, large = rows.where("is_small"), rows.where("NOT is_small")
+
+        def hopeful(side: DataFrame, partner_size: Column) -> DataFrame:
+            at_most = F.col("reach") / F.sqrt(F.col("size") * F.greatest("reach", partner_size))
+            every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+            return side.where(at_most > F.col("bar")).withColumn("slice", every_slice)
+
+        for_small = _promising(hopeful(small, F.col("size")), _own_slice(large), F.col("small_bar"))
+        for_large = _promising(
+            _own_slice(small), hopeful(large, F.col("least_size")), F.col("large_bar")
+        )
+        return for_small.union(for_large).distinct()
 
-    both_ways = F.array(offer("small", "large"), offer("large", "small"))
-    return pairs.withColumn("similarity", similarity).select(F.inline(both_ways), "similarity")
-
-
-def _candidate_pairs(kinds: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of kinds, ``small`` and ``large``, that share a key and pass two exact filters."""
-    size, widths = F.col("size"), _key_widths(min_similarity)
-    shared_with_larger = F.ceil(size * min_similarity - _MARGIN)
-    # This is also the least size of a smaller partner.
-    shared_with_smaller = F.ceil(size * min_similarity**2 - _MARGIN)
-    small = _keys(kinds, widths, shared_with_larger, smallest_size=size)
-    large = _keys(kinds, widths, shared_with_smaller, smallest_size=shared_with_smaller)
-    sharing = salted_join(
-        large.toDF("key", "large", "large_size", "large_bitmap"),
-        small.toDF("key", "small", "small_size", "small_bitmap"),
-        ["key"],
-    )
+
+def _own_slice(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice", F.pmod("kind", F.coalesce("n_slices", F.lit(1))))
+
+
+def _promising(small: DataFrame, large: DataFrame, bar: Column) -> DataFrame:
+    """The pairs that meet in a slice, and whose similarity may exceed the bar."""
+    meeting = _as_side(large, "large").join(_as_side(small, "small"), ["key", "slice"])
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    needed = F.ceil(F.sqrt(small_size * large_size) * min_similarity - _MARGIN)
     # Each differing bit stands for at least one item that only one of the two sets has.
-    unshared = F.bit_count(F.col("small_bitmap").bitwiseXOR(F.col("large_bitmap")))
-    return (
-        sharing.where((needed <= small_size) & (unshared <= small_size + large_size - 2 * needed))
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .select("small", "large")
-        .distinct()
+    unshared = sum(
+        F.bit_count(F.col(f"small_bitmap{word}").bitwiseXOR(F.col(f"large_bitmap{word}")))
+        for word in range(_BITMAP_WORDS)
     )
+    by_bitmap = F.floor((F.col("small_n_items") + F.col("large_n_items") - unshared) / 2)
+    at_most = F.least("small_reach", "large_reach", by_bitmap) / F.sqrt(small_size * large_size)
+    is_ordered = F.expr("small_size < large_size OR (small_size = large_size AND small < large)")
+    return meeting.where(is_ordered & (at_most > bar)).select("small", "large")
 
 
 def _key_widths(min_similarity: float) -> list[tuple[int, int, int]]:
@@ -197,6 +268,7 @@ def _keys(
 
     If two sets share ``min_shared`` items, each reaches the rarest of those after skipping at most
     its remaining items. So a key is every way to take ``width`` items with no more skips than that.
+    Its ``reach`` is the most items that the set can share if those are the rarest shared ones.
     """
     applicable = [
         F.when((F.col("size") >= low) & (smallest_size <= high), width)
@@ -212,4 +284,6 @@ def _keys(
         skips = f"explode(sequence(skips, if({taken} < width, max_skips, skips)))"
         key = f"if({taken} < width, xxhash64(key, get(items, skips + {taken})), key)"
         rows = rows.withColumn("skips", F.expr(skips)).withColumn("key", F.expr(key))
-    return rows.select("key", "kind", "size", "bitmap")
+    bitmaps = [f"bitmap{word}" for word in range(_BITMAP_WORDS)]
+    counts = "size(items) AS n_items", "size(items) - skips AS reach"
+    return rows.selectExpr("key", "kind", "size", *counts, *bitmaps)

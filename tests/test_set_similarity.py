@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from math import sqrt
 
 import pytest
@@ -81,3 +82,22 @@ def test_similar_artists(spark, data_dir):
     sql = f"SELECT mbid, tag FROM ({catalogue_sql.ARTIST_TAGS}) WHERE mbid <> ''"
     members, _ = run_sql(data_dir, sql)
     assert_finds_the_best(catalogue.similar_artists(spark, data_dir), members, 0.85)
+
+
+def test_scored_pairs_grow_about_linearly_in_a_family_of_similar_sets(spark, monkeypatch):
+    scored, score = [], set_similarity._offers
+
+    def counting(pairs, kinds):
+        scored[-1] += pairs.count()
+        return score(pairs, kinds)
+
+    monkeypatch.setattr(set_similarity, "_offers", counting)
+    for count in (500, 2000):
+        extras = random.Random(1).sample(list(combinations(range(20, 90), 2)), count)
+        members = [(owner, item) for owner, own in enumerate(extras) for item in (*range(20), *own)]
+        scored.append(0)
+        found = most_similar_sets(
+            small_table(spark, members, "owner int, item int"), "owner", "item", 0.85
+        )
+        assert [row.similarity for row in found.collect()] == pytest.approx([21 / 22] * count)
+    assert scored[1] < 5 * scored[0] and scored[1] < 40 * 2000
