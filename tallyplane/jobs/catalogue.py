@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyplane.operators import tags
-from tallyplane.operators.joins import lookup
 from tallyplane.operators.ranking import (
     group_maxima,
     largest_first,
@@ -42,16 +42,14 @@ def upsert_export(table: VersionedTable, lines: DataFrame, rejects_path: str) ->
     """Merge an export's lines into the table by ``mbid``, and return the table.
 
     An id's last line replaces all stored rows with that id. Lines without an id or with shifted
-    fields could overwrite good rows with garbage, so they are stored as rejects instead.
+    fields could overwrite good rows with garbage, so they are stored as rejects instead. Only the
+    changed rows are written.
     """
     records, accepted = without_headers(lines), is_keyed_record(F.col("line"))
     write_result(records.where(~accepted), rejects_path)
     keyed = records.where(accepted).withColumn("mbid", F.substring_index("line", ",", 1))
     latest = top_per_group(keyed, ["mbid"], [F.desc("line_id")], 1)
-    stored = table.read()
-    updates = materialize(parse_artists(latest).select(stored.columns))
-    untouched = lookup(stored, updates.select("mbid"), ["mbid"], "left_anti")
-    table.commit(untouched.unionByName(updates))
+    table.merge(parse_artists(latest).select(StructType.fromDDL(ARTISTS).names), ["mbid"])
     return table.read()
 
 
@@ -81,11 +79,15 @@ def tag_leaders(artists: DataFrame, database: str | None = None, k: int = CHART_
     With a ``database``, the four steps are stored there as tables for analysts to query:
     ``top_tags``, ``artist_tags``, ``top_tag_artists`` and ``top_tag_plays``.
     """
+    top = top_tags_as_written(artists, k)
+    stored = materialize(top) if database is None else store_table(top, f"{database}.top_tags")
+    return _leaders(artists, stored, database)
 
+
+def _leaders(artists: DataFrame, top: DataFrame, database: str | None = None) -> DataFrame:
     def step(name: str, rows: DataFrame) -> DataFrame:
         return rows if database is None else store_table(rows, f"{database}.{name}")
 
-    top = step("top_tags", top_tags_as_written(artists, k))
     # A piece of only spaces can make the top list, as the empty tag, so it must stay here too.
     pieces = tags.explode_pieces(artists.select("artist_lastfm", PLAYS, TAGS), TAGS)
     tagged = step("artist_tags", pieces.withColumn("tag", F.trim("tag")))
@@ -108,10 +110,11 @@ def rankings(artists: DataFrame) -> DataFrame:
             F.col(amount).cast("bigint").alias("amount"),
         ]
 
+    top = materialize(top_tags_as_written(artists))
     sections = [
         most_played(artists).select(section("most_played", None, "artist_mb", PLAYS)),
-        top_tags_as_written(artists).select(section("top_tags", "tag", None, "count_tag")),
-        tag_leaders(artists).select(section("leaders", "tag", "artist_lastfm", PLAYS)),
+        top.select(section("top_tags", "tag", None, "count_tag")),
+        _leaders(artists, top).select(section("leaders", "tag", "artist_lastfm", PLAYS)),
         top_tag_in_country(artists).select(section("segment_tag", "tag", None, "count_tag")),
         top_countries(artists).select(section("countries", COUNTRY, None, "total_listeners")),
     ]

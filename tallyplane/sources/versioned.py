@@ -1,23 +1,31 @@
 """A Parquet table that changes in atomic, numbered commits.
 
 Spark cannot overwrite a table that it is reading, and a stop halfway through an overwrite would
-lose the table. So each commit writes a new folder, and then publishes in it a small manifest that
-names the table's current folders. A commit without its manifest never happened, and can simply be
-run again. A table has one writer at a time, which removes the folders that it wrote itself once
-they are superseded.
+lose the table. So each commit writes a new folder, and then publishes a small manifest that names
+the table's current folders. A commit without its manifest never happened, and can simply be run
+again. A manifest's name is fixed by its version, so of two writers of one version the second fails.
+
+A writer removes the folders that it wrote itself once they are superseded. It never removes those
+of an earlier run; ``unused_folders`` lists them for whoever looks after the storage.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyplane import files
+from tallyplane.operators.joins import lookup
 
-_MANIFEST = "_manifest.json"
+_MANIFESTS = "_manifests"
+# A folder of changes is folded into the one before it once that is at most this many times larger.
+# That keeps their number, and how often a row is rewritten, logarithmic in the table's size.
+_SIZE_RATIO = 2
 
 
 class VersionedTable:
@@ -38,49 +46,119 @@ class VersionedTable:
         manifest = self._last_manifest()
         if manifest["version"] < 0:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        folders = [f"{self.path}/{folder}" for folder in manifest["folders"].values()]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+        return self._merged(list(manifest["folders"].values()), manifest)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the table's rows, under the given version or else the next one."""
+        last, manifest = self._begin(rows, version)
+        name = self._write(rows, manifest)
+        if self.partition_by is None:
+            manifest["folders"] = {name: name}
+        else:
+            parts = files.list_names(self.spark, f"{self.path}/{name}")
+            manifest["folders"] = last["folders"] | {part: f"{name}/{part}" for part in parts}
+        self._publish(last, manifest)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        version: int | None = None,
+    ) -> None:
+        """Commit rows that replace all stored rows with their keys, at the cost of writing them.
+
+        With ``combine``, which names ``sum``, ``min`` or ``max`` for each other column, a key has
+        one row, and a change is combined with it instead. Changes are applied when the table is
+        read.
+        """
+        last, manifest = self._begin(changes, version)
+        manifest["rule"] = {"keys": list(keys), "combine": combine and dict(combine)}
+        if self.partition_by or last.get("rule", manifest["rule"]) != manifest["rule"]:
+            raise ValueError(f"The table at {self.path} is partitioned, or merged by another rule")
+        names = [*last["folders"].values(), self._write(changes, manifest)]
+        sizes = [files.size(self.spark, f"{self.path}/{name}") for name in names]
+        kept = len(names) - 1
+        while kept and sizes[kept - 1] <= _SIZE_RATIO * sum(sizes[kept:]):
+            kept -= 1
+        if kept < len(names) - 1:
+            names[kept:] = [self._write(self._merged(names[kept:], manifest), manifest)]
+        manifest["folders"] = dict(zip(names, names))
+        self._publish(last, manifest)
+
+    def unused_folders(self) -> list[str]:
+        """The paths of the data folders that neither of the last two commits needs."""
+        manifests = self._recent_manifests(2)
+        in_use, newest = _folders_in(manifests), _folder_prefix(self.version())
+        names = [name for name in files.list_names(self.spark, self.path) if "v" < name < newest]
+        return [f"{self.path}/{name}" for name in names if name not in in_use]
+
+    def _merged(self, names: list[str], manifest: dict) -> DataFrame:
+        """The rows of some folders, oldest first, with the later ones' changes applied."""
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        paths = [f"{self.path}/{name}" for name in names]
+        if "rule" not in manifest or len(paths) == 1:
+            return reader.parquet(*paths)
+        keys, combine = manifest["rule"]["keys"], manifest["rule"]["combine"]
+        if combine:
+            rows = reader.parquet(*paths)
+            totals = [
+                F.call_function(how, F.col(name)).alias(name) for name, how in combine.items()
+            ]
+            return rows.groupBy(*keys).agg(*totals).select(rows.columns)
+        standing = [
+            lookup(
+                reader.parquet(path), reader.parquet(*paths[n:]).select(*keys), keys, "left_anti"
+            )
+            for n, path in enumerate(paths[:-1], 1)
+        ]
+        return reduce(DataFrame.unionByName, standing, reader.parquet(paths[-1]))
+
+    def _recent_manifests(self, count: int) -> list[dict]:
+        folder = f"{self.path}/{_MANIFESTS}"
+        names = files.list_names(self.spark, folder)[-count:]
+        return [json.loads(files.read_text(self.spark, f"{folder}/{name}")) for name in names]
+
+    def _last_manifest(self) -> dict:
+        blank = {"version": -1, "partition_by": self.partition_by, "folders": {}}
+        return next(iter(self._recent_manifests(1)), blank)
+
+    def _begin(self, rows: DataFrame, version: int | None) -> tuple[dict, dict]:
+        """The last manifest, and the next one without its folders."""
         last = self._last_manifest()
         version = last["version"] + 1 if version is None else version
         if version <= last["version"]:
             raise ValueError(f"Version {version} does not follow {last['version']} at {self.path}")
         if self.partition_by != last["partition_by"]:
             raise ValueError(f"The table at {self.path} has partition_by={last['partition_by']}")
+        schema = rows.schema.jsonValue()
+        return last, {"version": version, "partition_by": self.partition_by, "schema": schema}
 
-        folder = files.OwnedFolder(self.spark, self.path, f"v{version:012d}")
-        manifest = {
-            "version": version,
-            "partition_by": self.partition_by,
-            "schema": rows.schema.jsonValue(),
-            "folders": last["folders"] | self._write(rows, folder),
-        }
-        files.publish_text(self.spark, f"{folder.path}/{_MANIFEST}", json.dumps(manifest))
-        self._remove_own_folders_except([*last["folders"].values(), *manifest["folders"].values()])
+    def _write(self, rows: DataFrame, manifest: dict) -> str:
+        """Write ``rows`` to a new folder of the table, and return its name."""
+        folder = files.OwnedFolder(self.spark, self.path, _folder_prefix(manifest["version"]))
         self._written.append(folder)
-
-    def _last_manifest(self) -> dict:
-        for name in reversed(files.list_names(self.spark, self.path)):
-            path = f"{self.path}/{name}/{_MANIFEST}"
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return {"version": -1, "partition_by": self.partition_by, "folders": {}}
-
-    def _write(self, rows: DataFrame, folder: files.OwnedFolder) -> dict[str, str]:
-        """Write ``rows``, and map each of their partitions to its path within the table."""
         if self.partition_by is None:
             rows.write.parquet(folder.path)
-            return {"all": folder.name}
-        # The files keep the column, so partitions from different commits read as one table.
-        copied = rows.withColumn("table_partition", F.col(self.partition_by))
-        copied.write.parquet(folder.path, partitionBy="table_partition")
-        return {name: f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)}
-
-    def _remove_own_folders_except(self, paths_in_use: list[str]) -> None:
-        in_use = {path.split("/")[0] for path in paths_in_use}
+        else:
+            # The files keep the column, so partitions from different commits read as one table.
+            copied = rows.withColumn("table_partition", F.col(self.partition_by))
+            copied.write.parquet(folder.path, partitionBy="table_partition")
+        return folder.name
+
+    def _publish(self, last: dict, manifest: dict) -> None:
+        path = f"{self.path}/{_MANIFESTS}/{manifest['version']:012d}.json"
+        files.publish_text(self.spark, path, json.dumps(manifest))
+        in_use = _folders_in([last, manifest])
         for folder in self._written:
             if folder.name not in in_use:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in in_use]
+
+
+def _folder_prefix(version: int) -> str:
+    return f"v{version:012d}"
+
+
+def _folders_in(manifests: Sequence[dict]) -> set[str]:
+    return {path.split("/")[0] for manifest in manifests for path in manifest["folders"].values()}

@@ -26,9 +26,9 @@ from tallyplane.operators.tags import explode_tags
 from tallyplane.operators.tfidf import document_frequency
 from tallyplane.sources.listings import priced_listings
 from tallyplane.sources.versioned import VersionedTable
-from tallyplane.workspace import small_table
+from tallyplane.workspace import releasing_steps, small_table
 
-MODEL_SCHEMA = "n bigint, weights array<double>, mse double, factor array<array<double>>"
+MODEL_SCHEMA = "n bigint, weights array<double>, mse double, factors map<int, array<array<double>>>"
 
 # Takes a batch and the table's rows so far (None at first), and returns the rows to commit.
 Update = Callable[[DataFrame, DataFrame | None], DataFrame]
@@ -37,21 +37,33 @@ Update = Callable[[DataFrame, DataFrame | None], DataFrame]
 def keep_current(
     stream: DataFrame, table_path: str, update: Update, partition_by: str | None = None
 ) -> DataStreamWriter:
-    """Apply ``update`` to the table once per batch.
+    """Replace the table's rows, or some partitions, by the result of ``update`` once per batch."""
+    table = VersionedTable(stream.sparkSession, table_path, partition_by)
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        table.commit(update(batch, table.read() if table.version() >= 0 else None), batch_no)
+
+    return _once_per_batch(stream, table, commit)
+
+
+def _once_per_batch(
+    stream: DataFrame, table: VersionedTable, commit: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Call ``commit`` for each batch that the table lacks.
 
     The stream's checkpoint lies inside the table's folder, because its batch numbers are the
     table's versions and neither is of use without the other.
     """
-    table = VersionedTable(stream.sparkSession, table_path, partition_by)
 
+    @releasing_steps()
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         version = table.version()
         if batch_no < version:
-            raise RuntimeError(f"The table at {table_path} is ahead of the stream's checkpoint")
+            raise RuntimeError(f"The table at {table.path} is ahead of the stream's checkpoint")
         if batch_no > version:
-            table.commit(update(batch, table.read() if version >= 0 else None), batch_no)
+            commit(batch, batch_no)
 
-    checkpoint = f"{table_path}/stream_checkpoint"
+    checkpoint = f"{table.path}/stream_checkpoint"
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 
 
@@ -66,18 +78,18 @@ def price_moments(lines: DataFrame, table_path: str) -> DataStreamWriter:
 
 
 def tag_counts(artists: DataFrame, table_path: str) -> DataStreamWriter:
-    """Keep each ``tag``'s ``count_tag`` and ``max_scrobbles``, from artist rows."""
+    """Keep each ``tag``'s ``count_tag`` and ``max_scrobbles``, from artist rows.
 
-    def update(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        uses = explode_tags(batch, TAGS).select(
-            "tag", F.lit(1).alias("count_tag"), F.col(PLAYS).alias("max_scrobbles")
-        )
-        both = uses if stored is None else stored.unionByName(uses)
-        return both.groupBy("tag").agg(
-            F.sum("count_tag").alias("count_tag"), F.max("max_scrobbles").alias("max_scrobbles")
-        )
+    A batch writes only the totals of its own tags.
+    """
+    table = VersionedTable(artists.sparkSession, table_path)
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        uses = explode_tags(batch, TAGS).groupBy("tag")
+        totals = uses.agg(F.count("*").alias("count_tag"), F.max(PLAYS).alias("max_scrobbles"))
+        table.merge(totals, ["tag"], {"count_tag": "sum", "max_scrobbles": "max"}, batch_no)
 
-    return keep_current(artists.select(TAGS, PLAYS), table_path, update)
+    return _once_per_batch(artists.select(TAGS, PLAYS), table, commit)
 
 
 def monthly_document_frequency(reviews: DataFrame, table_path: str) -> DataStreamWriter:
@@ -109,10 +121,11 @@ def least_squares_fit(points: LabelledPoints, table_path: str) -> DataStreamWrit
         summary = summarize(LabelledPoints(batch, points.dimension))
         if stored is not None:
             earlier = stored.first()
-            summary += FitSummary(earlier.n, np.reshape(earlier.factor, (-1, points.dimension + 2)))
-        weights = summary.solve()
+            factors = {size: np.array(rows) for size, rows in earlier.factors.items()}
+            summary += FitSummary(earlier.n, summary.n_weights, factors)
+        weights, mse = summary.best_fit()
         listed = None if weights is None else weights.tolist()
-        model = (summary.n, listed, summary.mse(weights), summary.factor.tolist())
+        model = (summary.n, listed, mse, {size: f.tolist() for size, f in summary.factors.items()})
         return small_table(batch.sparkSession, [model], MODEL_SCHEMA)
 
     return keep_current(points.rows.select("features", "label"), table_path, update)
