@@ -11,11 +11,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import quoted_field
-from tallyplane.workspace import materialize, small_table
+from tallyplane.workspace import materialize
 
 HEADER_LINE_NO = 1
 # At 24 bytes for each split of 128 MB, this is about 50 MB for 250 TB of input.
@@ -26,10 +26,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines, blank ones included.
 
     ``line_no`` counts from 1 in each file, and ``line_id`` from 1 through all files in order of
-    their paths. Large files are read in parallel splits and no line is shuffled: the scan is
-    stored once, and each split is then told how many lines come before it.
+    their paths. Large files are read in parallel splits, and no line is shuffled or stored: a first
+    pass only counts the lines of each split. The files must not change while the result is in use.
     """
-    scanned = materialize(
+    scanned = _with_fixed_splits(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -38,7 +38,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     scanned = scanned.withColumn("split", F.xxhash64("file_name", "split_start"))
-    return scanned.join(_split_offsets(scanned), "split").select(
+    offsets = materialize(_split_offsets(scanned))
+    if offsets.count() <= _BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return scanned.join(offsets, "split").select(
         (F.col("scan_no") + F.col("id_offset")).alias("line_id"),
         "file_name",
         (F.col("scan_no") + F.col("no_offset")).alias("line_no"),
@@ -46,20 +49,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The scan, planned once. Spark would split the files anew for each use, by its cores then."""
+    spark, plan = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+
+
 def _split_offsets(scanned: DataFrame) -> DataFrame:
-    """What to add to ``scan_no`` in each split. One row per split, like Spark's own scan plan."""
+    """What to add to ``scan_no`` in each split."""
     splits = scanned.groupBy("file_name", "split_start", "split").agg(
-        F.min("scan_no"), F.count("*")
+        F.max("scan_no").alias("last_scan_no"), F.count("*").alias("size")
+    )
+    # These windows see one row per split, as many as Spark's own plan of the scan holds.
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    overall = Window.orderBy("file_name", "split_start")
+    return splits.select(
+        "split",
+        (F.sum("size").over(overall) - F.col("last_scan_no")).alias("id_offset"),
+        (F.sum("size").over(in_file) - F.col("last_scan_no")).alias("no_offset"),
     )
-    offsets, next_id, next_no = [], 1, {}
-    for file_name, _, split, first_scan_no, size in sorted(splits.collect()):
-        line_no = next_no.get(file_name, 1)
-        offsets.append((split, next_id - first_scan_no, line_no - first_scan_no))
-        next_id += size
-        next_no[file_name] = line_no + size
-    schema = "split bigint, id_offset bigint, no_offset bigint"
-    table = small_table(scanned.sparkSession, offsets, schema)
-    return F.broadcast(table) if len(offsets) <= _BROADCAST_SPLITS else table
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -38,8 +38,9 @@ def parse_numeric_csv(
     values = F.when(well_formed, F.split("line", ",")).cast("array<double>")
     good = is_usable("_values", len(columns))
     parsed = without_headers(lines).withColumn("_values", once(values))
-    # Only bad lines keep their text, which both marks them and keeps a stored copy small.
-    parsed = parsed.withColumn("line", F.when(~good, F.col("line")))
+    # Only bad lines keep their text and place, which marks them and keeps a stored copy narrow.
+    origin = [name for name in lines.columns if name != "line_id"]
+    parsed = parsed.withColumns({name: F.when(~good, F.col(name)) for name in origin})
     parsed = parsed.select(*lines.columns, *unpack("_values", columns))
     if parse_once:
         parsed = materialize(parsed)

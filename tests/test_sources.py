@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyplane import workspace
+from tallyplane import files, workspace
 from tallyplane.functions.fields import field_from_end, quoted_field
 from tallyplane.sources.lines import read_lines, read_quoted_csv, read_records
 from tallyplane.sources.measurements import read_numeric_csv
@@ -117,6 +117,50 @@ def test_a_partitioned_commit_leaves_other_partitions_alone(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).commit(table.read())
 
 
+def test_a_merge_writes_only_its_changes_and_keeps_few_folders(spark, tmp_path):
+    table, schema = VersionedTable(spark, str(tmp_path)), "id bigint, value bigint"
+    table.commit(spark.range(100_000).selectExpr("id", "id AS value"))
+    base_files = set(table.read().inputFiles())
+    for step in range(8):
+        change = small_table(spark, [(step % 3, -step)], schema)
+        VersionedTable(spark, str(tmp_path)).merge(change, ["id"])
+    assert_same_rows(table.read().where("id < 4"), [(0, -6), (1, -7), (2, -5), (3, 3)])
+    assert table.read().count() == 100_000 and base_files < set(table.read().inputFiles())
+    in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+    unused = {path.split("/")[-1] for path in table.unused_folders()}
+    assert len(in_use) <= 3 and len(unused) >= 5 and not in_use & unused
+    with pytest.raises(ValueError, match="another rule"):
+        table.merge(change, ["id"], {"value": "sum"})
+
+
+def test_the_second_writer_of_a_version_fails(spark, tmp_path, monkeypatch):
+    slow, write = VersionedTable(spark, str(tmp_path)), VersionedTable._write
+
+    def write_after_the_rival(rows, manifest):
+        VersionedTable(spark, str(tmp_path)).commit(spark.range(1))
+        return write(slow, rows, manifest)
+
+    monkeypatch.setattr(slow, "_write", write_after_the_rival)
+    with pytest.raises(FileExistsError):
+        slow.commit(spark.range(5))
+    assert_same_rows(slow.read(), [(0,)])
+
+
+def test_lines_keep_their_numbers_if_spark_would_split_the_files_anew(spark, tmp_path, configure):
+    (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_lines(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", "1700")
+    assert lines.where("line_id = line AND line_no = line").count() == 3000
+
+
+def test_steps_are_removed_when_their_block_ends(spark):
+    with workspace.releasing_steps():
+        paths = workspace.materialize(spark.range(3)).inputFiles()
+        assert all(files.exists(spark, path) for path in paths)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     root = workspace.shared_root(spark)
     assert root == spark.conf.get(workspace.CHECKPOINT_SETTING, root)
