@@ -14,12 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyplane.functions.fields import unused_name
 from tallyplane.llm.batches import (
     binary_array,
     byte_lengths,
@@ -29,6 +29,7 @@ from tallyplane.llm.batches import (
     text_slices,
 )
 from tallyplane.llm.vocabulary import TOKEN_ID, Memo, encode_in_chunks
+from tallyplane.operators.joins import shuffle_partitions
 from tallyplane.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -141,20 +142,21 @@ def pack(
     """
     stored = materialize(pieces.drop(*_PLACEMENT))
     n_pools = stored.count() // pool_pieces + 1
-    pool_col = unused_name("pool", stored.columns)
     # A row's place in its stored file spreads rows with equal ids, and a retry cannot change it.
     row_hash = F.xxhash64("doc_id", "piece", stored.metadataColumn("_metadata")["row_index"])
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = best_two_fit(pool["length"].fill_null(0).to_numpy(), capacity)
-        sequence_ids = sequences * n_pools + pool[pool_col][0].as_py()
-        placed = pool.drop_columns(pool_col).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets])
-
-    schema = StructType([*stored.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
-    pools = stored.withColumn(pool_col, F.pmod(row_hash, n_pools)).groupBy(pool_col)
-    return pools.applyInArrow(pack_pool, schema)
+    pooled = stored.select(F.pmod(row_hash, n_pools).cast("int"), F.struct("*")).toDF("pool", "row")
+
+    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(pool["row"])
+        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+        sequences, offsets = np.empty((2, len(pool)), np.int64)
+        lengths = rows["length"].fill_null(0).to_numpy()
+        sequences[order], offsets[order] = best_two_fit(lengths[order], capacity)
+        return pa.table([pool["row"], sequences * n_pools + key[0].as_py(), offsets], schema.names)
+
+    schema = StructType([pooled.schema["row"], *(StructField(n, LongType()) for n in _PLACEMENT)])
+    pools = pooled.repartitionById(min(n_pools, shuffle_partitions(pooled)), "pool").groupBy("pool")
+    return pools.applyInArrow(pack_pool, schema).select("row.*", *_PLACEMENT)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
