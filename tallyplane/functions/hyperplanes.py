@@ -7,6 +7,7 @@ its planes. A batch of rows is hashed by one matrix product, which Spark has no
 
 from __future__ import annotations
 
+import json
 import random
 from collections.abc import Callable, Sequence
 
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.matrices import to_lists, to_matrix
+from tallyplane.functions.fields import let
+from tallyplane.functions.matrices import allows_overflow, to_lists, to_matrix
 
 MAX_BAND_PLANES = 63
 MAX_PLANES = 65_536
@@ -24,23 +26,26 @@ MAX_PLANES = 65_536
 class Hyperplanes:
     """Planes through the origin. ``bands`` gives each plane's band, by default one of its own.
 
-    Near the origin, neighbours can point in any direction, so no plane keeps them together.
-    Searches therefore also take all vectors shorter than ``core_radius`` as mutual candidates.
+    Such planes see only directions, and near the origin neighbours can point anywhere. With
+    ``offsets``, each plane is instead one of a stack of parallel ones: the hash flips wherever the
+    dot product plus the offset passes a whole number. Agreement then depends on distance alone.
     """
 
     def __init__(
         self,
         normals: Sequence[Sequence[float]],
         bands: Sequence[int] | None = None,
-        core_radius: float = 0.0,
+        offsets: Sequence[float] | None = None,
     ):
-        self.core_radius = core_radius
         self.normals = np.array(normals, dtype=np.float64)
         if self.normals.ndim != 2 or not self.normals.size or not np.isfinite(self.normals).all():
             raise ValueError("Normals must be one or more finite vectors of one length")
         self.bands = np.arange(len(self.normals)) if bands is None else np.array(bands, dtype=int)
         if self.bands.shape != (len(self.normals),):
             raise ValueError("Every plane needs one band")
+        self.offsets = None if offsets is None else np.array(offsets, dtype=np.float64)
+        if offsets is not None and self.offsets.shape != self.bands.shape:
+            raise ValueError("Every plane needs one offset")
         self.dimension = self.normals.shape[1]
         self.band_labels = np.unique(self.bands).tolist()
         self.n_bands = len(self.band_labels)
@@ -76,6 +81,10 @@ class Hyperplanes:
         """``array<bigint>`` of each band's bucket, for a column of usable or null vectors."""
         return self._column(self.bucket_matrix, "array<bigint>")(vector)
 
+    def buckets_of(self, signature: Column) -> Column:
+        """The same ``buckets``, from a stored signature and without leaving the JVM."""
+        return pack_signature(signature, self.band_planes)
+
     def agreement(self, left_buckets: Column, right_buckets: Column) -> Column:
         """The share of planes on which two vectors agree, from their ``buckets``."""
         differing = F.zip_with(
@@ -84,17 +93,23 @@ class Hyperplanes:
         planes = len(self.normals)
         return F.aggregate(differing, F.lit(planes), lambda left, lost: left - lost) / planes
 
+    @allows_overflow
     def sides(self, vectors: np.ndarray) -> np.ndarray:
-        """For each row of ``vectors`` and each plane, whether their dot product is above zero."""
+        """For each row of ``vectors`` and each plane, whether the hash is 1."""
         products = vectors @ self.normals.T
-        # A matrix product may add up in another order for each row. Where that could tip the sign,
+        heights = products
+        if self.offsets is not None:
+            heights = _fraction(products + self.offsets + 0.5) - 0.5
+        # A matrix product may add up in another order for each row. Where that could tip the hash,
         # add from left to right instead, so that equal vectors always hash alike.
         noise = self.dimension * np.finfo(np.float64).eps * np.abs(self.normals).max()
-        doubtful = np.abs(products) < noise * np.abs(vectors).sum(axis=1, keepdims=True)
+        doubtful = ~(np.abs(heights) >= noise * np.abs(vectors).sum(axis=1, keepdims=True))
         for plane in np.flatnonzero(doubtful.any(axis=0)):
             rows = np.flatnonzero(doubtful[:, plane])
             products[rows, plane] = np.cumsum(vectors[rows] * self.normals[plane], axis=1)[:, -1]
-        return products > 0
+        if self.offsets is None:
+            return products > 0
+        return _fraction((products + self.offsets) / 2) < 0.5
 
     def bucket_matrix(self, vectors: np.ndarray) -> np.ndarray:
         """For each row and band, its hashes as the bits of an integer, first plane lowest."""
@@ -109,3 +124,20 @@ class Hyperplanes:
             return to_lists(compute(to_matrix(vectors, self.dimension)), present)
 
         return F.arrow_udf(hash_vectors, data_type)
+
+
+def pack_signature(signature: Column, band_planes: Sequence[np.ndarray]) -> Column:
+    """For each band, its hashes in a signature as the bits of an integer, first plane lowest."""
+    listed = json.dumps([planes[::-1].tolist() for planes in band_planes])
+    bands, zero = F.from_json(F.lit(listed), "array<array<int>>"), F.lit(0).cast("long")
+
+    def bucket(hashes: Column, planes: Column) -> Column:
+        return F.aggregate(
+            planes, zero, lambda bits, plane: bits * 2 + (hashes[plane] > 0).cast("int")
+        )
+
+    return let(signature, lambda hashes: F.transform(bands, lambda planes: bucket(hashes, planes)))
+
+
+def _fraction(values: np.ndarray) -> np.ndarray:
+    return values - np.floor(values)

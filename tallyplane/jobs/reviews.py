@@ -10,8 +10,15 @@ from tallyplane.operators.hash_tuning import choose_planes
 from tallyplane.operators.least_squares import LabelledPoints, summarize
 from tallyplane.operators.neighbors import neighbor_graph
 from tallyplane.operators.ranking import largest_first, top_rows
+from tallyplane.operators.sparse_neighbors import choose_sparse_planes, sparse_similarity_join
 from tallyplane.operators.splits import holdout_split
-from tallyplane.operators.tfidf import VOCABULARY_SIZE, Vocabulary, smoothed_idf, term_frequency
+from tallyplane.operators.tfidf import (
+    VOCABULARY_SIZE,
+    Vocabulary,
+    smoothed_idf,
+    sparse_unit_vectors,
+    term_frequency,
+)
 from tallyplane.sources.lines import parse_quoted_csv, read_lines
 from tallyplane.sources.outputs import check_paths, write_result
 from tallyplane.workspace import materialize
@@ -83,7 +90,19 @@ def similar_reviews(reviews: DataFrame, radius: float, size: int = VOCABULARY_SI
     texts = reviews.select(F.col("review_id").alias("id"), "review")
     vectors = materialize(vocabulary.vectors(texts, "review", "vector", unit_length=True))
     vectors = vectors.where(F.array_max("vector") > 0)
-    planes = choose_planes(vectors, max(len(vocabulary.tokens), 1), radius)
+    planes = choose_planes(vectors, max(len(vocabulary.tokens), 1), radius, unit_length=True)
     return neighbor_graph(vectors, planes, 1, radius).select(
         F.col("left_id").alias("review_id"), F.col("right_id").alias("neighbor_id"), "distance"
     )
+
+
+def edited_copies(reviews: DataFrame, radius: float, vectors_path: str) -> DataFrame:
+    """Pairs of differing reviews whose TF-IDF vectors, over all tokens, lie within ``radius``.
+
+    The vectors are stored at ``vectors_path`` with their ``signature``. Candidates come from those
+    hashes, so a few pairs may be missed; distances are exact.
+    """
+    vectors = materialize(sparse_unit_vectors(reviews, "review_id", "review"))
+    planes = choose_sparse_planes(vectors, radius)
+    hashed = vectors.withColumn("signature", planes.signature(F.col("vector")))
+    return sparse_similarity_join(write_result(hashed, vectors_path), None, planes, radius)

@@ -1,6 +1,12 @@
 """Estimators and models that plug into ``pyspark.ml`` workflows, tuning and persistence."""
 
-from tallyplane.ml.hashing import HyperplaneHasher, HyperplaneModel
+from tallyplane.ml.hashing import HyperplaneHasher, HyperplaneModel, SparseHyperplaneHasher
 from tallyplane.ml.regression import LinearModel, LinearRegressor
 
-__all__ = ["HyperplaneHasher", "HyperplaneModel", "LinearModel", "LinearRegressor"]
+__all__ = [
+    "HyperplaneHasher",
+    "HyperplaneModel",
+    "LinearModel",
+    "LinearRegressor",
+    "SparseHyperplaneHasher",
+]

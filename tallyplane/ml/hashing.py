@@ -1,24 +1,35 @@
-"""Random-hyperplane hashing as an Estimator and a Model, with the searches of Spark's own LSH."""
+"""Random-hyperplane hashing as ML stages, with the searches of Spark's own LSH.
+
+Two vectors are candidates for a search if they agree on all planes of at least one band. A table
+that already has the stage's ``outputCol`` is searched by those hashes, and not hashed again.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.linalg import Vector
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.hyperplanes import Hyperplanes
+from tallyplane.functions import sparse
+from tallyplane.functions.fields import quote_name
+from tallyplane.functions.hyperplanes import MAX_BAND_PLANES, Hyperplanes
+from tallyplane.functions.sparse import SparseHyperplanes
 from tallyplane.functions.vectors import distance, vector_literal
 from tallyplane.ml.params import VectorStage, setting
 from tallyplane.operators.joins import lookup
-from tallyplane.operators.neighbors import similarity_join, usable_vectors
+from tallyplane.operators.neighbors import in_both_orders, similarity_join
 from tallyplane.operators.ranking import top_rows, with_row_ids
-from tallyplane.workspace import materialize
+from tallyplane.operators.sparse_neighbors import sparse_similarity_join
+from tallyplane.workspace import materialize, small_table
+
+Key = Vector | Sequence[float]
 
 
 class _HashingStage(VectorStage, HasInputCol, HasOutputCol, HasSeed):
@@ -36,6 +47,14 @@ class _HashingStage(VectorStage, HasInputCol, HasOutputCol, HasSeed):
         )
         self._set(**settings)
 
+    def getNumHashTables(self) -> int:
+        """The number of bands."""
+        return self.getOrDefault(self.numHashTables)
+
+    def getBitsPerTable(self) -> int:
+        """The number of planes in a band."""
+        return self.getOrDefault(self.bitsPerTable)
+
     def setInputCol(self, value: str):
         """Set ``inputCol`` and return the stage."""
         return self._set(inputCol=value)
@@ -64,27 +83,90 @@ class HyperplaneHasher(_HashingStage, Estimator):
         dimension = self._dimension(dataset, self.getInputCol())
         if not dimension:
             raise ValueError("The table does not reveal the vectors' length; set numFeatures")
-        planes = Hyperplanes.draw(
-            dimension,
-            n_bands=self.getOrDefault(self.numHashTables),
-            band_size=self.getOrDefault(self.bitsPerTable),
-            seed=self.getSeed(),
-        )
+        shape = self.getNumHashTables(), self.getBitsPerTable()
+        planes = Hyperplanes.draw(dimension, *shape, seed=self.getSeed())
         return self._copyValues(HyperplaneModel.from_planes(planes))
 
 
-class HyperplaneModel(_HashingStage, Model):
-    """Appends ``outputCol``, an array with each plane's hash, and searches among hashed vectors.
+class _SearchingStage(_HashingStage, Transformer):
+    """Appends ``outputCol``, an array with each plane's hash, and searches among hashed vectors."""
 
-    Two vectors are candidates for a search if they agree on all planes of at least one band.
-    """
+    @abstractmethod
+    def getPlanes(self) -> Hyperplanes | SparseHyperplanes:
+        """The stage's planes."""
+
+    @abstractmethod
+    def _vectors(self, dataset: DataFrame) -> DataFrame:
+        """Append ``_vector``, the input column in the form that the planes take, or null."""
+
+    @abstractmethod
+    def _measure(self, rows: DataFrame, key: Key, name: str) -> tuple[DataFrame, list[int]]:
+        """The rows with the distance from ``_vector`` to the key, and the key's buckets."""
+
+    @abstractmethod
+    def _join(self, left: DataFrame, right: DataFrame | None, threshold: float) -> DataFrame:
+        """The ``similarity_join`` of tables of ``id``, ``vector`` and ``signature``."""
+
+    def approxNearestNeighbors(
+        self,
+        dataset: DataFrame,
+        key: Key,
+        numNearestNeighbors: int,
+        distCol: str = "distCol",
+        tieBreakCols: Sequence[str] = (),
+    ) -> DataFrame:
+        """The candidates nearest to ``key``, with their Euclidean distance; there may be fewer."""
+        rows, key_buckets = self._measure(self._vectors(dataset), key, distCol)
+        buckets = self.getPlanes().buckets_of(self._signature(dataset))
+        shared = F.zip_with(buckets, F.lit(key_buckets), lambda own, wanted: own == wanted)
+        candidates = rows.where(F.col("_vector").isNotNull() & F.array_contains(shared, True))
+        return top_rows(candidates.drop("_vector"), [distCol, *tieBreakCols], numNearestNeighbors)
+
+    def approxSimilarityJoin(
+        self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
+    ) -> DataFrame:
+        """Candidate pairs strictly nearer than ``threshold``: both whole rows, and their distance.
+
+        Tables that have ids can skip a copy and two joins by calling ``similarity_join`` directly.
+        """
+
+        def stored(dataset: DataFrame) -> DataFrame:
+            rows = self._vectors(dataset.withColumn("_row", F.struct("*"))).dropna(subset="_vector")
+            parts = rows.select("_row", "_vector", self._signature(dataset))
+            return materialize(with_row_ids(parts.toDF("row", "vector", "signature"), "id"))
+
+        left = stored(datasetA)
+        right = left if datasetB is datasetA else stored(datasetB)
+        pairs = self._join(
+            left.drop("row"), None if right is left else right.drop("row"), threshold
+        )
+        pairs = materialize(pairs)
+        pairs = lookup(pairs, left.select("id", "row").toDF("left_id", "datasetA"), ["left_id"])
+        pairs = lookup(pairs, right.select("id", "row").toDF("right_id", "datasetB"), ["right_id"])
+        return pairs.select("datasetA", "datasetB", F.col("distance").alias(distCol))
+
+    def _signature(self, dataset: DataFrame) -> Column:
+        if self.getOutputCol() in dataset.columns:
+            return F.col(quote_name(self.getOutputCol()))
+        return self.getPlanes().signature(F.col("_vector"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        signature = self.getPlanes().signature(F.col("_vector"))
+        return self._vectors(dataset).withColumn(self.getOutputCol(), signature).drop("_vector")
+
+
+class HyperplaneModel(_SearchingStage, Model):
+    """Hashes and searches vectors of one length, by stored planes."""
 
     normals = setting("normals", "each plane's normal", TypeConverters.toListListFloat)
     bands = setting("bands", "each plane's band", TypeConverters.toListInt)
+    offsets = setting("offsets", "each stack of planes' offset, if any", TypeConverters.toListFloat)
 
     @classmethod
     def from_planes(cls, planes: Hyperplanes, **settings) -> HyperplaneModel:
         """A model that hashes with the given planes."""
+        if planes.offsets is not None:
+            settings["offsets"] = planes.offsets.tolist()
         return cls(
             normals=planes.normals.tolist(),
             bands=planes.bands.tolist(),
@@ -95,60 +177,58 @@ class HyperplaneModel(_HashingStage, Model):
 
     def getPlanes(self) -> Hyperplanes:
         """The model's planes."""
-        return Hyperplanes(self.getOrDefault(self.normals), self.getOrDefault(self.bands))
+        offsets = self.getOrDefault(self.offsets) if self.isSet(self.offsets) else None
+        return Hyperplanes(self.getOrDefault(self.normals), self.getOrDefault(self.bands), offsets)
 
-    def approxNearestNeighbors(
-        self,
-        dataset: DataFrame,
-        key: Vector | Sequence[float],
-        numNearestNeighbors: int,
-        distCol: str = "distCol",
-        tieBreakCols: Sequence[str] = (),
-    ) -> DataFrame:
-        """The candidates nearest to ``key``, with their Euclidean distance; there may be fewer."""
+    def _vectors(self, dataset: DataFrame) -> DataFrame:
+        return self._with_vector(dataset, self.getInputCol(), self.getPlanes().dimension)
+
+    def _measure(self, rows: DataFrame, key: Key, name: str) -> tuple[DataFrame, list[int]]:
         planes = self.getPlanes()
         point = key.toArray() if isinstance(key, Vector) else np.array(key, dtype=np.float64)
         if point.shape != (planes.dimension,) or not np.isfinite(point).all():
             raise ValueError(f"The key must hold {planes.dimension} finite numbers")
-        key_buckets = F.lit(planes.bucket_matrix(point[np.newaxis])[0].tolist())
-        shared = F.zip_with(planes.buckets(F.col("_vector")), key_buckets, lambda a, b: a == b)
-        candidates = (
-            self._with_vector(dataset, self.getInputCol(), planes.dimension)
-            .where(F.array_contains(shared, True))
-            .withColumn("_key", vector_literal(point))
-            .withColumn(distCol, distance("_vector", "_key", planes.dimension))
-            .drop("_vector", "_key")
-        )
-        return top_rows(candidates, [distCol, *tieBreakCols], numNearestNeighbors)
-
-    def approxSimilarityJoin(
-        self, datasetA: DataFrame, datasetB: DataFrame, threshold: float, distCol: str = "distCol"
-    ) -> DataFrame:
-        """Candidate pairs strictly nearer than ``threshold``: both whole rows, and their distance.
+        rows = rows.withColumn("_key", vector_literal(point))
+        rows = rows.withColumn(name, distance("_vector", "_key", planes.dimension)).drop("_key")
+        return rows, planes.bucket_matrix(point[np.newaxis])[0].tolist()
 
-        Tables that have ids can skip a copy and two joins by calling ``similarity_join`` directly.
-        """
+    def _join(self, left: DataFrame, right: DataFrame | None, threshold: float) -> DataFrame:
         planes = self.getPlanes()
+        columns = "id", "vector", planes.buckets_of(F.col("signature")).alias("buckets")
+        sides = [None if table is None else table.select(*columns) for table in (left, right)]
+        return similarity_join(*sides, planes, threshold)
 
-        def with_ids(dataset: DataFrame) -> DataFrame:
-            rows = dataset.withColumn("_row", F.struct("*"))
-            rows = self._with_vector(rows, self.getInputCol(), planes.dimension)
-            return materialize(with_row_ids(rows.select("_row", "_vector"), "_id"))
 
-        def vectors(rows: DataFrame) -> DataFrame:
-            return usable_vectors(rows, "_id", "_vector", planes.dimension)
+class SparseHyperplaneHasher(_SearchingStage):
+    """Hashes and searches sparse vectors of any width, such as those of ``HashingTF``, as they are.
 
-        left = with_ids(datasetA)
-        right = left if datasetB is datasetA else with_ids(datasetB)
-        pairs = similarity_join(
-            vectors(left), None if right is left else vectors(right), planes, threshold
-        )
-        pairs = lookup(pairs, left.selectExpr("_id AS left_id", "_row AS datasetA"), ["left_id"])
-        pairs = lookup(pairs, right.selectExpr("_id AS right_id", "_row AS datasetB"), ["right_id"])
-        return pairs.select("datasetA", "datasetB", F.col("distance").alias(distCol))
+    Its planes follow from the seed, so there is nothing to fit and nothing grows with the width.
+    """
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        planes = self.getPlanes()
-        rows = self._with_vector(dataset, self.getInputCol(), planes.dimension)
-        signature = planes.signature(F.col("_vector"))
-        return rows.withColumn(self.getOutputCol(), signature).drop("_vector")
+    def getPlanes(self) -> SparseHyperplanes:
+        """The stage's planes."""
+        if self.getBitsPerTable() > MAX_BAND_PLANES:
+            raise ValueError(f"A band holds at most {MAX_BAND_PLANES} planes")
+        return SparseHyperplanes(self.getNumHashTables(), self.getBitsPerTable(), self.getSeed())
+
+    def _vectors(self, dataset: DataFrame) -> DataFrame:
+        rows = dataset.withColumn("_vector", sparse.as_sparse(dataset, self.getInputCol()))
+        problem = f"Column {self.getInputCol()} holds a vector that is null or not finite"
+        return self._checked(rows, "_vector", sparse.is_usable_sparse(F.col("_vector")), problem)
+
+    def _measure(self, rows: DataFrame, key: Key, name: str) -> tuple[DataFrame, list[int]]:
+        if not isinstance(key, SparseVector):
+            key = SparseVector(len(key), range(len(key)), list(key))
+        if not np.isfinite(key.values).all():
+            raise ValueError("The key must hold finite numbers")
+        planes, entries = self.getPlanes(), {"indices": key.indices, "values": key.values}
+        table = small_table(rows.sparkSession, [(entries,)], f"key {sparse.SPARSE_VECTOR}")
+        signed = table.select(planes.signature(F.col("key")).alias("signature"))
+        key_buckets = signed.select(planes.buckets_of(F.col("signature"))).first()[0]
+        measured = sparse.sparse_distance(F.col("_vector"), F.col("_key"))
+        rows = rows.withColumn("_key", table.scalar()).withColumn(name, measured).drop("_key")
+        return rows, key_buckets
+
+    def _join(self, left: DataFrame, right: DataFrame | None, threshold: float) -> DataFrame:
+        pairs = sparse_similarity_join(left, right, self.getPlanes(), threshold)
+        return in_both_orders(pairs, left) if right is None else pairs

@@ -5,19 +5,17 @@ by row. This module only arranges the blocks, in one of two ways:
 
 * If one table is proven to have at most ``BROADCAST_ROWS`` rows, it travels to every task as one
   block, and the other table is neither shuffled nor copied.
-* Otherwise each vector is shuffled once per band. Buckets are divided into *shells* by length,
-  which hashes do not see, and packed into *cells* of a few thousand rows. A cell that is still
+* Otherwise each vector gets a narrow *entry* per band. Buckets are divided into *shells* by length,
+  which hashes do not see, and packed into *cells* of a few thousand entries. A cell that is still
   crowded is cut into a grid of *tiles*. So a bucket with a third of all rows becomes many groups
   of bounded size, and no row is dropped.
-
-Input tables have the columns ``id`` (bigint) and ``vector`` (usable vectors only).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +24,16 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.matrices import to_matrix
-from tallyplane.functions.vectors import length
-from tallyplane.operators.joins import estimated_bytes, lookup
-from tallyplane.workspace import materialize
+from tallyplane.functions.sketches import read_sketches
+from tallyplane.operators.joins import estimated_bytes, lookup, narrowed
+from tallyplane.workspace import Scratch
 
 BROADCAST_ROWS = 2048
 CELL_ROWS = 2048
 BLOCK_ROWS = 16_384
-# The planes' core forms a last band with one bucket. Longer vectors have no bucket in it.
+# In a cell, a block's buckets are these two: that of the band before, and the band's own.
+PREVIOUS, OWN = 0, 1
+# What the first band has for the bucket before.
 NO_BUCKET = -1
 
 _RADII_PER_SHELL = 8
@@ -41,104 +41,121 @@ _RADII_PER_SHELL = 8
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Some vectors with their ids and their bucket in every band."""
+    """Some vectors with their ids and buckets. Each lies within its ``errors`` of the true one."""
 
     ids: np.ndarray
     vectors: np.ndarray
     buckets: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, planes: Hyperplanes) -> Block:
+        """Rows of ``id`` and ``vector``, hashed unless they come with their ``buckets``."""
+        vectors = to_matrix(rows["vector"], planes.dimension)
+        if "buckets" in rows.schema.names:
+            buckets = to_matrix(rows["buckets"], planes.n_bands)
+        else:
+            buckets = planes.bucket_matrix(vectors)
+        return cls(rows["id"].to_numpy(), vectors, buckets, np.zeros(len(vectors)))
 
     def __len__(self) -> int:
         return len(self.ids)
 
     def __getitem__(self, rows) -> Block:
-        return Block(self.ids[rows], self.vectors[rows], self.buckets[rows])
+        return Block(self.ids[rows], self.vectors[rows], self.buckets[rows], self.errors[rows])
 
 
-# Takes a left block, a right block and a band. With a band, both blocks are sorted by its bucket,
-# and two vectors meet once in each band whose bucket they share. With None, they meet just once.
+# Takes a left block, a right block and their cell, in which both are sorted by bucket and id. The
+# cell is None if one block is a whole table; both then have their bucket in every band.
 Comparison = Callable[[Block, Block, int | None], Iterable[pa.RecordBatch]]
 
 
-def compare_blocks(
-    left: DataFrame,
-    right: DataFrame | None,
-    planes: Hyperplanes,
-    compare: Comparison,
-    schema: str,
-    radius: float = math.inf,
-) -> DataFrame:
-    """Run ``compare`` on blocks of two tables, or of ``left`` with itself if ``right`` is None.
+class FewVectors(NamedTuple):
+    """A table that is small enough to travel to every task, and its side in a comparison."""
 
-    Vectors that are farther apart than ``radius`` need not meet.
-    """
-    if not radius > 0:
-        raise ValueError("The radius must be positive")
-    if right is None:
-        return _compare_in_cells(_with_roles(left, True, True), planes, radius, compare, schema)
+    block: Block
+    planes: Hyperplanes
+    is_left: bool
 
-    small_is_left = estimated_bytes(left) <= estimated_bytes(right)
-    small, large = (left, right) if small_is_left else (right, left)
-    rows = small.take(BROADCAST_ROWS + 1)
-    if len(rows) > BROADCAST_ROWS:
-        both = _with_roles(left, True, False).union(_with_roles(right, False, True))
-        return _compare_in_cells(both, planes, radius, compare, schema)
+    @classmethod
+    def of(cls, vectors: DataFrame, planes: Hyperplanes, is_left: bool) -> FewVectors | None:
+        """None if the table has more than ``BROADCAST_ROWS`` rows."""
+        rows = vectors.limit(BROADCAST_ROWS + 1).toArrow()
+        return cls(Block.of(rows, planes), planes, is_left) if len(rows) <= BROADCAST_ROWS else None
 
-    ids = np.array([row.id for row in rows], dtype=np.int64)
-    vectors = np.reshape([row.vector for row in rows], (len(rows), planes.dimension))
-    fixed = _hashed_block(ids, vectors, planes)
+    def compare_with(self, others: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+        """Run ``compare`` on this block and each batch of the other table."""
+        own, planes, is_left = self
 
-    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["vector"], planes.dimension)
-            block = _hashed_block(batch["id"].to_numpy(), matrix, planes)
-            yield from compare(fixed, block, None) if small_is_left else compare(block, fixed, None)
+        def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                other = Block.of(batch, planes)
+                yield from compare(own, other, None) if is_left else compare(other, own, None)
 
-    return large.mapInArrow(compare_batches, schema)
+        return others.mapInArrow(compare_batches, schema)
 
 
-def _with_roles(vectors: DataFrame, is_left: bool, is_right: bool) -> DataFrame:
-    return vectors.select(
-        "id", "vector", F.lit(is_left).alias("is_left"), F.lit(is_right).alias("is_right")
-    )
+def compare_if_few(
+    left: DataFrame, right: DataFrame, planes: Hyperplanes, compare: Comparison, schema: str
+) -> DataFrame | None:
+    """Compare two tables of ``id`` and ``vector`` without a shuffle; None if both are large."""
+    small_is_left = estimated_bytes(left) <= estimated_bytes(right)
+    small, large = (left, right) if small_is_left else (right, left)
+    few = FewVectors.of(small, planes, small_is_left)
+    return None if few is None else few.compare_with(large, compare, schema)
 
 
-def _compare_in_cells(
-    vectors: DataFrame, planes: Hyperplanes, radius: float, compare: Comparison, schema: str
+def cell_entries(
+    left: DataFrame, right: DataFrame | None, radius: float, scratch: Scratch
 ) -> DataFrame:
+    """The entries of two tables, or of one to compare with itself, each with its ``cell``.
+
+    The tables have ``id``, ``buckets``, ``length``, and either a ``sketch`` or the ``vector``,
+    which the entries carry. Vectors that are farther apart than ``radius`` need not meet.
+    """
+    n_rows = left.count()
+    if right is None:
+        entries = _entries(left, radius, is_left=True, is_right=True)
+    else:
+        n_rows += right.count()
+        wanted = _entries(left, radius, is_left=True, is_right=False)
+        offered = _entries(right, radius, is_left=False, is_right=True)
+        entries = wanted.union(narrowed(offered, wanted.select("key")))
+    n_cells = (n_rows // CELL_ROWS + 1) * F.col("n_bands").cast("long")
+    entries = entries.withColumn("cell", F.pmod("key", n_cells)).drop("n_bands")
+    if n_rows <= BLOCK_ROWS or (grids := scratch.store(_crowded_cells(entries))).isEmpty():
+        return entries
+    return _cut_into_tiles(entries, grids)
+
+
+def compare_cells(entries: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+    """Run ``compare`` on the left and right entries of each cell."""
+
     def compare_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from compare(*_unpack_cell(pa.concat_batches(batches), planes))
-
-    n_rows = vectors.count()
-    cells_per_band = n_rows // CELL_ROWS + 1
-    first_cell = F.col("band").cast("bigint") * cells_per_band
-    core = F.when(F.col("length") < planes.core_radius, 0).otherwise(NO_BUCKET)
-    hashed = vectors.withColumn("length", length("vector", planes.dimension))
-    hashed = hashed.withColumn("buckets", F.array_append(planes.buckets(F.col("vector")), core))
-    entries = (
-        _with_shells(hashed, radius)
-        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
-        .where(F.col("bucket") != NO_BUCKET)
-        .withColumn("cell", first_cell + F.pmod(F.xxhash64("bucket", "shell"), cells_per_band))
-        .drop("bucket")
-    )
-    if n_rows > BLOCK_ROWS:
-        grids = materialize(_crowded_cells(entries))
-        if not grids.isEmpty():
-            entries = _cut_into_tiles(entries, grids, cells_per_band * (planes.n_bands + 1))
+        yield from compare(*_unpack_cell(pa.concat_batches(batches)))
+
     return entries.groupBy("cell").applyInArrow(compare_cell, schema)
 
 
-def _with_shells(vectors: DataFrame, radius: float) -> DataFrame:
-    """Replace ``length`` by ``shell``. A right vector also visits a shell within its radius."""
+def _entries(vectors: DataFrame, radius: float, is_left: bool, is_right: bool) -> DataFrame:
+    """A row per band and shell. A right vector also visits a shell within its radius."""
     # Depth is length in shells, shifted so that normalized vectors lie in the middle of one.
     depth = (F.col("length") - 1) / (_RADII_PER_SHELL * radius) + 0.5
-    own, reach = F.floor(depth), 1.01 / _RADII_PER_SHELL
-    reached = F.sequence(F.floor(depth - reach), F.floor(depth + reach))
-    shells = F.when(F.col("is_right"), reached).otherwise(F.array(own))
+    own, reach = F.floor(depth), 1.01 / _RADII_PER_SHELL if is_right else 0
     return (
-        vectors.withColumn("shell", F.explode(shells))
-        .withColumn("is_left", F.col("is_left") & (F.col("shell") == own))
-        .drop("length")
+        vectors.withColumn(
+            "shell", F.explode(F.sequence(*map(F.floor, (depth - reach, depth + reach))))
+        )
+        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+        .select(
+            "id",
+            "sketch" if "sketch" in vectors.columns else "vector",
+            F.xxhash64("band", "bucket", "shell").alias("key"),
+            F.nvl(F.get("buckets", F.col("band") - 1), F.lit(NO_BUCKET)).alias("previous"),
+            (F.lit(is_left) & (F.col("shell") == own)).alias("is_left"),
+            F.lit(is_right).alias("is_right"),
+            F.size("buckets").alias("n_bands"),
+        )
     )
 
 
@@ -154,8 +171,8 @@ def _crowded_cells(entries: DataFrame) -> DataFrame:
     return grids.where("height > 1 OR width > 1")
 
 
-def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataFrame:
-    """Replace each crowded cell by the tiles of its grid, which are numbered as further cells.
+def _cut_into_tiles(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """Replace each crowded cell by the tiles of its grid, which become cells of their own.
 
     A left vector goes to all tiles in one row of the grid, and a right vector to one column, so
     every pair meets in exactly one tile.
@@ -174,23 +191,17 @@ def _cut_into_tiles(entries: DataFrame, grids: DataFrame, n_cells: int) -> DataF
         .withColumn("tile", F.explode(F.expr(tiles)))
         .withColumn("is_left", F.expr("is_left AND tile DIV width = grid_row"))
         .withColumn("is_right", F.expr("is_right AND tile % width = grid_column"))
-        .withColumn("cell", F.col("tile") * n_cells + F.col("cell"))
+        .withColumn("cell", F.expr("if(tile = 0, cell, xxhash64(cell, tile))"))
         .select(entries.columns)
     )
 
 
-def _hashed_block(ids: np.ndarray, vectors: np.ndarray, planes: Hyperplanes) -> Block:
-    core = np.where(np.linalg.norm(vectors, axis=1) < planes.core_radius, 0, NO_BUCKET)
-    return Block(ids, vectors, np.column_stack([planes.bucket_matrix(vectors), core]))
-
-
-def _unpack_cell(cell: pa.RecordBatch, planes: Hyperplanes) -> tuple[Block, Block, int]:
-    """A cell's two sorted blocks and its band, whose buckets are renumbered to include shells."""
-    band, shells = cell["band"][0].as_py(), cell["shell"].to_numpy()
-    buckets = to_matrix(cell["buckets"], planes.n_bands + 1).copy()
-    order = np.lexsort((shells, buckets[:, band]))
-    changes = (np.diff(buckets[order, band]) != 0) | (np.diff(shells[order]) != 0)
-    buckets[order, band] = np.cumsum(np.append(False, changes))
-    block = Block(cell["id"].to_numpy(), to_matrix(cell["vector"], planes.dimension), buckets)
+def _unpack_cell(cell: pa.RecordBatch) -> tuple[Block, Block, int]:
+    if "sketch" in cell.schema.names:
+        vectors, errors = read_sketches(cell["sketch"])
+    else:
+        vectors, errors = to_matrix(cell["vector"], len(cell["vector"][0])), np.zeros(len(cell))
+    ids, buckets = cell["id"].to_numpy(), np.column_stack([cell["previous"], cell["key"]])
+    block, order = Block(ids, vectors, buckets, errors), np.lexsort((ids, buckets[:, OWN]))
     left, right = (order[np.array(cell[role])[order]] for role in ("is_left", "is_right"))
-    return block[left], block[right], band
+    return block[left], block[right], cell["cell"][0].as_py()

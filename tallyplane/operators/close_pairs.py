@@ -1,23 +1,29 @@
-"""The comparison that vector searches run on each pair of blocks.
+"""The comparisons that vector searches run on each pair of blocks.
 
 A single-precision matrix product bounds every distance from below and rules out nearly all pairs.
-The few that remain are measured exactly, so the screening never changes a result.
+The bounds allow for rounding, also that of sketches, so the screening never changes a result.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from math import isqrt
 from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tallyplane.operators.blocks import NO_BUCKET, Block
+from tallyplane.functions.matrices import allows_overflow
+from tallyplane.operators.blocks import NO_BUCKET, OWN, PREVIOUS, Block
 
 PAIR_SCHEMA = "left_id bigint, right_id bigint, distance double"
+SHORTLIST_COLUMNS = ["left_id", "right_id", "cell", "previous", "key"]
+# Sketches leave a vector undecided if they cannot cut its partners in a cell to about this many.
+SHORTLIST_PARTNERS = 128
+
 _CHUNK_ROWS = 128
 _CHUNK_VALUES = 1 << 20
 _LARGE_PART_PAIRS = 1 << 22
@@ -25,65 +31,75 @@ _FLOAT_EPS = float(np.finfo(np.float32).eps)
 _FLOAT_TINY = float(np.finfo(np.float32).tiny)
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
+# Some left rows, some right rows, and which of their pairs cannot be ruled out.
+_Chunk = tuple[slice, slice, np.ndarray]
+
+
+class Search(NamedTuple):
+    """Which candidates a left vector is paired with.
+
+    They lie strictly within ``radius``; with ``k``, only the nearest count, and ties go to the
+    smaller id. ``earlier_only`` leaves out those whose id is not smaller than the left one's.
+    """
+
+    radius: float = math.inf
+    k: int | None = None
+    earlier_only: bool = False
+
 
 def close_pairs(
-    radius: float, k: int | None, left: Block, right: Block, band: int | None
+    search: Search, left: Block, right: Block, cell: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs strictly within ``radius``; with ``k``, only each left row's ``k`` nearest.
+    """The pairs that the search finds between blocks of whole vectors, as in ``PAIR_SCHEMA``."""
+    for meeting in _meetings(search, left, right, cell):
+        yield from map(meeting.measure, _gathered(meeting.screen()))
+
+
+def shortlist(search: Search, left: Block, right: Block, cell: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that the search may find, going by sketches, as in ``SHORTLIST_COLUMNS``.
 
-    A pair that shares several buckets is reported for the first such band only, so no later step
-    has to remove duplicates.
+    In a cluster tighter than the rounding, that would be all pairs. Its vectors are listed singly
+    instead, with their cell and buckets and a null partner, to be compared again as whole vectors.
     """
-    for some_left, some_right in _not_met_before(left, right, range(band or 0)):
-        for pairs in _gathered(_screened_pairs(some_left, some_right, band, radius, k)):
-            yield _measure(pairs, some_left, some_right, band, radius, k)
+    limit = SHORTLIST_PARTNERS * (1 + (search.k or 0) / 4)
+    for meeting in _meetings(search, left, right, cell):
+        open_left, open_right = (np.zeros(len(b), bool) for b in (meeting.left, meeting.right))
+        for pairs in _gathered(meeting.screen_up_to(limit, open_left, open_right)):
+            found = meeting.measure(pairs)
+            yield _shortlist_rows(len(found), left_id=found["left_id"], right_id=found["right_id"])
+        undecided = {"left_id": meeting.left[open_left], "right_id": meeting.right[open_right]}
+        for id_col, block in undecided.items():
+            previous, key = block.buckets.T
+            where = {"cell": np.full(len(block), cell), "previous": previous, "key": key}
+            yield _shortlist_rows(len(block), **{id_col: block.ids}, **where)
 
 
-def _not_met_before(left: Block, right: Block, bands: range) -> Iterator[tuple[Block, Block]]:
-    """Cut out the large parts whose pairs all met in one of the earlier ``bands``.
+def _shortlist_rows(count: int, **columns) -> pa.RecordBatch:
+    absent = pa.nulls(count, pa.int64())
+    return pa.record_batch({name: columns.get(name, absent) for name in SHORTLIST_COLUMNS})
+
+
+def _meetings(search: Search, left: Block, right: Block, cell: int | None) -> list[_Meeting]:
+    """The two blocks, less any large part whose pairs all met in the band before.
 
     A tight cluster fills one bucket in every band, and would otherwise be screened in each.
     """
-    for band in bands:
-        if len(left) * len(right) <= _LARGE_PART_PAIRS:
-            break
-        majority = np.sort(left.buckets[:, band])[len(left) // 2]
-        left_in, right_in = left.buckets[:, band] == majority, right.buckets[:, band] == majority
-        if np.count_nonzero(left_in) * np.count_nonzero(right_in) > _LARGE_PART_PAIRS:
-            yield from _not_met_before(left[left_in], right[~right_in], range(band + 1, bands.stop))
-            left = left[~left_in]
-    yield left, right
-
-
-def _screened_pairs(
-    left: Block, right: Block, band: int | None, radius: float, k: int | None
-) -> Iterator[np.ndarray]:
-    """The left and right row numbers of the pairs that cannot be ruled out, chunk by chunk."""
-    if not len(left) or not len(right):
-        return
-    screen = _Screen(left.vectors, right.vectors)
-    limit = np.float32(min(radius * radius * (1 + _FLOAT_EPS), _FLOAT_MAX))
-    for rows, columns in _chunks(left, right, band):
-        bounds, row_buckets = screen.lower_bounds(rows, columns), left.buckets[rows, np.newaxis]
-        possible = bounds <= limit
-        # The next two tests cover the whole chunk, so they pay only while many pairs remain.
-        if k is not None and np.count_nonzero(possible) > 4 * k * len(possible):
-            # Any k candidates bound the k nearest, so a cheap look at some of the columns will do.
-            some = slice(columns.start, columns.stop, isqrt(possible.shape[1] // (64 * k)) + 1)
-            candidates = _meet_here(row_buckets, right.buckets[some], band)
-            possible &= bounds <= screen.kth_upper_bound(rows, some, candidates, k)
-        if np.count_nonzero(possible) > possible.size // 8:
-            possible &= _meet_here(row_buckets, right.buckets[columns], band)
-        i, j = np.divmod(np.flatnonzero(possible), possible.shape[1])
-        yield np.stack([i + rows.start, j + columns.start])
+    parts = [(left, right)]
+    if cell is not None and len(left) * len(right) > _LARGE_PART_PAIRS:
+        majority = np.sort(left.buckets[:, PREVIOUS])[len(left) // 2]
+        left_in, right_in = (block.buckets[:, PREVIOUS] == majority for block in (left, right))
+        if majority != NO_BUCKET:
+            parts = [(left[left_in], right[~right_in]), (left[~left_in], right)]
+    return [_Meeting(search, *part, cell is not None) for part in parts if all(map(len, part))]
 
 
-def _gathered(chunks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join the few pairs of many chunks into pieces that are worth measuring at once."""
+def _gathered(chunks: Iterable[_Chunk]) -> Iterator[np.ndarray]:
+    """The row numbers of the few pairs of many chunks, in pieces worth measuring at once."""
     pending, size = [], 0
-    for pairs in chunks:
-        pending.append(pairs)
-        size += pairs.size
+    for rows, columns, possible in chunks:
+        i, j = np.divmod(np.flatnonzero(possible), possible.shape[1])
+        pending.append(np.stack([i + rows.start, j + columns.start]))
+        size += 2 * len(i)
         if size > _CHUNK_VALUES:
             yield np.hstack(pending)
             pending, size = [], 0
@@ -91,36 +107,108 @@ def _gathered(chunks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(pending)
 
 
-def _chunks(left: Block, right: Block, band: int | None) -> Iterator[tuple[slice, slice]]:
-    """Runs of left rows, each with the run of right rows that can share their buckets."""
-    step = _CHUNK_ROWS if band is not None else max(_CHUNK_VALUES // len(right), 1)
-    for start in range(0, len(left), step):
-        rows, first, end = slice(start, start + step), 0, len(right)
-        if band is not None:
-            wanted, available = left.buckets[rows, band], right.buckets[:, band]
-            first, end = bisect_left(available, wanted[0]), bisect_right(available, wanted[-1])
-        if first < end:
-            yield rows, slice(first, end)
-
-
-def _meet_here(left_buckets: np.ndarray, right_buckets: np.ndarray, band: int | None) -> np.ndarray:
-    """Whether ``band`` is the first in which a pair shares a bucket; with None, whether any is."""
-
-    def share(band: int) -> np.ndarray:
-        buckets = left_buckets[..., band]
-        return (buckets == right_buckets[..., band]) & (buckets != NO_BUCKET)
-
-    if band is None:
-        return reduce(or_, map(share, range(left_buckets.shape[-1])))
-    return share(band) & ~reduce(or_, map(share, range(band)), np.False_)
+class _Meeting(NamedTuple):
+    """One search between two blocks."""
+
+    search: Search
+    left: Block
+    right: Block
+    in_cell: bool
+
+    def meets(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether left rows ``i`` and right rows ``j`` are candidates here.
+
+        In a cell, a pair that shared the bucket before is left to that band, which spares most
+        repeats.
+        """
+        own, other = self.left.buckets, self.right.buckets
+
+        def share(band: int) -> np.ndarray:
+            return own[i, band] == other[j, band]
+
+        if self.in_cell:
+            found = share(OWN) & (~share(PREVIOUS) | (own[i, PREVIOUS] == NO_BUCKET))
+        else:
+            found = reduce(or_, map(share, range(own.shape[1])))
+        return found & (self.right.ids[j] < self.left.ids[i]) if self.search.earlier_only else found
+
+    def screen(self) -> Iterator[_Chunk]:
+        screen, k = _Screen(self.left, self.right), self.search.k
+        for rows, columns in self._chunks():
+            bounds = screen.lower_bounds(rows, columns)
+            possible = bounds <= screen.limits(rows, columns, self.search.radius)
+            # The next two tests cover the whole chunk, so they pay only while many pairs remain.
+            if k is not None and np.count_nonzero(possible) > 4 * k * len(possible):
+                # Any k candidates bound the k nearest, so a look at some of the columns will do.
+                stride = math.isqrt(possible.shape[1] // (64 * k)) + 1
+                some = slice(columns.start, columns.stop, stride)
+                reach = screen.kth_upper_bound(rows, some, self.meets(*np.ogrid[rows, some]), k)
+                possible &= bounds <= screen.limits(rows, columns, reach)
+            if np.count_nonzero(possible) > possible.size // 8:
+                possible &= self.meets(*np.ogrid[rows, columns])
+            yield rows, columns, possible
+
+    def screen_up_to(
+        self, limit: float, open_left: np.ndarray, open_right: np.ndarray
+    ) -> Iterator[_Chunk]:
+        """``screen``, less the left rows with over ``limit`` partners. Both are marked as open."""
+        for rows, columns, possible in self.screen():
+            busy = np.flatnonzero(np.count_nonzero(possible, axis=1) > limit)
+            possible[busy] &= self.meets(rows.start + busy[:, np.newaxis], np.r_[columns])
+            busy = busy[np.count_nonzero(possible[busy], axis=1) > limit]
+            open_left[rows.start + busy] = True
+            open_right[columns] |= possible[busy].any(axis=0)
+            possible[busy] = False
+            yield rows, columns, possible
+
+    @allows_overflow
+    def measure(self, pairs: np.ndarray) -> pa.RecordBatch:
+        """Of pairs sorted by left row, the candidates that double precision cannot rule out."""
+        (radius, k, _), left, right = self.search, self.left, self.right
+        rows, columns = pairs = pairs[:, self.meets(*pairs)]
+        pieces = np.array_split(
+            pairs, len(rows) * left.vectors.shape[1] // _CHUNK_VALUES + 1, axis=1
+        )
+        squares = [np.square(left.vectors[i] - right.vectors[j]).sum(axis=1) for i, j in pieces]
+        distances = np.sqrt(np.concatenate(squares))
+        errors = left.errors[rows] + right.errors[columns]
+        kept = (distances - errors < radius) | math.isinf(radius)
+        if k is not None:
+            order = np.lexsort((right.ids[columns], distances + errors, rows))
+            firsts = rows.searchsorted(rows)
+            kth = order[np.minimum(firsts + k, rows.searchsorted(rows, "right")) - 1]
+            may_be_nearest = distances - errors < distances[kth] + errors[kth]
+            may_be_nearest[order[np.arange(len(rows)) - firsts < k]] = True
+            kept &= may_be_nearest
+        found = {"left_id": left.ids[rows], "right_id": right.ids[columns], "distance": distances}
+        return pa.record_batch(found).filter(kept)
+
+    def _chunks(self) -> Iterator[tuple[slice, slice]]:
+        """Runs of left rows, each with the run of right rows that can be their candidates."""
+        left, right = self.left, self.right
+        step = _CHUNK_ROWS if self.in_cell else max(_CHUNK_VALUES // len(right), 1)
+        for start in range(0, len(left), step):
+            stop, first, end = min(start + step, len(left)), 0, len(right)
+            if self.in_cell:
+                lowest, highest = left.buckets[[start, stop - 1], OWN]
+                keys = right.buckets[:, OWN]
+                first, end = bisect_left(keys, lowest), bisect_right(keys, highest)
+                if self.search.earlier_only:
+                    end = bisect_left(
+                        right.ids, left.ids[stop - 1], bisect_left(keys, highest), end
+                    )
+            if first < end:
+                yield slice(start, stop), slice(first, end)
 
 
 class _Screen:
     """Bounds on squared distances, from ``|a|² + |b|² - 2ab`` with an allowance for its error."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray):
-        self._left, self._left_slack = self._factors(left, 1, length_at=-2)
-        self._right, self._right_slack = self._factors(right, -2, length_at=-1)
+    @allows_overflow
+    def __init__(self, left: Block, right: Block):
+        self._left, self._left_slack = self._factors(left.vectors, 1, length_at=-2)
+        self._right, self._right_slack = self._factors(right.vectors, -2, length_at=-1)
+        self._left_errors, self._right_errors = np.float32(left.errors), np.float32(right.errors)
 
     @staticmethod
     def _factors(vectors: np.ndarray, scale: int, length_at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,9 +216,8 @@ class _Screen:
         squared = np.einsum("ij,ij->i", vectors, vectors)
         slack = 2 * (vectors.shape[1] + 4) * (_FLOAT_EPS * squared + _FLOAT_TINY)
         factors = np.ones((len(vectors), vectors.shape[1] + 2), dtype=np.float32)
-        with np.errstate(over="ignore", invalid="ignore"):
-            np.multiply(vectors, scale, out=factors[:, :-2])
-            factors[:, length_at] = squared - slack
+        np.multiply(vectors, scale, out=factors[:, :-2])
+        factors[:, length_at] = squared - slack
         # A vector too long for single precision gets bounds that rule nothing out.
         too_long = squared > _FLOAT_MAX / 8
         factors[too_long, :-2], factors[too_long, length_at] = 0, -_FLOAT_MAX / 4
@@ -139,34 +226,20 @@ class _Screen:
     def lower_bounds(self, rows: slice, columns: slice) -> np.ndarray:
         return self._left[rows] @ self._right[columns].T
 
+    @allows_overflow
+    def limits(self, rows: slice, columns: slice, reach: float | np.ndarray) -> np.ndarray:
+        """The highest lower bound that a pair can have whose true distance is ``reach``."""
+        widened = np.float32(reach * (1 + 16 * _FLOAT_EPS)) + self._left_errors[rows]
+        limits = widened[:, np.newaxis] + self._right_errors[columns]
+        return np.square(limits, out=limits)
+
+    @allows_overflow
     def kth_upper_bound(
         self, rows: slice, columns: slice, candidates: np.ndarray, k: int
     ) -> np.ndarray:
-        """For each row, a squared distance within which ``k`` of its candidates are sure to lie."""
-        upper = self.lower_bounds(rows, columns) + 2 * self._right_slack[columns]
+        """For each row, a distance within which ``k`` of its candidates are sure to lie."""
+        slack = 2 * (self._left_slack[rows, np.newaxis] + self._right_slack[columns])
+        squared = np.abs(self.lower_bounds(rows, columns) + slack)
+        upper = np.sqrt(squared) + self._right_errors[columns]
         kth = np.partition(np.where(candidates, upper, np.inf), k - 1, axis=1)[:, k - 1]
-        return (kth + 2 * self._left_slack[rows])[:, np.newaxis]
-
-
-def _measure(
-    pairs: np.ndarray, left: Block, right: Block, band: int | None, radius: float, k: int | None
-) -> pa.RecordBatch:
-    """The pairs, sorted by left row, that meet here and are near enough by their exact distance."""
-    kept, distances = [], []
-    width = max(left.vectors.shape[1], left.buckets.shape[1])
-    for piece in np.array_split(pairs, pairs.shape[1] * width // _CHUNK_VALUES + 1, axis=1):
-        piece = piece[:, _meet_here(left.buckets[piece[0]], right.buckets[piece[1]], band)]
-        exact = np.sqrt(np.square(left.vectors[piece[0]] - right.vectors[piece[1]]).sum(axis=1))
-        near = (exact < radius) | np.isinf(radius)
-        kept.append(piece[:, near])
-        distances.append(exact[near])
-    rows, columns = np.hstack(kept)
-    right_ids, distance = right.ids[columns], np.concatenate(distances)
-    batch = pa.record_batch(
-        {"left_id": left.ids[rows], "right_id": right_ids, "distance": distance}
-    )
-    if k is None:
-        return batch
-    order = np.lexsort((right_ids, distance, rows))
-    place = np.arange(len(rows)) - rows.searchsorted(rows)
-    return batch.take(order[place < k])
+        return kth + self._left_errors[rows]

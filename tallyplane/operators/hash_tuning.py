@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -11,67 +12,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.functions.matrices import to_matrix
-from tallyplane.operators.blocks import Block, compare_blocks
-from tallyplane.operators.close_pairs import close_pairs
-from tallyplane.workspace import small_table
+from tallyplane.functions.hyperplanes import MAX_BAND_PLANES, Hyperplanes
+from tallyplane.functions.matrices import mix
+from tallyplane.operators.blocks import Block, cell_entries, compare_cells, compare_if_few
+from tallyplane.operators.close_pairs import Search, close_pairs
+from tallyplane.workspace import Scratch, materialize, small_table
 
-RECALL = 0.95
-_SAMPLE_ROWS = 512
-_BAND_SIZES = range(6, 41)
-_CORE_RADII = 2
-# Shuffling one vector costs about as much as screening this many pairs.
-_PAIRS_PER_SHUFFLED_VECTOR = 1200
-# Below this many rows a few unlucky pairs would show in the recall, and extra bands cost little.
-_SMALL_TABLE_ROWS = 100_000
+RECALL = 0.98
+# Parallel planes lie about this many radii apart, which tells near from far best over a wide range.
+_RADII_BETWEEN_PLANES = 7
+# Shuffling one entry costs about as much as screening this many pairs.
+_PAIRS_PER_ENTRY = 400
+# With this many counters, a sketch gives a bucket's mean size to within about 12%.
+_COUNTERS = 128
+_BAND_SIZES = np.arange(1, MAX_BAND_PLANES + 1)
 
 
 def choose_planes(
-    vectors: DataFrame, dimension: int, radius: float, recall: float = RECALL, seed: int = 0
+    vectors: DataFrame,
+    dimension: int,
+    radius: float,
+    recall: float = RECALL,
+    seed: int = 0,
+    unit_length: bool = False,
 ) -> Hyperplanes:
     """The cheapest planes that make a pair at ``radius`` a candidate with probability ``recall``.
 
-    Nearer pairs are found more surely still. A Gaussian plane separates two vectors with
-    probability ``angle / pi``, so the lengths and mutual angles of a small, repeatable sample
-    predict recall and bucket sizes for any setting. Larger tables get longer bands, which keeps
-    their buckets small.
+    Nearer pairs are found more surely still. That holds for tables of any size and any mix of
+    lengths, because the planes are Gaussian stacks with random offsets. If all vectors have
+    ``unit_length``, planes through the origin give the same guarantee with fewer bands.
+    """
+    if not 0 < radius < math.inf:
+        raise ValueError("The radius must be positive and finite")
+    stack_agreement = 1 - math.sqrt(2 / math.pi) / _RADII_BETWEEN_PLANES
+
+    def draw(n_bands: int, band_size: int) -> Hyperplanes:
+        random, bands = np.random.RandomState(seed), np.arange(n_bands * band_size) // band_size
+        normals = random.standard_normal((len(bands), dimension))
+        if unit_length:
+            return Hyperplanes(normals, bands)
+        spacing = _RADII_BETWEEN_PLANES * radius
+        return Hyperplanes(normals / spacing, bands, random.uniform(0, 2, len(bands)))
+
+    trial = vectors.select(draw(1, MAX_BAND_PLANES).buckets(F.col("vector"))[0])
+    agreement = unit_agreement(radius) if unit_length else stack_agreement
+    return draw(*choose_bands(trial, agreement, recall))
+
+
+def unit_agreement(radius: float) -> float:
+    """The chance that unit vectors so far apart lie on one side of a plane through the origin."""
+    if not 0 < radius < 2:
+        raise ValueError("A radius between vectors of length 1 must lie between 0 and 2")
+    return 1 - 2 * math.asin(radius / 2) / math.pi
+
+
+def choose_bands(trial_buckets: DataFrame, agreement: float, recall: float) -> tuple[int, int]:
+    """The cheapest number of bands and of planes per band that reach the ``recall``.
+
+    A wanted pair has the given ``agreement`` on each plane. ``trial_buckets`` holds every vector's
+    bucket in one band of the greatest size, whose first bits show how full shorter bands would be.
+    """
+    if not 0 < recall < 1:
+        raise ValueError("The recall must lie between 0 and 1")
+    n_bands = np.ceil(math.log1p(-recall) / np.log1p(-(min(agreement, 1 - 1e-9) ** _BAND_SIZES)))
+    best = np.argmin(n_bands * (_PAIRS_PER_ENTRY + _mean_bucket_sizes(trial_buckets)))
+    return int(n_bands[best]), int(_BAND_SIZES[best])
+
+
+def _mean_bucket_sizes(trial_buckets: DataFrame) -> np.ndarray:
+    """For each band size, how many distinct vectors share a vector's bucket on average.
+
+    Every bucket adds its size, with a random sign, to one of a few counters. Their squares then sum
+    to about the sum of all squared sizes (Alon, Matias and Szegedy, 1996).
     """
-    if not (0 < recall < 1 and radius > 0):
-        raise ValueError("The recall must lie between 0 and 1, and the radius above 0")
-    n_rows = vectors.count()
-    # Drawing by hash needs no sort, and gives the same rows however the table is partitioned.
-    drawn = vectors.where(F.abs(F.xxhash64("id") / 2.0**63) * n_rows <= _SAMPLE_ROWS).toArrow()
-    near, unrelated = _agreement_chances(to_matrix(drawn["vector"], dimension), radius)
-    allowed_miss = (1 - recall) * min(math.sqrt((n_rows + 1) / _SMALL_TABLE_ROWS), 1)
-
-    def bands_needed(band_size: int) -> int:
-        return math.ceil(math.log(allowed_miss) / math.log1p(-(near**band_size)))
-
-    def cost(band_size: int) -> float:
-        bucket_size = n_rows * np.mean(unrelated**band_size)
-        return bands_needed(band_size) * (_PAIRS_PER_SHUFFLED_VECTOR + bucket_size)
-
-    band_size = min(_BAND_SIZES, key=cost)
-    n_planes = bands_needed(band_size) * band_size
-    normals = np.random.RandomState(seed).standard_normal((n_planes, dimension))
-    return Hyperplanes(normals, np.arange(n_planes) // band_size, _CORE_RADII * radius)
-
-
-@np.errstate(over="ignore")
-def _agreement_chances(sample: np.ndarray, radius: float) -> tuple[float, np.ndarray]:
-    """The chances to agree on a plane: with a neighbour at the radius, and with each other."""
-    sample = np.unique(sample, axis=0)
-    lengths = np.linalg.norm(sample, axis=1)
-    outside_core = (lengths >= _CORE_RADII * radius) & np.isfinite(lengths)
-    if np.count_nonzero(outside_core) < 2:
-        return 1 - math.asin(1 / _CORE_RADII) / math.pi, np.array([0.5])
-    lengths = lengths[outside_core]
-    # The radius spans the widest angle for short vectors, so those decide.
-    widest = max(math.asin(radius / np.quantile(lengths, 0.05)), 1e-9)
-    directions = sample[outside_core] / lengths[:, np.newaxis]
-    cosines = (directions @ directions.T)[np.triu_indices(len(directions), 1)]
-    return 1 - widest / math.pi, 1 - np.arccos(cosines.clip(-1, 1)) / math.pi
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros((len(_BAND_SIZES), 2 * _COUNTERS), np.int64)
+        for batch in batches:
+            buckets = batch[0].to_numpy().view(np.uint64)
+            for row, size in zip(counters, _BAND_SIZES.tolist()):
+                slots = mix((buckets << 64 - size) + size) % len(row)
+                row += np.bincount(slots.view(np.int64), minlength=len(row))
+        signed = (counters[:, :_COUNTERS] - counters[:, _COUNTERS:]).ravel()
+        totals = np.append(signed, counters[0].sum())
+        yield pa.record_batch({"slot": np.arange(len(totals)), "n": totals})
+
+    counted = trial_buckets.distinct().mapInArrow(count, "slot long, n long")
+    totals = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slots = np.bincount(totals["slot"], totals["n"], minlength=len(_BAND_SIZES) * _COUNTERS + 1)
+    signed, n_vectors = slots[:-1].reshape(-1, _COUNTERS), slots[-1]
+    return np.square(signed).sum(axis=1) / max(n_vectors, 1)
 
 
 def plane_balance(hashed: DataFrame, signature_col: str, planes: Hyperplanes) -> DataFrame:
@@ -132,14 +162,21 @@ def recall_report(
         raise ValueError(f"Not every band has {max(bit_counts)} planes")
     schema = "n_bands int, n_bits int, n_candidates bigint, n_near bigint, n_found bigint"
 
-    def count_pairs(left: Block, right: Block, _band: int | None) -> Iterator[pa.RecordBatch]:
-        return _count_settings(left, right, planes, radius, band_counts, bit_counts)
+    def count_pairs(left: Block, right: Block, cell: int | None) -> Iterator[pa.RecordBatch]:
+        return _count_settings(left, right, cell, planes, radius, band_counts, bit_counts)
 
     one_bucket = Hyperplanes([[0.0] * planes.dimension])
+    counts = compare_if_few(probes, vectors, one_bucket, count_pairs, schema)
+    if counts is None:
+        sides = [
+            t.selectExpr("*", "array(0L) AS buckets", "1D AS length") for t in (probes, vectors)
+        ]
+        with Scratch() as scratch:
+            entries = cell_entries(*sides, math.inf, scratch)
+            counts = materialize(compare_cells(entries, count_pairs, schema))
     no_pairs = [(*setting, 0, 0, 0) for setting in product(band_counts, bit_counts)]
     return (
-        compare_blocks(probes, vectors, one_bucket, count_pairs, schema)
-        .union(small_table(vectors.sparkSession, no_pairs, schema))
+        counts.union(small_table(vectors.sparkSession, no_pairs, schema))
         .groupBy("n_bands", "n_bits")
         .agg(*[F.sum(name).alias(name) for name in ("n_candidates", "n_near", "n_found")])
         .withColumn("recall", F.try_divide("n_found", "n_near"))
@@ -149,20 +186,21 @@ def recall_report(
 def _count_settings(
     left: Block,
     right: Block,
+    cell: int | None,
     planes: Hyperplanes,
     radius: float,
     band_counts: Sequence[int],
     bit_counts: Sequence[int],
 ) -> Iterator[pa.RecordBatch]:
-    right = Block(np.arange(len(right)), right.vectors, right.buckets)
+    right = replace(right, ids=np.arange(len(right)))
     right_buckets = planes.bucket_matrix(right.vectors).T
     step = (1 << 22) // (len(right) + 1) + 1
     for start in range(0, len(left), step):
         chunk = left[start : start + step]
-        chunk = Block(np.arange(len(chunk)), chunk.vectors, chunk.buckets)
+        chunk = replace(chunk, ids=np.arange(len(chunk)))
         left_buckets = planes.bucket_matrix(chunk.vectors).T
         near = np.zeros((len(chunk), len(right)), dtype=bool)
-        for pairs in close_pairs(radius, None, chunk, right, None):
+        for pairs in close_pairs(Search(radius), chunk, right, cell):
             near[pairs["left_id"].to_numpy(), pairs["right_id"].to_numpy()] = True
 
         counts = []

@@ -2,7 +2,8 @@
 
 Searches consider *candidates*: vectors that agree on all planes of at least one band. Distances
 are Euclidean and exact, a radius is a strict bound, and ties go to the smaller id. Inputs come
-from ``usable_vectors``; results name their rows ``left_id`` and ``right_id``.
+from ``usable_vectors``, and are not hashed again if they also have their ``buckets``. Results name
+their rows ``left_id`` and ``right_id``. To search a table more than once, keep its ``VectorIndex``.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.vectors import as_array, distance, is_usable
-from tallyplane.operators.blocks import compare_blocks
-from tallyplane.operators.close_pairs import PAIR_SCHEMA, close_pairs
-from tallyplane.operators.joins import lookup
+from tallyplane.operators.blocks import compare_if_few
+from tallyplane.operators.close_pairs import PAIR_SCHEMA, Search, close_pairs
 from tallyplane.operators.ranking import top_per_group
+from tallyplane.operators.vector_index import (
+    NEAREST_FIRST,
+    VectorIndex,
+    with_themselves,
+    with_vectors,
+)
 from tallyplane.workspace import materialize
 
-_NEAREST_FIRST = ("distance", "right_id")
-
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, dimension: int) -> DataFrame:
     """The unique integer ``id`` and ``vector`` of each row with ``dimension`` finite numbers."""
@@ -32,6 +36,11 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, dimension: int
     return named.where(is_usable("vector", dimension))
 
 
+def near_pairs(vectors: DataFrame, planes: Hyperplanes, radius: float) -> DataFrame:
+    """Every candidate pair of one table within ``radius``, once, with the smaller id first."""
+    return VectorIndex.build(vectors, planes).near_pairs(radius)
+
+
 def similarity_join(
     left: DataFrame, right: DataFrame | None, planes: Hyperplanes, radius: float
 ) -> DataFrame:
@@ -40,72 +49,52 @@ def similarity_join(
     If ``right`` is None, ``left`` is joined with itself: each vector is paired with itself, and
     other pairs appear in both orders.
     """
-    return _search(left, right, planes, radius, k=None)
+    if right is None:
+        return in_both_orders(near_pairs(left, planes, radius), left)
+    pairs = _search_if_few(left, right, planes, Search(radius))
+    if pairs is None:
+        return VectorIndex.build(left, planes).join(VectorIndex.build(right, planes), radius)
+    return pairs
+
+
+def in_both_orders(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs and their mirror images, and each of the vectors paired with itself."""
+    mirrored = pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id)", "distance")
+    return with_themselves(vectors.select("id")).union(mirrored)
 
 
 def nearest_neighbors(
     left: DataFrame, right: DataFrame, planes: Hyperplanes, k: int, radius: float = math.inf
 ) -> DataFrame:
     """For each left vector, its ``k`` nearest candidates on the right, with ``neighbor_no``."""
-    pairs = _search(left, right, planes, radius, k)
-    return top_per_group(pairs, ["left_id"], _NEAREST_FIRST, k, "neighbor_no")
+    pairs = _search_if_few(left, right, planes, Search(radius, k))
+    if pairs is None:
+        keys, index = VectorIndex.build(left, planes), VectorIndex.build(right, planes)
+        return keys.nearest_in(index, k, radius)
+    return top_per_group(pairs, ["left_id"], NEAREST_FIRST, k, "neighbor_no")
 
 
 def neighbor_graph(vectors: DataFrame, planes: Hyperplanes, k: int, radius: float) -> DataFrame:
-    """For each vector, its ``k`` nearest other candidates within ``radius``, with ``neighbor_no``.
-
-    Of any group of exact copies only the ``k + 1`` smallest ids can be anyone's neighbours. The
-    rest are answered from their group and left out of the search, so copies cost linear work.
-    """
-    marked = _with_first_copies(vectors, k + 1)
-    is_surplus = F.coalesce(F.col("id") > F.get("first_copies", k), F.lit(False))
-    searched = marked.where(~is_surplus).select("id", "vector")
-    found = _search(searched, None, planes, radius, k + 1)
-    copied = marked.where(is_surplus).select(
-        F.col("id").alias("left_id"),
-        F.explode(F.slice("first_copies", 1, k)).alias("right_id"),
-        F.lit(0.0).alias("distance"),
-    )
-    pairs = found.where(F.col("left_id") != F.col("right_id")).union(copied)
-    return top_per_group(pairs, ["left_id"], _NEAREST_FIRST, k, "neighbor_no")
+    """Each vector's ``k`` nearest other candidates within ``radius``, with ``neighbor_no``."""
+    return VectorIndex.build(vectors, planes).neighbor_graph(k, radius)
 
 
-def _search(
-    left: DataFrame, right: DataFrame | None, planes: Hyperplanes, radius: float, k: int | None
-) -> DataFrame:
-    return compare_blocks(left, right, planes, partial(close_pairs, radius, k), PAIR_SCHEMA, radius)
-
-
-def _with_first_copies(vectors: DataFrame, count: int) -> DataFrame:
-    """Append ``first_copies``, the smallest ids of a vector that has more than ``count`` copies."""
-    # 128 bits of hash stand in for the vector, so that only narrow rows are shuffled.
-    fingerprint = {"hash_a": F.xxhash64("vector"), "hash_b": F.xxhash64(F.lit(1), "vector")}
-    keys = list(fingerprint)
-    hashed = vectors.withColumns(fingerprint)
-    groups = (
-        top_per_group(hashed.select(*keys, "id"), keys, ["id"], count + 1)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("id")).alias("first_copies"))
-        .where(F.size("first_copies") > count)
-    )
-    return lookup(hashed, materialize(groups), keys, "left").drop(*keys)
+def _search_if_few(
+    left: DataFrame, right: DataFrame, planes: Hyperplanes, search: Search
+) -> DataFrame | None:
+    if not search.radius > 0:
+        raise ValueError("The radius must be positive")
+    return compare_if_few(left, right, planes, partial(close_pairs, search), PAIR_SCHEMA)
 
 
 def pair_distances(pairs: DataFrame, vectors: DataFrame, dimension: int) -> DataFrame:
     """Append ``distance`` to each ``left_id`` and ``right_id``; null if either has no vector."""
-    both = _attach_to_pairs(pairs, vectors)
-    return both.select(*pairs.columns, distance("_left", "_right", dimension).alias("distance"))
+    measured = distance("left_vector", "right_vector", dimension).alias("distance")
+    return with_vectors(pairs, vectors, vectors).select(*pairs.columns, measured)
 
 
 def pair_agreements(pairs: DataFrame, vectors: DataFrame, planes: Hyperplanes) -> DataFrame:
     """Append ``agreement``, the share of planes with equal hashes; null if either has no vector."""
-    hashed = materialize(vectors.select("id", planes.buckets(F.col("vector")).alias("buckets")))
-    both = _attach_to_pairs(pairs, hashed)
-    agreement = planes.agreement(F.col("_left"), F.col("_right"))
-    return both.select(*pairs.columns, agreement.alias("agreement"))
-
-
-def _attach_to_pairs(pairs: DataFrame, by_id: DataFrame) -> DataFrame:
-    with_left = lookup(pairs, by_id.toDF("left_id", "_left"), ["left_id"], "left")
-    usage = pairs.select("right_id", F.lit(1))
-    return lookup(with_left, by_id.toDF("right_id", "_right"), ["right_id"], "left", usage)
+    hashed = materialize(vectors.select("id", planes.buckets(F.col("vector")).alias("vector")))
+    agreement = planes.agreement(F.col("left_vector"), F.col("right_vector")).alias("agreement")
+    return with_vectors(pairs, hashed, hashed).select(*pairs.columns, agreement)

@@ -73,6 +73,33 @@ def document_frequency(documents: DataFrame, text_col: str, *keys: str) -> DataF
     return held.groupBy(*keys, "token").agg(F.count("*").alias("df"))
 
 
+def sparse_unit_vectors(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and the sparse ``vector`` of weights over all tokens, scaled to length 1.
+
+    A token's index is its 64-bit hash, so no vocabulary is collected. Of documents with the same
+    token counts only the smallest id is returned, and none whose weights are all 0.
+    """
+    texts = documents.select(F.col(id_col).alias("id"), text_col)
+    n_docs = corpus_size(texts, text_col).first().n_docs
+    terms = term_frequency(texts, text_col).select("id", F.xxhash64("token").alias("index"), "tf")
+    terms = materialize(terms)
+    frequencies = materialize(terms.groupBy("index").agg(F.count("*").alias("df")))
+    weight = (F.col("tf") * smoothed_idf(F.lit(n_docs), F.col("df"))).alias("weight")
+    distinct = (
+        lookup(terms, frequencies, ["index"], usage=frequencies)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "tf", weight))).alias("terms"))
+        .groupBy("terms")
+        .agg(F.min("id").alias("id"))
+        .withColumn(
+            "length", once(F.expr("sqrt(aggregate(terms.weight, 0D, (s, w) -> s + w * w))"))
+        )
+    )
+    values = F.transform("terms.weight", lambda value: value / F.col("length")).alias("values")
+    vector = F.struct(F.col("terms.index").alias("indices"), values).alias("vector")
+    return distinct.where(F.col("length") > 0).select("id", vector)
+
+
 def inverse_document_frequency(documents: DataFrame, text_col: str) -> DataFrame:
     """``token``, ``df``, ``n_docs`` and ``idf`` for every token of the corpus."""
     return (

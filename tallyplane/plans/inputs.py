@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.operators.joins import estimated_bytes
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.operators.neighbors import usable_vectors
 from tallyplane.sources.lines import parse_quoted_csv
@@ -14,25 +13,17 @@ from tallyplane.sources.tables import load_table
 
 POINT_FEATURES = 3
 VECTOR_FEATURES = 32
-_SMALL_BYTES_PER_CORE = 8 << 20
 
 
 def load_corpus(spark: SparkSession, data_dir: str, *extra_cols: str) -> DataFrame:
     """The reviews that have a text."""
-    reviews = _on_all_cores(load_table(spark, data_dir, "reviews"))
+    reviews = load_table(spark, data_dir, "reviews")
     return reviews.where(F.col("review").isNotNull()).select("review_id", "review", *extra_cols)
 
 
 def load_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id`` and ``review`` of the raw review lines."""
-    return parse_quoted_csv(_on_all_cores(load_table(spark, data_dir, "review_lines")), ["review"])
-
-
-def _on_all_cores(texts: DataFrame) -> DataFrame:
-    """Deal out a small table, which has too few row groups to keep every core tokenizing."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(texts) < cores * _SMALL_BYTES_PER_CORE
-    return texts.repartition(cores) if is_small else texts
+    return parse_quoted_csv(load_table(spark, data_dir, "review_lines"), ["review"])
 
 
 def load_points(spark: SparkSession, data_dir: str) -> LabelledPoints:
@@ -47,6 +38,12 @@ def load_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(vectors, "vec_id", "features", VECTOR_FEATURES)
 
 
+def load_incoming_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable vectors of the second collection."""
+    vectors = load_table(spark, data_dir, "incoming_vectors")
+    return usable_vectors(vectors, "item_id", "features", VECTOR_FEATURES)
+
+
 def load_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable search keys."""
     probes = load_table(spark, data_dir, "probe_vectors")

@@ -17,6 +17,7 @@ from tallyplane.workspace import new_folder
 KEYWORDS = 5
 ESTIMATE_TOLERANCE = 0.05
 SIMILAR_RADIUS = 0.4
+EDIT_RADIUS = 0.5
 
 
 def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,9 @@ def predicted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's nearest other review within 0.4, which reveals copies and edited copies."""
     return jobs.similar_reviews(load_corpus(spark, data_dir), SIMILAR_RADIUS)
+
+
+def edited_copies(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
+    """Pairs of differing reviews within 0.5, as sparse vectors with a dimension for every token."""
+    folder = path or new_folder(spark, "sparse-vectors")
+    return jobs.edited_copies(load_corpus(spark, data_dir), EDIT_RADIUS, folder)

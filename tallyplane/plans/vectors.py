@@ -9,15 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyplane.jobs.vectors import load_index, store_index
 from tallyplane.ml import HyperplaneHasher, HyperplaneModel
 from tallyplane.operators import hash_tuning, neighbors
-from tallyplane.plans.inputs import VECTOR_FEATURES, load_planes, load_probes, load_vectors
+from tallyplane.operators.vector_index import VectorIndex
+from tallyplane.plans.inputs import (
+    VECTOR_FEATURES,
+    load_incoming_vectors,
+    load_planes,
+    load_probes,
+    load_vectors,
+)
 from tallyplane.sources.outputs import save_stage
 from tallyplane.sources.tables import load_table, store_table
 from tallyplane.workspace import new_database, new_folder
 
 NEIGHBORS = 10
 GRAPH_NEIGHBORS = 3
+INDEX_NEIGHBORS = 5
 # Vectors this close are near copies, close relatives and about one topic.
 COPY_RADIUS = 0.25
 GRAPH_RADIUS = 0.35
@@ -92,8 +101,7 @@ def probe_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def banded_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of vectors within 0.25 that agrees on a whole band of the banded planes, once."""
     planes = load_planes(spark, data_dir, "banded")
-    pairs = neighbors.similarity_join(load_vectors(spark, data_dir), None, planes, COPY_RADIUS)
-    return pairs.where(F.col("left_id") < F.col("right_id"))
+    return neighbors.near_pairs(load_vectors(spark, data_dir), planes, COPY_RADIUS)
 
 
 def labelled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +131,17 @@ def neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.withColumnsRenamed({"left_id": "vec_id", "right_id": "neighbor_id"})
 
 
+def indexed_neighbors(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
+    """The five nearest candidates of each incoming vector, from a stored index of the vectors."""
+    model = HyperplaneModel.from_planes(load_planes(spark, data_dir, "banded"))
+    folder = path or new_folder(spark, "index")
+    store_index(load_vectors(spark, data_dir), model, folder)
+    index = load_index(spark, folder)
+    keys = VectorIndex.build(load_incoming_vectors(spark, data_dir), index.planes)
+    nearest = keys.nearest_in(index, INDEX_NEIGHBORS)
+    return nearest.withColumnsRenamed({"left_id": "item_id", "right_id": "vec_id"})
+
+
 def bucket_report(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """Each band's skew and join cost, read from a stored index of the banded planes' buckets."""
     planes = load_planes(spark, data_dir, "banded")

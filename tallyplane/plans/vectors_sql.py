@@ -131,3 +131,42 @@ RECALL_REPORT = f"""
     FROM (FROM unnest([1, 2, 4, 8]) AS bands(n_bands), unnest([1, 2, 4, 8, 16]) AS bits(n_bits))
     LEFT JOIN pairs USING (n_bits) GROUP BY n_bands, n_bits
 """
+
+# Each incoming vector with its banded candidates in both collections, itself included.
+_INCOMING_CANDIDATES = f"""
+    WITH both_tables AS MATERIALIZED (
+        SELECT 'stored' AS source, vec_id AS id, features FROM feature_vectors WHERE {_USABLE}
+        UNION ALL
+        SELECT 'arrived', item_id, features FROM incoming_vectors WHERE {_USABLE}
+    ),
+    buckets AS (
+        SELECT source, id, band,
+               list(list_dot_product(features, normal) > 0 ORDER BY plane_id) AS bucket
+        FROM both_tables, hyperplanes WHERE plane_set = 'banded' GROUP BY ALL
+    ),
+    collisions AS (
+        SELECT DISTINCT a.id AS item_id, b.source, b.id AS match_id
+        FROM buckets AS a JOIN buckets AS b USING (band, bucket) WHERE a.source = 'arrived'
+    )
+    SELECT collisions.*, list_distance(a.features, b.features) AS distance
+    FROM collisions
+    JOIN both_tables AS a ON a.source = 'arrived' AND a.id = item_id
+    JOIN both_tables AS b ON b.source = collisions.source AND b.id = match_id
+"""
+
+INDEXED_NEIGHBORS = f"""
+    SELECT item_id, match_id AS vec_id, distance,
+           (row_number() OVER (PARTITION BY item_id ORDER BY distance, match_id))::INTEGER
+               AS neighbor_no
+    FROM ({_INCOMING_CANDIDATES}) WHERE source = 'stored' QUALIFY neighbor_no <= 5
+"""
+
+ARRIVAL_LINKS = f"""
+    WITH nearest AS (
+        FROM ({_INCOMING_CANDIDATES})
+        WHERE distance < 0.25 AND (source = 'stored' OR match_id < item_id)
+        QUALIFY rank() OVER (PARTITION BY item_id ORDER BY distance, source DESC, match_id) = 1
+    )
+    SELECT item_id, source, match_id, distance
+    FROM incoming_vectors LEFT JOIN nearest USING (item_id) WHERE {_USABLE}
+"""

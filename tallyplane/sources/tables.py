@@ -25,6 +25,7 @@ SCHEMAS = {
     "reviews": "review_id bigint, review string, rating string, posted_at timestamp_ltz",
     "labelled_points": "point_id bigint, x array<double>, y double, observed_at timestamp_ltz",
     "feature_vectors": "vec_id bigint, features array<double>, y double",
+    "incoming_vectors": "item_id bigint, features array<double>",
     "vector_pairs": "left_id bigint, right_id bigint",
     "probe_vectors": "probe_id bigint, features array<double>",
     "hyperplanes": "plane_id bigint, plane_set string, band int, normal array<double>",

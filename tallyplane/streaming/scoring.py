@@ -5,6 +5,8 @@ Functions that return a writer leave it to the caller to choose a trigger and ca
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +15,11 @@ from tallyplane.functions.dates import utc_date
 from tallyplane.functions.fields import is_finite
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.ml import LinearModel
-from tallyplane.operators.neighbors import nearest_neighbors
+from tallyplane.operators.blocks import FewVectors
+from tallyplane.operators.close_pairs import PAIR_SCHEMA, Search, close_pairs
+from tallyplane.operators.vector_index import VectorIndex
 from tallyplane.sources.outputs import write_result
+from tallyplane.workspace import releasing_steps
 
 MATCH_SCHEMA = "vec_id bigint, probe_id bigint, distance double"
 
@@ -43,11 +48,18 @@ def match_vectors(
     """Append, for each arriving vector, its nearest candidate among the probes within ``radius``.
 
     Both inputs come from ``usable_vectors``. Each batch owns one partition of the table, so a batch
-    that is replayed after a stop replaces its own rows.
+    that is replayed after a stop replaces its own rows. The probes are hashed once, and if they are
+    few, no batch is shuffled.
     """
+    few = FewVectors.of(probes, planes, is_left=False)
+    index = VectorIndex.build(probes, planes) if few is None else None
 
+    @releasing_steps()
     def append_matches(batch: DataFrame, batch_no: int) -> None:
-        nearest = nearest_neighbors(batch, probes, planes, 1, radius)
+        if few is None:
+            nearest = VectorIndex.build(batch, planes).nearest_in(index, 1, radius)
+        else:
+            nearest = few.compare_with(batch, partial(close_pairs, Search(radius, 1)), PAIR_SCHEMA)
         matches = nearest.selectExpr("left_id AS vec_id", "right_id AS probe_id", "distance")
         write_result(matches, f"{table_path}/batch_no={batch_no}")
 

@@ -151,6 +151,7 @@ ODD_ROWS = {
     "reviews": _with_ids(REVIEWS),
     "labelled_points": _with_ids(POINTS),
     "feature_vectors": _with_ids(VECTORS),
+    "incoming_vectors": _with_ids([row[:1] for row in reversed(VECTORS)] + [([0.25] * 32,)] * 9),
     "vector_pairs": PAIRS,
 }
 

@@ -9,8 +9,9 @@ from pyspark.ml.linalg import Vectors
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.ml import HyperplaneHasher, HyperplaneModel
 from tallyplane.operators.neighbors import pair_agreements, pair_distances, usable_vectors
+from tallyplane.sources.outputs import write_result
 from tallyplane.workspace import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 # Four fixed planes, and vectors with their signatures under them, worked out by hand.
 PLANES = Hyperplanes([[1, 1, -1, -1], [-1, 1, -1, 1], [1, -1, 1, -1], [-1, -1, 1, -1]])
@@ -111,3 +112,28 @@ def test_similarity_join_is_strict_and_returns_whole_rows(rows):
     assert_same_rows(joined.select("datasetA.id", "datasetB.id"), pairs)
     one_sided = model.approxSimilarityJoin(rows.where("id = 3"), rows, 5.01)
     assert_same_rows(one_sided.select("datasetB.id"), [(1,), (2,), (3,)])
+
+
+def test_searches_use_stored_hashes(rows, tmp_path, monkeypatch):
+    model = HyperplaneModel.from_planes(PLANES)
+    unhashed = model.approxSimilarityJoin(rows, rows, 5)
+    expected = unhashed.select("datasetA.id", "datasetB.id").collect()
+    hashed = write_result(model.transform(rows), f"{tmp_path}/hashed")
+    found = model.approxNearestNeighbors(hashed, [1, 2, 3, 4], 10)
+    assert [row.id for row in found.collect()] == [3, 1, 2, 4] and "Python" not in plan_of(found)
+    monkeypatch.setattr(Hyperplanes, "sides", None)
+    for other in (hashed, hashed.select("*")):
+        joined = model.approxSimilarityJoin(hashed, other, 5)
+        assert_same_rows(joined.select("datasetA.id", "datasetB.id"), expected)
+
+
+def test_a_model_keeps_every_setting_of_its_planes(rows, tmp_path):
+    stacks = Hyperplanes([[1, 0, 0, 0], [0, 0.5, 0, 0]], [0, 0], offsets=[0.25, 1.75])
+    assert stacks.sides(np.outer([-0.5, 0, 0.7, 0.8, 2, 3], [1, 1, 0, 0])).T.tolist() == [
+        [False, True, True, False, True, False],
+        [False, False, True, True, True, False],
+    ]
+    HyperplaneModel.from_planes(stacks).save(f"{tmp_path}/model")
+    loaded = HyperplaneModel.load(f"{tmp_path}/model")
+    assert (loaded.getNumHashTables(), loaded.getBitsPerTable()) == (1, 2)
+    assert loaded.getPlanes().offsets.tolist() == [0.25, 1.75]

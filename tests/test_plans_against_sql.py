@@ -80,6 +80,7 @@ QUERIES = {
     vectors.labelled_matches: vectors_sql.LABELLED_MATCHES,
     vectors.bucket_report: vectors_sql.BUCKET_REPORT,
     vectors.recall_report: vectors_sql.RECALL_REPORT,
+    vectors.indexed_neighbors: vectors_sql.INDEXED_NEIGHBORS,
 }
 
 

@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyplane import files
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.ml import LinearModel
+from tallyplane.jobs.vectors import store_index
+from tallyplane.ml import HyperplaneModel, LinearModel
+from tallyplane.operators import blocks
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.sources.versioned import VersionedTable
-from tallyplane.streaming import running, scoring
+from tallyplane.streaming import linking, running, scoring
 from tallyplane.workspace import small_table
 from tests.helpers import assert_same_rows
 from tests.odd_tables import listing
@@ -96,7 +98,7 @@ def test_the_stored_fit_covers_all_points_so_far(spark, tmp_path):
     feed.replay_last_batch()
     design = np.column_stack([values[:, :2], np.ones(40)])
     weights, (squared_error,), *_ = np.linalg.lstsq(design, values[:, 2])
-    assert_same_rows(feed.table().drop("factor"), [(40, weights.tolist(), squared_error / 40)])
+    assert_same_rows(feed.table().drop("factors"), [(40, weights.tolist(), squared_error / 40)])
 
 
 def test_points_are_scored_once_and_judged_on_their_own_day(spark, tmp_path):
@@ -114,7 +116,9 @@ def test_points_are_scored_once_and_judged_on_their_own_day(spark, tmp_path):
     assert_same_rows(errors, expected)
 
 
-def test_vectors_are_matched_once_to_their_nearest_candidate(spark, tmp_path):
+@pytest.mark.parametrize("max_rows", [blocks.BROADCAST_ROWS, 2], ids=["few probes", "many probes"])
+def test_vectors_are_matched_once_to_the_nearest_candidate(spark, tmp_path, monkeypatch, max_rows):
+    monkeypatch.setattr(blocks, "BROADCAST_ROWS", max_rows)
     schema = "id bigint, vector array<double>"
     probes = small_table(spark, [(8, [1, 0]), (7, [1, 0]), (9, [-1.5, 0])], schema)
 
@@ -126,3 +130,25 @@ def test_vectors_are_matched_once_to_their_nearest_candidate(spark, tmp_path):
     feed.deliver((3, [0, 0]))
     feed.replay_last_batch()
     assert_same_rows(scoring.read_matches(spark, feed.table_path), [(1, 7, 1), (3, 9, 1.5)])
+
+
+def test_arrivals_are_linked_to_their_nearest_predecessor_and_indexed(spark, tmp_path):
+    schema, index_path = "id bigint, vector array<double>", f"{tmp_path}/index"
+    model = HyperplaneModel.from_planes(Hyperplanes([[1, 0]]))
+    store_index(small_table(spark, [(90, [1, 0]), (80, [1, 0])], schema), model, index_path)
+
+    def job(stream, table_path):
+        return linking.link_arrivals(stream, index_path, 3, table_path)
+
+    feed = Feed(spark, tmp_path, schema, job)
+    feed.deliver((1, [5, 0]), (2, [5, 0]), (3, [5, 1]), (4, [1, 0]))
+    indexed = set(tmp_path.glob("index/**/*.parquet"))
+    feed.deliver((5, [3, 0]), (6, [5, 1.5]), (7, [-1, 0]), (8, [5, 0]))
+    feed.replay_last_batch()
+    expected = [
+        *[(1, None, None, None), (2, "arrived", 1, 0), (3, "arrived", 1, 1), (4, "stored", 80, 0)],
+        *[(5, "stored", 80, 2), (6, "arrived", 3, 0.5), (7, None, None, None)],
+        (8, "arrived", 1, 0),
+    ]
+    assert_same_rows(linking.read_links(spark, feed.table_path), expected)
+    assert indexed < set(tmp_path.glob("index/**/*.parquet"))

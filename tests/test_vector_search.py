@@ -8,24 +8,36 @@ import pyarrow as pa
 import pytest
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.operators import blocks, close_pairs, hash_tuning, neighbors
+from tallyplane.functions.matrices import to_lists
+from tallyplane.jobs.vectors import load_index, load_model, store_index
+from tallyplane.ml import HyperplaneModel
+from tallyplane.operators import blocks, close_pairs, hash_tuning, joins, neighbors, vector_index
+from tallyplane.operators.close_pairs import Search
+from tallyplane.operators.vector_index import VectorIndex
 from tallyplane.plans import vectors as plans
 from tallyplane.plans import vectors_sql
-from tallyplane.workspace import small_table
+from tallyplane.workspace import Scratch, materialize, small_table
 from tests.helpers import (
     all_finite,
     assert_matches_sql,
     assert_same_rows,
     distance_matrix,
+    plan_of,
     read_rows,
 )
 
 PLANES = Hyperplanes.draw(dimension=6, n_bands=3, band_size=3, seed=5)
-BLOCK_SIZES = "left bigint, right bigint"
 
 
 def table_of(spark, matrix):
-    return small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
+    return spark.createDataFrame(
+        pa.table({"id": np.arange(len(matrix)), "vector": to_lists(matrix)})
+    )
+
+
+def directions(random, count, dimension):
+    matrix = random.randn(count, dimension)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def lumpy_vectors(seed, count):
@@ -63,6 +75,7 @@ def layout(request, monkeypatch):
     if request.param == "tiles":
         monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
         monkeypatch.setattr(close_pairs, "_LARGE_PART_PAIRS", 10)
+        monkeypatch.setattr(close_pairs, "SHORTLIST_PARTNERS", 2)
 
 
 @pytest.mark.usefixtures("layout")
@@ -87,8 +100,21 @@ class TestEveryLayout:
         assert_matches_sql(plans.recall_report(spark, odd_dir), odd_dir, vectors_sql.RECALL_REPORT)
 
 
-def block_sizes(left, right, _band):
-    yield pa.record_batch({"left": [len(left)], "right": [len(right)]})
+def block_sizes(table, planes, radius):
+    """For each cell of a self-join, the sizes of its two blocks and its pairs in one bucket."""
+
+    def measure(left, right, _cell):
+        keys = left.buckets[:, blocks.OWN], right.buckets[:, blocks.OWN]
+        pairs = np.count_nonzero(np.equal.outer(*keys))
+        yield pa.record_batch({"left": [len(left)], "right": [len(right)], "pairs": [pairs]})
+
+    with Scratch() as scratch:
+        entries = blocks.cell_entries(
+            VectorIndex.build(table, planes).distinct(), None, radius, scratch
+        )
+        assert not {"vector", "buckets"} & set(entries.columns)
+        sizes = blocks.compare_cells(entries, measure, "left bigint, right bigint, pairs bigint")
+        return np.array(sizes.collect())
 
 
 def test_scaled_copies_are_kept_apart_by_length_and_lose_no_pair(spark, monkeypatch):
@@ -96,16 +122,46 @@ def test_scaled_copies_are_kept_apart_by_length_and_lose_no_pair(spark, monkeypa
     matrix = np.outer(np.arange(600) / 4, [0, 0, 3, 0, 4, 0])
     table, expected = table_of(spark, matrix), candidate_pairs(matrix, matrix, 2.51)
     assert_same_rows(neighbors.similarity_join(table, None, PLANES, 2.51), expected)
-    sizes = blocks.compare_blocks(table, None, PLANES, block_sizes, BLOCK_SIZES, 2.51).collect()
-    assert max(map(max, sizes)) < 150
+    assert block_sizes(table, PLANES, 2.51)[:, :2].max() < 150
 
 
 def test_a_hot_bucket_is_cut_into_bounded_blocks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
-    copies, one_plane = table_of(spark, np.ones((1000, 2))), Hyperplanes([[1, 1]])
-    sizes = blocks.compare_blocks(copies, None, one_plane, block_sizes, BLOCK_SIZES).collect()
-    assert max(map(max, sizes)) < 150
-    assert sum(left * right for left, right in sizes) == 1000 * 1000
+    near_copies = table_of(spark, 1 + np.random.RandomState(0).rand(1000, 2) / 1000)
+    sizes = block_sizes(near_copies, Hyperplanes([[1, 1]]), np.inf)
+    assert sizes[:, :2].max() < 150
+    assert sizes[:, 2].sum() == 1000 * 1000
+
+
+def test_a_cluster_tighter_than_the_sketches_lists_few_pairs(spark):
+    matrix = 1 + np.random.RandomState(1).rand(1500, 6) / 1000
+    index = VectorIndex.build(table_of(spark, matrix), PLANES)
+    listed = vector_index.candidate_pairs(index.distinct(), None, Search(1, 3))
+    assert listed.count() < 10 * len(matrix)
+    others = [pair for pair in candidate_pairs(matrix, matrix, 6e-4) if pair[0] != pair[1]]
+    assert_same_rows(index.neighbor_graph(2, 6e-4), nearest(others, 2))
+
+
+def test_a_stored_index_is_searched_without_being_hashed_again(spark, tmp_path, monkeypatch):
+    keys, stored = lumpy_vectors(5, 20), lumpy_vectors(6, 3000)
+    store_index(table_of(spark, stored), HyperplaneModel.from_planes(PLANES), str(tmp_path))
+    hashed_keys = VectorIndex.build(table_of(spark, keys), PLANES)
+    monkeypatch.setattr(Hyperplanes, "sides", None)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    assert load_model(str(tmp_path)).getNumHashTables() == 3
+    found = hashed_keys.nearest_in(load_index(spark, str(tmp_path)), 5)
+    assert_same_rows(found, nearest(candidate_pairs(keys, stored, np.inf), 5))
+
+
+def test_equal_vectors_that_are_tiny_on_disk_are_not_broadcast(spark):
+    vectors = materialize(
+        spark.range(1_500_000).selectExpr("id", "array_repeat(0.5D, 32) AS vector")
+    )
+    assert joins.estimated_bytes(vectors) < joins.BROADCAST_BYTES
+    pairs = small_table(spark, [(1, 1_499_999), (1, -1)], "left_id bigint, right_id bigint")
+    scored = neighbors.pair_distances(pairs, vectors, 32)
+    assert_same_rows(scored, [(1, 1_499_999, 0), (1, -1, None)])
+    assert "Broadcast" not in plan_of(scored)
 
 
 def test_screening_loses_no_pair_far_from_the_origin(spark):
@@ -136,6 +192,26 @@ def test_chosen_planes_find_pairs_at_the_radius_at_any_length(spark, length):
     assert pairs.where("right_id = left_id + 500").count() >= 0.95 * 500
 
 
+@pytest.mark.parametrize(("n_others", "length"), [(19_500, 10), (110_000, 3)])
+def test_a_few_short_pairs_among_many_long_vectors_are_found(spark, n_others, length):
+    random = np.random.RandomState(7)
+    starts = directions(random, 250, 32)
+    ends = starts + 0.22 * directions(random, 250, 32)
+    table = materialize(
+        table_of(spark, np.vstack([starts, ends, length * directions(random, n_others, 32)]))
+    )
+    pairs = neighbors.near_pairs(table, hash_tuning.choose_planes(table, 32, 0.25), 0.25)
+    assert pairs.count() >= 0.97 * 250
+    graph = neighbors.neighbor_graph(table, hash_tuning.choose_planes(table, 32, 0.35), 3, 0.35)
+    assert graph.count() >= 0.97 * 500
+
+
+def test_short_vectors_share_no_common_bucket(spark):
+    table = materialize(table_of(spark, 0.65 * directions(np.random.RandomState(8), 40_000, 32)))
+    sizes = block_sizes(table, hash_tuning.choose_planes(table, 32, 0.35), 0.35)
+    assert sizes[:, 2].sum() < 0.35 * 40_000**2
+
+
 def stored_vectors(data_dir):
     rows = read_rows(data_dir, "feature_vectors")
     rows = [row for row in rows if all_finite(row["features"], 32)]
