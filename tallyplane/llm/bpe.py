@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, as recursive DuckDB queries in each Spark task.
 
-A word starts as one row per byte. Each step joins neighbouring rows to the merge table and contracts
-the word's leftmost pair of lowest rank; a word with no such pair is finished. All words that are new
-to a task take their steps together. Nothing is shuffled.
+A word starts as one row per byte. Each step joins neighbouring rows to the merge table and
+contracts the word's leftmost pair of lowest rank; a word with no such pair is finished. All words
+that are new to a task take their steps together. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -209,7 +209,7 @@ class _Codec:
 
 
 def _contract_long(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one word, in O(n log n). Tokens are kept as ``ends[start]`` and ``starts[end]``."""
+    """The ids of one word, in O(n log n). Tokens are ``ends[start]`` and ``starts[end]``."""
     ends = {start: start + 1 for start in range(len(word))}
     starts = {end: start for start, end in ends.items()}
     pairs: list[tuple[int, int, int, int]] = []

@@ -12,9 +12,10 @@ from tallyplane.workspace import Scratch
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """From two columns of ids, each ``id`` with the smallest that it reaches, as ``component``.
 
-    The smallest ids themselves are left out. In each step, an id's parent is its smallest neighbour;
-    the id moves on to its grandparent and hands its other links to the parents (Liu and Tarjan, 2019).
-    Links never grow in number, and the steps grow with the logarithm of a component's size.
+    The smallest ids themselves are left out. In each step, an id's parent is its smallest
+    neighbour; the id moves on to its grandparent and hands its other links to the parents (Liu and
+    Tarjan, 2019). Links never grow in number, and the steps grow with the logarithm of a
+    component's size.
     """
     edges = scratch.store(_edges(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True)))
     while edges.where("moved").count():

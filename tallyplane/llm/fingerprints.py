@@ -1,9 +1,9 @@
 """Span comparison and document fingerprints from prefix polynomial hashes (Karp and Rabin, 1987).
 
 One pass gives the hash of every prefix of a text, modulo two primes. The hash of any span follows
-from two entries, so spans are compared in constant time and a common extension is measured by binary
-search. Two different spans pass as equal about once in 2^62 comparisons. The bases are fixed so that
-stored fingerprints stay comparable; the hashes are no defence against crafted collisions.
+from two entries, so spans are compared in constant time and a common extension is measured by
+binary search. Two different spans pass as equal about once in 2^62 comparisons. The bases are fixed
+so that stored fingerprints stay comparable; the hashes are no defence against crafted collisions.
 
 Positions and lengths count code points from 0. A null text counts as empty. Texts are hashed whole.
 """
@@ -29,7 +29,11 @@ _MARK_DIGITS = 8
 def fingerprint_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each row's id, ``n_chars`` and ``fingerprint``, whatever its id. Other columns are ignored."""
+    """Each row's id, ``n_chars`` and ``fingerprint``.
+
+    Rows are treated one by one, even if their ids are null or repeated. Other columns are ignored,
+    and an empty table gives no rows.
+    """
     n_chars = F.coalesce(F.length(text_col), F.lit(0)).cast("long")
     return docs.select(id_col, n_chars.alias("n_chars"), fingerprint(text_col).alias("fingerprint"))
 

@@ -26,15 +26,15 @@ _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_NAMES = frozenset("article articlebody main".split())
 # Names that start so describe a layout, as in "has-sidebar", and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "no-", "with-")
 
-# A comment or declaration, an element whose contents are not markup, or a tag. Each alternative also
-# ends at the end of the page, so a match never backtracks.
+# A comment or declaration, an element whose contents are not markup, or a tag. Each alternative
+# also ends at the end of the page, so a match never backtracks.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
         | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1\b[^>]*>?|\Z)
@@ -133,7 +133,7 @@ class _Reader:
         self._parts, self._chars, self._link_chars = [], 0, 0
 
     def _is_innermost(self, tag: str) -> bool:
-        """Whether the tag is open with no list or table inside it. Links and paragraphs never nest."""
+        """Whether a new tag of this name is a sibling. Links and paragraphs never nest."""
         return self._open[-1].tag == tag or (tag in ("a", "p") and self._open_tags[tag] > 0)
 
 

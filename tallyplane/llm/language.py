@@ -1,9 +1,9 @@
 """Language identification by unigram models whose segmentation is summed out.
 
-Each language is a probability distribution over the pieces of one fixed vocabulary. The likelihood of
-a text is the sum, over all ways to cut it into pieces, of the product of their probabilities. Pieces
-do not reach across words, so that sum is a product over the words, and each distinct word is worked
-out once. A word is a lower-cased run of letters, led by a space.
+Each language is a probability distribution over the pieces of one fixed vocabulary. The likelihood
+of a text is the sum, over all ways to cut it into pieces, of the product of their probabilities.
+Pieces do not reach across words, so that sum is a product over the words, and each distinct word is
+worked out once. A word is a lower-cased run of letters, led by a space.
 
 Training counts the words of all labelled texts in one pass, and then runs expectation maximisation
 over the table of counts (Kudo, 2018). Only piece counts, at most one per language and piece, are
@@ -77,11 +77,11 @@ class LanguageModel:
         return cls(trie, learned, sizes / sizes.sum(), _log_probs(counts[:, seen]))
 
     def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Each row's id, its likeliest language ``lang_pred``, and that one's probability ``score``.
+        """Each row's id, its likeliest language ``lang_pred``, and its probability ``score``.
 
-        A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-        learned. Ties go to the language that sorts first. Texts are scored whole and rows one by one,
-        whatever their ids. No other column is read.
+        A text that is null or has no letter gets ``und`` and 0, as does every text if no language
+        was learned. Ties go to the language that sorts first. Texts are scored whole and rows one
+        by one, whatever their ids. No other column is read.
         """
         scored = docs.select(id_col, self.identify(text_col)).toDF("id", "guess")
         return scored.select(F.col("id").alias(id_col), "guess.*")
@@ -196,7 +196,9 @@ class _Scorer:
         if len(self._priors):
             words = _letter_words(texts)
             columns = self._word_likelihoods(words.vocabulary).T
-            sums = [np.bincount(words.owners, column[words.codes], len(texts)) for column in columns]
+            sums = [
+                np.bincount(words.owners, column[words.codes], len(texts)) for column in columns
+            ]
             lettered = np.bincount(words.owners, minlength=len(texts)) > 0
             joint = np.transpose(sums)[lettered] + np.log(self._priors)
             best[lettered] = joint.argmax(axis=1)

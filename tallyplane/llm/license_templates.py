@@ -42,9 +42,9 @@ _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work
 
 # The standard headers and operative paragraphs of the licences.
 _GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {kind}General Public License as published by the Free Software Foundation, either version "
-    "{version} of the License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {kind}General Public License as published by the Free Software Foundation, either "
+    "version {version} of the License, or (at your option) any later version."
 )
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -61,8 +61,8 @@ _ISC_GRANT = (
     "notice appear in all copies."
 )
 _BSD_GRANT = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met:"
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:"
 )
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -74,8 +74,8 @@ _APACHE_HEADER = (
     "except in compliance with the License."
 )
 _MPL_HEADER = (
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
-    "of the MPL was not distributed with this file, You can obtain one at "
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+    "copy of the MPL was not distributed with this file, You can obtain one at "
     "https://mozilla.org/MPL/2.0/."
 )
 

@@ -43,9 +43,9 @@ def scan_licenses(
 
     Text is compared as lower-case runs of ASCII letters and digits, so case, punctuation, wrapping
     and comment marks do not matter. A segment counts for its best template only, if that reaches
-    ``min_dice``. Ties go to the licence whose name sorts first. A text without a match, such as a null
-    or empty one, gets two nulls and an empty list. Texts are scanned whole and rows one by one,
-    whatever their ids. Other columns are ignored.
+    ``min_dice``. Ties go to the licence whose name sorts first. A text without a match, such as a
+    null or empty one, gets two nulls and an empty list. Texts are scanned whole and rows one by
+    one, whatever their ids. Other columns are ignored.
     """
     found = docs.select(id_col, license_matches(F.col(text_col), templates, min_dice))
     return found.toDF("id", "matches").select(
@@ -77,14 +77,18 @@ def license_matches(text: Column, templates: Iterable[tuple[str, str]], min_dice
 
         def scored(template: Column) -> Column:
             shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return F.struct(template["license"].alias("license"), dice(template, shared).alias("dice"))
+            return F.struct(
+                template["license"].alias("license"), dice(template, shared).alias("dice")
+            )
 
         scores = F.transform(F.filter(table, within_size_bounds), scored)
         return F.get(_best_first(F.filter(scores, lambda match: match["dice"] >= min_dice)), 0)
 
     segments = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _SEGMENT_ENDS)))
     candidates = F.filter(F.transform(segments, _words), has_anchor)
-    matches = _best_first(F.array_compact(F.transform(F.transform(candidates, _bigrams), best_match)))
+    matches = _best_first(
+        F.array_compact(F.transform(F.transform(candidates, _bigrams), best_match))
+    )
     return F.when(has_anchor(_words(text)), matches).otherwise(F.array().cast(_MATCH_LIST))
 
 

@@ -1,7 +1,7 @@
 """Packing of tokenized documents into training sequences, by best-two-fit.
 
-Only documents longer than a sequence are cut. Their pieces are dealt into pools of bounded size, and
-each pool is packed on its own: a sequence is filled greedily, largest piece first, and then its
+Only documents longer than a sequence are cut. Their pieces are dealt into pools of bounded size,
+and each pool is packed on its own: a sequence is filled greedily, largest piece first, and then its
 smallest piece is traded for two unpacked ones if those fill it more tightly (Friesen and Langston,
 1991). Pools cost at most one partly filled sequence each, out of thousands.
 """
@@ -50,8 +50,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``ids`` (binary, little-endian 32-bit). Only a document's first piece can be
-    shorter than the capacity. The tokenizer is a ``tokenizers`` JSON file; it adds no special tokens,
-    and their strings are ordinary text.
+    shorter than the capacity. The tokenizer is a ``tokenizers`` JSON file; it adds no special
+    tokens, and their strings are ordinary text.
 
     A null or empty text gives one piece that holds ``end_id``. Every row is cut, even if its id is
     null or repeated. Other columns are ignored, and an empty table gives no pieces.
@@ -135,10 +135,10 @@ def pack(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces need ``doc_id``, ``piece`` and ``length``. Other columns travel with them, so drop the ids
-    first if only the plan is wanted; columns named like the two new ones are replaced. Repeated rows
-    are packed as separate pieces, and pieces of equal length are taken in order of their ids. A
-    length that is null, below 1 or above the capacity fails the job.
+    Pieces need ``doc_id``, ``piece`` and ``length``. Other columns travel with them, so drop the
+    ids first if only the plan is wanted; columns named like the two new ones are replaced. Repeated
+    rows are packed as separate pieces, and pieces of equal length are taken in order of their ids.
+    A length that is null, below 1 or above the capacity fails the job.
     """
     stored = materialize(pieces.drop(*_PLACEMENT))
     n_pools = stored.count() // pool_pieces + 1
@@ -222,8 +222,8 @@ class _Stock:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces that kept their ids.
 
-    Returns ``sequence_id``, ``ids`` (binary, as in the pieces), and the ``doc_ids`` and ``lengths`` of
-    its pieces in order, from which a trainer builds its attention mask.
+    Returns ``sequence_id``, ``ids`` (binary, as in the pieces), and the ``doc_ids`` and ``lengths``
+    of its pieces in order, from which a trainer builds its attention mask.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (

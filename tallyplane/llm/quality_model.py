@@ -1,9 +1,9 @@
 """A quality classifier that also weighs where a document comes from, by empirical Bayes.
 
 A logistic regression judges each text. Its probabilities are then summed per path and per host, and
-the spread between them shows how far hosts and paths really differ. That sets how strongly a path is
-shrunk toward its host, and a host toward the whole corpus. A document's prior is its path's rate,
-estimated without the document itself, and its own text supplies the likelihood ratio.
+the spread between them shows how far hosts and paths really differ. That sets how strongly a path
+is shrunk toward its host, and a host toward the whole corpus. A document's prior is its path's
+rate, estimated without the document itself, and its own text supplies the likelihood ratio.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ class TextClassifier(NamedTuple):
     ) -> TextClassifier:
         """Learn from at most ``max_rows`` labelled documents, chosen by the hash of their id.
 
-        A label is 1 for good and 0 for bad. Null labels and ids are skipped, the labels of one id are
-        averaged, and an id with several texts contributes one. Without examples, every text gets even
-        odds.
+        A label is 1 for good and 0 for bad. Null labels and ids are skipped, the labels of one id
+        are averaged, and an id with several texts contributes one. Without examples, every text
+        gets even odds.
         """
         sample = (
             labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
@@ -108,7 +108,8 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> TextClassifier:
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights + prior
-        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + _RIDGE * weights @ weights / 2
+        misfit = np.logaddexp(0, log_odds) - labels * log_odds
+        return misfit.sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(N_FEATURES + 1)
     for _ in range(_MAX_NEWTON_STEPS):
@@ -133,12 +134,12 @@ def score_documents(
     text_col: str = "text",
     min_score: float = 0.5,
 ) -> DataFrame:
-    """Each row's id, ``text_score``, ``host_rate``, ``path_rate``, combined ``score``, and ``kept``.
+    """Each row's id, ``text_score``, ``host_rate``, ``path_rate``, overall ``score`` and ``kept``.
 
-    All four numbers are probabilities of being good, and a score of exactly ``min_score`` is kept. A
-    null text counts as empty, and a null host or path is a group like any other. Every row gives one
-    row and counts toward its site, whatever its id. Texts are read whole, other columns are ignored,
-    and an empty table gives no rows.
+    All four numbers are probabilities of being good, and a score of exactly ``min_score`` is kept.
+    A null text counts as empty, and a null host or path is a group like any other. Every row gives
+    one row and counts toward its site, whatever its id. Texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     judged = docs.select(id_col, host, path, classifier.log_odds(text_col))
     pooled = pool_evidence(judged.toDF("id", "host", "path", "log_odds"), classifier.prior_log_odds)
@@ -218,9 +219,10 @@ def estimate_priors(paths: DataFrame) -> Priors:
 
 
 def _path_priors(paths: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each path's sums, its host's posterior rate, and the prior that the host's other paths give."""
+    """Each path's sums, its host's posterior rate, and its prior from the host's other paths."""
     rate, host_strength, path_strength = estimate_priors(paths)
-    # However many documents a path has, it tells no more about its host than the path prior is worth.
+    # However many documents a path has, it tells no more about its host than the path prior is
+    # worth.
     discount = path_strength / (F.col("n") + path_strength)
     weight, good = F.col("n") * discount, F.col("total") * discount
     hosts = paths.groupBy("host").agg(

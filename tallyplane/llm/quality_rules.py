@@ -67,9 +67,9 @@ def apply_rules(
 ) -> DataFrame:
     """Each row's id, its text's counts, the signals of its ``failed_rules``, and ``kept``.
 
-    A null or empty text has counts of 0, and a ratio of nothing is 0, so the default rules reject it.
-    There is no upper limit on length. A value exactly on a bound passes. Every row is judged on its
-    own, whatever its id, so repeated rows give repeated results. Other columns are ignored.
+    A null or empty text has counts of 0, and a ratio of nothing is 0, so the default rules reject
+    it. There is no upper limit on length. A value exactly on a bound passes. Every row is judged on
+    its own, whatever its id, so repeated rows give repeated results. Other columns are ignored.
     """
     judged = docs.select(id_col, verdict(F.col(text_col), rules, stop_words)).toDF("id", "verdict")
     return judged.select(F.col("id").alias(id_col), "verdict.*")

@@ -1,7 +1,7 @@
 """Ready-made queries that apply each operator to a folder of tables.
 
-Each is a function of ``(spark, data_dir)``. Tokenizer files come from the folder that the environment
-variable TOKENIZER_DIR names.
+Each is a function of ``(spark, data_dir)``. Tokenizer files come from the folder that the
+environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts, whether it fails a base rule, and whether it passes all rules."""
+    """Each document's basic counts, whether it fails a base rule, and whether it passes all."""
     judged = quality_rules.apply_rules(load_table(spark, data_dir, "documents"))
     base_signals = F.lit([rule.signal for rule in quality_rules.BASE_RULES])
     base_failed = F.arrays_overlap("failed_rules", base_signals).alias("base_failed")

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyplane.llm.batches import binary_array, mix, offsets_of, owners_of, places_of
+from tallyplane.functions.matrices import mix
+from tallyplane.llm.batches import binary_array, offsets_of, owners_of, places_of
 from tallyplane.llm.words import Words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +50,8 @@ class ShingleSets(NamedTuple):
     def bitmaps(self) -> pa.Array:
         """For each set, a power of two of bits, each the parity of the shingles that hash to it.
 
-        Two sets differ in at least as many shingles as their bitmaps, folded to one length, in bits.
+        Two sets differ in at least as many shingles as their bitmaps, folded to one length, in
+        bits.
         """
         n_bits = _BITMAP_BITS[np.searchsorted(_BITMAP_BITS[:-1], 2 * self.sizes)]
         offsets, owners = offsets_of(n_bits), owners_of(self.sizes)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyplane.llm.batches import flat_bytes, mix, owners_of
+from tallyplane.functions.matrices import mix
+from tallyplane.llm.batches import flat_bytes, owners_of
 from tallyplane.llm.words import ALL_STOP_WORDS, Words
 
 WORD_BUCKETS = 256

@@ -74,8 +74,9 @@ def encode_in_chunks(texts: pa.Array, encode: Memo) -> tuple[np.ndarray, np.ndar
     """The token ids of all texts in one array, and the offsets that delimit each text's.
 
     Texts are cut where a space or line feed follows a character that is not white space, and where
-    ASCII punctuation follows an ASCII letter or digit. No match of the usual byte-level split pattern
-    reaches across such a place, so the chunks can be encoded apart, and most have been seen before.
+    ASCII punctuation follows an ASCII letter or digit. No match of the usual byte-level split
+    pattern reaches across such a place, so the chunks can be encoded apart, and most have been seen
+    before.
     """
     data, text_offsets = flat_bytes(texts)
     cuts = np.flatnonzero(_IS_CUT[(data[:-1].astype(np.uint16) << 8) | data[1:]]) + 1

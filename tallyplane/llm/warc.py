@@ -1,8 +1,8 @@
 """Web archives that are read through their index.
 
-Writing stores, beside the ``.warc.gz`` files, a Parquet table with the file, offset, length, URL and
-digest of every record. Readers select rows of that table; the selected byte ranges are then sorted,
-merged where they are close, and fetched with one read each. No archive is scanned.
+Writing stores, beside the ``.warc.gz`` files, a Parquet table with the file, offset, length, URL
+and digest of every record. Readers select rows of that table; the selected byte ranges are then
+sorted, merged where they are close, and fetched with one read each. No archive is scanned.
 
 Tasks reach the archive's folder through PyArrow, so it can be on a shared mount, HDFS, S3 or GCS.
 """
@@ -69,11 +69,11 @@ class WarcArchive:
     ) -> WarcArchive:
         """Write a record for every row into a folder that holds no finished archive.
 
-        Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
-        stored as a response, and the others as revisits of it. Rows that tie for that id are all
+        Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
+        is stored as a response, and the others as revisits of it. Rows that tie for that id are all
         responses, and a null id counts as the smallest. A null page is an empty payload, a null or
-        empty URL becomes ``about:blank``, and no payload is cut. Other columns are ignored. An empty
-        table gives an empty index.
+        empty URL becomes ``about:blank``, and no payload is cut. Other columns are ignored. An
+        empty table gives an empty index.
 
         Every attempt of a task writes files of its own, and the index is committed last, so what a
         lost executor leaves behind is never read.
@@ -164,7 +164,9 @@ def coalesce_ranges(
     """Group sorted (offset, length) pairs into those that one read should fetch."""
     group: list[tuple[int, int]] = []
     for offset, length in ranges:
-        if group and (offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_read):
+        if group and (
+            offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_read
+        ):
             yield group
             group = []
         group.append((offset, length))
