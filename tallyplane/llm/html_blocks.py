@@ -19,7 +19,7 @@ _BLOCK_TAGS = frozenset(
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN_TAGS = frozenset("audio button canvas object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 # Tags whose start ends an open element of the same name, whose end tag may be left out.
 _SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
 # Words in a class, id or role that mark an element.
@@ -48,21 +48,31 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """Text between block-level tags. ``link_density`` is the share of it that lies in links."""
+    """Text between block-level tags.
+
+    ``link_density`` is the share of it that lies in links, and ``heading`` the tag of the heading
+    it is in, if any. ``shared_depth`` counts the elements that hold both it and the block before.
+    """
 
     text: str
     link_density: float
     zone: str
-    is_heading: bool
+    heading: str
+    shared_depth: int
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    A form, or a wrapper named after the sidebar beside it, looks like furniture until the headline
+    turns up inside. It then takes its ``headline_zone``.
+    """
 
     tag: str = ""
     zone: str = UNMARKED
+    headline_zone: str = UNMARKED
     in_link: bool = False
-    in_heading: bool = False
+    heading: str = ""
     hidden: bool = False
 
 
@@ -90,8 +100,8 @@ class _Reader:
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
         self._first = self._open[0]
-        self._chars = self._link_chars = 0
-        self._after_break = False
+        self._chars = self._link_chars = self._depth = self._shared_depth = 0
+        self._after_break = self._has_headline = False
 
     def text(self, raw: str) -> None:
         element = self._open[-1]
@@ -100,7 +110,9 @@ class _Reader:
         text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._parts.append(text)
         if chars := len(text.strip()):
-            self._first = self._first if self._chars else element
+            if not self._chars:
+                self._first, self._shared_depth = element, self._depth
+            self._depth = len(self._open) - 1
             self._chars += chars
             self._link_chars += chars * element.in_link
             self._after_break = False
@@ -113,6 +125,9 @@ class _Reader:
             self._after_break = True
         if tag in _SELF_ENDING_TAGS and self._is_innermost(tag):
             self.end_tag(tag)
+        if tag == "h1" and not self._has_headline and self._open[-1].headline_zone != FURNITURE:
+            self._open = [element._replace(zone=element.headline_zone) for element in self._open]
+            self._has_headline = True
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             self._open.append(_child(self._open[-1], tag, attributes))
             self._open_tags[tag] += 1
@@ -125,11 +140,13 @@ class _Reader:
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
+        self._depth = min(self._depth, len(self._open) - 1)
 
     def end_block(self) -> None:
         if self._chars:
             text, density = " ".join("".join(self._parts).split()), self._link_chars / self._chars
-            self.blocks.append(Block(text, density, self._first.zone, self._first.in_heading))
+            first = self._first
+            self.blocks.append(Block(text, density, first.zone, first.heading, self._shared_depth))
         self._parts, self._chars, self._link_chars = [], 0, 0
 
     def _is_innermost(self, tag: str) -> bool:
@@ -145,24 +162,29 @@ def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
     )
-    return _Element(
-        tag,
-        _zone(parent.zone, tag, attributes) if tag in _BLOCK_TAGS else parent.zone,
-        parent.in_link or (tag == "a" and "href" in attributes),
-        tag in _HEADING_TAGS or (parent.in_heading and tag not in _BLOCK_TAGS),
-        parent.hidden or hidden,
-    )
+    in_link = parent.in_link or (tag == "a" and "href" in attributes)
+    child = parent._replace(tag=tag, in_link=in_link, hidden=parent.hidden or hidden)
+    if tag not in _BLOCK_TAGS or tag in ("html", "body"):
+        return child
+    zone, headline_zone = _zones(parent, tag, attributes)
+    heading = tag if tag in _HEADING_TAGS else ""
+    return child._replace(zone=zone, headline_zone=headline_zone, heading=heading)
 
 
-def _zone(around: str, tag: str, attributes: dict[str, str]) -> str:
-    if tag == "main" or (tag == "header" and around == CONTENT):
-        return CONTENT
-    if around == FURNITURE or tag in _FURNITURE_TAGS:
-        return FURNITURE
-    if tag in ("html", "body"):
-        return around
+def _zones(parent: _Element, tag: str, attributes: dict[str, str]) -> tuple[str, str]:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     own_names = " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))
-    if not _FURNITURE_NAMES.isdisjoint(_NAME_PART.findall(own_names)):
-        return FURNITURE
-    return CONTENT if tag == "article" or not _CONTENT_NAMES.isdisjoint(names) else around
+    named_furniture = not _FURNITURE_NAMES.isdisjoint(_NAME_PART.findall(own_names))
+    is_content = tag == "article" or not _CONTENT_NAMES.isdisjoint(names)
+
+    def zone(around: str, is_furniture: bool) -> str:
+        if tag == "main" or (tag == "header" and around == CONTENT):
+            return CONTENT
+        if around == FURNITURE or is_furniture:
+            return FURNITURE
+        return CONTENT if is_content else around
+
+    return (
+        zone(parent.zone, tag in _FURNITURE_TAGS or tag == "form" or named_furniture),
+        zone(parent.headline_zone, tag in _FURNITURE_TAGS),
+    )

@@ -3,11 +3,13 @@
 The first pass judges each block by its link density, length and stop-word density. It cannot decide
 short blocks, so in the second pass those take their label from the nearest decided neighbours.
 Markup helps where a page has it: blocks in menus, footers or comments are dropped, and the edges of
-an ``<article>`` count as good neighbours, so that a short first or last paragraph stays.
+an ``<article>`` count as good neighbours, so that a short first or last paragraph stays. On a page
+without one, the element around the headline and its prose stands in for it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.llm.batches import text_udf
-from tallyplane.llm.html_blocks import CONTENT, FURNITURE, Block, split_blocks
+from tallyplane.llm.html_blocks import CONTENT, FURNITURE, UNMARKED, Block, split_blocks
 from tallyplane.llm.words import ALL_STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
@@ -63,6 +65,8 @@ def main_text(page: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def good_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """The texts of the good blocks: those in the page's marked content, if it has any there."""
+    if all(block.zone != CONTENT for block in blocks):
+        blocks = _with_headline_element_marked(list(blocks), rules)
     marked, unmarked = [], []
     for in_content, run in groupby(blocks, lambda block: block.zone == CONTENT):
         run = list(run)
@@ -72,6 +76,29 @@ def good_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     return marked or unmarked
 
 
+def _with_headline_element_marked(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Mark as content the smallest element around the headline and a third of the page's prose.
+
+    An element that starts the page is no article but the page's frame, and is left unmarked.
+    """
+    headlines = (i for i, b in enumerate(blocks) if b.heading == "h1" and b.zone == UNMARKED)
+    if (start := next(headlines, None)) is None:
+        return blocks
+    labels = first_labels(blocks, rules)
+    prose = [len(b.text) * (label in (GOOD, NEARLY_GOOD)) for b, label in zip(blocks, labels)]
+    prose[start], stop, depth = 0, start + 1, math.inf
+    missing = max(sum(prose) / 3, 1)
+    while stop < len(blocks) and (missing > 0 or blocks[stop].shared_depth >= depth):
+        depth = min(depth, blocks[stop].shared_depth)
+        missing, stop = missing - prose[stop], stop + 1
+    while start and blocks[start].shared_depth >= depth:
+        start -= 1
+    for place in range(start, stop) if start and missing <= 0 else ():
+        if blocks[place].zone == UNMARKED:
+            blocks[place] = blocks[place]._replace(zone=CONTENT)
+    return blocks
+
+
 def first_labels(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
     """The first pass: each block's label, from the block alone."""
     return [_label(block, rules) for block in blocks]
@@ -86,12 +113,12 @@ def _label(block: Block, rules: BlockRules) -> str:
         return BAD
     if len(block.text) < rules.short_length:
         ends_sentence = in_content and block.text.endswith((".", "!", "?"))
-        return NEARLY_GOOD if block.is_heading or ends_sentence else SHORT
+        return NEARLY_GOOD if block.heading or ends_sentence else SHORT
     words = block.text.lower().split(" ")
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    if stop_density >= rules.low_stop_density or block.is_heading or in_content:
+    if stop_density >= rules.low_stop_density or block.heading or in_content:
         return NEARLY_GOOD
     return BAD if len(block.text) >= rules.long_length else SHORT
 

@@ -73,6 +73,22 @@ def test_an_article_keeps_its_short_ends_and_excludes_what_lies_outside():
     assert extracted(page) == ["Title", FIRST, "One", "Two", "The end"]
 
 
+def test_the_element_around_the_headline_stands_in_for_an_article():
+    page = (
+        f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div><div><div><h1>Title</h1></div><p>Lead"
+        f"</p><div><p>{FIRST}</div><div><p>{SECOND}<p>The end</div></div><div><p>{OTHER}"
+    )
+    assert extracted(page) == ["Title", "Lead", FIRST, SECOND, "The end"]
+
+
+@pytest.mark.parametrize(
+    "wrapper", ["form", "div class=content-sidebar", "article id=comments-open"]
+)
+def test_a_wrapper_that_only_looks_like_furniture_keeps_its_article(wrapper):
+    page = f"<header><h1>Site</h1></header><{wrapper}><h1>Title</h1><p>{FIRST}<aside>{OTHER}"
+    assert extracted(page) == ["Title", FIRST]
+
+
 def test_references_white_space_and_inline_tags():
     page = '<main><p title="a>b"> 1 &lt; 2 &amp;amp;\n\t<b>caf</b>&eacute;&#x21;&nbsp; 3 < 4'
     page += "<br>on<br> <br>New"
