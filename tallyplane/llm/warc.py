@@ -2,7 +2,8 @@
 
 Writing stores, beside the ``.warc.gz`` files, a Parquet table with the file, offset, length, URL
 and digest of every record. Readers select rows of that table; the selected byte ranges are then
-sorted, merged where they are close, and fetched with one read each. No archive is scanned.
+sorted, merged where they are close, and fetched with one read each. Files from elsewhere are
+scanned once, to index them.
 
 Tasks reach the archive's folder through PyArrow, so it can be on a shared mount, HDFS, S3 or GCS.
 """
@@ -97,9 +98,7 @@ class WarcArchive:
         )
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = _write_files(_pages_in(batches), records_folder, date)
-            while chunk := list(islice(entries, _INDEX_ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, INDEX)
+            return _index_batches(_write_files(_pages_in(batches), records_folder, date))
 
         with Scratch() as scratch:
             is_revisit = F.col("original.page_id").isNotNull() & ~F.col("page_id").eqNullSafe(
@@ -112,6 +111,24 @@ class WarcArchive:
             index.write.parquet(f"{archive._folder}/index")
         return archive
 
+    @classmethod
+    def build_index(cls, spark: SparkSession, folder: str) -> WarcArchive:
+        """Index the ``.warc.gz`` files that another program put in ``<folder>/records``.
+
+        Each file is streamed once by one task. Only responses and revisits are indexed.
+        """
+        archive = cls(spark, folder)
+        records_folder = f"{archive._folder}/records"
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = (name for batch in batches for name in batch[0].to_pylist())
+            return _index_batches(_scan_files(names, records_folder))
+
+        listed = spark.read.load(records_folder, "binaryFile", pathGlobFilter="*.warc.gz")
+        names = listed.select(F.substring_index("path", "/", -1))
+        names.mapInArrow(scan, from_arrow_schema(INDEX)).write.parquet(f"{archive._folder}/index")
+        return archive
+
     def index(self) -> DataFrame:
         """A row per record, with the columns of ``INDEX``. Filter it to select records."""
         return self._spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{self._folder}/index")
@@ -151,7 +168,7 @@ class WarcArchive:
             .withColumn("refers_to", F.col("page_id"))
             .groupBy(*key)
             .agg(F.min(F.struct("file", "offset", "length")).alias("place"))
-            .join(revisits.select(*key).distinct(), key, "left_semi")
+            .join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
         )
         payloads = self.read(responses.select("place.*")).select("page_id", *key[1:], "payload")
         resolved = lookup(revisits, materialize(payloads.toDF(*key, "payload")), key, "left")
@@ -180,6 +197,22 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _index_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(entries, _INDEX_ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, INDEX)
+
+
+def _scan_files(names: Iterable[str], folder: str) -> Iterator[dict]:
+    file_system, path = _open_folder(folder)
+    for name in names:
+        with file_system.open_input_stream(f"{path}/{name}", None, MAX_READ_BYTES) as source:
+            for offset, length, record in records.scan_members(source):
+                if (entry := _parse_record(record))["record_type"] in (RESPONSE, REVISIT):
+                    yield entry | {
+                        "payload": None, "file": name, "offset": offset, "length": length
+                    }
+
+
 def _pages_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for rows in text_slices(batch["payload"]):
@@ -244,17 +277,18 @@ def _read_together(source: pa.NativeFile, ranges: list[tuple[int, int]]) -> pa.R
     start = ranges[0][0]
     data = source.read_at(sum(ranges[-1]) - start, start)
     members = (data[offset - start : offset - start + length] for offset, length in ranges)
-    return pa.RecordBatch.from_pylist(list(map(_parse_record, members)), RECORDS)
+    parsed = [_parse_record(records.inflate(member)) for member in members]
+    return pa.RecordBatch.from_pylist(parsed, RECORDS)
 
 
-def _parse_record(member: bytes) -> dict:
-    fields, block = records.unpack_record(member)
-    kind, digest = fields["warc-type"], records.digest_hex(fields["warc-payload-digest"])
+def _parse_record(record: bytes) -> dict:
+    fields, block = records.unpack_record(record)
+    kind, digest = fields["warc-type"], records.digest_hex(fields.get("warc-payload-digest", ""))
     payload = records.http_payload(block) if kind == RESPONSE else None
-    if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
+    if digest is None and payload is not None:
+        digest = hashlib.sha1(payload).hexdigest()
     page_id, refers_to = (
         int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")
     )
-    values = (page_id, fields["warc-target-uri"], kind, refers_to, digest, payload)
+    values = (page_id, fields.get("warc-target-uri"), kind, refers_to, digest, payload)
     return dict(zip(RECORDS.names, values))

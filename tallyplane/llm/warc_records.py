@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -16,6 +17,7 @@ NO_URL = "about:blank"
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
+_SCAN_BYTES = 1 << 16
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -27,10 +29,30 @@ def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return compressor.compress(header + _BLANK_LINE + block + _BLANK_LINE) + compressor.flush()
 
 
-def unpack_record(member: bytes) -> tuple[dict[str, str], bytes]:
-    """A compressed record's fields, by their lower-case names, and its block."""
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
+def inflate(member: bytes) -> bytes:
+    """The record in one gzip member."""
+    return zlib.decompress(member, _GZIP)
+
+
+def scan_members(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and inflated record of each gzip member of a file."""
+    offset, pending = 0, b""
+    while pending := pending or source.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (pending := pending or source.read(_SCAN_BYTES)):
+                raise ValueError(f"The file ends inside the record at byte {offset}")
+            parts.append(inflater.decompress(pending))
+            length += len(pending) - len(inflater.unused_data)
+            pending = inflater.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def unpack_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's fields, by their lower-case names, and its block."""
+    header, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = header.decode(errors="replace").split("\r\n")
     pairs = (line.partition(":") for line in lines)
     fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
     length = int(fields.get("content-length", -1))
@@ -65,6 +87,7 @@ def digest_field(sha1_hex: str) -> str:
     return f"sha1:{base64.b32encode(bytes.fromhex(sha1_hex)).decode()}"
 
 
-def digest_hex(field: str) -> str:
-    """The inverse of ``digest_field``."""
-    return base64.b32decode(field.removeprefix("sha1:")).hex()
+def digest_hex(field: str) -> str | None:
+    """The inverse of ``digest_field``; None for a field in any other form."""
+    match = re.fullmatch("sha1:([A-Z2-7]{32})", field)
+    return match and base64.b32decode(match[1]).hex()

@@ -1,6 +1,8 @@
 """Web archives of made-up pages: an exact round trip, and the files as another reader sees them."""
 
+import base64
 import gzip
+import shutil
 from collections import defaultdict
 from email.parser import BytesHeaderParser
 from hashlib import sha1
@@ -90,6 +92,28 @@ def test_only_selected_records_are_read(spark, folder):
     assert_same_rows(archive.read_pages(selected).select("url", "payload"), [(url, body.encode())])
 
 
+def test_scanning_the_files_gives_the_index_that_writing_gave(spark, folder, tmp_path):
+    shutil.copytree(folder / "records", tmp_path / "records")
+    scanned = WarcArchive.build_index(spark, str(tmp_path)).index()
+    assert_same_rows(scanned, WarcArchive(spark, str(folder)).index().collect())
+
+
+def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    def member(kind, url, block, extra=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: {url}\r\n{extra}"
+        return gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1(b'hi').digest()).decode()}\r\n"
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "crawl.warc.gz").write_bytes(
+        member("request", "http://a/", "GET / HTTP/1.1\r\n\r\n")
+        + member("response", "http://a/", "HTTP/1.1 200 OK\r\n\r\nhi")
+        + member("revisit", "http://b/", "", digest)
+    )
+    pages = WarcArchive.build_index(spark, str(tmp_path)).read_pages().select("url", "payload")
+    assert_same_rows(pages, [("http://a/", b"hi"), ("http://b/", b"hi")])
+
+
 def test_close_ranges_share_a_read_of_bounded_size():
     ranges = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 46), (86, 1), (87, 500)]
     groups = list(coalesce_ranges(ranges, max_gap=5, max_read=50))
