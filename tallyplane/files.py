@@ -90,6 +90,7 @@ class OwnedFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_on_exit(self) -> None:
         """Remove the folder, which must have been written, when the Spark application ends."""
