@@ -7,16 +7,20 @@ one stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.llm.jaccard_join import drop_near_duplicates
 from tallyplane.llm.language import LanguageModel
-from tallyplane.llm.packing import cut_pieces, pack
+from tallyplane.llm.packing import assemble_sequences, cut_pieces, pack
 from tallyplane.llm.quality_rules import filter_by_rules
 from tallyplane.llm.queries import TOKENIZER_FILE, language_pieces, load_table
 from tallyplane.llm.vocabulary import tokenizer_file
-from tallyplane.workspace import Scratch
+from tallyplane.sources.outputs import check_paths, write_result
+from tallyplane.workspace import Scratch, releasing_steps
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +60,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder. An empty table gives no rows."""
     scratch, docs = Scratch(), load_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+        with releasing_steps():
+            previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
         if number:
             scratch.release(previous)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder; an earlier result there is replaced")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    check_paths(spark, arguments.data_dir, arguments.output)
+    write_result(assemble_sequences(run(spark, arguments.data_dir)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
