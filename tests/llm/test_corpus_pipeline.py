@@ -11,7 +11,7 @@ CLEAN = [prose(seed, 50 + 40 * seed, lang or "de") for seed, lang in enumerate(L
 CLEAN.append(prose(99, 30_000))
 # Clean texts deliberately turned into junk, then exact and near copies.
 JUNK = [CLEAN[0].replace(" ", "## "), CLEAN[1].upper(), *ODD_TEXTS]
-COPIES = [CLEAN[5], f"{CLEAN[6]} One more line.", CLEAN[7].title()]
+COPIES = [CLEAN[5], f"{CLEAN[6]} One more line.", CLEAN[9].title()]
 
 
 def raw_documents(spark):
@@ -51,6 +51,8 @@ def test_a_run_survives_lost_shuffle_output(spark, tmp_path):
         assert_packs_the_clean_texts(corpus_pipeline.run(spark, str(tmp_path)))
 
 
-def test_an_empty_table(spark, tmp_path):
-    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+def test_an_empty_table_from_the_command_line(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/tables/documents.parquet")
+    corpus_pipeline.main([f"{tmp_path}/tables", f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "lengths"] and sequences.isEmpty()
