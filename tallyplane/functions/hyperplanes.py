@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import random
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import let
 from tallyplane.functions.matrices import allows_overflow, to_lists, to_matrix
+from tallyplane.functions.vectors import dot
 
 MAX_BAND_PLANES = 63
 MAX_PLANES = 65_536
@@ -85,6 +88,17 @@ class Hyperplanes:
         """The same ``buckets``, from a stored signature and without leaving the JVM."""
         return pack_signature(signature, self.band_planes)
 
+    def shares_bucket(self, name: str, key: np.ndarray) -> Column:
+        """Whether a column of usable vectors shares a bucket with one key, computed in the JVM.
+
+        This spells out a dot product per plane, so it suits models with a few of them.
+        """
+        if self.offsets is not None:
+            raise ValueError("Only planes through the origin can be spelled out")
+        sides = self.sides(key[np.newaxis])[0].tolist()
+        agrees = [(dot(name, normal) > 0) == side for normal, side in zip(self.normals, sides)]
+        return reduce(or_, (reduce(and_, (agrees[p] for p in band)) for band in self.band_planes))
+
     def agreement(self, left_buckets: Column, right_buckets: Column) -> Column:
         """The share of planes on which two vectors agree, from their ``buckets``."""
         differing = F.zip_with(

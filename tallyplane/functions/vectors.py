@@ -62,11 +62,7 @@ def linear_sql(name: str, weights: Sequence[float]) -> str:
     """SQL for a linear model, intercept last, over a vector column; null for unusable vectors."""
     vector = quote_name(name)
     *slopes, intercept = weights
-    if len(slopes) <= SPELLED_OUT_ENTRIES:
-        terms = [f"{_double_sql(slope)} * get({vector}, {i})" for i, slope in enumerate(slopes)]
-    else:
-        terms = [_sum_sql(f"zip_with({vector}, {_vector_sql(slopes)}, (_x, _w) -> _w * _x)")]
-    total = " + ".join([*terms, _double_sql(intercept)])
+    total = " + ".join([*_product_terms(vector, slopes), _double_sql(intercept)])
     return f"CASE WHEN {_usable_sql(vector, len(slopes))} THEN {total} END"
 
 
@@ -75,6 +71,11 @@ def linear(name: str, weights: Sequence[float]) -> Column:
     return F.expr(linear_sql(name, weights))
 
 
+def dot(name: str, weights: Sequence[float]) -> Column:
+    """The dot product of a column of usable vectors with a constant, summed from left to right."""
+    return F.expr(" + ".join(_product_terms(quote_name(name), weights)))
+
+
 def length(name: str, dimension: int) -> Column:
     """The Euclidean length of a column of usable vectors."""
     vector = quote_name(name)
@@ -96,6 +97,12 @@ def distance(left_name: str, right_name: str, dimension: int) -> Column:
     return F.sqrt(F.expr(total))
 
 
+def _product_terms(vector: str, weights: Sequence[float]) -> list[str]:
+    if len(weights) <= SPELLED_OUT_ENTRIES:
+        return [f"{_double_sql(weight)} * get({vector}, {i})" for i, weight in enumerate(weights)]
+    return [_sum_sql(f"zip_with({vector}, {_vector_sql(weights)}, (_x, _w) -> _w * _x)")]
+
+
 def _usable_sql(vector: str, dimension: int) -> str:
     # NaN sorts above infinity, so the maximum reveals both. array_contains gives null rather than
     # false for an array that holds a null, which rejects those too.

@@ -9,16 +9,18 @@ their rows ``left_id`` and ``right_id``. To search a table more than once, keep
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.functions.hyperplanes import Hyperplanes
-from tallyplane.functions.vectors import as_array, distance, is_usable
+from tallyplane.functions.vectors import as_array, distance, is_usable, vector_literal
 from tallyplane.operators.blocks import compare_if_few
 from tallyplane.operators.close_pairs import PAIR_SCHEMA, Search, close_pairs
-from tallyplane.operators.ranking import top_per_group
+from tallyplane.operators.ranking import top_per_group, top_rows
 from tallyplane.operators.vector_index import (
     NEAREST_FIRST,
     VectorIndex,
@@ -74,6 +76,19 @@ def nearest_neighbors(
     return top_per_group(pairs, ["left_id"], NEAREST_FIRST, k, "neighbor_no")
 
 
+def nearest_to_key(
+    vectors: DataFrame, key: Sequence[float], planes: Hyperplanes, k: int
+) -> DataFrame:
+    """``id``, ``distance`` and ``neighbor_no`` of one key's nearest candidates under a few planes.
+
+    This is a single scan that stays in the JVM and shuffles nothing.
+    """
+    candidates = vectors.where(planes.shares_bucket("vector", np.array(key)))
+    measured = distance("vector", "key", planes.dimension).alias("distance")
+    scored = candidates.withColumn("key", vector_literal(key)).select("id", measured)
+    return top_rows(scored, ["distance", "id"], k, "neighbor_no")
+
+
 def neighbor_graph(vectors: DataFrame, planes: Hyperplanes, k: int, radius: float) -> DataFrame:
     """Each vector's ``k`` nearest other candidates within ``radius``, with ``neighbor_no``."""
     return VectorIndex.build(vectors, planes).neighbor_graph(k, radius)

@@ -22,7 +22,7 @@ from tallyplane.plans.inputs import (
 )
 from tallyplane.sources.outputs import save_stage
 from tallyplane.sources.tables import load_table, store_table
-from tallyplane.workspace import new_database, new_folder
+from tallyplane.workspace import new_database, new_folder, small_table
 
 NEIGHBORS = 10
 GRAPH_NEIGHBORS = 3
@@ -78,10 +78,12 @@ def pair_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_probe_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors nearest to the first usable probe, among those that share a basic hash."""
-    key = load_probes(spark, data_dir).orderBy("id").limit(1)
-    planes = load_planes(spark, data_dir, "basic")
-    nearest = neighbors.nearest_neighbors(key, load_vectors(spark, data_dir), planes, NEIGHBORS)
-    return nearest.drop("left_id").withColumnRenamed("right_id", "vec_id")
+    probe = load_probes(spark, data_dir).orderBy("id").first()
+    if probe is None:
+        return small_table(spark, [], "vec_id bigint, distance double, neighbor_no int")
+    vectors, planes = load_vectors(spark, data_dir), load_planes(spark, data_dir, "basic")
+    nearest = neighbors.nearest_to_key(vectors, probe.vector, planes, NEIGHBORS)
+    return nearest.withColumnRenamed("id", "vec_id")
 
 
 def probe_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

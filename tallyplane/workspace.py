@@ -27,14 +27,16 @@ _open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a local session may fall back to a temporary one."""
+    """The session's shared folder. A local session may fall back to one that ends with it."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyplane-"))
+    folder = OwnedFolder(spark, f"file:{tempfile.gettempdir()}", "tallyplane")
+    context.setCheckpointDir(folder.path)
+    folder.remove_on_exit()
     return context.getCheckpointDir()
 
 
