@@ -7,9 +7,10 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# Where a block stands: in an element marked as the page's content, in one marked as its furniture,
-# or in neither.
-CONTENT, FURNITURE, UNMARKED = "content", "furniture", "unmarked"
+# Where a block stands: in an element marked as an article, as the page's main part or as its
+# furniture, or in none of them.
+ARTICLE, MAIN, FURNITURE, UNMARKED = "article", "main", "furniture", "unmarked"
+CONTENT = (ARTICLE, MAIN)
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -29,7 +30,8 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-_CONTENT_NAMES = frozenset("article articlebody main".split())
+# Whole tags, classes, ids or roles that mark content.
+_ARTICLE_NAMES = frozenset("article articlebody".split())
 # Names that start so describe a layout, as in "has-sidebar", and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "no-", "with-")
 
@@ -175,14 +177,15 @@ def _zones(parent: _Element, tag: str, attributes: dict[str, str]) -> tuple[str,
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     own_names = " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))
     named_furniture = not _FURNITURE_NAMES.isdisjoint(_NAME_PART.findall(own_names))
-    is_content = tag == "article" or not _CONTENT_NAMES.isdisjoint(names)
 
     def zone(around: str, is_furniture: bool) -> str:
-        if tag == "main" or (tag == "header" and around == CONTENT):
-            return CONTENT
-        if around == FURNITURE or is_furniture:
+        if tag == "header" and around in CONTENT:
+            return around
+        if tag != "main" and (around == FURNITURE or is_furniture):
             return FURNITURE
-        return CONTENT if is_content else around
+        if around == ARTICLE or not _ARTICLE_NAMES.isdisjoint([tag, *names]):
+            return ARTICLE
+        return MAIN if "main" in (tag, *names) else around
 
     return (
         zone(parent.zone, tag in _FURNITURE_TAGS or tag == "form" or named_furniture),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyplane.llm.batches import text_udf
-from tallyplane.llm.html_blocks import CONTENT, FURNITURE, UNMARKED, Block, split_blocks
+from tallyplane.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, UNMARKED, Block, split_blocks
 from tallyplane.llm.words import ALL_STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
@@ -64,20 +64,30 @@ def main_text(page: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 
 def good_texts(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
-    """The texts of the good blocks: those in the page's marked content, if it has any there."""
-    if all(block.zone != CONTENT for block in blocks):
+    """The texts of the good blocks.
+
+    Only those in marked content count, if that holds the headline or a third of their text.
+    """
+    if all(block.zone not in CONTENT for block in blocks):
         blocks = _with_headline_element_marked(list(blocks), rules)
-    marked, unmarked = [], []
-    for in_content, run in groupby(blocks, lambda block: block.zone == CONTENT):
+    good = []
+    for in_content, run in groupby(blocks, lambda block: block.zone in CONTENT):
         run = list(run)
         labels = inherit_labels(first_labels(run, rules), edge=GOOD if in_content else BAD)
-        texts = [block.text for block, label in zip(run, labels) if label == GOOD]
-        (marked if in_content else unmarked).extend(texts)
-    return marked or unmarked
+        good += [block for block, label in zip(run, labels) if label == GOOD]
+    for zones in ((ARTICLE,), CONTENT):
+        marked = [block for block in good if block.zone in zones]
+        if any(block.heading == "h1" for block in marked) or 3 * _length(marked) >= _length(good):
+            return [block.text for block in marked]
+    return [block.text for block in good]
+
+
+def _length(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
 
 def _with_headline_element_marked(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Mark as content the smallest element around the headline and a third of the page's prose.
+    """Mark as the article the smallest element around the headline and a third of the prose.
 
     An element that starts the page is no article but the page's frame, and is left unmarked.
     """
@@ -95,7 +105,7 @@ def _with_headline_element_marked(blocks: list[Block], rules: BlockRules) -> lis
         start -= 1
     for place in range(start, stop) if start and missing <= 0 else ():
         if blocks[place].zone == UNMARKED:
-            blocks[place] = blocks[place]._replace(zone=CONTENT)
+            blocks[place] = blocks[place]._replace(zone=ARTICLE)
     return blocks
 
 
@@ -105,7 +115,7 @@ def first_labels(blocks: Sequence[Block], rules: BlockRules) -> list[str]:
 
 
 def _label(block: Block, rules: BlockRules) -> str:
-    in_content = block.zone == CONTENT
+    in_content = block.zone in CONTENT
     max_links = rules.max_content_link_density if in_content else rules.max_link_density
     if block.zone == FURNITURE or block.link_density > max_links:
         return BAD

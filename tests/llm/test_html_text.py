@@ -73,6 +73,13 @@ def test_an_article_keeps_its_short_ends_and_excludes_what_lies_outside():
     assert extracted(page) == ["Title", FIRST, "One", "Two", "The end"]
 
 
+def test_an_article_outranks_the_main_part_unless_it_is_a_mere_teaser():
+    page = f"<main><article><h1>Title</h1>{FIRST}</article>{f'<p>{OTHER}' * 5}</main>"
+    assert extracted(page) == ["Title", FIRST]
+    page = f"<main><p>{FIRST}<p>{SECOND}</main><ul>{LINKS}</ul><article>Read on</article>"
+    assert extracted(page)[:2] == [FIRST, SECOND]
+
+
 def test_the_element_around_the_headline_stands_in_for_an_article():
     page = (
         f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div><div><div><h1>Title</h1></div><p>Lead"
