@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. Its
 result is stored as Parquet in the session's shared folder, so a lost executor costs at most part of
 one stage.
+
+Every stage reads texts whole, however long, and gives no rows for an empty table. The three filters
+return their input's rows unchanged, with any extra columns, whatever those are called. No stage
+reads ``source`` or ``n_chars``.
 """
 
 from __future__ import annotations
@@ -24,7 +28,10 @@ from tallyplane.workspace import Scratch, releasing_steps
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, null and empty texts among them."""
+    """Drop the documents that fail a quality rule, null and empty texts among them.
+
+    Rows are judged one by one, so repeated rows stay or go together. A value on a bound passes.
+    """
     return filter_by_rules(docs)
 
 
@@ -32,17 +39,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that are clearly in none.
 
     A document with a null ``lang`` is judged like any other. If none has a label, none stays.
+    Texts that are null, have no letter, or fit two languages equally well go.
     """
     return LanguageModel.fit(docs, language_pieces()).filter(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Near copies have a Jaccard similarity of 0.8 or more on five-word shingles. One of repeated rows
+    stays. Rows with a null id, or with a null or empty text, are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """A row per piece of a document: its token ids, their checksum, and its place in a sequence.
+
+    Every row is packed, even if repeated or without an id; a null or empty text is just the end
+    token. Pieces of equal length are placed in order of their ids. Other columns are dropped.
+    """
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER_FILE))
     packed = pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select(*pieces.drop("ids").columns, "ids_crc32", "sequence_id", "offset", "ids")
