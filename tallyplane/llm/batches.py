@@ -88,10 +88,3 @@ def run_lengths(values: np.ndarray) -> np.ndarray:
     is_start = np.ones(len(values), bool)
     is_start[1:] = values[1:] != values[:-1]
     return np.diff(np.flatnonzero(is_start), append=len(values))
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

@@ -1,6 +1,6 @@
 """Candidate pairs from signatures that many sets share, without listing a bucket's pairs.
 
-Both functions take rows of ``bucket`` and ``id``, and give pairs of ``id`` and a larger ``other``.
+Members are rows of ``bucket`` and ``id``, and pairs are rows of ``id`` and a larger ``other``.
 """
 
 from __future__ import annotations
@@ -23,21 +23,41 @@ def pivot_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each member with one pivot of its bucket, which ties up a family of near copies."""
     pivots = members.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id")).alias("pivot"))
     paired = lookup(members, scratch.store(pivots), ["bucket"]).where("id != pivot")
-    return paired.select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("other"))
+    return paired.select(
+        F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("other")
+    )
+
+
+def unsettled_members(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of members that carry their ``component``, those whose bucket spans several components.
+
+    A family fills hundreds of buckets with nearly the same members. So buckets with the same
+    largest component become one, which takes that component's id.
+    """
+    parts = members.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", F.xxhash64("component"), "component"))["component"]
+    buckets = parts.groupBy("bucket").agg(largest.alias("largest"), F.count("*").alias("n_parts"))
+    merged = lookup(members, scratch.store(buckets.where("n_parts > 1")), ["bucket"])
+    return scratch.store(
+        merged.select(F.col("largest").alias("bucket"), "id", "component").distinct()
+    )
 
 
 def screened_pairs(
-    members: DataFrame, sets: DataFrame, scheme: PartEnum, quota: float, scratch: Scratch
+    unsettled: DataFrame, sets: DataFrame, scheme: PartEnum, quota: float, scratch: Scratch
 ) -> DataFrame:
-    """The pairs of a bucket that lie in different components and that bitmaps cannot rule out.
+    """The pairs of ``unsettled_members`` in different components that bitmaps cannot rule out.
 
-    Members carry their ``component``, and ``sets`` has the ``size`` and ``bitmap`` of each id. Buckets
-    are cut into tiles of bounded size, in which a set proposes its ``quota`` closest partners; ``more``
-    tells that it held others back. A bucket's largest component is not compared with itself.
+    ``sets`` has the ``size`` and ``bitmap`` of each id. Buckets are cut into tiles of bounded size,
+    in which a set proposes its ``quota`` closest partners; ``more`` tells that some were held back.
+    A bucket's largest component is not compared with itself.
     """
-    buckets = scratch.store(_mixed_buckets(members))
-    mixed = scratch.store(lookup(members, buckets, ["bucket"]))
-    rows = mixed.join(sets.select("id", "size", "bitmap"), "id")
+    is_probe = F.col("component") != F.col("bucket")
+    counts = unsettled.groupBy("bucket").agg(
+        F.count("*").alias("n_members"), F.count_if(is_probe).alias("n_probes")
+    )
+    described = lookup(sets.select("id", "size", "bitmap"), unsettled, ["id"])
+    rows = lookup(described, scratch.store(counts), ["bucket"], usage=counts.drop("n_probes"))
 
     def n_slices(count_col: str) -> Column:
         return F.ceil(F.col(count_col) / TILE_ROWS)
@@ -49,7 +69,7 @@ def screened_pairs(
         return F.explode(F.sequence(F.lit(0), n_slices(count_col) - 1))
 
     carried = ["bucket", "id", "component", "size", "bitmap"]
-    probes = rows.where("component != largest").select(
+    probes = rows.where(is_probe).select(
         *carried, F.lit(True), own_slice("n_probes"), every_slice("n_members")
     )
     targets = rows.select(*carried, F.lit(False), every_slice("n_probes"), own_slice("n_members"))
@@ -62,25 +82,6 @@ def screened_pairs(
     return groups.applyInArrow(screen, "id long, other long, more boolean")
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several components. Of those with the same members, one is enough."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("roster")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("n").alias("n_members"),
-        (F.sum("n") - F.max("n")).alias("n_probes"),
-        F.max_by("component", "n").alias("largest"),
-        F.bit_xor("roster").alias("roster"),
-    )
-    return (
-        buckets.where("n_probes > 0")
-        .groupBy("roster", "n_members", "n_probes")
-        .agg(F.min("bucket").alias("bucket"), F.min("largest").alias("largest"))
-        .drop("roster")
-    )
-
-
 def _screen(tile: pa.Table, scheme: PartEnum, quota: float) -> pa.Table:
     ids, components, sizes, is_probe = (
         tile[name].to_numpy() for name in ("id", "component", "size", "is_probe")
@@ -95,4 +96,6 @@ def _screen(tile: pa.Table, scheme: PartEnum, quota: float) -> pa.Table:
 
     closest = np.lexsort((at_least[rows, columns], rows))[places_of(run_lengths(rows)) < quota]
     pairs = np.sort([ids[probes[rows[closest], 0]], ids[targets[columns[closest]]]], axis=0)
-    return pa.table([*pairs, np.full(len(closest), len(closest) < len(rows))], ["id", "other", "more"])
+    return pa.table(
+        [*pairs, np.full(len(closest), len(closest) < len(rows))], ["id", "other", "more"]
+    )

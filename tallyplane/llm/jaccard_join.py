@@ -8,9 +8,9 @@ A signature that many sets share is not expanded into pairs. Its holders are fir
 pivot, which settles a family of near copies in linear work. Only pairs that are still in different
 components after that are screened, by bitmaps in tiles of bounded size.
 
-A word is a run of characters between ASCII white space, with A-Z lower-cased. A text with fewer words
-than a shingle is one shingle. A null or wordless text has none and is linked to nothing. Shingles are
-compared by 64-bit hashes.
+A word is a run of characters between ASCII white space, with A-Z lower-cased. A text with fewer
+words than a shingle is one shingle. A null or wordless text has none and is linked to nothing.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tallyplane.functions.fields import quote_name
 from tallyplane.llm.batches import list_array, offsets_of, run_lengths, text_slices
 from tallyplane.llm.components import connected_components
-from tallyplane.llm.crowded_buckets import pivot_pairs, screened_pairs
+from tallyplane.llm.crowded_buckets import pivot_pairs, screened_pairs, unsettled_members
 from tallyplane.llm.partenum import PartEnum, shared_signatures
 from tallyplane.llm.shingles import ShingleSets
 from tallyplane.operators.joins import lookup
@@ -50,9 +49,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's id, ``n_shingles``, and ``component_id``: the smallest id that links lead to.
 
-    A similarity of exactly the threshold is a link. Texts are read whole. Ids are integers; rows with
-    the same id are one document with several texts, and a row with a null id has a null component.
-    Other columns are ignored, and an empty table gives no rows.
+    A similarity of exactly the threshold is a link. Texts are read whole. Ids are integers; rows
+    with the same id are one document with several texts, and a row with a null id has a null
+    component. Other columns are ignored, and an empty table gives no rows.
     """
     with Scratch() as scratch:
         search = _Search(docs, width, threshold, id_col, text_col, scratch)
@@ -76,8 +75,8 @@ def similar_pairs(
     """Every link between classes of equal sets, and the other members of those classes.
 
     Links are ``id``, a larger ``other`` and their ``jaccard``; members are ``id`` and the
-    ``representative`` that stands for it. The links of a family of near copies grow with the square of
-    its size, which ``near_duplicate_groups`` avoids.
+    ``representative`` that stands for it. The links of a family of near copies grow with the square
+    of its size, which ``near_duplicate_groups`` avoids.
     """
     with Scratch() as scratch:
         search = _Search(docs, width, threshold, id_col, text_col, scratch)
@@ -111,8 +110,8 @@ def drop_near_duplicates(
 class _Search:
     """The stored steps of one search.
 
-    ``rows`` describes the set of every input row, and ``sets`` that of every class. ``pairs`` are the
-    candidates from small buckets, and ``crowded`` lists the members of the other buckets.
+    ``rows`` describes the set of every input row, and ``sets`` that of every class. ``pairs`` are
+    the candidates from small buckets, and ``crowded`` lists the members of the other buckets.
     """
 
     def __init__(
@@ -131,35 +130,49 @@ class _Search:
         self._texts = texts.dropna()
         self.rows = scratch.store(_describe(texts, width))
         self._linkable = self.rows.where("id IS NOT NULL AND size > 0")
-        classes = self._linkable.groupBy("digest", "size", "bitmap")
-        self.sets = scratch.store(classes.agg(F.min("id").alias("id"), F.count("*").alias("n_rows")))
+        classes = self._linkable.groupBy("digest", "size", "bitmap").agg(
+            F.min("id").alias("id"), F.count("*").alias("n_rows")
+        )
+        self.sets = scratch.store(classes)
 
         total = self.rows.agg(F.sum("size")).first()[0] or 0
         shared = shared_signatures(self._texts, self._scheme, width, self._boilerplate(), total)
         shared = scratch.store(shared.join(self.sets, "id", "left_semi"))
         others = self.sets.select(F.col("id").alias("other"))
-        self.pairs = shared.where("id < other").join(others, "other", "left_semi").select("id", "other")
+        pairs = shared.where("id < other").join(others, "other", "left_semi")
+        self.pairs = pairs.select("id", "other")
         self.crowded = shared.where("bucket IS NOT NULL").select("bucket", "id")
 
     def copies(self) -> DataFrame:
-        classes = self.sets.where("n_rows > 1").select("digest", F.col("id").alias("representative"))
+        """Each ``id`` whose set a smaller one has too, with its class's ``representative``."""
+        classes = self.sets.where("n_rows > 1").selectExpr("digest", "id AS representative")
         members = lookup(self._linkable, self._scratch.store(classes), ["digest"])
         return members.where("id != representative").select("id", "representative")
 
     def all_links(self) -> DataFrame:
-        members = self.crowded.withColumn("component", F.col("id"))
-        screened = screened_pairs(members, self.sets, self._scheme, math.inf, self._scratch)
+        """Every similar pair of representatives."""
+        scratch = self._scratch
+        members = unsettled_members(self.crowded.withColumn("component", F.col("id")), scratch)
+        screened = screened_pairs(members, self.sets, self._scheme, math.inf, scratch)
         return self._verify(self.pairs.union(screened.drop("more")))
 
     def components(self) -> DataFrame:
+        """The ``component`` of every ``id`` that is linked to a smaller one.
+
+        The loop ends once no tile has held a pair back, so every pair of different components that
+        shares a signature has been ruled out.
+        """
         scratch = self._scratch
         links = self._verify(self.pairs.union(pivot_pairs(self.crowded, scratch))).drop("jaccard")
         components = connected_components(links.union(self.copies()), scratch)
-        quota, held_back = FIRST_QUOTA, not self.crowded.isEmpty()
+        members, quota, held_back = self.crowded, FIRST_QUOTA, self.crowded.count() > 0
         while held_back:
-            members = self.crowded.join(components, "id", "left")
-            members = members.withColumn("component", F.coalesce("component", "id"))
-            screened = scratch.store(screened_pairs(members, self.sets, self._scheme, quota, scratch))
+            placed = lookup(members.select("bucket", "id"), components, ["id"], "left")
+            placed = placed.withColumn("component", F.coalesce("component", "id"))
+            members = unsettled_members(placed, scratch)
+            screened = scratch.store(
+                screened_pairs(members, self.sets, self._scheme, quota, scratch)
+            )
             n_pairs, held_back = screened.agg(F.count("*"), F.max("more")).first()
             if n_pairs and (links := scratch.store(self._verify(screened.drop("more")))).count():
                 components = connected_components(components.union(links.drop("jaccard")), scratch)
@@ -172,15 +185,16 @@ class _Search:
         return top.toArrow()["shingle"].to_numpy().view(np.uint64)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that reach the threshold. Only their texts are fetched."""
-        scratch, width, scheme = self._scratch, self._width, self._scheme
-        pairs = scratch.store(candidates.distinct())
-        wanted = scratch.store(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())
-        texts = scratch.store(lookup(self._texts, wanted, ["id"], "left_semi").distinct())
-        with_texts = pairs
-        for end in ("id", "other"):
-            usage = pairs.select(end, F.lit(1))
-            with_texts = lookup(with_texts, texts.toDF(end, f"{end}_text"), [end], usage=usage)
+        """The candidates that reach the threshold. Their texts meet in a single shuffle."""
+        width, scheme = self._width, self._scheme
+        ends = candidates.distinct().withColumn("owner", F.explode(F.array("id", "other")))
+        sent = lookup(self._texts.toDF("owner", "text"), self._scratch.store(ends), ["owner"])
+        with_texts = sent.groupBy("id", "other").agg(
+            F.expr("collect_set(if(owner = id, text, NULL)) AS id_text"),
+            F.expr("collect_set(if(owner = other, text, NULL)) AS other_text"),
+        )
+        for name in ("id_text", "other_text"):
+            with_texts = with_texts.withColumn(name, F.explode(name))
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -193,8 +207,8 @@ class _Search:
 def _describe(texts: DataFrame, width: int) -> DataFrame:
     """The size, digest and bitmap of each text's set.
 
-    The first row of each slice also lists the shingles that recur in the slice's texts, which saves a
-    pass for finding the boilerplate.
+    The first row of each slice also lists the shingles that recur in the slice's texts, which saves
+    a pass for finding the boilerplate.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +221,7 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
                 columns = {
                     "id": batch["id"][rows],
                     "size": sets.sizes,
-                    "digest": list(map(xxh3_128_digest, sets.each())),
+                    "digest": sets.digests(),
                     "bitmap": sets.bitmaps(),
                     "recurring": list_array(recurring, [0] + [len(recurring)] * len(sets.sizes)),
                 }
@@ -222,5 +236,8 @@ def _similar(pairs: pa.RecordBatch, width: int, scheme: PartEnum) -> pa.RecordBa
     overlaps = (np.intersect1d(a, b, assume_unique=True) for a, b in zip(left.each(), right.each()))
     shared = np.fromiter(map(len, overlaps), np.int64)
     union = left.sizes + right.sizes - shared
-    scored = pairs.select(["id", "other"]).append_column("jaccard", pa.array(shared / union.clip(1)))
-    return scored.filter((shared > 0) & (union - shared <= scheme.max_difference(left.sizes, right.sizes)))
+    jaccard = pa.array(shared / union.clip(1))
+    scored = pairs.select(["id", "other"]).append_column("jaccard", jaccard)
+    return scored.filter(
+        (shared > 0) & (union - shared <= scheme.max_difference(left.sizes, right.sizes))
+    )

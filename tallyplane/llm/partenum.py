@@ -1,14 +1,14 @@
 """PartEnum signatures (Arasu, Ganti and Kaushik, 2006), and the search for those that sets share.
 
-Sets are sorted into bands by size. Within a band, a Jaccard threshold bounds the number k of shingles
-in which two similar sets differ. The shingle domain is partitioned into more than k / 2 groups, so
-some group holds at most one difference. Each group is partitioned again, and every subset that leaves
-out one of its parts gives a signature: the hash of the set's shingles in that subset. Similar sets
-therefore always share a signature.
-
-There are a few more groups than that needs, so similar sets share several signatures and each set can
-leave out its least telling ones: those that are empty or hold only boilerplate. Since all sets rank
-signatures alike, the best one that two similar sets share is kept by both.
+Sets are sorted into bands by size. Within a band, a Jaccard threshold bounds the number k of
+shingles in which two similar sets differ. The shingle domain is partitioned into more than k / 2
+groups, so some group holds at most one difference. Each group is partitioned again, and every
+subset that leaves out one of its parts gives a signature: the hash of the set's shingles in that
+subset. Similar sets therefore always share a signature.
+
+There are a few more groups than that needs, so similar sets share several signatures and each set
+can leave out its least telling ones: those that are empty or hold only boilerplate. Since all sets
+rank signatures alike, the best one that two similar sets share is kept by both.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyplane.functions.matrices import mix
 from tallyplane.llm.batches import (
     binary_array,
     flat_bytes,
-    mix,
     offsets_of,
     owners_of,
     places_of,
@@ -31,6 +31,7 @@ from tallyplane.llm.batches import (
     text_slices,
 )
 from tallyplane.llm.shingles import ShingleSets
+from tallyplane.operators.joins import shuffle_partitions
 
 PARTS_PER_GROUP = 3
 # A signature with more holders than this is a crowded bucket, whose pairs are never listed.
@@ -52,7 +53,7 @@ class PartEnum:
         self._band_tops = np.unique(np.ceil(_BAND_RATIO ** np.arange(64))).astype(np.int64)
 
     def max_difference(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        """Sets of these sizes reach the threshold exactly if they differ in at most so many items."""
+        """Sets of these sizes reach the threshold just if they differ in at most so many items."""
         return (size + other_size) * (self._high - self._low) // (self._high + self._low)
 
     def signatures(self, sets: ShingleSets, is_rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +67,9 @@ class PartEnum:
         signatures, owners = [], []
         for step in range((last - home).max() + 1):
             signs = (home + step <= last) & (sets.sizes > 0)
-            theirs = np.repeat(signs, sets.sizes)
             found, holders = self._sign(
-                ShingleSets(sets.hashes[theirs], sets.sizes[signs]),
-                is_rare[theirs],
+                sets.select(signs),
+                is_rare[np.repeat(signs, sets.sizes)],
                 self._band_tops[home[signs] + step],
                 largest_partners[signs],
             )
@@ -95,7 +95,8 @@ class PartEnum:
         subset_names = mix(mix(tops.view(np.uint64))[holders] + places.view(np.uint64))
         signatures = mix(without_each_part(sets.hashes) + subset_names)
 
-        # The first difference in a group spoils all its signatures but one, and the second that one.
+        # The first difference in a group spoils all its signatures but one, and the second that
+        # one.
         k = self.max_difference(sets.sizes, np.minimum(tops, largest_partners))
         spoiled = (PARTS_PER_GROUP - 2) * np.minimum(k, n_groups) + k
         n_rare = np.minimum(without_each_part(is_rare.astype(np.int64)), 255)
@@ -108,11 +109,13 @@ def shared_signatures(
 ) -> DataFrame:
     """Which of the texts, given as ``id`` and ``text``, share a signature.
 
-    A small bucket gives rows of ``id`` and a larger ``other``. A crowded one gives a row of ``bucket``
-    and ``id`` per holder. Nearly all signatures have one holder, so they are shuffled as packed arrays
-    and never become rows. ``common`` lists boilerplate shingles; it affects only the cost.
+    A small bucket gives rows of ``id`` and a larger ``other``. A crowded one gives a row of
+    ``bucket`` and ``id`` per holder. Nearly all signatures have one holder, so they are shuffled as
+    packed arrays and never become rows. ``common`` lists boilerplate shingles; it affects only the
+    cost. Of texts with equal sets, any but the smallest id may be left out.
     """
-    n_shards = total_shingles // SHARD_SHINGLES + 1
+    n_tasks = shuffle_partitions(texts)
+    n_shards = n_tasks * (total_shingles // (SHARD_SHINGLES * n_tasks) + 1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_rare = np.ones(1 << _COMMON_BITS, bool)
@@ -120,25 +123,35 @@ def shared_signatures(
         signatures, ids = [], []
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                sets = ShingleSets.of(batch["text"][rows], width)
+                sets, set_ids = _distinct_sets(batch[rows], width)
                 found, owners = scheme.signatures(sets, is_rare[sets.hashes % len(is_rare)])
                 signatures.append(found)
-                ids.append(batch["id"][rows].to_numpy()[owners])
+                ids.append(set_ids[owners])
                 if sum(map(len, ids)) >= _SIGNATURES_PER_FLUSH:
                     yield _deal(np.concatenate(signatures), np.concatenate(ids), n_shards)
                     signatures, ids = [], []
         if ids:
             yield _deal(np.concatenate(signatures), np.concatenate(ids), n_shards)
 
-    shards = texts.mapInArrow(sign, "shard long, signatures binary, ids binary").groupBy("shard")
+    packed = texts.mapInArrow(sign, "shard int, signatures binary, ids binary")
+    shards = packed.repartitionById(n_tasks, "shard").groupBy("shard")
     return shards.applyInArrow(_collisions, "bucket long, id long, other long").distinct()
 
 
+def _distinct_sets(texts: pa.RecordBatch, width: int) -> tuple[ShingleSets, np.ndarray]:
+    """The texts' distinct sets, each with the smallest id that has it."""
+    by_id = texts.sort_by("id")
+    sets = ShingleSets.of(by_id["text"], width)
+    is_first = np.zeros(len(texts), bool)
+    is_first[np.unique(np.array(sets.digests(), "V16"), return_index=True)[1]] = True
+    return sets.select(is_first), by_id["id"].to_numpy()[is_first]
+
+
 def _deal(signatures: np.ndarray, ids: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """Pack signatures by shard. The lowest bit of each now says whether it is crowded already here.
 
-    Only the first holder of such a signature goes to the signature's shard, to tell the holders from
-    other tasks. The rest are scattered, so that no shard grows with a hot signature.
+    Only the first holder of such a signature goes to the signature's shard, to tell the holders
+    from other tasks. The rest are scattered, so that no shard grows with a hot signature.
     """
     names = signatures >> 1
     order = np.argsort(names)
@@ -152,7 +165,7 @@ def _deal(signatures: np.ndarray, ids: np.ndarray, n_shards: int) -> pa.RecordBa
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     offsets = offsets_of(run_lengths(shards[order]))
     columns = {
-        "shard": shards[order[offsets[:-1]]].view(np.int64),
+        "shard": shards[order[offsets[:-1]]].astype(np.int32),
         "signatures": binary_array((names << 1 | is_crowded)[order], offsets),
         "ids": binary_array(ids[order], offsets),
     }
@@ -167,10 +180,14 @@ def _collisions(shard: pa.Table) -> pa.Table:
     flagged, ids = flagged[order], ids[order]
     names = flagged >> 1
     counts = run_lengths(names)
-    is_crowded = np.repeat((counts > SMALL_BUCKET) | (flagged[counts.cumsum() - 1] & 1 == 1), counts)
+    is_crowded = np.repeat(
+        (counts > SMALL_BUCKET) | (flagged[counts.cumsum() - 1] & 1 == 1), counts
+    )
 
     found = [(names[is_crowded], ids[is_crowded], pa.nulls(is_crowded.sum(), pa.int64()))]
     for distance in range(1, SMALL_BUCKET):
         at = np.flatnonzero((names[:-distance] == names[distance:]) & ~is_crowded[distance:])
-        found.append((pa.nulls(len(at), pa.int64()), *np.sort([ids[at], ids[at + distance]], axis=0)))
+        found.append(
+            (pa.nulls(len(at), pa.int64()), *np.sort([ids[at], ids[at + distance]], axis=0))
+        )
     return pa.concat_tables(pa.table(list(part), ["bucket", "id", "other"]) for part in found)

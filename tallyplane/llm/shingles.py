@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_128_digest
 
 from tallyplane.functions.matrices import mix
 from tallyplane.llm.batches import binary_array, offsets_of, owners_of, places_of
@@ -47,6 +48,14 @@ class ShingleSets(NamedTuple):
         """The sets one by one."""
         return np.split(self.hashes, offsets_of(self.sizes)[1:-1])
 
+    def select(self, chosen: np.ndarray) -> ShingleSets:
+        """The sets that a boolean array marks."""
+        return ShingleSets(self.hashes[np.repeat(chosen, self.sizes)], self.sizes[chosen])
+
+    def digests(self) -> list[bytes]:
+        """For each set, 128 bits that stand for it."""
+        return list(map(xxh3_128_digest, self.each()))
+
     def bitmaps(self) -> pa.Array:
         """For each set, a power of two of bits, each the parity of the shingles that hash to it.
 
