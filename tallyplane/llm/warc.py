@@ -28,7 +28,7 @@ from tallyplane import files
 from tallyplane.llm import warc_records as records
 from tallyplane.llm.batches import text_slices
 from tallyplane.llm.warc_records import RESPONSE, REVISIT
-from tallyplane.operators.joins import lookup
+from tallyplane.operators.joins import lookup, shuffle_partitions
 from tallyplane.workspace import Scratch, materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -149,18 +149,22 @@ class WarcArchive:
                     for ranges in coalesce_ranges(place[1:] for place in in_file):
                         yield _read_together(source, ranges)
 
+        places = (self.index() if selected is None else selected).select("file", "offset", "length")
+        # Spark would merge tasks by the size of these rows, not of the records that they stand for.
+        stretch = F.floor(F.col("offset") / MAX_READ_BYTES)
         return (
-            (self.index() if selected is None else selected)
-            .select("file", "offset", "length")
-            .repartition("file", F.floor(F.col("offset") / MAX_READ_BYTES))
+            places.repartition(shuffle_partitions(places), "file", stretch)
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read_ranges, from_arrow_schema(RECORDS))
         )
 
     def read_pages(self, selected: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but each revisit has the payload of its response, selected or not."""
-        found = materialize(self.read(selected))
-        revisits = found.where(F.col("record_type") == REVISIT).drop("payload")
+        selected = self.index() if selected is None else selected
+        whole, revisits = (selected.where(F.col("record_type") == t) for t in (RESPONSE, REVISIT))
+        if not revisits.count():
+            return self.read(whole)
+        revisits = materialize(self.read(revisits).drop("payload"))
         key = ["refers_to", "payload_digest"]
         responses = (
             self.index()
@@ -172,7 +176,7 @@ class WarcArchive:
         )
         payloads = self.read(responses.select("place.*")).select("page_id", *key[1:], "payload")
         resolved = lookup(revisits, materialize(payloads.toDF(*key, "payload")), key, "left")
-        return found.where(F.col("record_type") == RESPONSE).unionByName(resolved)
+        return self.read(whole).unionByName(resolved)
 
 
 def coalesce_ranges(
