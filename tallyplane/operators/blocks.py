@@ -142,10 +142,9 @@ def _entries(vectors: DataFrame, radius: float, is_left: bool, is_right: bool) -
     # Depth is length in shells, shifted so that normalized vectors lie in the middle of one.
     depth = (F.col("length") - 1) / (_RADII_PER_SHELL * radius) + 0.5
     own, reach = F.floor(depth), 1.01 / _RADII_PER_SHELL if is_right else 0
+    shells = F.sequence(F.floor(depth - reach), F.floor(depth + reach))
     return (
-        vectors.withColumn(
-            "shell", F.explode(F.sequence(*map(F.floor, (depth - reach, depth + reach))))
-        )
+        vectors.withColumn("shell", F.explode(shells))
         .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
         .select(
             "id",

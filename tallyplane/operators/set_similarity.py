@@ -102,9 +102,7 @@ def _search_packed(members: DataFrame, min_similarity: float) -> DataFrame:
             best = best_of(best, join.across_slices(best))
     best = best.select("kind", "offer.*")
     neighbor = F.coalesce(F.nullif("neighbor", "owner"), "other_neighbor")
-    return lookup(sets, best, ["kind"]).select(
-        "owner", neighbor.alias("neighbor"), "similarity"
-    )
+    return lookup(sets, best, ["kind"]).select("owner", neighbor.alias("neighbor"), "similarity")
 
 
 def _coded_sets(members: DataFrame) -> DataFrame:
@@ -157,9 +155,8 @@ def _offers(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
     for side in ("small", "large"):
         pairs = pairs.join(_as_side(kinds.select("kind", "size", "items", "first"), side), side)
     shared = F.size(F.array_intersect("small_items", "large_items"))
-    scored = pairs.withColumn(
-        "score", once(shared / F.sqrt(F.col("small_size") * F.col("large_size")))
-    )
+    mean_size = F.sqrt(F.col("small_size") * F.col("large_size"))
+    scored = pairs.withColumn("score", once(shared / mean_size))
 
     def offer_to(side: str, partner: str) -> Column:
         owner = F.col(f"{partner}_first")
@@ -178,7 +175,8 @@ class _KeyJoin:
     """Finds pairs of kinds, ``small`` and ``large``, that share a key and pass exact filters.
 
     A key has a slice for every ``SLICE_SETS`` kinds that hold it as the smaller of a pair. So each
-    row of a join meets a bounded number of others, and balancing rows balances pairs.
+    row of a join meets a bounded number of others, and adaptive execution, which splits a join's
+    partitions by their rows, thereby splits them by their pairs.
     """
 
     def __init__(self, kinds: DataFrame, min_similarity: float, scratch: Scratch):
@@ -192,15 +190,15 @@ class _KeyJoin:
             F.ceil(F.count("*") / SLICE_SETS).alias("n_slices"), F.min("size").alias("least_size")
         )
         self._crowded = scratch.store(keys.where("n_slices > 1"))
-        self._small, self._large = (
-            lookup(s, self._crowded, ["key"], "left") for s in (small, large)
-        )
+        self._small = lookup(small, self._crowded, ["key"], "left")
+        self._large = lookup(large, self._crowded, ["key"], "left")
         self._min_similarity = min_similarity
 
     def has_slices(self) -> bool:
         return not self._crowded.isEmpty()
 
     def within_slices(self) -> DataFrame:
+        """The pairs that fall in the same slice, which for most keys are all."""
         bar = F.lit(self._min_similarity - _MARGIN)
         return _promising(_own_slice(self._small), _own_slice(self._large), bar).distinct()
 

@@ -140,9 +140,8 @@ class VectorIndex(NamedTuple):
         eligible = top_per_group(other.rows.select("first", "id"), ["first"], ["id"], k)
         named = pairs.join(eligible.toDF("right_id", "id"), "right_id")
         offers = named.select("left_id", F.col("id").alias("right_id"), "distance")
-        return self._with_left_copies(
-            top_per_group(offers, ["left_id"], NEAREST_FIRST, k, "neighbor_no")
-        )
+        nearest = top_per_group(offers, ["left_id"], NEAREST_FIRST, k, "neighbor_no")
+        return self._with_left_copies(nearest)
 
     def _with_left_copies(self, pairs: DataFrame) -> DataFrame:
         members = self.rows.select(F.col("first").alias("left_id"), "id")
