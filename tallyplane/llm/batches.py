@@ -23,7 +23,9 @@ def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(*texts: pa.Array) -> Iterator[slice]:
     """Slices of rows with about ``SLICE_BYTES`` of text in all. No text is cut."""
-    return weighted_slices(sum(map(byte_lengths, texts)), SLICE_BYTES)
+    yield from weighted_slices(sum(map(byte_lengths, texts)), SLICE_BYTES)
+    # Workers outlive their tasks, and Arrow would hold on to what the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(

@@ -135,14 +135,14 @@ class _Codec:
         self._ranks = ranks
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._chunks = Memo(self._encode_chunks)
+        self._memo = Memo()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         tokens = {"token": pa.array(ranks.values(), pa.int32()), "digits": [*map(bytes.hex, ranks)]}
         self._database.from_arrow(pa.table(tokens)).create("tokens")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return list_array(*encode_in_chunks(texts, self._chunks))
+        return list_array(*encode_in_chunks(texts, self._encode_chunks, self._memo))
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()

@@ -14,10 +14,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyplane.llm.batches import (
@@ -34,7 +32,7 @@ from tallyplane.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 16_384
-_PLACEMENT = ("sequence_id", "offset")
+_ADDRESS, _PLACEMENT = ["file", "row_no"], ["sequence_id", "offset"]
 _CHUNKS_PER_CALL = 128
 
 
@@ -81,22 +79,22 @@ class _Tokenize:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter = tokenizer.pre_tokenizer
-        splits_at_spaces = (
+        self._splits_at_spaces = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._chunks = Memo(self._encode_chunks) if splits_at_spaces else None
+        self._memo = Memo()
         # A byte-level vocabulary spells each byte as one character.
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._chunks is not None:
-            return encode_in_chunks(texts, self._chunks)
+        if self._splits_at_spaces:
+            return encode_in_chunks(texts, self._encode_chunks, self._memo)
         ids = [self._encode([text]) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
@@ -142,21 +140,22 @@ def pack(
     """
     stored = materialize(pieces.drop(*_PLACEMENT))
     n_pools = stored.count() // pool_pieces + 1
-    # A row's place in its stored file spreads rows with equal ids, and a retry cannot change it.
-    row_hash = F.xxhash64("doc_id", "piece", stored.metadataColumn("_metadata")["row_index"])
-    pooled = stored.select(F.pmod(row_hash, n_pools).cast("int"), F.struct("*")).toDF("pool", "row")
-
-    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(pool["row"])
-        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
-        sequences, offsets = np.empty((2, len(pool)), np.int64)
-        lengths = rows["length"].fill_null(0).to_numpy()
-        sequences[order], offsets[order] = best_two_fit(lengths[order], capacity)
-        return pa.table([pool["row"], sequences * n_pools + key[0].as_py(), offsets], schema.names)
-
-    schema = StructType([pooled.schema["row"], *(StructField(n, LongType()) for n in _PLACEMENT)])
-    pools = pooled.repartitionById(min(n_pools, shuffle_partitions(pooled)), "pool").groupBy("pool")
-    return pools.applyInArrow(pack_pool, schema).select("row.*", *_PLACEMENT)
+    # Where a row is stored tells it from its copies, and a retry cannot change that.
+    origin = stored.metadataColumn("_metadata")
+    rows = stored.select(F.xxhash64(origin["file_name"]), origin["row_index"], F.struct("*"))
+    rows = rows.toDF(*_ADDRESS, "row")
+    pool = F.pmod(F.xxhash64("row.doc_id", "row.piece", "row_no"), n_pools).cast("int")
+    sizes = rows.select(pool.alias("pool"), *_ADDRESS, "row.doc_id", "row.piece", "row.length")
+
+    def pack_pool(key: tuple[pa.Scalar, ...], pooled: pa.Table) -> pa.Table:
+        pooled = pooled.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        sequences, offsets = best_two_fit(pooled["length"].fill_null(0).to_numpy(), capacity)
+        columns = [*pooled.select(_ADDRESS).columns, sequences * n_pools + key[0].as_py(), offsets]
+        return pa.table(columns, _ADDRESS + _PLACEMENT)
+
+    pools = sizes.repartitionById(min(n_pools, shuffle_partitions(sizes)), "pool").groupBy("pool")
+    plan = pools.applyInArrow(pack_pool, ", ".join(f"{n} long" for n in _ADDRESS + _PLACEMENT))
+    return rows.join(plan.hint("merge"), _ADDRESS).select("row.*", *_PLACEMENT)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

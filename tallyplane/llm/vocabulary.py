@@ -21,6 +21,9 @@ _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
 _MEMO_BYTES = 64 << 20
 _ENTRY_BYTES = 130
 
+# Gives the packed token ids of each string.
+Encode = Callable[[list[str]], Sequence[bytes]]
+
 
 def _cut_table() -> np.ndarray:
     """Whether a chunk may end between two bytes, indexed by the two as one number."""
@@ -51,26 +54,27 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class Memo:
-    """Packed token ids of strings, computed in bulk.
+    """Packed token ids of the strings that a task has met.
 
     It stops growing at a fixed size. By then it holds the common words, which come up first.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]]):
-        self._encode, self._known, self._bytes = encode, {}, 0
+    def __init__(self) -> None:
+        self._known, self._bytes = {}, 0
 
-    def __call__(self, distinct: np.ndarray) -> np.ndarray:
+    def get(self, distinct: np.ndarray, encode: Encode) -> np.ndarray:
+        """The packed ids of each string. Only the unknown ones are passed to ``encode``."""
         packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         is_new = np.equal(packed, None)
         if new := distinct[is_new].tolist():
-            packed[is_new] = encoded = np.fromiter(self._encode(new), object, len(new))
+            packed[is_new] = encoded = np.fromiter(encode(new), object, len(new))
             if self._bytes < _MEMO_BYTES:
                 self._known.update(zip(new, encoded))
                 self._bytes += sum(map(len, new)) + sum(map(len, encoded)) + _ENTRY_BYTES * len(new)
         return packed
 
 
-def encode_in_chunks(texts: pa.Array, encode: Memo) -> tuple[np.ndarray, np.ndarray]:
+def encode_in_chunks(texts: pa.Array, encode: Encode, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts in one array, and the offsets that delimit each text's.
 
     Texts are cut where a space or line feed follows a character that is not white space, and where
@@ -87,6 +91,7 @@ def encode_in_chunks(texts: pa.Array, encode: Memo) -> tuple[np.ndarray, np.ndar
 
     chunks = binary_array(data, bounds).dictionary_encode()
     distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-    packed, offsets = flat_bytes(pa.array(encode(distinct), pa.large_binary()).take(chunks.indices))
+    encoded = pa.array(memo.get(distinct, encode), pa.large_binary())
+    packed, offsets = flat_bytes(encoded.take(chunks.indices))
     first_chunks = np.searchsorted(bounds, text_offsets)
     return packed.view(TOKEN_ID), offsets[first_chunks] // TOKEN_ID.itemsize
