@@ -1,4 +1,8 @@
-"""Connected components of a table of links, by joins alone."""
+"""Connected components of a table of links, by joins alone.
+
+Links are two columns of ids. Components are rows of an ``id`` and the smallest id that it reaches,
+its ``component``; the smallest ids themselves have no row.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +14,15 @@ from tallyplane.workspace import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """From two columns of ids, each ``id`` with the smallest that it reaches, as ``component``.
+    """The components of the links.
 
-    The smallest ids themselves are left out. In each step, an id's parent is its smallest
-    neighbour; the id moves on to its grandparent and hands its other links to the parents (Liu and
-    Tarjan, 2019). Links never grow in number, and the steps grow with the logarithm of a
-    component's size.
+    In each step, an id's parent is its smallest neighbour; the id moves on to its grandparent and
+    hands its other links to the parents (Liu and Tarjan, 2019). Links never grow in number, and the
+    steps grow about with the logarithm of a component's size.
     """
-    edges = scratch.store(_edges(links.toDF("a", "b"), F.col("a"), F.col("b"), F.lit(True)))
-    while edges.where("moved").count():
+    edges = scratch.store(_edges(links.toDF("a", "b"), F.col("a"), F.col("b")))
+    high, low, parent, low_parent = map(F.col, ("high", "low", "parent", "low_parent"))
+    while True:
         parents = scratch.store(edges.groupBy("high").agg(F.min("low").alias("parent")))
         joined = lookup(
             lookup(edges, parents, ["high"]),
@@ -27,14 +31,30 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             "left",
             usage=edges.select("low", F.lit(1)),
         )
-        high, low, parent, low_parent = map(F.col, ("high", "low", "parent", "low_parent"))
-        one_end, other_end = F.when(low == parent, high).otherwise(parent), F.nvl(low_parent, low)
-        moved = (low != parent) | low_parent.isNotNull()
-        previous, edges = edges, scratch.store(_edges(joined, one_end, other_end, moved))
+        if joined.where((low != parent) | low_parent.isNotNull()).isEmpty():
+            scratch.release(edges)
+            return parents.toDF("id", "component")
+        ends = F.when(low == parent, high).otherwise(parent), F.nvl(low_parent, low)
+        previous, edges = edges, scratch.store(_edges(joined, *ends).distinct())
         scratch.release(previous, parents)
-    return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
-def _edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
-    ends = rows.where(a != b).groupBy(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    return ends.agg(F.max(moved).alias("moved"))
+def add_links(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The components after some more stored links. Only those links take part in the steps."""
+    between = links.toDF("a", "b")
+    for end in between.columns:
+        between = with_component(between, components, end, end)
+    merged = connected_components(between, scratch)
+    return scratch.store(with_component(components, merged, "component").unionByName(merged))
+
+
+def with_component(
+    rows: DataFrame, components: DataFrame, id_col: str = "id", component_col: str = "component"
+) -> DataFrame:
+    """Set ``component_col`` to the component of each row's ``id_col``."""
+    found = lookup(rows, components.toDF(id_col, "root"), [id_col], "left")
+    return found.withColumn(component_col, F.coalesce("root", id_col)).drop("root")
+
+
+def _edges(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    return rows.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import quote_name
 from tallyplane.llm.batches import list_array, offsets_of, run_lengths, text_slices
-from tallyplane.llm.components import connected_components
+from tallyplane.llm.components import add_links, connected_components, with_component
 from tallyplane.llm.crowded_buckets import pivot_pairs, screened_pairs, unsettled_members
 from tallyplane.llm.partenum import PartEnum, shared_signatures
 from tallyplane.llm.shingles import ShingleSets
@@ -38,6 +38,7 @@ THRESHOLD = 0.8
 BOILERPLATE_SHINGLES = 1 << 17
 # The partners that a set proposes in its first tile; the quota grows until none is held back.
 FIRST_QUOTA = 8
+_QUOTA_GROWTH = 32
 
 
 def near_duplicate_groups(
@@ -55,14 +56,8 @@ def near_duplicate_groups(
     """
     with Scratch() as scratch:
         search = _Search(docs, width, threshold, id_col, text_col, scratch)
-        rows = lookup(search.rows.select("id", "size"), search.components(), ["id"], "left")
-        return materialize(
-            rows.select(
-                F.col("id").alias(id_col),
-                F.col("size").alias("n_shingles"),
-                F.coalesce("component", "id").alias("component_id"),
-            )
-        )
+        rows = with_component(search.rows.select("id", "size"), search.components())
+        return materialize(rows.toDF(id_col, "n_shingles", "component_id"))
 
 
 def similar_pairs(
@@ -167,16 +162,15 @@ class _Search:
         components = connected_components(links.union(self.copies()), scratch)
         members, quota, held_back = self.crowded, FIRST_QUOTA, self.crowded.count() > 0
         while held_back:
-            placed = lookup(members.select("bucket", "id"), components, ["id"], "left")
-            placed = placed.withColumn("component", F.coalesce("component", "id"))
+            placed = with_component(members, components)
             members = unsettled_members(placed, scratch)
             screened = scratch.store(
                 screened_pairs(members, self.sets, self._scheme, quota, scratch)
             )
             n_pairs, held_back = screened.agg(F.count("*"), F.max("more")).first()
             if n_pairs and (links := scratch.store(self._verify(screened.drop("more")))).count():
-                components = connected_components(components.union(links.drop("jaccard")), scratch)
-            quota *= FIRST_QUOTA + 1
+                components = add_links(components, links.drop("jaccard"), scratch)
+            quota *= _QUOTA_GROWTH
         return components
 
     def _boilerplate(self) -> np.ndarray:
