@@ -18,6 +18,9 @@ _ROW_BYTES = 16
 _SLOTS = 1 << 16
 # The pieces of a hot key land on tasks at random, so they must be small to even out.
 _PIECES_PER_TASK = 16
+# A Bloom filter has at most this many 64-bit words, and each key sets a few bits in one of them.
+FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
 _UNHASHABLE = re.compile("map<|variant")
 
 
@@ -86,6 +89,26 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table
 
 
+def bloom_filtered(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every row that a key names and a few others, without shuffling the table.
+
+    Only a filter of at most ``FILTER_WORDS`` rows is broadcast, however many keys there are. It
+    lets about 6% of the other rows pass at ten million keys, and nearly all at a hundred million.
+    Use it before a join that wants a small part of a wide table. Null keys match each other.
+    """
+    hashed = F.xxhash64(
+        *(F.col(quote_name(name)).cast(table.schema[name].dataType) for name in keys.columns)
+    )
+    place, bits = F.shiftrightunsigned(hashed, 32) % FILTER_WORDS, F.lit(0).cast("long")
+    for number in range(_BITS_PER_KEY):
+        bit = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    place_col, word_col = (unused_name(name, table.columns) for name in ("_place", "_word"))
+    words = keys.groupBy(place.alias(place_col)).agg(F.bit_or(bits).alias(word_col))
+    may_match = (F.col(place_col) == place) & (F.col(word_col).bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_match, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
