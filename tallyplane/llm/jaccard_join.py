@@ -27,6 +27,7 @@ from tallyplane.functions.fields import quote_name
 from tallyplane.llm.batches import list_array, offsets_of, run_lengths, text_slices
 from tallyplane.llm.components import add_links, connected_components, with_component
 from tallyplane.llm.crowded_buckets import pivot_pairs, screened_pairs, unsettled_members
+from tallyplane.llm.pair_texts import with_texts
 from tallyplane.llm.partenum import PartEnum, shared_signatures
 from tallyplane.llm.shingles import ShingleSets
 from tallyplane.operators.joins import lookup
@@ -181,21 +182,14 @@ class _Search:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that reach the threshold. Their texts meet in a single shuffle."""
         width, scheme = self._width, self._scheme
-        ends = candidates.distinct().withColumn("owner", F.explode(F.array("id", "other")))
-        sent = lookup(self._texts.toDF("owner", "text"), self._scratch.store(ends), ["owner"])
-        with_texts = sent.groupBy("id", "other").agg(
-            F.expr("collect_set(if(owner = id, text, NULL)) AS id_text"),
-            F.expr("collect_set(if(owner = other, text, NULL)) AS other_text"),
-        )
-        for name in ("id_text", "other_text"):
-            with_texts = with_texts.withColumn(name, F.explode(name))
+        paired = with_texts(candidates, self._texts, self._scratch)
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in text_slices(batch["id_text"], batch["other_text"]):
                     yield _similar(batch[rows], width, scheme)
 
-        return with_texts.mapInArrow(verify, "id long, other long, jaccard double")
+        return paired.mapInArrow(verify, "id long, other long, jaccard double")
 
 
 def _describe(texts: DataFrame, width: int) -> DataFrame:
