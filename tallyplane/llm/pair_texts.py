@@ -1,9 +1,9 @@
 """Brings the two texts of each candidate pair together.
 
-Most texts are in no pair, and a Bloom filter keeps those out of the shuffle. Most of the others are
-in a few pairs, and the task that reads such a text sends a copy to each. The pivot of a large
-family is in as many pairs as the family has members; those pairs are spread over all tasks first,
-and each task makes the copies for its own.
+Most texts are in no pair; if the pairs are too many to broadcast, a Bloom filter keeps those texts
+out of the shuffle. Most of the others are in a few pairs, and the task that reads such a text sends
+a copy to each. The pivot of a large family is in as many pairs as the family has members; those
+pairs are spread over all tasks first, and each task makes the copies for its own.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyplane.operators.joins import bloom_filtered, lookup, shuffle_partitions
+from tallyplane.operators.joins import bloom_filtered, fits_broadcast, lookup, shuffle_partitions
 from tallyplane.workspace import Scratch
 
 # The task that reads a text copies it at most this often. That changes the cost, not the result.
@@ -26,11 +26,11 @@ def with_texts(pairs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFram
     """
     texts = texts.toDF("owner", "text")
     ends = scratch.store(pairs.distinct().withColumn("owner", F.explode(F.array("id", "other"))))
-    uses = ends.groupBy("owner").count()
-    busy = scratch.store(uses.where(F.col("count") > COPIES_PER_TEXT).select("owner"))
-    if busy.isEmpty():
+    busy = ends.groupBy("owner").count().where(F.col("count") > COPIES_PER_TEXT).select("owner")
+    if not busy.count():
         sent = _sent_by_readers(ends, texts)
     else:
+        busy = scratch.store(busy)
         quiet_ends = scratch.store(lookup(ends, busy, ["owner"], "left_anti"))
         busy_texts = scratch.store(_sent_by_readers(busy, texts).distinct())
         spread = ends.repartition(shuffle_partitions(ends), "id", "other")
@@ -47,4 +47,6 @@ def with_texts(pairs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFram
 
 def _sent_by_readers(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of a stored table, each with the ``text`` of its ``owner``."""
+    if fits_broadcast(wanted):
+        return texts.join(F.broadcast(wanted), "owner")
     return lookup(bloom_filtered(texts, wanted.select("owner")), wanted, ["owner"])
