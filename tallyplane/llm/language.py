@@ -12,7 +12,8 @@ collected.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyplane.functions.fields import let
-from tallyplane.llm.batches import list_array, offsets_of, text_slices, text_udf
+from tallyplane.llm.batches import binary_array, byte_lengths, flat_bytes, text_slices, text_udf
 from tallyplane.llm.lattice import PieceTrie
-from tallyplane.llm.words import Words
 from tallyplane.workspace import Scratch
 
 UNDETERMINED = "und"
@@ -31,7 +31,13 @@ MAX_LANGUAGES = 256
 MIN_SCORE = 0.65
 _SMOOTHING = 0.01
 _MEMO_BYTES = 32 << 20
+_MAX_CREDIT = 15
+_KEY_BYTES = 24
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _PENDING_COUNTS = 500_000
+_SPACE = ord(" ")
+# Lower-cases ASCII letters and turns the rest of ASCII into spaces.
+_FOLD = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
 
 
 class LanguageModel:
@@ -106,65 +112,81 @@ class LanguageModel:
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the text's ``lang_pred`` and ``score``."""
-        trie, languages, priors = self.trie, self.languages, self.priors
-        log_probs = SparkSession.active().sparkContext.broadcast(self.log_probs)
-
-        def start_task() -> _Scorer:
-            return _Scorer(trie, languages, priors, log_probs.value)
-
-        return text_udf(start_task, "lang_pred string, score double")(text)
-
-
-def _letter_words(texts: pa.Array) -> Words:
-    """The texts' words. Only the distinct runs between white space are lower-cased and split."""
-    rough = Words.of(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(rough.vocabulary), r"[^\pL\pM]+")
-    fine = Words.from_lists(runs)
-    has_letter = pc.match_substring_regex(fine.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
-    kept = has_letter[fine.codes]
-    per_run = np.bincount(fine.owners[kept], minlength=len(runs))
-    codes = list_array(fine.codes[kept], offsets_of(per_run)).take(rough.codes).flatten()
-    vocabulary = pc.utf8_replace_slice(fine.vocabulary.cast(pa.string()), 0, 0, " ")
-    return Words(vocabulary, codes.to_numpy(), np.repeat(rough.owners, per_run[rough.codes]))
+        scorer = _Scorer(self.trie, self.languages, self.priors, self.log_probs)
+        # A worker loads a broadcast once, so the scorer's memo serves all of that worker's tasks.
+        shared = SparkSession.active().sparkContext.broadcast(scorer)
+        return text_udf(lambda: shared.value, "lang_pred string, score double")(text)
+
+
+def _runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of ASCII letters and characters beyond ASCII, and the offsets of each text's runs.
+
+    A run is led by a space and its ASCII letters are lower-cased, so most runs are words already.
+    """
+    data, offsets = flat_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+    data = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
+    is_kept = data != _SPACE
+    leads = np.flatnonzero(is_kept[1:] & ~is_kept[:-1])
+    is_kept[leads] = True
+    data = data[is_kept]
+    runs = binary_array(data, np.append(np.flatnonzero(data == _SPACE), len(data)))
+    return runs.view(pa.string()).dictionary_encode(), np.searchsorted(leads, offsets)
+
+
+def _words(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words in the runs, and the number of each word's run."""
+    is_ascii = pc.string_is_ascii(runs).to_numpy(zero_copy_only=False)
+    plain, wide = np.flatnonzero(is_ascii), np.flatnonzero(~is_ascii)
+    lowered = pc.utf8_lower(pc.ascii_ltrim_whitespace(runs.take(wide)))
+    parts = pc.split_pattern_regex(lowered, r"[^\pL\pM]+")
+    has_letter = pc.match_substring_regex(parts.flatten(), r"\pL")
+    words = pc.binary_replace_slice(parts.flatten().filter(has_letter), 0, 0, " ")
+    owners = wide[pc.list_parent_indices(parts).filter(has_letter).to_numpy()]
+    return pa.concat_arrays([runs.take(plain), words]), np.concatenate([plain, owners])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts per language, summed within the task as far as its memory allows."""
 
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
-        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(10_000)
+    def summed(pending: dict[pa.Scalar, list[pa.Table]]) -> Iterator[pa.RecordBatch]:
+        for language, tables in pending.items():
+            counts = pa.concat_tables(tables)
+            runs = counts["run"].combine_chunks().dictionary_encode()
+            n = np.bincount(runs.indices.to_numpy(), counts["n"].to_numpy()).astype(np.int64)
+            words, owners = _words(runs.dictionary)
+            columns = [pa.repeat(language, len(words)), words, n[owners]]
+            yield from pa.table(columns, ["lang", "word", "n"]).to_batches(10_000)
 
-    pending = []
+    pending, size = {}, 0
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language)).drop_null()
             for rows in text_slices(texts):
-                words = _letter_words(texts[rows])
-                n = np.bincount(words.codes, minlength=len(words.vocabulary))
-                columns = [pa.repeat(language, len(n)), words.vocabulary, n]
-                pending.append(pa.table(columns, ["lang", "word", "n"]))
-                if sum(map(len, pending)) > _PENDING_COUNTS:
+                runs, _ = _runs(texts[rows])
+                n = np.bincount(runs.indices.to_numpy())
+                pending.setdefault(language, []).append(pa.table({"run": runs.dictionary, "n": n}))
+                size += len(n)
+                if size > _PENDING_COUNTS:
                     yield from summed(pending)
-                    pending = []
-    if pending:
-        yield from summed(pending)
+                    pending, size = {}, 0
+    yield from summed(pending)
 
 
 def _expected_counts(
     words: DataFrame, trie: PieceTrie, languages: list[str], log_probs: np.ndarray
 ) -> np.ndarray:
     """One expectation step: how often each language uses each piece under the given model."""
-    shared = words.sparkSession.sparkContext.broadcast(log_probs)
+    shared = words.sparkSession.sparkContext.broadcast((trie, log_probs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros_like(shared.value)
+        trie, log_probs = shared.value
+        counts = np.zeros_like(log_probs)
         for batch in batches:
             for language in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], language))
                 column, n = languages.index(language.as_py()), own["n"].to_numpy()
                 for rows, lattice in trie.lattices(own["word"]):
-                    counts[:, column] += lattice.expected_counts(shared.value[:, column], n[rows])
+                    counts[:, column] += lattice.expected_counts(log_probs[:, column], n[rows])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
@@ -181,39 +203,71 @@ def _log_probs(counts: np.ndarray) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(axis=0))
 
 
+class _RunMemo:
+    """A row of numbers for each recently met run, in a table of fixed size.
+
+    A run's hash names its one slot. The run in a slot gains a credit whenever it is asked for, and
+    loses one when another is; without credit it gives way. Slots hold the runs themselves, so a
+    collision only costs time. Runs of more than ``_KEY_BYTES`` are not kept.
+    """
+
+    def __init__(self, width: int):
+        size = max(1, _MEMO_BYTES // (_KEY_BYTES + 8 * width + 1))
+        self._keys = np.zeros((size, len(_KEY_MIXERS)), np.uint64)
+        self._values, self._credits = np.zeros((size, width)), np.zeros(size, np.int8)
+
+    def get(self, runs: pa.Array, compute: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The row of each run. Only the unknown runs are passed to ``compute``."""
+        heads = pc.binary_slice(pc.ascii_rpad(runs, _KEY_BYTES).view(pa.binary()), 0, _KEY_BYTES)
+        keys = flat_bytes(heads)[0].view(np.uint64).reshape(-1, len(_KEY_MIXERS))
+        slots = (((keys @ _KEY_MIXERS) >> 32) * len(self._keys) >> 32).astype(np.int64)
+        fits = byte_lengths(runs) <= _KEY_BYTES
+        is_equal = self._keys.take(slots, axis=0) == keys
+        is_known = np.all([fits, *is_equal.T], axis=0)
+        values, new = self._values.take(slots, axis=0), np.flatnonzero(~is_known)
+        values[new] = compute(runs.take(new))
+
+        hit, new = slots[is_known], new[fits[new]]
+        self._credits[hit] = np.minimum(self._credits[hit] + 1, _MAX_CREDIT)
+        contested, firsts = np.unique(slots[new], return_index=True)
+        credits = self._credits[contested]
+        self._credits[contested] = np.maximum(credits - 1, 0)
+        taken, winners = contested[credits == 0], new[firsts[credits == 0]]
+        self._keys[taken], self._values[taken] = keys[winners], values[winners]
+        return values
+
+
 class _Scorer:
-    """Scores one task's texts, remembering the likelihoods of the first words it meets."""
+    """Scores texts, remembering the likelihoods of the runs it has met lately."""
 
     def __init__(
         self, trie: PieceTrie, languages: list[str], priors: np.ndarray, log_probs: np.ndarray
     ):
-        self._trie, self._priors, self._log_probs = trie, priors, log_probs
+        self._trie, self._priors, self._log_probs = trie, priors, np.ascontiguousarray(log_probs)
         self._labels = pa.array([*languages, UNDETERMINED])
-        self._words, self._likelihoods = pa.array([], pa.string()), np.empty((0, len(languages)))
+
+    @cached_property
+    def _memo(self) -> _RunMemo:
+        """Made at first use, so that it is no part of the broadcast."""
+        return _RunMemo(len(self._priors))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), len(self._priors)), np.zeros(len(texts))
         if len(self._priors):
-            words = _letter_words(texts)
-            columns = self._word_likelihoods(words.vocabulary).T
-            sums = [
-                np.bincount(words.owners, column[words.codes], len(texts)) for column in columns
-            ]
-            lettered = np.bincount(words.owners, minlength=len(texts)) > 0
-            joint = np.transpose(sums)[lettered] + np.log(self._priors)
+            runs, offsets = _runs(texts)
+            codes, rows = runs.indices.to_numpy().astype(np.int64), np.flatnonzero(np.diff(offsets))
+            columns = self._memo.get(runs.dictionary, self._run_likelihoods).T
+            sums = [np.add.reduceat(column.take(codes), offsets[rows]) for column in columns]
+            # Only a text without words has a log likelihood of 0.
+            has_words = np.any(sums, axis=0)
+            joint, lettered = np.transpose(sums)[has_words] + np.log(self._priors), rows[has_words]
             best[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([self._labels.take(best), scores], ["lang_pred", "score"])
 
-    def _word_likelihoods(self, words: pa.Array) -> np.ndarray:
-        likelihoods, is_new = np.empty((len(words), len(self._priors))), np.ones(len(words), bool)
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        likelihoods[places[places >= 0]] = self._likelihoods[places >= 0]
-        is_new[places[places >= 0]] = False
-        new = np.flatnonzero(is_new)
-        for rows, lattice in self._trie.lattices(words.take(new)):
-            likelihoods[new[rows]] = lattice.log_likelihoods(self._log_probs)
-        if self._words.nbytes + self._likelihoods.nbytes < _MEMO_BYTES:
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._likelihoods = np.concatenate([self._likelihoods, likelihoods[new]])
-        return likelihoods
+    def _run_likelihoods(self, runs: pa.Array) -> np.ndarray:
+        words, owners = _words(runs)
+        likelihoods = np.empty((len(words), len(self._priors)))
+        for rows, lattice in self._trie.lattices(words):
+            likelihoods[rows] = lattice.log_likelihoods(self._log_probs)
+        return np.transpose([np.bincount(owners, column, len(runs)) for column in likelihoods.T])

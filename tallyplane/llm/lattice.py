@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,15 @@ from tallyplane.llm.batches import (
     flat_bytes,
     offsets_of,
     owners_of,
+    places_of,
     run_lengths,
     weighted_slices,
 )
 
 _BYTES_PER_LATTICE = 1 << 16
+# Words that are longer or less likely than this are summed as logarithms, which cannot underflow.
+_PLAIN_BYTES = 128
+_PLAIN_PROBABILITY = 1e-280
 
 
 class PieceTrie:
@@ -32,72 +35,116 @@ class PieceTrie:
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate([b"", *ordered], start=-1)}
         self.size = len(pieces)
-        self._edges = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered])
         self._pieces = np.array([numbers.get(prefix, -1) for prefix in ordered], np.int32)
+        # A bit per edge key. Counting the set bits before an edge gives the node that it leads to.
+        edges = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in ordered[256:]], int)
+        self._edge_bits = np.zeros(4 * len(ordered), np.uint64)
+        np.bitwise_or.at(self._edge_bits, edges >> 6, 1 << (edges & 63).astype(np.uint64))
+        self._first_nodes = (256 + offsets_of(np.bitwise_count(self._edge_bits))).astype(np.int32)
 
     def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
         """Lattices of bounded size, each with the slice of the words that it covers."""
         for rows in weighted_slices(byte_lengths(words), _BYTES_PER_LATTICE):
-            data, offsets = flat_bytes(words[rows])
-            yield rows, Lattice(offsets, *self._matches(data, offsets))
+            yield rows, Lattice(self, *flat_bytes(words[rows]))
 
-    def _matches(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """The start, length and number of every piece that occurs within a word."""
-        word_ends = np.repeat(offsets[1:], np.diff(offsets))
-        starts, nodes, length, found = np.arange(len(data)), data.astype(np.int64), 1, []
+    def matches(self, data: np.ndarray, successors: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The start, end and number of every piece that occurs in a word, a length at a time.
+
+        Byte ``data[i]`` leads from place ``i`` to ``successors[i]``, which is 0 at a word's end.
+        """
+        starts = np.flatnonzero(successors > 0)
+        ends, nodes = successors[starts], data[starts].astype(np.int64)
+        quarters, edge_bits = data >> 6, (successors > 0).astype(np.uint64) << (data & 63)
         while len(starts):
             pieces = self._pieces[nodes]
-            whole = pieces >= 0
-            found.append((starts[whole], np.full(whole.sum(), length), pieces[whole]))
-            goes_on = starts + length < word_ends[starts]
-            starts = starts[goes_on]
-            edges = nodes[goes_on] * 256 + data[starts + length]
-            nodes = np.minimum(np.searchsorted(self._edges, edges), len(self._edges) - 1)
-            exists = self._edges[nodes] == edges
-            starts, nodes, length = starts[exists], nodes[exists], length + 1
-        return [np.concatenate(column) for column in zip(*found)]
+            whole = np.flatnonzero(pieces >= 0)
+            yield [starts[whole], ends[whole], pieces[whole]]
+            cells, bits = nodes * 4 + quarters[ends], edge_bits[ends]
+            edges = self._edge_bits[cells]
+            goes_on = np.flatnonzero((edges & bits) != 0)
+            earlier = np.bitwise_count((edges & (bits - 1))[goes_on])
+            nodes = self._first_nodes[cells[goes_on]].astype(np.int64) + earlier
+            starts, ends = starts[goes_on], successors[ends[goes_on]]
 
 
 class Lattice:
-    """Has a node at each byte boundary of each non-empty word, and an arc for each piece in it."""
-
-    def __init__(
-        self, offsets: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: np.ndarray
-    ):
-        numbers = np.arange(len(offsets) - 1)
-        self._firsts, self._lasts = offsets[:-1] + numbers, offsets[1:] + numbers
-        self._words = owners_of(np.diff(offsets))[starts]
-        self._tails, self._heads = starts + self._words, starts + self._words + lengths
-        self._lengths, self._pieces = lengths, pieces
+    """Has a node at each byte boundary of each non-empty word, and an arc for each piece in it.
+
+    Nodes are numbered by their depth in the word, and within a depth from the longest word down.
+    So the arcs of one length that start at one depth lie together, and are taken in one step.
+    """
+
+    def __init__(self, trie: PieceTrie, data: np.ndarray, offsets: np.ndarray):
+        self._lengths = np.diff(offsets)
+        longest_first = np.argsort(-self._lengths)
+        widths = np.cumsum(np.bincount(self._lengths)[::-1])[::-1]
+        depths, self._words = owners_of(widths), longest_first[places_of(widths)]
+        self._firsts = np.argsort(longest_first)
+        self._lasts = offsets_of(widths)[self._lengths] + self._firsts
+        successors = np.arange(len(depths)) + widths[depths]
+        successors[self._lasts] = 0
+
+        arcs = list(trie.matches(data.take(offsets[self._words] + depths, mode="clip"), successors))
+        self._tails, self._heads, self._pieces = (np.concatenate(c, dtype=int) for c in zip(*arcs))
+        bounds = offsets_of(np.concatenate([run_lengths(depths[tails]) for tails, _, _ in arcs]))
+        step_depths = depths[self._tails[bounds[:-1]]]
+        order = np.argsort(step_depths, kind="stable")
+        self._steps = np.column_stack([bounds[:-1], bounds[1:]])[order]
+        self._shallow_steps = self._steps[step_depths[order] < _PLAIN_BYTES]
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over its segmentations.
 
         ``log_probs`` has a row per piece; with a column per model, so has the result.
         """
-        return self._sweep(log_probs, self._firsts, self._tails, self._heads)[self._lasts]
+        return self._sweep(log_probs).take(self._lasts, axis=0)
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words occur that often."""
-        forward = self._sweep(log_probs, self._firsts, self._tails, self._heads)
-        backward = self._sweep(log_probs, self._lasts, self._heads, self._tails)
-        through = forward[self._tails] + log_probs[self._pieces] + backward[self._heads]
-        shares = np.exp(through - forward[self._lasts][self._words])
-        return np.bincount(self._pieces, shares * word_counts[self._words], len(log_probs))
-
-    def _sweep(
-        self, log_probs: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
-        """The log of the summed probability of all paths from its word's origin to each node.
-
-        One step takes, in all words, the arcs of one length that end equally far from the origin.
-        Arcs of one byte come first and reach every node.
+        forward, backward = self._sweep(log_probs), self._sweep(log_probs, direction=-1)
+        forward -= forward[self._lasts][self._words]
+        shares = np.exp(forward[self._tails] + log_probs[self._pieces] + backward[self._heads])
+        uses = shares * word_counts[self._words][self._tails]
+        return np.bincount(self._pieces, uses, len(log_probs))
+
+    def _sweep(self, log_probs: np.ndarray, direction: int = 1) -> np.ndarray:
+        """The log of the summed probability of all paths from its word's start or end to each node.
+
+        Plain probabilities are several times cheaper to add than their logarithms, so logarithms
+        are kept for the words that need them.
         """
-        steps = np.abs(targets - origins[self._words]) * (self._lengths.max() + 1) + self._lengths
-        order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
-        sums = np.zeros((self._lasts[-1] + 1, *log_probs.shape[1:]))
-        for start, stop in pairwise(offsets_of(run_lengths(steps[order]))):
-            arcs = order[start:stop]
-            paths, ends = sums[sources[arcs]] + log_probs[self._pieces[arcs]], targets[arcs]
-            sums[ends] = paths if self._lengths[arcs[0]] == 1 else np.logaddexp(sums[ends], paths)
+        origins, goals = (self._firsts, self._lasts)[::direction]
+        sources, targets = (self._tails, self._heads)[::direction]
+        used = np.flatnonzero(np.bincount(self._pieces) > 0)
+        probs = np.empty(log_probs.shape)
+        probs[used] = np.exp(log_probs[used])
+        sums = np.zeros((len(self._words), *log_probs.shape[1:]))
+        sums[origins] = 1
+        for start, stop in self._shallow_steps[::direction].tolist():
+            weights = probs.take(self._pieces[start:stop], axis=0)
+            _add_paths(sums, sources[start:stop], targets[start:stop], weights)
+
+        needs_logs = self._lengths > _PLAIN_BYTES
+        needs_logs[np.nonzero(sums.take(goals, axis=0) < _PLAIN_PROBABILITY)[0]] = True
+        with np.errstate(divide="ignore"):
+            np.log(sums, out=sums)
+        if needs_logs.any():
+            is_redone = needs_logs[self._words]
+            sums[is_redone], sums[origins] = -np.inf, 0
+            arcs = np.flatnonzero(is_redone[sources])
+            steps = np.searchsorted(arcs, self._steps[::direction])
+            for start, stop in steps[steps[:, 0] < steps[:, 1]]:
+                step = arcs[start:stop]
+                paths, ends = sums[sources[step]] + log_probs[self._pieces[step]], targets[step]
+                sums[ends] = np.logaddexp(sums[ends], paths)
         return sums
+
+
+def _add_paths(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add the weighted sums at the sources to those at the targets, which ascend alike."""
+    if sources[-1] - sources[0] < len(sources):
+        sums[targets[0] : targets[-1] + 1] += weights * sums[sources[0] : sources[-1] + 1]
+    else:
+        sums[targets] = weights * sums.take(sources, axis=0) + sums.take(targets, axis=0)

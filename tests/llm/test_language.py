@@ -3,10 +3,12 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from tallyplane.llm import language, lattice, queries
 from tallyplane.llm.language import LanguageModel
@@ -30,6 +32,22 @@ def random_log_probs(n_models):
     return np.log(np.random.RandomState(0).dirichlet(np.ones(len(PIECES)), n_models).T)
 
 
+class LoggingTrie(PieceTrie):
+    """Notes in a file every word that it has to cut, in whichever process."""
+
+    def __init__(self, log):
+        super().__init__(PIECES)
+        self.log = log
+
+    def lattices(self, words):
+        with self.log.open("a") as log:
+            log.write("".join(words.to_pylist()))
+        return super().lattices(words)
+
+    def times_cut(self, word):
+        return self.log.read_text().split().count(word)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     langs = [*LANGUAGES * 20, None, "xx", "en"]
@@ -69,6 +87,67 @@ def test_the_score_is_the_posterior_of_the_whole_text(monkeypatch, memo_bytes):
         assert guess["score"] == pytest.approx(joint.max() / joint.sum())
 
 
+def test_long_and_unlikely_words_do_not_underflow():
+    # No piece reaches across a "z", so each repeat adds the same likelihood and the same counts.
+    log_probs, unit, repeats = random_log_probs(2), b"abbabz", np.array([1, 400, 3, 21, 22, 12, 1])
+    log_probs[PIECES.index(b"z"), 1] = -60
+    paths = [(path, np.exp(log_probs[path].sum(axis=0))) for path in segmentations(unit)]
+    total, counts = sum(chance for _, chance in paths), np.zeros_like(log_probs)
+    for path, chance in paths:
+        np.add.at(counts, path, repeats.sum() * chance / total)
+    [(_, part)] = PieceTrie(PIECES).lattices(pa.array([unit * int(n) for n in repeats]))
+    assert part.log_likelihoods(log_probs) == pytest.approx(np.outer(repeats, np.log(total)), 1e-12)
+    for column, expected in zip(log_probs.T, counts.T):
+        assert part.expected_counts(column, np.ones(len(repeats))) == pytest.approx(expected)
+
+
+def test_words_are_lower_cased_runs_of_letters(monkeypatch):
+    monkeypatch.setattr(language, "_PENDING_COUNTS", 100)
+    # Made-up jumbles of letters, marks, digits and punctuation, within ASCII and beyond.
+    generator, alphabet = random.Random(0), "aZ@[`{ \n\x001ÉßİЖ語\u0301—\u00a0😀"
+    texts = [*ODD_TEXTS, *("".join(generator.choices(alphabet, k=n % 30)) for n in range(300))]
+    table, found = pa.table({"lang": ["x"] * len(texts), "text": texts}), Counter()
+    for batch in language._count_words(table.to_batches(4)):
+        for row in batch.to_pylist():
+            found[row["word"]] += row["n"]
+    lowered = "".join(char.lower()[0] for char in " ".join(filter(None, texts)))
+    runs = regex.findall(r"[\pL\pM]+", lowered)
+    assert found == Counter(f" {run}" for run in runs if regex.search(r"\pL", run))
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 500, 1 << 20])
+def test_the_memo_never_confuses_runs(monkeypatch, memo_bytes):
+    monkeypatch.setattr(language, "_MEMO_BYTES", memo_bytes)
+    runs = [f" {'a' * length}{end}" for length in range(30) for end in "abé"]
+    memo, generator = language._RunMemo(1), random.Random(0)
+
+    def numbers(asked):
+        return np.reshape([runs.index(run) for run in asked.to_pylist()], (-1, 1))
+
+    for _ in range(40):
+        asked = pa.array(generator.sample(runs, 30))
+        assert memo.get(asked, numbers).tolist() == numbers(asked).tolist()
+
+
+def test_a_full_memo_still_learns_a_common_word(monkeypatch, tmp_path):
+    monkeypatch.setattr(language, "_MEMO_BYTES", 2000)
+    trie = LoggingTrie(tmp_path / "words")
+    score = language._Scorer(trie, ["x", "y"], np.array([0.5, 0.5]), random_log_probs(2))
+    score(pa.array([prose(0, 2000)]))
+    for _ in range(10):
+        score(pa.array(["abab"]))
+    assert trie.times_cut("abab") == 1
+
+
+def test_a_word_is_not_cut_again_by_every_task(spark, tmp_path):
+    trie, n_tasks = LoggingTrie(tmp_path / "words"), 8 * spark.sparkContext.defaultParallelism
+    logged = LanguageModel(trie, "xy", np.array([0.5, 0.5]), random_log_probs(2))
+    docs = spark.range(n_tasks, numPartitions=n_tasks).selectExpr("id doc_id", "'abab' text")
+    rows = logged.predict(docs).collect()
+    assert len(rows) == n_tasks and len({row[1:] for row in rows}) == 1
+    assert 0 < trie.times_cut("abab") < n_tasks
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel(
         PieceTrie(PIECES), "xy", np.array([0.5, 0.5]), random_log_probs(1)[:, [0, 0]]
