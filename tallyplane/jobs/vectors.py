@@ -4,23 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyplane import files
 from tallyplane.ml import HyperplaneModel
+from tallyplane.operators.blocks import Census
 from tallyplane.operators.vector_index import INDEX_SCHEMA, VectorIndex
 from tallyplane.sources.outputs import save_stage, write_result
+from tallyplane.workspace import small_table
+
+CENSUS_SCHEMA = "n_rows bigint, bucket_bound bigint"
 
 
 def store_index(vectors: DataFrame, model: HyperplaneModel, path: str) -> None:
-    """Hash usable vectors into ``<path>/vectors``, and save the model beside them."""
-    VectorIndex.build(
+    """Hash usable vectors into ``<path>/vectors``, and save the model and a census beside them."""
+    spark = vectors.sparkSession
+    index = VectorIndex.build(
         vectors, model.getPlanes(), lambda rows: write_result(rows, f"{path}/vectors")
     )
-    save_stage(vectors.sparkSession, model, f"{path}/model")
+    write_result(small_table(spark, [index.census], CENSUS_SCHEMA), f"{path}/census")
+    save_stage(spark, model, f"{path}/model")
 
 
 def load_index(spark: SparkSession, path: str) -> VectorIndex:
     """The index that ``store_index`` wrote. Searching it hashes none of its vectors again."""
     rows = spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/vectors")
-    return VectorIndex(rows, load_model(path).getPlanes())
+    return VectorIndex(rows, load_model(path).getPlanes(), _load_census(spark, path)).measured()
+
+
+def _load_census(spark: SparkSession, path: str) -> Census | None:
+    """None for an index that was stored without one."""
+    if not files.list_names(spark, f"{path}/census"):
+        return None
+    (saved,) = spark.read.schema(CENSUS_SCHEMA).parquet(f"{path}/census").collect()
+    return Census(*saved)
 
 
 def load_model(path: str) -> HyperplaneModel:

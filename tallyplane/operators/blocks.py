@@ -37,6 +37,9 @@ PREVIOUS, OWN = 0, 1
 NO_BUCKET = -1
 
 _RADII_PER_SHELL = 8
+# Buckets are weighed in hash slots, one for this many bytes of the table, to shuffle few counts.
+_BYTES_PER_SLOT = 4096
+_MAX_SLOTS = 1 << 40
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,25 +108,57 @@ def compare_if_few(
     return None if few is None else few.compare_with(large, compare, schema)
 
 
+class Census(NamedTuple):
+    """What laying out cells takes: a table's rows, and a size that none of its buckets exceeds."""
+
+    n_rows: int
+    bucket_bound: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> Census:
+        """Measure a table in one scan of its ``buckets``."""
+        n_slots = min(estimated_bytes(vectors) // _BYTES_PER_SLOT + 1, _MAX_SLOTS)
+        slots = (
+            vectors.select(F.posexplode("buckets").alias("band", "bucket"))
+            .groupBy(F.pmod(F.xxhash64("band", "bucket"), n_slots))
+            .agg(F.count_if(F.col("band") == 0).alias("n_rows"), F.count("*").alias("load"))
+        )
+        n_rows, bucket_bound = slots.agg(F.sum("n_rows"), F.max("load")).first()
+        return cls(n_rows or 0, bucket_bound or 0)
+
+    def plus(self, other: Census) -> Census:
+        """The census of both tables together."""
+        return Census(self.n_rows + other.n_rows, self.bucket_bound + other.bucket_bound)
+
+    def may_crowd_a_cell(self) -> bool:
+        """Whether a few of the fullest buckets would exceed a block if they shared a cell."""
+        return min(self.n_rows, 4 * self.bucket_bound) > BLOCK_ROWS
+
+
 def cell_entries(
-    left: DataFrame, right: DataFrame | None, radius: float, scratch: Scratch
+    left: DataFrame,
+    right: DataFrame | None,
+    radius: float,
+    scratch: Scratch,
+    census: Census | None = None,
+    also_in_left: bool = False,
 ) -> DataFrame:
     """The entries of two tables, or of one to compare with itself, each with its ``cell``.
 
     The tables have ``id``, ``buckets``, ``length``, and either a ``sketch`` or the ``vector``,
-    which the entries carry. Vectors that are farther apart than ``radius`` need not meet.
+    which the entries carry. Vectors that are farther apart than ``radius`` need not meet. A
+    ``census`` of both tables spares measuring them. With ``also_in_left``, the left entries are
+    compared with each other as well as with the right ones.
     """
-    n_rows = left.count()
-    if right is None:
-        entries = _entries(left, radius, is_left=True, is_right=True)
-    else:
-        n_rows += right.count()
-        wanted = _entries(left, radius, is_left=True, is_right=False)
+    if census is None:
+        census = Census.of(left) if right is None else Census.of(left).plus(Census.of(right))
+    entries = _entries(left, radius, is_left=True, is_right=right is None or also_in_left)
+    if right is not None:
         offered = _entries(right, radius, is_left=False, is_right=True)
-        entries = wanted.union(narrowed(offered, wanted.select("key")))
-    n_cells = (n_rows // CELL_ROWS + 1) * F.col("n_bands").cast("long")
+        entries = entries.union(narrowed(offered, entries.where("is_left").select("key")))
+    n_cells = (census.n_rows // CELL_ROWS + 1) * F.col("n_bands").cast("long")
     entries = entries.withColumn("cell", F.pmod("key", n_cells)).drop("n_bands")
-    if n_rows <= BLOCK_ROWS or (grids := scratch.store(_crowded_cells(entries))).isEmpty():
+    if not census.may_crowd_a_cell() or (grids := scratch.store(_crowded_cells(entries))).isEmpty():
         return entries
     return _cut_into_tiles(entries, grids)
 

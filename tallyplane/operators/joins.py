@@ -54,9 +54,11 @@ def _width(value: Column, kind: T.DataType) -> Column:
     return word + F.coalesce(contents, F.lit(0))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
     """Whether the table is small in memory. Files can be tiny for rows that compress well."""
-    return estimated_bytes(table) <= BROADCAST_BYTES and _memory_bytes(table) <= BROADCAST_BYTES
+    if estimated_bytes(table) > BROADCAST_BYTES:
+        return False
+    return (_memory_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES
 
 
 def lookup(
@@ -65,13 +67,15 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     usage: DataFrame | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``. Null keys match each other.
 
     A small table is broadcast, so ``rows`` is not shuffled; materialize a computed table first to
-    make its size known. A larger one takes a ``salted_join``.
+    make its size known. A larger one takes a ``salted_join``. Measuring the table takes a scan,
+    unless ``table_bytes`` gives its size in memory.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_bytes):
         return _null_safe_join(rows, F.broadcast(table), on, how)
     if estimated_bytes(table) <= BROADCAST_BYTES:
         # Spark goes by the size on disk, and would broadcast the table of its own accord.

@@ -21,7 +21,7 @@ from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.matrices import allows_overflow, to_matrix
 from tallyplane.functions.sketches import sketch
 from tallyplane.functions.vectors import length
-from tallyplane.operators.blocks import cell_entries, compare_cells
+from tallyplane.operators.blocks import Census, cell_entries, compare_cells
 from tallyplane.operators.close_pairs import (
     PAIR_SCHEMA,
     SHORTLIST_COLUMNS,
@@ -38,16 +38,20 @@ INDEX_SCHEMA = (
     "length double"
 )
 NEAREST_FIRST = ("distance", "right_id")
+# What a row of an id and a vector takes in memory, besides the vector's entries.
+_VECTOR_ROW_BYTES = 40
 
 
 class VectorIndex(NamedTuple):
     """Rows of ``INDEX_SCHEMA``, and the planes that they were hashed with.
 
-    ``first`` is the smallest id with an equal vector. Only that row has the later columns.
+    ``first`` is the smallest id with an equal vector. Only that row has the later columns. The
+    ``census`` of those rows spares each search from measuring them.
     """
 
     rows: DataFrame
     planes: Hyperplanes
+    census: Census | None = None
 
     @classmethod
     def build(
@@ -75,21 +79,32 @@ class VectorIndex(NamedTuple):
                 sketch(vector, planes.dimension).alias("sketch"),
                 length("vector", planes.dimension).alias("length"),
             )
-            return cls(store(rows), planes)
+            return cls(store(rows), planes).measured()
+
+    def measured(self) -> VectorIndex:
+        """This index with its ``census``, which takes a scan unless it is known."""
+        return self._replace(census=self.census or Census.of(self.distinct()))
 
     def distinct(self) -> DataFrame:
         """The rows that stand for their copies."""
         return self.rows.where("id = first").drop("first")
 
-    def search(self, other: VectorIndex | None, search: Search) -> DataFrame:
+    def search(
+        self, other: VectorIndex | None, search: Search, also_here: bool = False
+    ) -> DataFrame:
         """What the search finds among the distinct vectors, as in ``PAIR_SCHEMA``.
 
-        These are on the left, and on the right too unless another index is given.
+        These are on the left, and on the right too if there is no other index or ``also_here``.
         """
         left, dimension = self.distinct(), self.planes.dimension
-        right = None if other is None else other.distinct()
-        ids = candidate_pairs(left, right, search)
-        both = with_vectors(ids, left, left if right is None else right)
+        right, census = None, self.measured().census
+        n_left = n_right = census.n_rows
+        if other is not None:
+            right, census = other.distinct(), census.plus(other.measured().census)
+            n_right = census.n_rows if also_here else census.n_rows - n_left
+        ids = candidate_pairs(left, right, search, census, also_here)
+        sizes = [n * (_VECTOR_ROW_BYTES + 8 * dimension) for n in (n_left, n_right)]
+        both = with_vectors(ids, left, _searched(left, right, also_here), *sizes)
 
         @allows_overflow
         def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -160,16 +175,30 @@ def _with_right_copies(pairs: DataFrame, index_rows: DataFrame) -> DataFrame:
     return found.withColumn("right_id", F.col("id")).select(pairs.columns)
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame | None, search: Search) -> DataFrame:
+def _searched(left: DataFrame, right: DataFrame | None, also_in_left: bool) -> DataFrame:
+    """All rows that can be on the right of a pair."""
+    if right is None:
+        return left
+    return right.unionByName(left) if also_in_left else right
+
+
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame | None,
+    search: Search,
+    census: Census | None = None,
+    also_in_left: bool = False,
+) -> DataFrame:
     """A stored table of distinct ``left_id`` and ``right_id`` that holds all that the search finds.
 
     The tables have ``id``, ``vector``, ``buckets``, ``sketch`` and ``length``. If ``right`` is
-    None, ``left`` is searched in itself, and no row is listed with itself.
+    None, ``left`` is searched in itself, and no row is listed with itself. The last two arguments
+    are those of ``cell_entries``.
     """
     if not search.radius > 0:
         raise ValueError("The radius must be positive")
     with Scratch() as scratch:
-        entries = cell_entries(left, right, search.radius, scratch)
+        entries = cell_entries(left, right, search.radius, scratch, census, also_in_left)
         schema = ", ".join(f"{name} bigint" for name in SHORTLIST_COLUMNS)
         listed = compare_cells(entries, partial(shortlist, search), schema)
         is_wanted = F.lit(right is not None) | ~F.col("left_id").eqNullSafe(F.col("right_id"))
@@ -184,17 +213,26 @@ def candidate_pairs(left: DataFrame, right: DataFrame | None, search: Search) ->
         rows = undecided.select(F.col(id_col).alias("id"), "cell", "previous", "key")
         return rows.join(table.select("id", "vector"), "id").withColumns(roles)
 
-    right = left if right is None else right
+    right = _searched(left, right, also_in_left)
     entries = whole_entries("left_id", left).union(whole_entries("right_id", right))
     found = compare_cells(entries, partial(close_pairs, search), PAIR_SCHEMA).where(is_wanted)
     return materialize(pairs.union(found.drop("distance")).distinct())
 
 
-def with_vectors(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Append ``left_vector`` and ``right_vector`` to stored pairs of ids; null if there is none."""
+def with_vectors(
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    left_bytes: int | None = None,
+    right_bytes: int | None = None,
+) -> DataFrame:
+    """Append ``left_vector`` and ``right_vector`` to stored pairs of ids; null if there is none.
+
+    A table whose size in memory is given is not scanned to measure it.
+    """
     both = pairs
-    for side, table in (("left", left), ("right", right)):
+    for side, table, size in (("left", left, left_bytes), ("right", right, right_bytes)):
         ids = pairs.select(f"{side}_id")
         vectors = narrowed(table.select("id", "vector").toDF(*ids.columns, f"{side}_vector"), ids)
-        both = lookup(both, vectors, ids.columns, "left", usage=ids.withColumn("n", F.lit(1)))
+        both = lookup(both, vectors, ids.columns, "left", ids.withColumn("n", F.lit(1)), size)
     return both

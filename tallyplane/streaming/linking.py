@@ -36,8 +36,11 @@ def link_arrivals(
     def link(batch: DataFrame, batch_no: int) -> None:
         own_path = f"{arrivals_path}/batch_no={batch_no}"
         added = VectorIndex.build(batch, stored.planes, lambda rows: write_result(rows, own_path))
-        so_far = spark.read.schema(INDEX_SCHEMA).parquet(arrivals_path).drop("batch_no")
-        earlier = added.search(stored._replace(rows=so_far), Search(radius, 1, earlier_only=True))
+        so_far = spark.read.schema(f"{INDEX_SCHEMA}, batch_no bigint").parquet(arrivals_path)
+        before = so_far.where(F.col("batch_no") != batch_no).drop("batch_no")
+        earlier = added.search(
+            VectorIndex(before, stored.planes), Search(radius, 1, earlier_only=True), also_here=True
+        )
         offers = added.search(stored, Search(radius, 1)).withColumn("arrived", F.lit(False))
         offers = offers.union(earlier.withColumn("arrived", F.lit(True)))
         best = F.min(_match(F.col("distance"), F.col("arrived"), F.col("right_id"))).alias("best")

@@ -10,7 +10,7 @@ from tallyplane import files
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.jobs.vectors import store_index
 from tallyplane.ml import HyperplaneModel, LinearModel
-from tallyplane.operators import blocks
+from tallyplane.operators import blocks, vector_index
 from tallyplane.operators.least_squares import LabelledPoints
 from tallyplane.sources.versioned import VersionedTable
 from tallyplane.streaming import linking, running, scoring
@@ -152,3 +152,35 @@ def test_arrivals_are_linked_to_their_nearest_predecessor_and_indexed(spark, tmp
     ]
     assert_same_rows(linking.read_links(spark, feed.table_path), expected)
     assert indexed < set(tmp_path.glob("index/**/*.parquet"))
+
+
+def linking_feed(spark, folder, stored):
+    schema, index_path = "id bigint, vector array<double>", f"{folder}/index"
+    model = HyperplaneModel.from_planes(Hyperplanes([[1, 0]]))
+    store_index(small_table(spark, stored, schema), model, index_path)
+    return Feed(
+        spark, folder, schema, lambda rows, path: linking.link_arrivals(rows, index_path, 3, path)
+    )
+
+
+def test_an_arrival_enters_each_search_once(spark, tmp_path, monkeypatch):
+    n_entries = []
+
+    def compare_counted(entries, *arguments):
+        n_entries.append(entries.count())
+        return blocks.compare_cells(entries, *arguments)
+
+    monkeypatch.setattr(vector_index, "compare_cells", compare_counted)
+    linking_feed(spark, tmp_path, [(1, [1, 0])]).deliver((1, [5, 0]), (2, [5, 1]), (3, [5, 2]))
+    assert n_entries == [3, 3 + 1]
+
+
+def test_links_of_empty_batches_and_null_or_repeated_ids(spark, tmp_path):
+    feed = linking_feed(spark, tmp_path, [(2, [1, 0]), (2, [1, 0]), (None, [9, 0])])
+    feed.deliver()
+    feed.deliver((1, [9, 1]), (1, [9, 1]), (2, [9, 2]), (3, [2, 0]), (None, [9, 3]))
+    expected = [
+        *[(1, None, None, None)] * 2,
+        *[(2, "arrived", 1, 1), (3, "stored", 2, 1), (None, None, None, None)],
+    ]
+    assert_same_rows(linking.read_links(spark, feed.table_path), expected)

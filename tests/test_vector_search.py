@@ -153,6 +153,50 @@ def test_a_stored_index_is_searched_without_being_hashed_again(spark, tmp_path,
     assert_same_rows(found, nearest(candidate_pairs(keys, stored, np.inf), 5))
 
 
+def test_laying_out_the_cells_of_a_stored_index_reads_none_of_it(spark, tmp_path):
+    table = table_of(spark, directions(np.random.RandomState(2), blocks.BLOCK_ROWS + 1, 16))
+    store_index(table, HyperplaneModel.from_planes(Hyperplanes.draw(16, 2, 12, 0)), str(tmp_path))
+    index = load_index(spark, str(tmp_path))
+    unreadable = index.distinct().where("assert_true(id < 0) IS NULL")
+    with Scratch() as scratch:
+        blocks.cell_entries(unreadable, None, 1, scratch, index.census)
+    buckets = index.distinct().selectExpr("posexplode(buckets)").groupBy("pos", "col").count()
+    assert index.census.n_rows == blocks.BLOCK_ROWS + 1
+    assert index.census.bucket_bound >= buckets.agg({"count": "max"}).first()[0]
+
+
+def test_a_search_knows_the_size_of_its_vectors_without_a_scan(spark, monkeypatch):
+    keys, index = (
+        VectorIndex.build(table_of(spark, lumpy_vectors(seed, 10 * seed)), PLANES)
+        for seed in (2, 9)
+    )
+
+    def fits_by_given_size(table, table_bytes=None):
+        assert table_bytes == joins._memory_bytes(table)
+        return True
+
+    monkeypatch.setattr(joins, "fits_broadcast", fits_by_given_size)
+    for also_here in (False, True):
+        keys.search(index, Search(3, 1), also_here)
+
+
+def test_an_index_that_was_stored_without_a_census_is_measured_on_loading(spark, tmp_path):
+    index = VectorIndex.build(table_of(spark, lumpy_vectors(5, 50)), PLANES)
+    index.rows.write.parquet(f"{tmp_path}/vectors")
+    HyperplaneModel.from_planes(PLANES).save(f"{tmp_path}/model")
+    assert load_index(spark, str(tmp_path)).census.n_rows == index.distinct().count()
+
+
+def test_a_tight_cluster_is_searched_in_itself_and_in_another_index(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 400)
+    matrix = 1 + np.random.RandomState(3).rand(700, 6) / 1000
+    table = table_of(spark, matrix)
+    early, late = (VectorIndex.build(table.where(f"id {op} 200"), PLANES) for op in ("<", ">="))
+    found = late.search(early, Search(1, 1, earlier_only=True), also_here=True).collect()
+    expected = [(i, j, d) for i, j, d in candidate_pairs(matrix, matrix, 1) if j < i >= 200]
+    assert sorted(nearest(found, 1)) == nearest(expected, 1)
+
+
 def test_equal_vectors_that_are_tiny_on_disk_are_not_broadcast(spark):
     vectors = materialize(
         spark.range(1_500_000).selectExpr("id", "array_repeat(0.5D, 32) AS vector")
