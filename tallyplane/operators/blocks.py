@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.matrices import to_matrix
 from tallyplane.functions.sketches import read_sketches
-from tallyplane.operators.joins import estimated_bytes, lookup, narrowed
+from tallyplane.operators.joins import bloom_filtered, estimated_bytes, lookup, narrowed
 from tallyplane.workspace import Scratch
 
 BROADCAST_ROWS = 2048
@@ -148,7 +148,7 @@ def cell_entries(
     The tables have ``id``, ``buckets``, ``length``, and either a ``sketch`` or the ``vector``,
     which the entries carry. Vectors that are farther apart than ``radius`` need not meet. A
     ``census`` of both tables spares measuring them. With ``also_in_left``, the left entries are
-    compared with each other as well as with the right ones.
+    compared with each other as well as with the right ones. Entries of tiles have ``is_tiled`` set.
     """
     if census is None:
         census = Census.of(left) if right is None else Census.of(left).plus(Census.of(right))
@@ -157,9 +157,9 @@ def cell_entries(
         offered = _entries(right, radius, is_left=False, is_right=True)
         entries = entries.union(narrowed(offered, entries.where("is_left").select("key")))
     n_cells = (census.n_rows // CELL_ROWS + 1) * F.col("n_bands").cast("long")
-    entries = entries.withColumn("cell", F.pmod("key", n_cells)).drop("n_bands")
+    entries = entries.withColumn("cell", F.pmod(F.xxhash64("key"), n_cells)).drop("n_bands")
     if not census.may_crowd_a_cell() or (grids := scratch.store(_crowded_cells(entries))).isEmpty():
-        return entries
+        return entries.withColumn("is_tiled", F.lit(False))
     return _cut_into_tiles(entries, grids)
 
 
@@ -169,7 +169,54 @@ def compare_cells(entries: DataFrame, compare: Comparison, schema: str) -> DataF
     def compare_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compare(*_unpack_cell(pa.concat_batches(batches)))
 
-    return entries.groupBy("cell").applyInArrow(compare_cell, schema)
+    return entries.drop("is_tiled").groupBy("cell").applyInArrow(compare_cell, schema)
+
+
+def contested_share(left: DataFrame, right: DataFrame, k: int) -> float:
+    """The share of rows whose bucket offers a left vector more than ``k`` right ones.
+
+    The first band stands for all. Buckets that are sure to be cut into tiles are left out.
+    """
+    buckets = (
+        _both_sides(left, right, "buckets")
+        .groupBy(F.get("buckets", 0))
+        .agg(F.expr("count_if(NOT is_right) AS n_left"), F.expr("count_if(is_right) AS n_right"))
+        .where(F.greatest("n_left", "n_right") <= BLOCK_ROWS)
+    )
+    size = F.col("n_left") + F.col("n_right")
+    contested = F.when((F.col("n_left") > 0) & (F.col("n_right") > k), size)
+    return buckets.agg(F.sum(contested) / F.sum(size)).first()[0] or 0.0
+
+
+def with_sketches(entries: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Append ``sketch`` and ``previous`` to a few distinct entries of a search without a radius.
+
+    Such a search has only shell 0. Should an id repeat, each of its vectors keeps its own entries.
+    """
+    owner = ["id", "is_right"]
+    sketches = _both_sides(left, right, "id", "buckets", "sketch")
+    wanted = bloom_filtered(sketches, entries.select(owner))
+    # Entries are far smaller on disk than in memory, so Spark must not broadcast them by that size.
+    return (
+        entries.join(wanted.hint("merge"), owner)
+        .select("*", F.posexplode("buckets").alias("band", "bucket"))
+        .where(F.col("key") == _key(shell=F.lit(0).cast("long")))
+        .select(*entries.columns, "sketch", _previous_bucket())
+    )
+
+
+def _both_sides(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
+    marked = left.select(*columns, F.lit(False).alias("is_right"))
+    return marked.union(right.select(*columns, F.lit(True)))
+
+
+def _key(shell: Column) -> Column:
+    """Keys of one band and shell differ only in the bucket's bits, so a shuffle compresses them."""
+    return F.xxhash64("band", shell).bitwiseXOR(F.col("bucket"))
+
+
+def _previous_bucket() -> Column:
+    return F.nvl(F.get("buckets", F.col("band") - 1), F.lit(NO_BUCKET)).alias("previous")
 
 
 def _entries(vectors: DataFrame, radius: float, is_left: bool, is_right: bool) -> DataFrame:
@@ -184,8 +231,8 @@ def _entries(vectors: DataFrame, radius: float, is_left: bool, is_right: bool) -
         .select(
             "id",
             "sketch" if "sketch" in vectors.columns else "vector",
-            F.xxhash64("band", "bucket", "shell").alias("key"),
-            F.nvl(F.get("buckets", F.col("band") - 1), F.lit(NO_BUCKET)).alias("previous"),
+            _key(F.col("shell")).alias("key"),
+            _previous_bucket(),
             (F.lit(is_left) & (F.col("shell") == own)).alias("is_left"),
             F.lit(is_right).alias("is_right"),
             F.size("buckets").alias("n_bands"),
@@ -226,15 +273,17 @@ def _cut_into_tiles(entries: DataFrame, grids: DataFrame) -> DataFrame:
         .withColumn("is_left", F.expr("is_left AND tile DIV width = grid_row"))
         .withColumn("is_right", F.expr("is_right AND tile % width = grid_column"))
         .withColumn("cell", F.expr("if(tile = 0, cell, xxhash64(cell, tile))"))
-        .select(entries.columns)
+        .select(*entries.columns, F.expr("height * width > 1 AS is_tiled"))
     )
 
 
 def _unpack_cell(cell: pa.RecordBatch) -> tuple[Block, Block, int]:
     if "sketch" in cell.schema.names:
         vectors, errors = read_sketches(cell["sketch"])
-    else:
+    elif "vector" in cell.schema.names:
         vectors, errors = to_matrix(cell["vector"], len(cell["vector"][0])), np.zeros(len(cell))
+    else:
+        vectors, errors = np.empty((len(cell), 0)), np.full(len(cell), np.inf)
     ids, buckets = cell["id"].to_numpy(), np.column_stack([cell["previous"], cell["key"]])
     block, order = Block(ids, vectors, buckets, errors), np.lexsort((ids, buckets[:, OWN]))
     left, right = (order[np.array(cell[role])[order]] for role in ("is_left", "is_right"))

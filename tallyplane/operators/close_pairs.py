@@ -21,6 +21,7 @@ from tallyplane.operators.blocks import NO_BUCKET, OWN, PREVIOUS, Block
 
 PAIR_SCHEMA = "left_id bigint, right_id bigint, distance double"
 SHORTLIST_COLUMNS = ["left_id", "right_id", "cell", "previous", "key"]
+SHORTLIST_SCHEMA = ", ".join(f"{name} bigint" for name in SHORTLIST_COLUMNS)
 # Sketches leave a vector undecided if they cannot cut its partners in a cell to about this many.
 SHORTLIST_PARTNERS = 128
 
@@ -67,11 +68,34 @@ def shortlist(search: Search, left: Block, right: Block, cell: int) -> Iterator[
         for pairs in _gathered(meeting.screen_up_to(limit, open_left, open_right)):
             found = meeting.measure(pairs)
             yield _shortlist_rows(len(found), left_id=found["left_id"], right_id=found["right_id"])
-        undecided = {"left_id": meeting.left[open_left], "right_id": meeting.right[open_right]}
-        for id_col, block in undecided.items():
-            previous, key = block.buckets.T
-            where = {"cell": np.full(len(block), cell), "previous": previous, "key": key}
-            yield _shortlist_rows(len(block), **{id_col: block.ids}, **where)
+        yield from _undecided_rows(meeting.left[open_left], meeting.right[open_right], cell)
+
+
+def uncontested_pairs(
+    search: Search, left: Block, right: Block, cell: int
+) -> Iterator[pa.RecordBatch]:
+    """All pairs of the buckets with at most ``k`` right vectors, as in ``SHORTLIST_COLUMNS``.
+
+    This takes only ids and buckets. The vectors that meet in a fuller bucket are left undecided.
+    """
+    wanted, offered = left.buckets[:, OWN], right.buckets[:, OWN]
+    firsts = offered.searchsorted(wanted)
+    sizes = offered.searchsorted(wanted, "right") - firsts
+    contested = sizes > search.k
+    rows = np.repeat(np.arange(len(left)), np.where(contested, 0, sizes))
+    columns = firsts[rows] + np.arange(len(rows)) - rows.searchsorted(rows)
+    kept = _Meeting(search, left, right, in_cell=True).meets(rows, columns)
+    rows, columns = rows[kept], columns[kept]
+    pairs = _shortlist_rows(len(rows), left_id=left.ids[rows], right_id=right.ids[columns])
+    undecided = _undecided_rows(left[contested], right[np.isin(offered, wanted[contested])], cell)
+    yield pa.concat_batches([pairs, *undecided])
+
+
+def _undecided_rows(left: Block, right: Block, cell: int) -> Iterator[pa.RecordBatch]:
+    for id_col, block in (("left_id", left), ("right_id", right)):
+        previous, key = block.buckets.T
+        where = {"cell": np.full(len(block), cell), "previous": previous, "key": key}
+        yield _shortlist_rows(len(block), **{id_col: block.ids}, **where)
 
 
 def _shortlist_rows(count: int, **columns) -> pa.RecordBatch:

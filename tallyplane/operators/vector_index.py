@@ -3,6 +3,9 @@
 A search takes each distinct vector once and shuffles only narrow entries: an id, two buckets and a
 sketch. Sketches rule out nearly all candidates. The remaining id pairs are freed of repeats, and
 only then are their vectors fetched and measured. Exact copies are filled in last, by joins on ids.
+
+Without a radius, sketches rule out nothing in a bucket that offers at most the ``k`` neighbours
+wanted. If most buckets are that small, entries first meet without them.
 """
 
 from __future__ import annotations
@@ -21,15 +24,29 @@ from tallyplane.functions.hyperplanes import Hyperplanes
 from tallyplane.functions.matrices import allows_overflow, to_matrix
 from tallyplane.functions.sketches import sketch
 from tallyplane.functions.vectors import length
-from tallyplane.operators.blocks import Census, cell_entries, compare_cells
+from tallyplane.operators.blocks import (
+    Census,
+    cell_entries,
+    compare_cells,
+    contested_share,
+    with_sketches,
+)
 from tallyplane.operators.close_pairs import (
     PAIR_SCHEMA,
-    SHORTLIST_COLUMNS,
+    SHORTLIST_SCHEMA,
     Search,
     close_pairs,
     shortlist,
+    uncontested_pairs,
+)
+from tallyplane.operators.joins import (
+    BROADCAST_BYTES,
+    estimated_bytes,
+    fits_broadcast,
+    lookup,
+    narrowed,
+    shuffle_partitions,
 )
-from tallyplane.operators.joins import lookup, narrowed
 from tallyplane.operators.ranking import top_per_group
 from tallyplane.workspace import Scratch, materialize
 
@@ -40,6 +57,8 @@ INDEX_SCHEMA = (
 NEAREST_FIRST = ("distance", "right_id")
 # What a row of an id and a vector takes in memory, besides the vector's entries.
 _VECTOR_ROW_BYTES = 40
+# An entry whose sketch is fetched later is shuffled four times, so that pays only if few need one.
+MAX_CONTESTED_SHARE = 0.2
 
 
 class VectorIndex(NamedTuple):
@@ -199,8 +218,10 @@ def candidate_pairs(
         raise ValueError("The radius must be positive")
     with Scratch() as scratch:
         entries = cell_entries(left, right, search.radius, scratch, census, also_in_left)
-        schema = ", ".join(f"{name} bigint" for name in SHORTLIST_COLUMNS)
-        listed = compare_cells(entries, partial(shortlist, search), schema)
+        if right is not None and not also_in_left and _needs_few_sketches(left, right, search):
+            listed = _shortlist_by_ids_first(entries, left, right, search, scratch)
+        else:
+            listed = compare_cells(entries, partial(shortlist, search), SHORTLIST_SCHEMA)
         is_wanted = F.lit(right is not None) | ~F.col("left_id").eqNullSafe(F.col("right_id"))
         listed = materialize(listed.where(is_wanted).distinct())
     pairs = listed.where("cell IS NULL").select("left_id", "right_id")
@@ -219,6 +240,36 @@ def candidate_pairs(
     return materialize(pairs.union(found.drop("distance")).distinct())
 
 
+def _needs_few_sketches(left: DataFrame, right: DataFrame, search: Search) -> bool:
+    if search.k is None or not math.isinf(search.radius):
+        return False
+    # A large table is narrowed to the buckets of a small one, which leaves little to save.
+    if estimated_bytes(right) > BROADCAST_BYTES and fits_broadcast(left):
+        return False
+    return contested_share(left, right, search.k) <= MAX_CONTESTED_SHARE
+
+
+def _shortlist_by_ids_first(
+    entries: DataFrame, left: DataFrame, right: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
+    """What ``shortlist`` gives, shuffling sketches only for contested buckets and for tiles."""
+    bare = entries.where("NOT is_tiled").drop("sketch")
+    # With the count fixed, Spark cannot merge these narrower rows into fewer and larger sorts.
+    bare = bare.repartition(shuffle_partitions(bare), "cell")
+    met = scratch.store(compare_cells(bare, partial(uncontested_pairs, search), SHORTLIST_SCHEMA))
+    contested = met.where("cell IS NOT NULL").selectExpr(
+        "coalesce(left_id, right_id) AS id",
+        "left_id IS NOT NULL AS is_left",
+        "right_id IS NOT NULL AS is_right",
+        "cell",
+        "key",
+    )
+    sketched = with_sketches(scratch.store(contested.distinct()), left, right)
+    sketched = sketched.unionByName(entries.where("is_tiled").drop("is_tiled"))
+    screened = compare_cells(sketched, partial(shortlist, search), SHORTLIST_SCHEMA)
+    return met.where("cell IS NULL").union(screened)
+
+
 def with_vectors(
     pairs: DataFrame,
     left: DataFrame,

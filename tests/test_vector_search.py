@@ -197,6 +197,51 @@ def test_a_tight_cluster_is_searched_in_itself_and_in_another_index(spark, monke
     assert sorted(nearest(found, 1)) == nearest(expected, 1)
 
 
+@pytest.fixture
+def sketches_sent(monkeypatch):
+    """For each comparison of cells on sketches, the number of entries that it shuffles."""
+    counts = []
+
+    def compare_counted(entries, *arguments):
+        if "sketch" in entries.columns:
+            counts.append(entries.count())
+        return blocks.compare_cells(entries, *arguments)
+
+    monkeypatch.setattr(vector_index, "compare_cells", compare_counted)
+    return counts
+
+
+def test_only_buckets_with_more_than_k_offers_shuffle_sketches(spark, sketches_sent):
+    quadrants = Hyperplanes([[1, 0], [0, 1]], [0, 0])
+    keys = [[1, 1], [-1, 1], *([-n, -1] for n in range(1, 30))]
+    stored = [[1, 2], [1, 3], [1, 9], [-1, 4], [-1, 6], [1, -1], [2, -1], [3, -1]]
+    keys, index = (
+        VectorIndex.build(table_of(spark, np.array(m, float)), quadrants) for m in (keys, stored)
+    )
+    expected = [(0, 0, 1, 1), (0, 1, 2, 2), (1, 3, 3, 1), (1, 4, 5, 2)]
+    assert_same_rows(keys.nearest_in(index, 2), expected)
+    assert sketches_sent == [1 + 3]
+
+
+@pytest.mark.parametrize("block_rows", [blocks.BLOCK_ROWS, 12], ids=["cells", "some tiles"])
+def test_meeting_by_ids_first_lists_the_same_pairs_of_odd_rows(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(blocks, "CELL_ROWS", 8)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", block_rows)
+
+    def odd_index(seed):
+        table = table_of(spark, lumpy_vectors(seed, 70))
+        table = table.union(table.where("id < 6")).selectExpr("nullif(id % 50, 7) AS id", "vector")
+        return VectorIndex.build(table, PLANES).distinct()
+
+    def listed(left, right, share):
+        monkeypatch.setattr(vector_index, "MAX_CONTESTED_SHARE", share)
+        return sorted(vector_index.candidate_pairs(left, right, Search(k=4)).collect())
+
+    left, right = odd_index(1), odd_index(2)
+    assert listed(left, right, share=1) == listed(left, right, share=-1) != []
+    assert listed(left, right.limit(0), share=1) == []
+
+
 def test_equal_vectors_that_are_tiny_on_disk_are_not_broadcast(spark):
     vectors = materialize(
         spark.range(1_500_000).selectExpr("id", "array_repeat(0.5D, 32) AS vector")
