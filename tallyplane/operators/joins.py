Shuffle the vectors once for both ends of a table of pairs

Symptom: pair_distance wrote and read 58 MB of shuffle for 9 MB of input on the large input.
Evidence: the vector table was measured, scanned and shuffled once for each end, 17 MB each time, because each join salted it for its own hot ids and Spark could not reuse the exchange.
Fix: when one table serves both ends, it is measured once and the hot ids of both ends are found together, so the two joins salt it alike and share one scan and one shuffle; nothing new is broadcast or cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 220 -> 186 s, shuffle 0.59 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 403 -> 346 s, shuffle 3.50 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.63 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 239 -> 218 s, shuffle 0.59 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,11 @@ def _width(value: Column, kind: T.DataType) -> Column:
     return word + F.coalesce(contents, F.lit(0))
 
 
+def measured_bytes(table: DataFrame) -> int | None:
+    """The table's size in memory; None, without a scan, if even its files exceed a broadcast."""
+    return _memory_bytes(table) if estimated_bytes(table) <= BROADCAST_BYTES else None
+
+
 def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
     """Whether the table is small in memory. Files can be tiny for rows that compress well."""
     if estimated_bytes(table) > BROADCAST_BYTES:
@@ -61,12 +67,29 @@ def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
     return (_memory_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES
 
 
+class KeyUsage:
+    """A table of keys and, last, their counts, which is weighed when a join first needs it.
+
+    Joins that share one salt their table alike, so Spark shuffles that table once for all of them.
+    """
+
+    def __init__(self, counts: DataFrame):
+        self._counts = counts
+
+    @cached_property
+    def hot_slots(self) -> dict[int, int]:
+        """The slots that need more than one salt, each with its number of salts."""
+        keys = [f"key_{n}" for n in range(len(self._counts.columns) - 1)]
+        slots = self._counts.toDF(*keys, "count").groupBy(_slot(keys).alias("slot"))
+        return _hot_slots(slots.agg(F.sum("count").alias("load")))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    usage: DataFrame | None = None,
+    usage: DataFrame | KeyUsage | None = None,
     table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``. Null keys match each other.
@@ -118,16 +141,16 @@ def salted_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    usage: DataFrame | None = None,
+    usage: DataFrame | KeyUsage | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the rows of each hot key over as many tasks as its share needs.
 
     Each of those tasks gets a copy of the table's entries for the key. Finding the hot keys takes a
     scan of ``rows``, unless ``usage`` offers a cheaper table of the keys and, last, their counts.
     """
-    slot = F.pmod(F.xxhash64(*on), _SLOTS)
-    counts = (rows.select(*on, F.lit(1)) if usage is None else usage).toDF(*on, "_count")
-    hot_slots = _hot_slots(counts.groupBy(slot.alias("slot")).agg(F.sum("_count").alias("load")))
+    if not isinstance(usage, KeyUsage):
+        usage = KeyUsage(rows.select(*on, F.lit(1)) if usage is None else usage)
+    slot, hot_slots = _slot(on), usage.hot_slots
     if not hot_slots:
         return _null_safe_join(rows, table, on, how)
 
@@ -144,6 +167,10 @@ def salted_join(
     return _null_safe_join(salted_rows, copies, [*on, salt], how).drop(salt)
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _SLOTS)
+
+
 def _hot_slots(loads: DataFrame) -> dict[int, int]:
     """The slots that need more than one salt, heaviest first, each with its number of salts."""
     tasks = shuffle_partitions(loads)

@@ -41,9 +41,11 @@ from tallyplane.operators.close_pairs import (
 )
 from tallyplane.operators.joins import (
     BROADCAST_BYTES,
+    KeyUsage,
     estimated_bytes,
     fits_broadcast,
     lookup,
+    measured_bytes,
     narrowed,
     shuffle_partitions,
 )
@@ -279,11 +281,17 @@ def with_vectors(
 ) -> DataFrame:
     """Append ``left_vector`` and ``right_vector`` to stored pairs of ids; null if there is none.
 
-    A table whose size in memory is given is not scanned to measure it.
+    A table whose size in memory is given is not scanned to measure it. One that serves both sides
+    is measured once and salted alike for both, so that the two joins share its scan and shuffle.
     """
-    both = pairs
+    both, shared_usage = pairs, None
+    if left is right:
+        shared_usage = KeyUsage(pairs.select(F.explode(F.array("left_id", "right_id")), F.lit(1)))
+        if left_bytes is None:
+            left_bytes = right_bytes = measured_bytes(left.select("id", "vector"))
     for side, table, size in (("left", left, left_bytes), ("right", right, right_bytes)):
         ids = pairs.select(f"{side}_id")
         vectors = narrowed(table.select("id", "vector").toDF(*ids.columns, f"{side}_vector"), ids)
-        both = lookup(both, vectors, ids.columns, "left", ids.withColumn("n", F.lit(1)), size)
+        usage = shared_usage or ids.withColumn("n", F.lit(1))
+        both = lookup(both, vectors, ids.columns, "left", usage, size)
     return both

@@ -253,6 +253,33 @@ def test_equal_vectors_that_are_tiny_on_disk_are_not_broadcast(spark):
     assert "Broadcast" not in plan_of(scored)
 
 
+@pytest.mark.parametrize("hot_pair", ["id % 2, id", "id, id % 2"], ids=["left", "right"])
+def test_both_ends_of_pairs_share_one_shuffle_of_the_vectors(spark, monkeypatch, hot_pair):
+    vectors = materialize(spark.range(500).selectExpr("id", "array(double(id)) AS vector"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.estimated_bytes(vectors))
+    pairs = spark.sql(f"SELECT {hot_pair} FROM range(500)").toDF("left_id", "right_id")
+    scored = neighbors.pair_distances(pairs, vectors, 1)
+    assert_same_rows(scored, [(left, right, abs(left - right)) for left, right in pairs.collect()])
+    final_plan = plan_of(scored).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == final_plan.count("ReusedExchange") == 1
+    assert "_salt" in final_plan and "Broadcast" not in final_plan
+
+
+def test_shuffled_pairs_keep_null_missing_and_repeated_ids(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, [0]), (2, [3]), (2, [4]), (None, [9])]
+    vectors = materialize(small_table(spark, rows, "id bigint, vector array<double>"))
+    ids = [(1, 2), (1, 2), (1, 1), (1, 7), (7, 1), (None, 1), (None, None)]
+    pairs = small_table(spark, ids, "left_id bigint, right_id bigint")
+    expected = [
+        *[(1, 2, 3), (1, 2, 4)] * 2,
+        *[(1, 1, 0), (1, 7, None), (7, 1, None), (None, 1, 9), (None, None, 0)],
+    ]
+    assert_same_rows(neighbors.pair_distances(pairs, vectors, 1), expected)
+    assert neighbors.pair_distances(pairs.limit(0), vectors, 1).isEmpty()
+
+
 def test_screening_loses_no_pair_far_from_the_origin(spark):
     matrix = 1e7 + np.random.RandomState(4).rand(200, 6)
     table = table_of(spark, matrix)
